@@ -1,40 +1,55 @@
 """Column expressions that recognise and decode single XML tags.
 
 ``from_xml`` needs the attribute names beforehand and forgives trailing text. These expressions
-return whatever attributes a record has, and accept exactly what XML 1.0 calls well-formed. Every
-repetition in the patterns is possessive, so matching takes linear time and constant stack on
-lines of any length.
+return whatever attributes a record has, and accept exactly what XML 1.0 calls well-formed.
+
+Every repetition in the patterns is possessive, so matching takes linear time and constant stack on
+lines of any length. The character classes that run over whole lines list single characters, not
+ranges: Java compiles those to a lookup table, which is many times faster.
 """
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Character classes and productions of the XML 1.0 recommendation.
-_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F￾￿"
+_CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
+_NON_CHARACTERS = "\ufffe\uffff"
 _NAME_START = (
-    r"A-Za-z:_\xC0-\xD6\xD8-\xF6\xF8-˿Ͱ-ͽͿ-῿‌‍⁰-↏"
-    r"Ⰰ-⿯、-퟿豈-﷏ﷰ-�\x{10000}-\x{EFFFF}"
+    r"A-Za-z:_\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}\x{200D}"
+    r"\x{2070}-\x{218F}\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}"
+    r"\x{10000}-\x{EFFFF}"
 )
-_NAME = rf"[{_NAME_START}][{_NAME_START}0-9.\-\xB7̀-ͯ‿⁀]*+"
+_NAME_REST = _NAME_START + r"0-9.\-\xB7\x{300}-\x{36F}\x{203F}\x{2040}"
+_NAME = rf"(?:[{string.ascii_letters}]++(?==)|(?![/>])[{_NAME_START}][{_NAME_REST}]*+)"
 _SPACE = r"[ \t\r\n]"
-_ENTITY = r"&(?:lt|gt|amp|quot|apos|#x[0-9A-Fa-f]++|#[0-9]++);"
-_VALUE = "|".join(rf"{quote}(?:[^{quote}<&{_FORBIDDEN}]++|{_ENTITY})*+{quote}" for quote in "\"'")
+# Numbers of the legal characters: 9, 10, 13, 32 to 55295, 57344 to 65533, 65536 to 1114111.
+_HEXADECIMAL = (
+    r"(?i:[9AD]|[2-9A-F]\p{XDigit}|\p{XDigit}{3}|(?!D[89A-F]|FFF[EF])\p{XDigit}{4}"
+    r"|\p{XDigit}{5}|10\p{XDigit}{4})"
+)
+_DECIMAL = (
+    r"(?:9|10|13|3[2-9]|[4-9]\d|\d{3,4}"
+    r"|(?!5529[6-9]|55[3-9]|56|57[0-2]|573[0-3]|5734[0-3]|6553[45])\d{5}"
+    r"|\d{6}|10\d{5}|110\d{4}|111[0-3]\d{3}|11140\d\d|111410\d|111411[01])"
+)
+_ENTITY = rf"&(?:lt|gt|amp|quot|apos|#x0*+{_HEXADECIMAL}|#0*+{_DECIMAL});"
+_VALUE = "|".join(rf"{quote}(?:[^{quote}<&{_CONTROLS}]++|{_ENTITY})*+{quote}" for quote in "\"'")
 _ATTRIBUTES = rf"(?:{_SPACE}++{_NAME}{_SPACE}*+={_SPACE}*+(?:{_VALUE}))*+{_SPACE}*+"
 
 _RECORD = rf"\A[ \t]*+<row{_ATTRIBUTES}(?:/>|></row{_SPACE}*+>)[ \t]*+\z"
-_DECLARATION = rf"﻿?[ \t]*+<\?xml{_SPACE}[^<>?]*+\?>"
-_LONE_TAG = rf"</?(?!row{_SPACE}*+>){_NAME}{_SPACE}*+>"
+_DECLARATION = rf"\x{{FEFF}}?[ \t]*+<\?xml{_SPACE}[^<>?]*+\?>"
+_LONE_TAG = rf"</?(?!row(?:{_SPACE}|>)){_NAME}{_SPACE}*+>"
 _FRAME = rf"\A[ \t]*+(?:{_DECLARATION}|{_LONE_TAG})?[ \t]*+\z"
 
-# No well-formed record holds these characters, not even as character references, so they can
-# stand between names and values while the whole record is decoded in one go.
-_ILLEGAL_REFERENCE = "\x00"
-_BEFORE_NAME = "\x01"
-_BEFORE_VALUE = "\x02"
+# No well-formed record holds this character, so it can stand in for the quotes around values.
+_QUOTE_MARK = "\x01"
 
-# The references that dumps use all the time. None of them decodes to an ampersand, so replacing
+# The entities that dumps use all the time. None of them decodes to an ampersand, so replacing
 # them one after the other cannot decode anything twice.
 _COMMON_ENTITIES = {
     "&lt;": "<",
@@ -48,94 +63,85 @@ _COMMON_ENTITIES = {
 
 
 def is_frame(line: Column) -> Column:
-    """Whether a line is blank, an XML declaration, or a bare start or end tag other than ``row``."""
+    """Whether a line is blank, an XML declaration, or a bare start or end tag other than a row."""
     return line.rlike(_FRAME)
 
 
 def record_attributes(line: Column) -> Column:
     """The decoded attributes, as a map, of a line that is one empty ``row`` element; else null."""
-    decoded = _decode(_separate_attributes(line))
-    return F.when(line.rlike(_RECORD), _let(decoded, _attribute_map))
+    well_formed = line.rlike(_RECORD)
+    for character in _NON_CHARACTERS:
+        well_formed &= ~line.contains(character)
+    after_name = F.substr(F.substring_index(line, "<", -1).cast("binary"), F.lit(len("row") + 1))
+    pieces = _let(flatten_tag(after_name.cast("string")), _split_at_quotes)
+    return F.when(well_formed, _let(pieces, _attribute_map))
 
 
-def drop_forbidden(text: Column) -> Column:
-    """Remove the characters that an XML 1.0 document cannot hold in any form."""
-    return F.regexp_replace(text, f"[{_FORBIDDEN}]", "")
+def flatten_tag(tag: Column) -> Column:
+    """Put a tag on one line. XML reads a literal tab or line break in a tag as a space."""
+    for white_space in "\r\n", "\r", "\n", "\t":
+        tag = F.replace(tag, F.lit(white_space), F.lit(" "))
+    return tag
 
 
-def escape_attribute(text: Column) -> Column:
-    """Spell text as an attribute value that stays on one line and reads back unchanged."""
-    escaped = F.replace(drop_forbidden(text), F.lit("&"), F.lit("&amp;"))
-    for entity, character in _COMMON_ENTITIES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return escaped
+def drop_forbidden(text: Column) -> Column:
+    """Remove the characters that an XML 1.0 document cannot hold in any form."""
+    text = F.regexp_replace(text, f"[{_CONTROLS}]", "")
+    for character in _NON_CHARACTERS:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _separate_attributes(record: Column) -> Column:
-    """Rewrite a well-formed record as marked names and still encoded values."""
-    attribute = (
-        rf"(?:\A[ \t]*+<row)?{_SPACE}*+"
-        rf"(?:[/>](?s:.*+)|([^= \t\r\n]++)[= \t\r\n]++(?:\"([^\"]*+)\"|'([^']*+)'))"
+def _split_at_quotes(attributes: Column) -> Column:
+    """Split ``a="1" b='2' />`` into ``a=``, ``1``, ``b=``, ``2`` and the end of the tag."""
+    may_use_apostrophes = attributes.contains("='") | attributes.contains("= ")
+    marked = F.regexp_replace(
+        attributes, "\"([^\"]*+)\"|'([^']*+)'", f"{_QUOTE_MARK}$1$2{_QUOTE_MARK}"
+    )
+    return F.when(may_use_apostrophes, F.split(marked, _QUOTE_MARK)).otherwise(
+        F.split(attributes, '"')
     )
-    marked = F.regexp_replace(record, attribute, f"{_BEFORE_NAME}$1{_BEFORE_VALUE}$2$3")
-    # XML reads a literal tab or line break in an attribute value as a space.
-    for character in "\r\n", "\r", "\n", "\t":
-        marked = F.replace(marked, F.lit(character), F.lit(" "))
-    return marked
 
 
-def _decode(text: Column) -> Column:
+def _attribute_map(pieces: Column) -> Column:
+    """Pair up alternating names and values; null if a name occurs twice."""
+    names = F.filter(pieces, lambda piece, index: (index % 2 == 0) & piece.contains("="))
+    values = F.transform(F.filter(pieces, lambda _, index: index % 2 == 1), _decode)
+
+    def to_map(keys: Column) -> Column:
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values))
+
+    return _let(F.transform(names, lambda name: F.trim(F.substring_index(name, "=", 1))), to_map)
+
+
+def _decode(value: Column) -> Column:
+    decoded = value
     for entity, character in _COMMON_ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return _let(text, _decode_rest)
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(value.contains("&"), _let(decoded, _decode_rest)).otherwise(value)
 
 
 def _decode_rest(text: Column) -> Column:
-    """Decode ``&amp;`` and the rarer character references."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_reference)
+    """Decode ``&amp;`` and the rarer numbered characters."""
+    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
     return F.when(text.contains("&#"), F.array_join(pieces, "")).otherwise(
         F.replace(text, F.lit("&amp;"), F.lit("&"))
     )
 
 
-def _decode_leading_reference(piece: Column) -> Column:
-    code = F.coalesce(
-        F.when(piece.startswith("&amp;"), ord("&")),
-        F.conv(F.regexp_extract(piece, r"\A&#x0*([0-9A-Fa-f]{1,6});", 1), 16, 10).try_cast("int"),
-        F.regexp_extract(piece, r"\A&#0*([0-9]{1,7});", 1).try_cast("int"),
+def _decode_leading_entity(piece: Column) -> Column:
+    digits = F.regexp_extract(piece, r"\A&#x?0*(\p{XDigit}+);", 1)
+    code = (
+        F.when(piece.startswith("&amp;"), f"{ord('&'):X}")
+        .when(piece.startswith("&#x"), digits)
+        .otherwise(F.conv(digits, 10, 16))
     )
-    legal = (
-        code.isin(0x9, 0xA, 0xD)
-        | code.between(0x20, 0xD7FF)
-        | code.between(0xE000, 0xFFFD)
-        | code.between(0x10000, 0x10FFFF)
-    )
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
-    character = F.when(legal, F.decode(utf32, "UTF-32")).otherwise(_ILLEGAL_REFERENCE)
+    big_endian = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code, 8, "0")))
     rest = F.substr(piece, F.instr(piece, ";") + 1)
-    return F.when(piece.startswith("&"), F.concat(character, rest)).otherwise(piece)
-
-
-def _attribute_map(decoded: Column) -> Column:
-    """Split marked text into a map; null if it names an attribute twice or an illegal character."""
-
-    def to_map(pieces: Column) -> Column:
-        # The first piece precedes all attributes and the last stands for the end of the tag.
-        pairs = F.slice(pieces, 2, F.size(pieces) - 2)
-        names = F.transform(pairs, lambda pair: F.substring_index(pair, _BEFORE_VALUE, 1))
-        values = F.transform(pairs, lambda pair: F.substring_index(pair, _BEFORE_VALUE, -1))
-        return _let(
-            names,
-            lambda keys: F.when(
-                F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values)
-            ),
-        )
-
-    return F.when(
-        ~decoded.contains(_ILLEGAL_REFERENCE), _let(F.split(decoded, _BEFORE_NAME), to_map)
-    )
+    decoded = F.concat(F.decode(big_endian, "UTF-32"), rest)
+    return F.when(piece.startswith("&"), decoded).otherwise(piece)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,23 +13,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_WORKERS = 8
+WORKERS = 8
 
 
 def map_parallel(
-    spark: SparkSession,
-    action: Callable[[Item], Result],
-    items: Iterable[Item],
-    workers: int = DEFAULT_WORKERS,
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply ``action`` to every item; the threads inherit the caller's job group and tags."""
-    if workers == 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    """Apply ``action`` to every item; the threads inherit the caller's job group and context."""
+    with ThreadPoolExecutor(WORKERS) as pool:
+        futures = [
+            pool.submit(
+                contextvars.copy_context().run, inheritable_thread_target(spark)(action), item
+            )
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
-def run_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side and return their results in order."""
     return map_parallel(spark, lambda action: action(), actions)

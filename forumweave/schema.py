@@ -6,6 +6,7 @@ or reference is added here and nowhere else.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 INTEGER_TYPES = ("bigint", "int", "smallint")
@@ -21,7 +22,11 @@ def camel_case(name: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form."""
+    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form.
+
+    ``is_long_text`` marks the columns that make up most of a table's bytes. Jobs keep them out of
+    all shuffles but one.
+    """
 
     name: str
     data_type: str
@@ -29,6 +34,7 @@ class Field:
     max_length: int | None = None
     references: str | None = None
     indexed: bool = False
+    is_long_text: bool = False
 
     @property
     def attribute(self) -> str:
@@ -75,6 +81,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.references]
 
+    @property
+    def required_keys(self) -> list[Field]:
+        """The references without which a row cannot be stored."""
+        return [field for field in self.foreign_keys if field.required]
+
     @property
     def parents(self) -> list[str]:
         """The other tables that must be loaded before this one."""
@@ -98,7 +109,7 @@ USERS = Table(
         Field("last_access_date", TIMESTAMP, required=True, indexed=True),
         Field("website_url", "string", max_length=200),
         Field("location", "string", max_length=100),
-        Field("about_me", "string"),
+        Field("about_me", "string", is_long_text=True),
         Field("views", "int", required=True, indexed=True),
         Field("up_votes", "int", required=True, indexed=True),
         Field("down_votes", "int", required=True, indexed=True),
@@ -130,7 +141,7 @@ POSTS = Table(
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("score", "int", required=True, indexed=True),
         Field("view_count", "int"),
-        Field("body", "string"),
+        Field("body", "string", is_long_text=True),
         Field("owner_user_id", "bigint", references="users"),
         Field("last_activity_date", TIMESTAMP),
         Field("title", "string", max_length=250),
@@ -186,7 +197,7 @@ POST_HISTORY = Table(
         Field("revision_guid", "uuid", required=True, indexed=True),
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("user_id", "bigint", references="users"),
-        Field("text", "string"),
+        Field("text", "string", is_long_text=True),
         Field("content_license", "string"),
         Field("comment", "string", max_length=400),
         Field("user_display_name", "string", max_length=40),
@@ -200,7 +211,7 @@ COMMENTS = Table(
         _ID,
         Field("post_id", "bigint", required=True, references="posts", indexed=True),
         Field("score", "int", required=True, indexed=True),
-        Field("text", "string", required=True, max_length=600, indexed=True),
+        Field("text", "string", required=True, max_length=600, indexed=True, is_long_text=True),
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("user_id", "bigint", references="users"),
         Field("user_display_name", "string", max_length=30),
@@ -226,6 +237,9 @@ TABLES = {
     for table in (USERS, BADGES, POSTS, TAGS, POST_LINKS, POST_HISTORY, COMMENTS, VOTES)
 }
 
+# The tables that references point at.
+PARENT_TABLES = tuple(name for name, table in TABLES.items() if table.has_lineage)
+
 # The inputs that lie beside the warehouse: raw dump lines, two schema catalogs and a change feed.
 INPUT_SCHEMAS = {
     "dump_lines": "line_id bigint, archive_version smallint, file_name string, line_text string",
@@ -251,10 +265,11 @@ def ddl_of(name: str) -> str:
     return TABLES[name].ddl if name in TABLES else INPUT_SCHEMAS[name]
 
 
-def with_ancestors(*names: str) -> list[Table]:
-    """The named tables and all that they depend on, in load order."""
-    needed = set(names)
-    for table in reversed(TABLES.values()):
-        if table.name in needed:
-            needed.update(table.parents)
-    return [table for table in TABLES.values() if table.name in needed]
+def generations(tables: Iterable[Table]) -> Iterator[list[Table]]:
+    """Group tables so that none comes before, or together with, a table that it refers to."""
+    waiting = list(tables)
+    while waiting:
+        names = {table.name for table in waiting}
+        ready = [table for table in waiting if names.isdisjoint(table.parents)]
+        yield ready
+        waiting = [table for table in waiting if table not in ready]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,9 +32,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """The visible entries of a folder, by name."""
-        listed = (self._entry(status) for status in self._fs.listStatus(self._path(folder)))
+    def entries(self, path: str) -> list[Entry]:
+        """The visible entries of a folder, by name; for a file, the file itself."""
+        statuses = self._fs.listStatus(self._path(path))
+        listed = (self._entry(statuses[index]) for index in range(len(statuses)))
         visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.name)
 
@@ -42,20 +45,14 @@ class FileSystem:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with contextlib.closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with contextlib.closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
@@ -67,13 +64,29 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a folder under a new, random name; it is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self._new_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextlib.contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder under a new, random name; it is removed when the block ends."""
+        folder = self._new_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder
+
     def _entry(self, status) -> Entry:
         path = status.getPath().toString()
         return Entry(

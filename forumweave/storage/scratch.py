@@ -6,46 +6,78 @@ one folder per application. That folder is removed when the application ends.
 
 from __future__ import annotations
 
-import functools
+import contextlib
+import contextvars
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumweave.storage.files import FileSystem, escape_glob
+from forumweave.storage.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return FileSystem(spark, root).make_temporary_folder(root, "forumweave")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared scratch space that nothing else uses."""
-    return f"{_application_folder(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes as soon as it ends."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of a scratch table.
+
+def materialize(
+    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and return them as a scan of a scratch table, in ``session`` if given.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint, later steps read only the columns
     and partitions that they need, and the optimizer knows the result's true size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are read several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = FileSystem(spark, root).folder_until_exit(root, "forumweave")
+    return _application_folders[key]

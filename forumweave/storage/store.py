@@ -1,9 +1,9 @@
-"""A folder of named Parquet tables that are published by write-then-record.
+"""An output folder of named Parquet tables that are published by write-then-record.
 
 A write goes to a new data folder. Only when it has succeeded does a small JSON record name that
 folder as the table's content::
 
-    <root>/posts/data-3f9c.../part-00000.parquet
+    <root>/posts/write_id=3f9c.../part-00000.parquet
     <root>/posts/_versions/0000000001.json
 
 So readers never see half a table, a job may replace the table that it is reading, and a job that
@@ -12,11 +12,10 @@ died leaves nothing that a rerun could mistake for a result. Nothing is overwrit
 
 from __future__ import annotations
 
-import functools
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,44 +24,41 @@ from pyspark.sql.types import StructType
 from forumweave.storage.files import FileSystem, escape_glob
 from forumweave.storage.scratch import scratch_path
 
+_WRITE_ID = "write_id"
+
 
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after a write. ``notes`` is the writing job's own bookkeeping."""
 
-    number: int
-    folders: list[str]
-    partition_by: list[str]
-    schema: dict[str, Any]
-    notes: dict[str, Any]
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    schema: dict[str, Any] | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class TableStore:
-    """The tables under ``root``, or under a new scratch folder. A table has one writer at a time."""
+    """The tables under ``root``, or under a new scratch folder. Each has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root or scratch_path(spark, "tables")).rstrip("/")
-        self._files = FileSystem(spark, self.root)
+        self.files = FileSystem(spark, self.root)
 
     def __contains__(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self._current(name).number > 0
 
     def read(self, name: str) -> DataFrame:
-        version = self._current(name)
-        if version is None:
-            raise FileNotFoundError(f"{self.root} holds no table named {name}")
-        return self._scan(name, version)
+        return self._scan(name, self._existing(name))
 
     def notes(self, name: str) -> dict[str, Any]:
         """The notes recorded with the table's latest write; empty if there is no such table."""
-        version = self._current(name)
-        return version.notes if version else {}
+        return self._current(name).notes
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up the table now, for readers outside this library."""
-        version = self._current(name)
-        return [f"{self.root}/{name}/{folder}" for folder in version.folders] if version else []
+        """The folders that make up the table now, for readers outside this library."""
+        return [self._path(name, folder) for folder in self._current(name).folders]
 
     def write(
         self,
@@ -71,12 +67,13 @@ class TableStore:
         *,
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content and return the stored table."""
-        previous = self._current(name)
+        writer = rows.write.options(**options or {}).partitionBy(*partition_by)
         version = Version(
-            number=previous.number + 1 if previous else 1,
-            folders=[self._write_folder(name, rows, partition_by)],
+            number=self._current(name).number + 1,
+            folders=[self._fill_folder(name, writer.parquet)],
             partition_by=list(partition_by),
             schema=rows.schema.jsonValue(),
             notes=dict(notes or {}),
@@ -85,44 +82,56 @@ class TableStore:
         return self._scan(name, version)
 
     def append(self, name: str, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
-        """Add rows and notes to the table, creating it if need be. Earlier files stay untouched."""
-        previous = self._current(name)
-        if previous is None:
-            self.write(name, rows, notes=notes)
-            return
+        """Add rows and notes to an existing table. Its earlier files stay untouched."""
+        previous = self._existing(name)
         conformed = rows.to(StructType.fromJson(previous.schema).toNullable())
-        version = Version(
+        writer = conformed.write.partitionBy(*previous.partition_by)
+        version = replace(
+            previous,
             number=previous.number + 1,
-            folders=[*previous.folders, self._write_folder(name, conformed, previous.partition_by)],
-            partition_by=previous.partition_by,
-            schema=previous.schema,
+            folders=[*previous.folders, self._fill_folder(name, writer.parquet)],
             notes={**previous.notes, **(notes or {})},
         )
         self.record(name, version)
 
+    def export(self, name: str, save: Callable[[str], None]) -> str:
+        """Publish what ``save`` writes to a new folder, such as XML or a model; return its path."""
+        version = Version(self._current(name).number + 1, [self._fill_folder(name, save)])
+        self.record(name, version)
+        return self._path(name, version.folders[0])
+
     def record(self, name: str, version: Version) -> None:
         """Publish a version. This is the single step at which a write takes effect."""
-        path = f"{self.root}/{name}/_versions/{version.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(version)))
+        path = self._path(name, f"_versions/{version.number:010d}.json")
+        self.files.create_text(path, json.dumps(asdict(version)))
+
+    def _path(self, name: str, inside: str) -> str:
+        return f"{self.root}/{name}/{inside}"
 
-    def _current(self, name: str) -> Version | None:
-        folder = f"{self.root}/{name}/_versions"
-        latest = self._files.last_name(folder, "*.json")
+    def _current(self, name: str) -> Version:
+        folder = self._path(name, "_versions")
+        latest = self.files.last_name(folder, "*.json")
         if latest is None:
-            return None
-        return Version(**json.loads(self._files.read_text(f"{folder}/{latest}")))
+            return Version()
+        return Version(**json.loads(self.files.read_text(f"{folder}/{latest}")))
+
+    def _existing(self, name: str) -> Version:
+        version = self._current(name)
+        if version.schema is None:
+            raise FileNotFoundError(f"{self.root} holds no table named {name}")
+        return version
 
-    def _write_folder(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folder}")
+    def _fill_folder(self, name: str, save: Callable[[str], None]) -> str:
+        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
+        save(self._path(name, folder))
         return folder
 
     def _scan(self, name: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        paths = [escape_glob(f"{self.root}/{name}/{folder}") for folder in version.folders]
-        reader = self.spark.read.schema(schema)
+        paths = [escape_glob(self._path(name, folder)) for folder in version.folders]
         if not version.partition_by:
-            return reader.parquet(*paths)
-        # Spark discovers partition folders under one root per scan.
-        scans = (reader.parquet(path) for path in paths)
-        return functools.reduce(DataFrame.union, scans).select(*schema.names)
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Partitioned folders can share one scan only as partitions of their common parent.
+        columns = schema.fieldNames()
+        reader = self.spark.read.schema(schema.add(_WRITE_ID, "string"))
+        return reader.option("basePath", self._path(name, "")).parquet(*paths).select(*columns)
