@@ -1,0 +1,15 @@
+"""Judging a model on what happened after it was fitted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Models learn from what was written before this moment, unless they are told otherwise.
+CUTOFF = "2024-01-01 00:00:00"
+
+
+def mark_hits(suggested: DataFrame, actual: DataFrame) -> DataFrame:
+    """Add ``hit``: whether a suggestion is among the distinct ``actual`` rows."""
+    marked = suggested.join(actual.withColumn("hit", F.lit(True)), actual.columns, "left")
+    return marked.select(*suggested.columns, F.isnotnull("hit").alias("hit"))
