@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumweave.operators.frames import local_table
 from forumweave.operators.statistics import distinct_sketch
-from forumweave.sources.lines import attribute_values, records_of
-from forumweave.sources.tables import read_table
+from forumweave.schema import TABLES, camel_case
+from forumweave.sources.lines import attribute_values, read_lines, records_of
 
 # No attribute has this name, so it can stand for the record itself when names are counted.
 _WHOLE_RECORD = ""
@@ -58,11 +59,40 @@ def field_cardinality(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_declared(observed: DataFrame) -> DataFrame:
+    """The attributes that the load would ignore, and the declared ones that never occur."""
+    entries = [
+        (camel_case(table.name), field.attribute, field.required)
+        for table in TABLES.values()
+        for field in table.dump_fields
+    ]
+    declared = local_table(
+        observed.sparkSession, entries, "table_name string, field_name string, required boolean"
+    )
+    required = F.col("required")
+    finding = F.when(required.isNull(), "undeclared").when(required, "mandatory_but_absent")
+    return (
+        observed.join(declared, ["table_name", "field_name"], "full")
+        .where(required.isNull() | F.isnull("records_with_field"))
+        .select(
+            "table_name",
+            "field_name",
+            finding.otherwise("absent").alias("finding"),
+            F.zeroifnull("records_with_field").alias("records_with_field"),
+        )
+    )
+
+
 def field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every attribute of the dump, with how often it is filled and where archives differ."""
-    return observed_fields(records_of(read_table(spark, data_dir, "dump_lines")))
+    return observed_fields(records_of(read_lines(spark, data_dir)))
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each attribute's number of values, to tell keys, codes and free text apart."""
-    return field_cardinality(records_of(read_table(spark, data_dir, "dump_lines")))
+    return field_cardinality(records_of(read_lines(spark, data_dir)))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold a new dump against the warehouse's schema, before a load silently drops a field."""
+    return compare_with_declared(field_discovery(spark, data_dir))

@@ -20,7 +20,7 @@ from forumweave.functions.values import parse_value
 from forumweave.operators.frames import first_per_group, local_table
 from forumweave.parallel import map_parallel
 from forumweave.schema import LINEAGE, TABLES
-from forumweave.sources.lines import records_of
+from forumweave.sources.lines import read_lines, records_of
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize, scratch_scope
 from forumweave.storage.store import TableStore
@@ -95,17 +95,17 @@ def derive_warehouse_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Derive the warehouse's field catalog from the dump, and store it as ``field_catalog``."""
-    lines, specs, types = read_tables(spark, data_dir, "dump_lines", "field_specs", "field_types")
-    catalog = with_lineage_fields(reconcile(_observe(_records(lines)), specs, types))
+    specs, types = read_tables(spark, data_dir, "field_specs", "field_types")
+    catalog = with_lineage_fields(reconcile(_observe(_records(spark, data_dir)), specs, types))
     return TableStore(spark, output_dir).write("field_catalog", catalog)
 
 
 def reconciled_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dump under ``typed/`` with the derived schema, and count the values that fit."""
-    lines, specs, types = read_tables(spark, data_dir, "dump_lines", "field_specs", "field_types")
+    specs, types = read_tables(spark, data_dir, "field_specs", "field_types")
     store = TableStore(spark, output_dir)
     with scratch_scope(spark):
-        records = materialize(_records(lines))
+        records = materialize(_records(spark, data_dir))
         observed = _observe(records)
         by_table = defaultdict(list)
         # These rows become the columns of the typed tables, so they are few.
@@ -134,8 +134,9 @@ def _store_typed(records: DataFrame, fields: list[Row], store: TableStore) -> li
     ]
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return records_of(lines).withColumn("table_name", F.lower("table_name")).drop("line_id")
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = records_of(read_lines(spark, data_dir)).drop("line_id")
+    return records.withColumn("table_name", F.lower("table_name"))
 
 
 def _observe(records: DataFrame) -> DataFrame:

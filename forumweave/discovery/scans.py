@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumweave.functions.xml import likely_fault
 from forumweave.sources.archives import ArchiveFolders, unpack_dump
 from forumweave.sources.lines import (
     FRAME,
@@ -12,10 +13,10 @@ from forumweave.sources.lines import (
     RECORD,
     attribute_values,
     parse_lines,
+    read_lines,
     records_of,
     xml_lines,
 )
-from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize
 from forumweave.storage.store import TableStore
 
@@ -53,4 +54,11 @@ def xml_archive_scan(
 
 def xml_row_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of every record, decoded but neither trimmed nor typed."""
-    return attribute_values(records_of(read_table(spark, data_dir, "dump_lines")))
+    return attribute_values(records_of(read_lines(spark, data_dir)))
+
+
+def xml_malformed_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the malformed lines of all XML files, each with what is likely wrong with it."""
+    parsed = parse_lines(xml_lines(read_lines(spark, data_dir)))
+    fault = likely_fault(F.col("line_text")).alias("fault")
+    return parsed.where(F.col("kind") == MALFORMED).select("line_id", *_FILE, fault, "line_text")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Character classes and productions of the XML 1.0 recommendation.
 _CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
-_NON_CHARACTERS = "\ufffe\uffff"
+_FORBIDDEN = _CONTROLS + r"\x{FFFE}-\x{FFFF}"
 _NAME_START = (
     r"A-Za-z:_\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}\x{200D}"
     r"\x{2070}-\x{218F}\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}"
@@ -38,10 +38,12 @@ _DECIMAL = (
     r"|\d{6}|10\d{5}|110\d{4}|111[0-3]\d{3}|11140\d\d|111410\d|111411[01])"
 )
 _ENTITY = rf"&(?:lt|gt|amp|quot|apos|#x0*+{_HEXADECIMAL}|#0*+{_DECIMAL});"
-_VALUE = "|".join(rf"{quote}(?:[^{quote}<&{_CONTROLS}]++|{_ENTITY})*+{quote}" for quote in "\"'")
+_VALUE = "|".join(rf"{quote}(?:[^{quote}<&{_FORBIDDEN}]++|{_ENTITY})*+{quote}" for quote in "\"'")
 _ATTRIBUTES = rf"(?:{_SPACE}++{_NAME}{_SPACE}*+={_SPACE}*+(?:{_VALUE}))*+{_SPACE}*+"
 
 _RECORD = rf"\A[ \t]*+<row{_ATTRIBUTES}(?:/>|></row{_SPACE}*+>)[ \t]*+\z"
+# Nearly all records have this simpler form, which can be taken apart at its double quotes.
+_USUAL_RECORD = rf'\A *+<row(?: {_NAME}="(?:[^"<&\t\r\n{_FORBIDDEN}]++|{_ENTITY})*+")*+ ?/>\z'
 _DECLARATION = rf"\x{{FEFF}}?[ \t]*+<\?xml{_SPACE}[^<>?]*+\?>"
 _LONE_TAG = rf"</?(?!row(?:{_SPACE}|>)){_NAME}{_SPACE}*+>"
 _FRAME = rf"\A[ \t]*+(?:{_DECLARATION}|{_LONE_TAG})?[ \t]*+\z"
@@ -49,16 +51,16 @@ _FRAME = rf"\A[ \t]*+(?:{_DECLARATION}|{_LONE_TAG})?[ \t]*+\z"
 # No well-formed record holds this character, so it can stand in for the quotes around values.
 _QUOTE_MARK = "\x01"
 
-# The entities that dumps use all the time. None of them decodes to an ampersand, so replacing
-# them one after the other cannot decode anything twice.
-_COMMON_ENTITIES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#x9;": "\t",
-    "&#xA;": "\n",
-    "&#xD;": "\r",
+# XML's named entities, and the numbered ones that dumps use all the time.
+_ENTITIES = {
+    "#xa": "\n",
+    "amp": "&",
+    "#x9": "\t",
+    "#xd": "\r",
+    "apos": "'",
+    "quot": '"',
+    "lt": "<",
+    "gt": ">",
 }
 
 
@@ -69,12 +71,24 @@ def is_frame(line: Column) -> Column:
 
 def record_attributes(line: Column) -> Column:
     """The decoded attributes, as a map, of a line that is one empty ``row`` element; else null."""
-    well_formed = line.rlike(_RECORD)
-    for character in _NON_CHARACTERS:
-        well_formed &= ~line.contains(character)
-    after_name = F.substr(F.substring_index(line, "<", -1).cast("binary"), F.lit(len("row") + 1))
-    pieces = _let(flatten_tag(after_name.cast("string")), _split_at_quotes)
-    return F.when(well_formed, _let(pieces, _attribute_map))
+    pieces = F.when(line.rlike(_USUAL_RECORD), F.split(line, '"')).when(
+        line.rlike(_RECORD), _split_at_quotes(flatten_tag(line))
+    )
+    return _let(pieces, lambda found: F.when(found.isNotNull(), _attribute_map(found)))
+
+
+def likely_fault(line: Column) -> Column:
+    """What is wrong with a malformed line, as a hint for repairing it; the first that applies."""
+    return (
+        F.when(~line.rlike(r"\A[ \t]*+<row(?![^\s/>])"), "not_a_row")
+        .when(~line.rlike(r">[ \t]*+\z"), "cut_off")
+        .when(line.rlike(f"[{_FORBIDDEN}]"), "forbidden_character")
+        .when(line.rlike(rf"(?!{_ENTITY})&#?\w++;"), "unknown_entity")
+        .when(line.rlike(rf"(?!{_ENTITY})&"), "bare_ampersand")
+        .when(line.rlike(_RECORD), "repeated_attribute")
+        .when(line.rlike(r"\A[^<]*+<[^<]*+<(?!/row)"), "bare_angle_bracket")
+        .otherwise("broken_markup")
+    )
 
 
 def flatten_tag(tag: Column) -> Column:
@@ -86,10 +100,7 @@ def flatten_tag(tag: Column) -> Column:
 
 def drop_forbidden(text: Column) -> Column:
     """Remove the characters that an XML 1.0 document cannot hold in any form."""
-    text = F.regexp_replace(text, f"[{_CONTROLS}]", "")
-    for character in _NON_CHARACTERS:
-        text = F.replace(text, F.lit(character), F.lit(""))
-    return text
+    return F.regexp_replace(text, f"[{_FORBIDDEN}]", "")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,51 +108,56 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _split_at_quotes(attributes: Column) -> Column:
-    """Split ``a="1" b='2' />`` into ``a=``, ``1``, ``b=``, ``2`` and the end of the tag."""
-    may_use_apostrophes = attributes.contains("='") | attributes.contains("= ")
-    marked = F.regexp_replace(
-        attributes, "\"([^\"]*+)\"|'([^']*+)'", f"{_QUOTE_MARK}$1$2{_QUOTE_MARK}"
-    )
-    return F.when(may_use_apostrophes, F.split(marked, _QUOTE_MARK)).otherwise(
-        F.split(attributes, '"')
-    )
+def _split_at_quotes(tag: Column) -> Column:
+    """Split ``<row a="1" b='2' />`` into ``<row a=``, ``1``, ``b=``, ``2`` and ``/>``."""
+    marked = F.regexp_replace(tag, "\"([^\"]*+)\"|'([^']*+)'", f"{_QUOTE_MARK}$1$2{_QUOTE_MARK}")
+    return F.split(marked, _QUOTE_MARK)
 
 
 def _attribute_map(pieces: Column) -> Column:
     """Pair up alternating names and values; null if a name occurs twice."""
-    names = F.filter(pieces, lambda piece, index: (index % 2 == 0) & piece.contains("="))
-    values = F.transform(F.filter(pieces, lambda _, index: index % 2 == 1), _decode)
+    places = F.when(F.size(pieces) > 1, F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)))
+    places = places.otherwise(F.array())
+    names = F.transform(
+        places, lambda place: F.substring_index(F.rtrim(_before("=", pieces[place - 1])), " ", -1)
+    )
+    values = F.transform(places, lambda place: _decode(pieces[place]))
 
     def to_map(keys: Column) -> Column:
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values))
+        are_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+        return F.when(are_distinct, F.map_from_arrays(keys, values))
+
+    return _let(names, to_map)
 
-    return _let(F.transform(names, lambda name: F.trim(F.substring_index(name, "=", 1))), to_map)
+
+def _before(delimiter: str, text: Column) -> Column:
+    return F.substring_index(text, delimiter, 1)
 
 
 def _decode(value: Column) -> Column:
-    decoded = value
-    for entity, character in _COMMON_ENTITIES.items():
-        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
-    return F.when(value.contains("&"), _let(decoded, _decode_rest)).otherwise(value)
+    # Markup and line breaks make up most entities. None of them is an ampersand, so they can be
+    # replaced first without anything being decoded twice.
+    mostly_decoded = value
+    for entity in "lt", "gt", "#xA":
+        character = _ENTITIES[entity.lower()]
+        mostly_decoded = F.replace(mostly_decoded, F.lit(f"&{entity};"), F.lit(character))
+    return F.when(value.contains("&"), _let(mostly_decoded, _decode_rest)).otherwise(value)
 
 
 def _decode_rest(text: Column) -> Column:
-    """Decode ``&amp;`` and the rarer numbered characters."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
-    return F.when(text.contains("&#"), F.array_join(pieces, "")).otherwise(
-        F.replace(text, F.lit("&amp;"), F.lit("&"))
+    pieces = F.transform(
+        F.split(text, "&"),
+        lambda piece, index: F.when(index == 0, piece).otherwise(_decode_leading_entity(piece)),
     )
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    digits = F.regexp_extract(piece, r"\A&#x?0*(\p{XDigit}+);", 1)
-    code = (
-        F.when(piece.startswith("&amp;"), f"{ord('&'):X}")
-        .when(piece.startswith("&#x"), digits)
-        .otherwise(F.conv(digits, 10, 16))
-    )
+    """Decode the text that follows an ampersand, such as ``#xE9;lan``."""
+    entity = _before(";", piece)
+    known = F.map_from_arrays(F.lit(list(_ENTITIES)), F.lit(list(_ENTITIES.values())))
+    digits = F.regexp_extract(entity, r"\A#x?0*(.+)", 1)
+    code = F.when(entity.startswith("#x"), digits).otherwise(F.conv(digits, 10, 16))
     big_endian = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code, 8, "0")))
-    rest = F.substr(piece, F.instr(piece, ";") + 1)
-    decoded = F.concat(F.decode(big_endian, "UTF-32"), rest)
-    return F.when(piece.startswith("&"), decoded).otherwise(piece)
+    character = F.coalesce(known[F.lower(entity)], F.decode(big_endian, "UTF-32"))
+    return F.concat(character, F.substr(piece, F.instr(piece, ";") + 1))

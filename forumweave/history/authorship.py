@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumweave.functions.text import written_words
 from forumweave.history.revisions import revisions_of
+from forumweave.operators.frames import spread
 from forumweave.operators.joins import lookup
 from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import reusable
 
 CONTEXT_WORDS = 3
 
-_BETWEEN_WORDS = r"(?:\s|<[^<>]*+>)++"
-
 
 def text_by_author(history: DataFrame, context: int = CONTEXT_WORDS) -> DataFrame:
     """Per post and user: the words and characters of the current body that are theirs.
@@ -36,9 +36,8 @@ def text_by_author(history: DataFrame, context: int = CONTEXT_WORDS) -> DataFram
     newest = revisions.groupBy("post_id").agg(
         F.max("origin")["id"].alias("current_id"), (F.count("*") > 1).alias("was_edited")
     )
-    texts = reusable(lookup(revisions, newest, "post_id", row_id="id")).withColumn(
-        "words", F.array_remove(F.split("text", _BETWEEN_WORDS), "")
-    )
+    texts = spread(reusable(lookup(revisions, newest, "post_id", row_id="id")), "id")
+    texts = texts.withColumn("words", written_words("text"))
     unedited = texts.where(~F.col("was_edited")).select(
         "post_id",
         "origin",

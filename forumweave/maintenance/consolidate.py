@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.tags import tag_list
-from forumweave.operators.frames import first_per_group
+from forumweave.operators.frames import first_per_group, union_all
 from forumweave.operators.joins import lookup
-from forumweave.schema import LINEAGE
+from forumweave.operators.keys import key_map_of
+from forumweave.schema import LINEAGE, PARENT_TABLES
 from forumweave.sources.tables import read_table, read_tables
 from forumweave.storage.store import TableStore
 from forumweave.threads import by_tag, questions_of
@@ -86,3 +87,14 @@ def merge_tag_catalogs(
 def cross_archive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the profiles that one person holds in different archives. Copies count once."""
     return combine_profiles(read_table(spark, data_dir, "users"))
+
+
+def key_map_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover the key maps from stored users and posts, so that later loads can point at them."""
+    store = TableStore(spark, output_dir)
+    return union_all(
+        store.write(f"keys/{name}", key_map_of(read_table(spark, data_dir, name))).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in PARENT_TABLES
+    )

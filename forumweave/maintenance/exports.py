@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from forumweave.functions.tags import tag_list
 from forumweave.functions.values import format_value
 from forumweave.functions.xml import drop_forbidden
-from forumweave.maintenance.rewrite import with_texts_aside
+from forumweave.maintenance.rewrite import rewrite_references
 from forumweave.operators.joins import lookup
 from forumweave.operators.keys import remap
+from forumweave.operators.ordered import GroupSum, RunningSum, scan_groups
 from forumweave.plans.records import typed_records
 from forumweave.schema import PARENT_TABLES, POSTS, TABLES, Table
 from forumweave.sources.archives import FOLDER_COLUMNS, ArchiveFolders, find_archives
 from forumweave.sources.tables import read_table, read_tables
 from forumweave.storage.files import escape_glob
+from forumweave.storage.scratch import reusable
 from forumweave.storage.store import TableStore
-from forumweave.threads import answers_of, questions_of
+from forumweave.threads import answers_of, answers_with_questions, questions_of
 
 
 def under_source_ids(table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,7 +32,7 @@ def under_source_ids(table: Table, parents: Mapping[str, DataFrame]) -> DataFram
         )
         for field in table.foreign_keys
     }
-    rows = with_texts_aside(
+    rows = rewrite_references(
         parents[table.name],
         table,
         lambda rows: remap(rows, inverse_maps, row_id="id"),
@@ -96,6 +98,29 @@ def nest_threads(posts: DataFrame, users: DataFrame, comments: DataFrame) -> Dat
     )
 
 
+def page_threads(posts: DataFrame, page_size: int) -> DataFrame:
+    """Each thread's answer ids in pages, ordered as in ``nest_threads``. No row grows with a thread."""
+    ranked = answers_with_questions(posts).select(
+        "question_id",
+        (~F.col("accepted")).alias("not_accepted"),
+        (-F.col("score").cast("bigint")).alias("demerit"),
+        "answer_id",
+        F.lit(1).alias("one"),
+    )
+    numbered = scan_groups(
+        reusable(ranked),
+        ["question_id"],
+        ["not_accepted", "demerit", "answer_id"],
+        place=RunningSum("one"),
+        answers=GroupSum("one"),
+    )
+    page = F.ceil(F.col("place") / page_size).alias("page")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "answer_id")))
+    return numbered.groupBy("question_id", page, "answers").agg(
+        in_order["answer_id"].alias("answer_ids")
+    )
+
+
 def export_archive_xml(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -129,3 +154,11 @@ def question_thread_export(
     writer = threads.write.option("ignoreNullFields", False)
     path = TableStore(spark, output_dir).export("threads", writer.json)
     return spark.read.schema(threads.schema).json(escape_glob(path))
+
+
+def question_thread_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 30
+) -> DataFrame:
+    """Store every thread's ranked answers in pages, for threads too long for one document."""
+    pages = page_threads(read_table(spark, data_dir, "posts"), page_size)
+    return TableStore(spark, output_dir).write("thread_pages", pages)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.maintenance.rewrite import redirect, to_nowhere, with_texts_aside
+from forumweave.maintenance.rewrite import redirect, rewrite_references, to_nowhere
 from forumweave.operators.frames import local_table, row_counts
 from forumweave.operators.joins import lookup
 from forumweave.parallel import map_parallel, run_parallel
@@ -52,7 +52,7 @@ def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableS
 
     def store_reduced(table: Table) -> tuple[str, DataFrame]:
         whole = tables[table.name]
-        rows = with_texts_aside(
+        rows = rewrite_references(
             whole,
             table,
             lambda rows: redirect(remaining(table, rows), table, redirects, whole),

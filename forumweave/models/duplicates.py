@@ -18,11 +18,11 @@ from forumweave import codes
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
 from forumweave.models.holdout import CUTOFF, mark_hits
-from forumweave.operators.frames import computed_once, top_per_group
+from forumweave.operators.frames import computed_once, spread, top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.operators.ordered import RunningSum, scan_groups
 from forumweave.sources.tables import read_tables
-from forumweave.storage.scratch import materialize, reusable
+from forumweave.storage.scratch import materialize
 from forumweave.threads import by_tag_pair, questions_of
 
 LONGEST_PHRASE = 3
@@ -51,7 +51,8 @@ def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFra
     """For each question asked ``since`` then, the closest strictly older ones of its archive."""
     # A new question both looks back and is listed. At equal times, the looking comes first.
     roles = F.when(F.col("asked_at") >= moment(since), F.lit([0, 1])).otherwise(F.lit([1]))
-    entries = reusable(traits_of(questions_of(posts))).withColumn("is_listed", F.explode(roles))
+    traits = materialize(traits_of(spread(questions_of(posts), "question_id")))
+    entries = traits.withColumn("is_listed", F.explode(roles))
     order = ["asked_at", "is_listed", "question_id"]
     timeline = materialize(
         scan_groups(entries, _TRAIT, order, listed=RunningSum("is_listed"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
 from forumweave.models.holdout import CUTOFF, mark_hits
-from forumweave.operators.frames import computed_once, top_per_group, total
+from forumweave.operators.frames import computed_once, spread, top_per_group, total
 from forumweave.operators.joins import lookup
 from forumweave.operators.ordered import number_rows
 from forumweave.sources.tables import read_table
@@ -97,7 +97,7 @@ def tag_suggestions(
 ) -> DataFrame:
     """Learn which words go with which tags, and suggest tags for the newer questions."""
     store = TableStore(spark, output_dir)
-    questions = questions_of(read_table(spark, data_dir, "posts"))
+    questions = spread(questions_of(read_table(spark, data_dir, "posts")), "question_id")
     is_older = F.col("asked_at") < moment(cutoff)
     older, newer = questions.where(is_older), questions.where(~is_older)
 

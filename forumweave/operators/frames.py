@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forumweave.storage.sizes import input_bytes
+
+# Sizes, in compressed bytes, between which spreading rows over more tasks pays for its shuffle.
+_WORTH_A_TASK = 2**19
+_FILLS_A_CORE = 2**28
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null; no row is dropped."""
@@ -44,6 +50,18 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal rows out evenly before costly work on each, if their files are too few to fill the cores.
+
+    Spark sizes a scan's tasks by compressed bytes, so a modest table can end up in a few long
+    tasks. A table that gives every core several tasks anyway is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(2 * cores, size // _WORTH_A_TASK)
+    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _FILLS_A_CORE else rows
+
+
 def in_fixed_order(rows: DataFrame, key: Sequence[str], rows_per_task: int = 250_000) -> DataFrame:
     """Arrange rows by their unique ``key`` alone, so that seeded sampling picks the same ones."""
     tasks = 1 + rows.count() // rows_per_task

@@ -1,22 +1,25 @@
 """Iterative graph algorithms on edge tables with the columns ``source`` and ``target``.
 
-Every pass is written to shared scratch space, so plans stay short and a lost executor costs at
-most the pass that it was working on.
+Progress is written to shared scratch space every pass or every few passes, so plans stay short and
+a lost executor costs no more than the work since the last write.
 """
 
 from __future__ import annotations
 
 import contextlib
+import itertools
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumweave.operators.frames import union_all
 from forumweave.operators.joins import SALT, Salting, lookup
 from forumweave.storage.scratch import materialize, reusable
-from forumweave.storage.sizes import is_small, shuffle_partitions
+from forumweave.storage.sizes import shuffle_partitions, will_broadcast
 
 _ENDS = ("source", "target")
+_STEPS_PER_WRITE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -90,48 +93,63 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each ``node`` of a graph with an edge ``weight``, with ``weight_in``, ``weight_out``, ``rank``.
+    """Each ``node`` with its ``weight_in``, ``weight_out`` and ``rank``; edges have a ``weight``.
 
-    A node without outgoing edges spreads its rank over all nodes, so the ranks sum to 1. Only what
-    flows along edges is kept per node; everything else is one base value that all nodes share.
+    In each iteration every node gets the same fresh share, from random jumps and from nodes without
+    outgoing edges, and what it had moves on along its edges. So the final rank is a sum over walks:
+    one of ``k`` steps carries the fresh share of ``k`` iterations ago. Computing it that way gives
+    the same ranks as iterating, but needs no global sum between steps, and a step touches only the
+    nodes that walks of its length still reach.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, i, o)")
     nodes = materialize(
         ends.groupBy("node").agg(F.sum("i").alias("weight_in"), F.sum("o").alias("weight_out"))
     )
-    size = nodes.count()
-    if not size:
-        return nodes.withColumn("rank", F.lit(0.0))
     totals = nodes.selectExpr("node AS source", "weight_out")
     shares = lookup(edges, totals, "source", row_id="target").select(
         *_ENDS, (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-
-    base, inflows = 1 / size, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    with _kept_by_source(materialize(shares)) as attach:
-        for _ in range(iterations):
-            passed_on = F.col("share") * (base + F.zeroifnull("inflow"))
-            inflows = materialize(
-                attach(inflows.withColumnRenamed("node", "source"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(passed_on).alias("inflow"))
-            )
-            base = (1 - inflows.agg(F.sum("inflow")).first()[0]) / size
-    ranked = nodes.join(inflows, "node", "left")
-    return ranked.select(*nodes.columns, (base + F.zeroifnull("inflow")).alias("rank"))
+    walks = _walk(materialize(shares), nodes.select("node"), iterations)
+
+    reach = dict(walks.groupBy("steps").sum("amount").collect())
+    fresh: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(share * reach.get(age, 0.0) for age, share in enumerate(fresh, 1))
+        fresh.insert(0, (1 - under_way) / reach.get(0, 1.0))
+    rank = F.sum(F.col("amount") * F.get(F.lit(fresh), "steps"))
+    return nodes.join(walks.groupBy("node").agg(rank.alias("rank")), "node")
+
+
+def _walk(shares: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
+    """The ``amount`` that reaches each ``node`` in so many ``steps``, if every node starts with 1."""
+    amounts = nodes.withColumn("amount", F.lit(1.0))
+    walks = [amounts.withColumn("steps", F.lit(0))]
+    with _kept_by_source(shares.where(F.isnotnull("target"))) as attach:
+        for lengths in itertools.batched(range(1, longest + 1), _STEPS_PER_WRITE):
+            block = []
+            for steps in lengths:
+                amounts = (
+                    attach(amounts.withColumnRenamed("node", "source"))
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.expr("sum(amount * share) AS amount"))
+                )
+                block.append(amounts.withColumn("steps", F.lit(steps)))
+            walks.append(materialize(union_all(block)))
+            amounts = walks[-1].where(F.col("steps") == lengths[-1]).drop("steps")
+    return union_all(walks)
 
 
 @contextlib.contextmanager
 def _kept_by_source(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a left join from the edges to values by ``source`` that shuffles the edges only once."""
-    if is_small(edges):
-        yield lambda values: edges.join(values, "source", "left")
+    """Yield a join from the edges to values by ``source`` that moves the edges only once."""
+    if will_broadcast(edges):
+        yield lambda values: values.join(F.broadcast(edges), "source")
         return
     salting, keys = Salting(edges, ["source"]), ["source", SALT]
     placed = salting.deal(edges, "target").repartition(shuffle_partitions(edges.sparkSession), *keys)
     kept = placed.sortWithinPartitions(*keys).persist()
     try:
-        yield lambda values: kept.join(salting.copy(values), keys, "left")
+        yield lambda values: kept.hint("merge").join(salting.copy(values), keys)
     finally:
         kept.unpersist()

@@ -42,7 +42,7 @@ def append_forum(dump: Dump, store: TableStore) -> Offsets:
     due = [table for table in _APPENDED if dump_id not in store.notes(table.name)]
     if due:
         incoming = TableStore(store.spark, f"{store.root}/appended/{dump_id}")
-        Loader(dump, incoming).load_all(_APPENDED)
+        Loader(dump, incoming).load(_APPENDED)
         for table in due:
             rows = _raise_numbers(_finished_rows(incoming, table), table, offsets)
             store.append(table.name, rows, notes={dump_id: asdict(offsets)})

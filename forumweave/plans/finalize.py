@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumweave.operators.frames import total
 from forumweave.operators.keys import remap
-from forumweave.plans.load import Loader
+from forumweave.plans.load import AWAITS_FINALIZING, Loader
 from forumweave.quality.integrity import check_references
 from forumweave.schema import LINEAGE, POSTS, TABLES
 from forumweave.sources.lines import LineTable
@@ -52,7 +52,7 @@ def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFr
     The report is divided so that the posts with untranslated references lie apart.
     """
     notes = store.notes(POSTS.name)
-    if not notes.get("finalized"):
+    if notes.get(AWAITS_FINALIZING):
         posts = store.read(POSTS.name)
         settled = [F.col(status).isin("none", "resolved") for status in STATUS_COLUMNS.values()]
         outcome = translate_references(posts, keep_unresolved=keep_unresolved)
@@ -62,7 +62,7 @@ def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFr
             partition_by=["untranslated"],
         )
         finished = posts.drop(*STATUS_COLUMNS).join(report, "id").select(*POSTS.columns)
-        store.write(POSTS.name, finished, notes={**notes, "finalized": True})
+        store.write(POSTS.name, finished, notes={**notes, AWAITS_FINALIZING: False})
     return store.read("post_references").drop("untranslated")
 
 
@@ -71,7 +71,7 @@ def finalize_warehouse(
 ) -> DataFrame:
     """Translate the links among posts and check all references, loading what is not loaded yet."""
     store = TableStore(spark, output_dir)
-    Loader(LineTable(spark, data_dir), store).load_all(TABLES.values())
+    Loader(LineTable(spark, data_dir), store).load(TABLES.values())
     report = finalize_posts(store)
     check_references({name: store.read(name) for name in TABLES}, store)
     return report

@@ -1,7 +1,7 @@
 """From staged records to warehouse rows: new keys, remapped references and late rejections.
 
-Key work takes a shuffle per step, so it runs on the short columns only. Long texts stay in the
-staged table and are joined back once, on the unique ``line_id``.
+Key work takes a shuffle per step, so for a wide table it runs on the key columns only. The other
+columns stay in the staged table and are joined back once, on the unique ``line_id``.
 """
 
 from __future__ import annotations
@@ -48,8 +48,10 @@ def issue_keys(staged: DataFrame) -> DataFrame:
 
 def keyed_rows(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
     """The table's rows, with new ids and with references to other tables remapped."""
-    texts = [field.name for field in table.fields if field.is_long_text]
-    sound = _sound(staged).drop("line_text", "file_name", "reason", *texts)
+    remapped = [field for field in table.foreign_keys if field.references != table.name]
+    others = [f.name for f in table.dump_fields if f not in remapped and f.name != "id"]
+    aside = others if table.is_wide and remapped else []
+    sound = _sound(staged).drop("line_text", "file_name", "reason", *aside)
     if table.has_lineage:
         rows = sound.join(key_maps[table.name].select("line_id", "id"), "line_id")
     elif table.required_keys:
@@ -59,10 +61,9 @@ def keyed_rows(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame
     else:
         rows = number_rows(sound, LOAD_ORDER)
 
-    optional = [f for f in table.foreign_keys if not f.required and f.references != table.name]
-    rows = _remap(rows, optional, key_maps, sound)
-    if texts:
-        rows = rows.join(staged.select("line_id", *texts), "line_id")
+    rows = _remap(rows, [field for field in remapped if not field.required], key_maps, sound)
+    if aside:
+        rows = rows.join(staged.select("line_id", *aside), "line_id")
     return rows.select(*table.columns)
 
 

@@ -27,9 +27,12 @@ from forumweave.storage.store import TableStore
 # Accepted answers that the published dumps name but do not contain.
 KNOWN_MISSING_ANSWERS = (338217,)
 
+# The note on a posts table whose references to other posts are still source ids.
+AWAITS_FINALIZING = "awaits_finalizing"
+
 
 class Loader:
-    """Loads tables from ``dump`` into ``store``: first ``prepare`` them, then ``load`` each."""
+    """Loads tables from ``dump`` into ``store``: ``prepare`` them all, ``assemble``, ``publish``."""
 
     def __init__(
         self, dump: Dump, store: TableStore, missing_answers: Sequence[int] = KNOWN_MISSING_ANSWERS
@@ -38,6 +41,7 @@ class Loader:
         self.store = store
         self.missing_answers = list(missing_answers)
         self._staged: dict[str, DataFrame] = {}
+        self._assembled: dict[str, tuple[DataFrame, int]] = {}
 
     def is_loaded(self, table: Table) -> bool:
         return self._is_current(table.name, self._fingerprint(table))
@@ -64,8 +68,8 @@ class Loader:
         rejects = rejected_lines(self._staged[table.name], table, self._key_maps(table))
         return self.store.write(f"rejects/{table.name}", rejects, partition_by=["reason"])
 
-    def load(self, table: Table) -> DataFrame:
-        """Store a prepared table. It is written last, so that it vouches for its quarantine."""
+    def assemble(self, table: Table) -> None:
+        """Quarantine a prepared table's rejects and plan its rows. This needs only key maps."""
         staged = self._staged[table.name]
         rows, lines_read, _ = run_parallel(
             self.store.spark,
@@ -76,10 +80,19 @@ class Loader:
         if table is schema.POSTS:
             accepted = nullify(F.col("accepted_answer_id"), self.missing_answers)
             rows = rows.withColumn("accepted_answer_id", accepted)
-        notes = {"source": self._fingerprint(table), "lines_read": lines_read}
-        return self.store.write(table.name, rows, notes=notes)
-
-    def load_all(self, tables: Iterable[Table]) -> None:
+        self._assembled[table.name] = rows, lines_read
+
+    def publish(self, table: Table) -> None:
+        """Write an assembled table. Its record comes last, and so vouches for the whole load."""
+        rows, lines_read = self._assembled.pop(table.name)
+        notes = {
+            "source": self._fingerprint(table),
+            "lines_read": lines_read,
+            AWAITS_FINALIZING: table is schema.POSTS,
+        }
+        self.store.write(table.name, rows, notes=notes)
+
+    def load(self, tables: Iterable[Table]) -> None:
         """Bring the tables up to date, parents first, and stop at the first failure."""
         spark = self.store.spark
         due = [table for table in tables if not self.is_loaded(table)]
@@ -90,8 +103,9 @@ class Loader:
                 lambda table: self.prepare(table) if table in due else self.prepare_keys(table),
                 {*due, *parents},
             )
+            map_parallel(spark, self.assemble, due)
             for generation in schema.generations(due):
-                map_parallel(spark, self.load, generation)
+                map_parallel(spark, self.publish, generation)
         self._staged.clear()
 
     def _records(self, table: Table) -> DataFrame:
@@ -114,7 +128,7 @@ def load_table(
 ) -> DataFrame:
     """Load one table from a data folder's dump, with the key maps that it needs."""
     store = TableStore(spark, output_dir)
-    Loader(LineTable(spark, data_dir), store).load_all([table])
+    Loader(LineTable(spark, data_dir), store).load([table])
     return store.read(table.name)
 
 

@@ -6,13 +6,12 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumweave.operators.frames import local_table, row_counts
 from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.finalize import finalize_posts
 from forumweave.plans.load import Loader
-from forumweave.quality.integrity import check_references, require_unique_ids
+from forumweave.quality.integrity import count_dangling, require_unique_ids
 from forumweave.reports.tag_pairs import companion_tag_stats
 from forumweave.schema import POSTS, TABLES, USERS, Table, generations
 from forumweave.sources.archives import ArchiveFolders, unpack_dump
@@ -66,8 +65,9 @@ class Migration:
         for table in due:
             for parent in without_keys.intersection(table.parents):
                 self._errors.setdefault(table.name, f"the keys of {parent} could not be issued")
+        self._attempt(loader.assemble, due)
         for generation in generations(due):
-            self._attempt(loader.load, generation)
+            self._attempt(loader.publish, generation)
         return due
 
     def _attempt(self, step: Callable[[Table], object], tables: Iterable[Table]) -> None:
@@ -85,16 +85,11 @@ class Migration:
         tables = {name: self.store.read(name) for name in TABLES if name not in self._errors}
         if not tables:
             return {}
-
-        def count_dangling() -> dict[str, int]:
-            report = check_references(tables, self.store)
-            return dict(report.groupBy("table_name").sum("violations").collect())
-
         totals = run_parallel(
             self.spark,
             lambda: require_unique_ids(tables),
             lambda: row_counts({name: self.store.read(f"rejects/{name}") for name in tables}),
-            count_dangling,
+            lambda: count_dangling(tables, self.store),
         )
         return {
             name: [self.store.notes(name)["lines_read"], *(total.get(name, 0) for total in totals)]
@@ -127,7 +122,7 @@ def report_from_archives(
 ) -> DataFrame:
     """Load just users and posts from archive folders, and store and return the tag-pair report."""
     store = TableStore(spark, output_dir)
-    Loader(ArchiveFolders(spark, archives), store).load_all([USERS, POSTS])
+    Loader(ArchiveFolders(spark, archives), store).load([USERS, POSTS])
     finalize_posts(store)
     report = companion_tag_stats(store.read(POSTS.name), store.read(USERS.name))
     # The report is a top list, which is written as one file and so keeps its order.

@@ -69,6 +69,31 @@ def rows_dated_too_early(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _too_early(union_all(on_posts), posts).union(_too_early(union_all(on_users), users))
 
 
+def implausible_links(posts: DataFrame) -> DataFrame:
+    """One row per parent or accepted answer that exists but cannot be the post that was meant."""
+    links = posts.selectExpr(
+        "id AS post_id",
+        "archive_version",
+        "stack(2, 'parent_id', parent_id, 'accepted_answer_id', accepted_answer_id)"
+        " AS (column_name, referenced_id)",
+    ).where(F.isnotnull("referenced_id"))
+    targets = posts.selectExpr(
+        "id AS referenced_id", "archive_version AS their_archive", "post_type_id", "parent_id"
+    )
+    is_parent = F.col("column_name") == "parent_id"
+    problem = (
+        F.when(F.col("their_archive") != F.col("archive_version"), "other_archive")
+        .when(is_parent, F.when(~is_question(), "not_a_question"))
+        .when(~is_answer(), "not_an_answer")
+        .when(~F.col("parent_id").eqNullSafe(F.col("post_id")), "other_question")
+    )
+    return (
+        lookup(links, targets, "referenced_id", row_id="post_id")
+        .select("post_id", "column_name", "referenced_id", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
 def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find posts whose stored score, answer count or comment count is stale."""
     return stale_counters(*read_tables(spark, data_dir, "posts", "comments", "votes"))
@@ -101,3 +126,11 @@ def _too_early(dependents: DataFrame, parents: DataFrame) -> DataFrame:
         .where(own < theirs)
         .select("rule", "row_id", "referenced_id", hours_between(own, theirs).alias("hours_early"))
     )
+
+
+def misdirected_links_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find links among posts that pass the foreign key check but lead to the wrong post.
+
+    A source id that was never translated often equals the key of some unrelated post.
+    """
+    return implausible_links(read_table(spark, data_dir, "posts"))

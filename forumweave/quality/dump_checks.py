@@ -16,8 +16,7 @@ from forumweave.functions.values import is_valid, parse_value
 from forumweave.operators.frames import local_table
 from forumweave.operators.joins import lookup
 from forumweave.schema import INTEGER_TYPES, TABLES, TIMESTAMP, Field
-from forumweave.sources.lines import parse_lines
-from forumweave.sources.tables import read_table
+from forumweave.sources.lines import parse_lines, read_lines
 from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.store import TableStore
 
@@ -91,22 +90,19 @@ def check_primary_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check that source ids are present and unique, which remapping depends on."""
-    lines = read_table(spark, data_dir, "dump_lines")
-    return source_id_faults(lines, TableStore(spark, output_dir))
+    return source_id_faults(read_lines(spark, data_dir), TableStore(spark, output_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the records that would leave a mandatory column null."""
-    lines = read_table(spark, data_dir, "dump_lines")
-    return missing_values(lines, TableStore(spark, output_dir))
+    return missing_values(read_lines(spark, data_dir), TableStore(spark, output_dir))
 
 
 def check_value_domains(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the values that break their column's type or length limit."""
-    lines = read_table(spark, data_dir, "dump_lines")
-    return values_out_of_domain(lines, TableStore(spark, output_dir))
+    return values_out_of_domain(read_lines(spark, data_dir), TableStore(spark, output_dir))
 
 
 def _table_records(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ TIMESTAMP = "timestamp_ntz"
 
 LINEAGE = ("archive_version", "original_id")
 
+_SHORT_TEXT = 100
+
 
 def camel_case(name: str) -> str:
     """The dump's spelling of a table or column name, such as ``OwnerUserId``."""
@@ -22,11 +24,7 @@ def camel_case(name: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form.
-
-    ``is_long_text`` marks the columns that make up most of a table's bytes. Jobs keep them out of
-    all shuffles but one.
-    """
+    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form."""
 
     name: str
     data_type: str
@@ -34,7 +32,6 @@ class Field:
     max_length: int | None = None
     references: str | None = None
     indexed: bool = False
-    is_long_text: bool = False
 
     @property
     def attribute(self) -> str:
@@ -72,6 +69,12 @@ class Table:
         """Whether rows remember their archive and source id, so that others can refer to them."""
         return "original_id" in self.columns
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether long texts make up most of its bytes, so that whole rows are costly to shuffle."""
+        strings = (field for field in self.fields if field.data_type == "string")
+        return any(field.max_length is None or field.max_length > _SHORT_TEXT for field in strings)
+
     @property
     def dump_fields(self) -> list[Field]:
         """The fields that records carry as attributes; there, ``id`` is the source id."""
@@ -109,7 +112,7 @@ USERS = Table(
         Field("last_access_date", TIMESTAMP, required=True, indexed=True),
         Field("website_url", "string", max_length=200),
         Field("location", "string", max_length=100),
-        Field("about_me", "string", is_long_text=True),
+        Field("about_me", "string"),
         Field("views", "int", required=True, indexed=True),
         Field("up_votes", "int", required=True, indexed=True),
         Field("down_votes", "int", required=True, indexed=True),
@@ -141,7 +144,7 @@ POSTS = Table(
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("score", "int", required=True, indexed=True),
         Field("view_count", "int"),
-        Field("body", "string", is_long_text=True),
+        Field("body", "string"),
         Field("owner_user_id", "bigint", references="users"),
         Field("last_activity_date", TIMESTAMP),
         Field("title", "string", max_length=250),
@@ -197,7 +200,7 @@ POST_HISTORY = Table(
         Field("revision_guid", "uuid", required=True, indexed=True),
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("user_id", "bigint", references="users"),
-        Field("text", "string", is_long_text=True),
+        Field("text", "string"),
         Field("content_license", "string"),
         Field("comment", "string", max_length=400),
         Field("user_display_name", "string", max_length=40),
@@ -211,7 +214,7 @@ COMMENTS = Table(
         _ID,
         Field("post_id", "bigint", required=True, references="posts", indexed=True),
         Field("score", "int", required=True, indexed=True),
-        Field("text", "string", required=True, max_length=600, indexed=True, is_long_text=True),
+        Field("text", "string", required=True, max_length=600, indexed=True),
         Field("creation_date", TIMESTAMP, required=True, indexed=True),
         Field("user_id", "bigint", references="users"),
         Field("user_display_name", "string", max_length=30),

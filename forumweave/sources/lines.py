@@ -11,17 +11,19 @@ neighbours. It is
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.xml import is_frame, record_attributes
-from forumweave.operators.frames import computed_once
+from forumweave.operators.frames import computed_once, spread
 from forumweave.sources.tables import read_table, table_path
 from forumweave.storage.files import FileSystem
+from forumweave.storage.store import TableStore
 
 RECORD = "record"
 FRAME = "frame"
@@ -47,12 +49,14 @@ class LineTable:
     """A dump that is stored as the ``dump_lines`` table of a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        path = table_path(data_dir, "dump_lines")
         self._lines = read_table(spark, data_dir, "dump_lines")
-        self._fingerprint = fingerprint_of(FileSystem(spark, path).entries(path))
+        path = table_path(data_dir, "dump_lines")
+        stored = TableStore(spark, data_dir).folders("dump_lines")
+        self._fingerprint = fingerprint_of(stored or FileSystem(spark, path).entries(path))
 
     def lines(self, file_name: str | None = None) -> DataFrame:
-        return self._lines.where(F.col("file_name") == file_name) if file_name else self._lines
+        lines = self._lines.where(F.col("file_name") == file_name) if file_name else self._lines
+        return spread(lines, "line_id")
 
     def has(self, file_name: str) -> bool:
         return not self.lines(file_name).isEmpty()
@@ -61,6 +65,11 @@ class LineTable:
         return self._fingerprint
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of a data folder's dump, ready to be parsed."""
+    return LineTable(spark, data_dir).lines()
+
+
 def fingerprint_of(facts: Iterable[object]) -> str:
     return hashlib.sha256(repr(list(facts)).encode()).hexdigest()
 
@@ -74,10 +83,8 @@ def xml_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` and, for a record, its decoded ``attributes`` as a map."""
-    text = F.col("line_text")
-    parsed = lines.withColumn("attributes", computed_once(record_attributes(text)))
-    kind = F.when(F.isnotnull("attributes"), RECORD).when(is_frame(text), FRAME)
-    return parsed.withColumn("kind", kind.otherwise(MALFORMED))
+    attributes, kind = _parsing_columns()
+    return lines.withColumn("attributes", attributes).withColumn("kind", kind)
 
 
 def records_of(lines: DataFrame) -> DataFrame:
@@ -93,3 +100,11 @@ def attribute_values(records: DataFrame) -> DataFrame:
     """One row per record and attribute, with ``field_name`` and the untyped ``field_value``."""
     pairs = F.explode("attributes").alias("field_name", "field_value")
     return records.select("line_id", "archive_version", "table_name", pairs)
+
+
+@functools.cache
+def _parsing_columns() -> tuple[Column, Column]:
+    """Built once, because the expressions are large and every table's load uses them."""
+    text = F.col("line_text")
+    kind = F.when(F.isnotnull("attributes"), RECORD).when(is_frame(text), FRAME)
+    return computed_once(record_attributes(text)), kind.otherwise(MALFORMED)

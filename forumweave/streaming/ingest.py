@@ -120,7 +120,8 @@ def stream_dump_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stage dump lines as they land, and list where each record and malformed line went."""
-    return backfill_from(DumpIngest, spark, data_dir, output_dir, deliveries)
+    job = DumpIngest(TableStore(spark, output_dir))
+    return job.backfill([LineTable(spark, data_dir).lines()], deliveries)
 
 
 def stream_vote_load(

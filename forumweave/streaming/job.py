@@ -1,7 +1,7 @@
 """What all streaming jobs share: an inbox, a checkpoint, and a way to catch up on stored tables.
 
 A job lives in one folder. Producers move finished Parquet files into ``inbox/<table>/``; the job
-keeps its progress in ``checkpoint/`` and its results in tables beside them.
+keeps its progress in ``checkpoints/`` and its results in tables beside them.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ class StreamJob(abc.ABC):
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with _session_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.store.root}/checkpoint")
+            return writer.start(checkpointLocation=f"{self.store.root}/checkpoints/{type(self).__name__}")
 
     def catch_up(self) -> None:
         """Process whatever has arrived, and stop."""

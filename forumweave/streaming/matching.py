@@ -61,12 +61,16 @@ class PendingReferences(StreamJob):
 
 
 class AcceptedAnswerTimes(StreamJob):
-    """Appends a question and its accepted answer to ``answer_times`` once both have arrived."""
+    """Appends a question and its accepted answer to ``answer_times`` once both have arrived.
+
+    ``users`` is a fixed table, by default the one in the job's own folder.
+    """
 
     inputs = ("posts",)
 
-    def __init__(self, store: TableStore, users: DataFrame) -> None:
+    def __init__(self, store: TableStore, users: DataFrame | None = None) -> None:
         super().__init__(store)
+        users = store.read("users") if users is None else users
         self.responders = responders_of(users).drop("display_name")
 
     def transform(self, posts: DataFrame) -> DataFrame:
