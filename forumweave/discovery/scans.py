@@ -24,7 +24,7 @@ _FILE = ("archive_version", "table_name")
 
 
 def take_stock(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Count each XML file's lines by kind, and store the malformed ones as ``malformed_lines``."""
+    """Store each XML file's line counts by kind as ``file_inventory``, and ``malformed_lines``."""
     kind = F.col("kind")
     # One pass gives both results: sound lines are summed up, and each malformed one is a group.
     broken = F.when(kind == MALFORMED, F.struct("line_id", "line_text")).alias("broken")
@@ -35,21 +35,23 @@ def take_stock(lines: DataFrame, store: TableStore) -> DataFrame:
     )
     store.write("malformed_lines", tally.where(kind == MALFORMED).select(*_FILE, "broken.*"))
     counted = {"records": RECORD, "frame_lines": FRAME, "malformed_lines": MALFORMED}
-    return tally.groupBy(*_FILE).agg(
+    inventory = tally.groupBy(*_FILE).agg(
         *(
             F.sum(F.when(kind == wanted, F.col("lines")).otherwise(0)).alias(name)
             for name, wanted in counted.items()
         ),
         F.max(F.when(kind == RECORD, F.col("longest"))).alias("longest_record"),
     )
+    return store.write("file_inventory", inventory)
 
 
 def xml_archive_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take stock of every XML file in the archives, unknown tables included."""
-    archives = ArchiveFolders(spark, unpack_dump(spark, data_dir))
-    return take_stock(archives.lines(), TableStore(spark, output_dir))
+    with scratch_scope(spark):
+        archives = ArchiveFolders(spark, unpack_dump(spark, data_dir))
+        return take_stock(archives.lines(), TableStore(spark, output_dir))
 
 
 def xml_row_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ are an hour out around changes of daylight saving time. These expressions never
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forumweave.schema import TIMESTAMP
 
-SECONDS_PER_HOUR = 3600
+MICROSECOND = timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
 
 
 def moment(value: str | datetime) -> Column:
@@ -21,14 +22,19 @@ def moment(value: str | datetime) -> Column:
     return F.lit(str(value)).cast(TIMESTAMP)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """The exact seconds from ``start`` to ``end``, as a decimal."""
-    return (_column(end) - _column(start)).cast("decimal(18,6)")
+def interval(length: timedelta) -> Column:
+    """A constant length of time."""
+    return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS").cast("interval day to second")
+
+
+def whole_periods(start: Column | str, end: Column | str, period: timedelta) -> Column:
+    """How many whole periods lie between ``start`` and ``end``; negative if ``end`` comes first."""
+    return F.call_function("div", _column(end) - _column(start), interval(period))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """The fractional hours from ``start`` to ``end``; negative if ``end`` comes first."""
-    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
+    return whole_periods(start, end, MICROSECOND) / (HOUR / MICROSECOND)
 
 
 def hours_waited(start: Column | str, end: Column | str) -> Column:
@@ -36,10 +42,6 @@ def hours_waited(start: Column | str, end: Column | str) -> Column:
     return F.when(_column(end) < _column(start), 0.0).otherwise(hours_between(start, end))
 
 
-def plus_hours(time: Column | str, hours: int) -> Column:
-    return _column(time) + F.make_dt_interval(hours=F.lit(hours))
-
-
 def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 

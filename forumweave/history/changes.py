@@ -24,10 +24,14 @@ def field_changes(changes: DataFrame, posts: DataFrame) -> DataFrame:
     """
     values = [F.col(name).cast("string") for name in AUDITED_FIELDS]
     unless_deleted = [F.when(~F.col("is_deleted"), value) for value in values]
-    states = changes.select(*LINEAGE, *_IN_ORDER, F.array(*unless_deleted).alias("state")).distinct()
+    states = (
+        changes.select(*LINEAGE, *_IN_ORDER, F.array(*unless_deleted).alias("state")).distinct()
+    )
 
     changed = lookup(posts, changes.select(*LINEAGE).distinct(), LINEAGE, "left_semi", row_id="id")
-    stored = first_per_group(changed, LINEAGE, "id").select(*LINEAGE, F.array(*values).alias("state"))
+    stored = (
+        first_per_group(changed, LINEAGE, "id").select(*LINEAGE, F.array(*values).alias("state"))
+    )
     # The stored state has no time, and so comes before all changes.
     timeline = reusable(union_all([states, stored]))
     return (

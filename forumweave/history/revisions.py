@@ -133,7 +133,9 @@ def post_revision_periods(
     return TableStore(spark, output_dir).write("post_revision_periods", periods)
 
 
-def posts_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
+def posts_as_of(
+    spark: SparkSession, data_dir: str, as_of: str = "2024-01-01 00:00:00"
+) -> DataFrame:
     """Rebuild every post as it stood at a past moment, from the edit log alone."""
     return snapshot(read_table(spark, data_dir, "post_history"), as_of)
 

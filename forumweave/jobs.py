@@ -4,7 +4,15 @@ from forumweave.discovery import fields, reconcile, scans
 from forumweave.graphs import expertise, links, subjects
 from forumweave.history import authorship, changes, revisions
 from forumweave.maintenance import consolidate, exports, layout, remove, repair, sample, upsert
-from forumweave.models import acceptance, answer_time, duplicates, segments, tag_rules, tagging, topics
+from forumweave.models import (
+    acceptance,
+    answer_time,
+    duplicates,
+    segments,
+    tag_rules,
+    tagging,
+    topics,
+)
 from forumweave.plans import append, finalize, load, migrate, publish
 from forumweave.quality import audits, dump_checks, integrity, profiles
 from forumweave.reports import accepted, activity, questions, reach, standing, tag_pairs, tags

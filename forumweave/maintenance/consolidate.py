@@ -43,7 +43,7 @@ def link_questions_to_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def compare_tags_with_use(tags: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every tag that is listed or used, with its reported count and its real number of questions."""
+    """Every tag that is listed or used, with its reported count and its number of questions."""
     uses = by_tag(questions_of(posts)).groupBy("tag").agg(F.count("*").alias("questions"))
     defaults = {"catalog_rows": 0, "questions": 0, **dict.fromkeys(_FLAGS, False)}
     return tags_by_name(tags).join(uses, "tag", "full").fillna(defaults)

@@ -99,7 +99,7 @@ def nest_threads(posts: DataFrame, users: DataFrame, comments: DataFrame) -> Dat
 
 
 def page_threads(posts: DataFrame, page_size: int) -> DataFrame:
-    """Each thread's answer ids in pages, ordered as in ``nest_threads``. No row grows with a thread."""
+    """Each thread's answer ids, ordered as in ``nest_threads``, in pages of a fixed size."""
     ranked = answers_with_questions(posts).select(
         "question_id",
         (~F.col("accepted")).alias("not_accepted"),

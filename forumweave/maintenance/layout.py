@@ -19,10 +19,11 @@ def write_clustered(store: TableStore, table: Table, rows: DataFrame) -> DataFra
     rows of a hot value run over several files. Other indexed keys get Bloom filters.
     """
     order = [*table.lookup, "id"]
+    keys = [field for field in table.fields if field.references or field.data_type == "uuid"]
     bloom_filters = {
         f"parquet.bloom.filter.enabled#{field.name}": "true"
-        for field in table.fields
-        if field.indexed and field.name not in order and (field.references or field.data_type == "uuid")
+        for field in keys
+        if field.indexed and field.name not in order
     }
     return store.write(
         table.name,

@@ -39,7 +39,9 @@ def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableS
     """
     spark = store.spark
     in_archive = F.col("archive_version") == version
-    deleted = {name: reusable(tables[name].where(in_archive).select("id")) for name in PARENT_TABLES}
+    deleted = {
+        name: reusable(tables[name].where(in_archive).select("id")) for name in PARENT_TABLES
+    }
     redirects = {name: to_nowhere(ids) for name, ids in deleted.items()}
 
     def remaining(table: Table, rows: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableS
         spark,
         lambda: row_counts(tables),
         lambda: row_counts(reduced),
-        lambda: _count_pointing_at({n: remaining(t, tables[n]) for n, t in TABLES.items()}, deleted),
+        lambda: _count_pointing_at(
+            {n: remaining(t, tables[n]) for n, t in TABLES.items()}, deleted
+        ),
         lambda: _count_pointing_at(reduced, deleted),
     )
     if left_over:

@@ -54,7 +54,9 @@ def store_sample(
         .select(F.col("referenced_id").alias("id"))
         .distinct()
     )
-    sample["users"] = store.write("users", tables["users"].join(reusable(mentioned), "id", "left_semi"))
+    sample["users"] = store.write(
+        "users", tables["users"].join(reusable(mentioned), "id", "left_semi")
+    )
     return sample
 
 

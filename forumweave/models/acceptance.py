@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.times import hours_waited, moment
-from forumweave.models.holdout import CUTOFF
+from forumweave.models.fitting import CUTOFF, stable
 from forumweave.operators.frames import local_table
 from forumweave.operators.joins import lookup
 from forumweave.sources.tables import read_tables
@@ -28,8 +28,6 @@ FEATURES = (
 )
 
 _MODEL = "term string, coefficient double"
-# Distributed sums differ in their last digits from run to run; this many are always the same.
-_STABLE_DIGITS = 6
 
 
 def describe_answers(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -37,7 +35,9 @@ def describe_answers(posts: DataFrame, users: DataFrame) -> DataFrame:
 
     A ``lead`` says how far an answer lies above the mean of all answers to the same question.
     """
-    answers = answers_of(posts).withColumn("log_length", F.log1p(F.zeroifnull(F.length("answer_body"))))
+    answers = (
+        answers_of(posts).withColumn("log_length", F.log1p(F.zeroifnull(F.length("answer_body"))))
+    )
     questions = solved_questions(posts).select("question_id", "asked_at", "accepted_answer_id")
     examples = materialize(
         lookup(
@@ -83,7 +83,7 @@ def fit_acceptance(training: DataFrame) -> DataFrame:
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(assembled)
     terms = zip(["intercept", *FEATURES], [model.intercept, *model.coefficients], strict=True)
-    return local_table(spark, [(term, round(value, _STABLE_DIGITS)) for term, value in terms], _MODEL)
+    return local_table(spark, [(term, stable(value)) for term, value in terms], _MODEL)
 
 
 def acceptance_probability(model: DataFrame) -> Column:

@@ -70,4 +70,5 @@ def _solve(means: list[float], covariances: np.ndarray) -> tuple[list[float | No
         return unsolvable
     standardized = np.linalg.solve(among_terms, with_target)
     slopes = standardized * deviations[-1] / deviations[:-1]
-    return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()], float(standardized @ with_target)
+    intercept = float(means[-1] - slopes @ means[:-1])
+    return [intercept, *slopes.tolist()], float(standardized @ with_target)

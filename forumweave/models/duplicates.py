@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forumweave import codes
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
-from forumweave.models.holdout import CUTOFF, mark_hits
+from forumweave.models.fitting import CUTOFF, mark_hits
 from forumweave.operators.frames import computed_once, spread, top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.operators.ordered import RunningSum, scan_groups
@@ -66,7 +66,9 @@ def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFra
     looks = (
         timeline.where("is_listed = 0")
         .withColumn("back", steps_back)
-        .selectExpr(*_TRAIT, "listed + 1 - back AS place", "question_id", "back * (listed + 1) AS far")
+        .selectExpr(
+            *_TRAIT, "listed + 1 - back AS place", "question_id", "back * (listed + 1) AS far"
+        )
     )
     distances = (
         lookup(looks, listings, [*_TRAIT, "place"], row_id="question_id")

@@ -1,4 +1,4 @@
-"""Judging a model on what happened after it was fitted."""
+"""What the models share: the cutoff, repeatable parameters, and judging by later events."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 CUTOFF = "2024-01-01 00:00:00"
 
 
+def stable(value: float) -> float:
+    """A fitted number without its last digits, in which distributed sums differ from run to run."""
+    return float(f"{value:.6g}")
+
+
 def mark_hits(suggested: DataFrame, actual: DataFrame) -> DataFrame:
     """Add ``hit``: whether a suggestion is among the distinct ``actual`` rows."""
     marked = suggested.join(actual.withColumn("hit", F.lit(True)), actual.columns, "left")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumweave.models.fitting import stable
 from forumweave.operators.frames import in_fixed_order
 from forumweave.operators.statistics import deviation
 from forumweave.parallel import map_parallel
@@ -17,9 +18,6 @@ from forumweave.storage.scratch import materialize
 _COUNTERS = {"questions": QUESTION, "answers": ANSWER, "comments": COMMENT}
 MEASURES = ("reputation", *_COUNTERS)
 
-# Distributed sums differ in their last digits from run to run; this many are always the same.
-_STABLE_DIGITS = 6
-
 
 def measure_users(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Every user's reputation and numbers of questions, answers and comments."""
@@ -33,21 +31,24 @@ def segment_users(measured: DataFrame, segments: int = 5, starts: int = 4) -> Da
 
     Users with equal measures are one weighted point, so the many idle users cost almost nothing.
     """
-    features = _standardized(measured)
-    distinct = measured.groupBy(*MEASURES).count()
-    points = in_fixed_order(materialize(distinct), MEASURES).withColumn("features", features)
-    if measured.isEmpty():
+    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
+    users = measured.withColumns(logs)
+    distinct = materialize(users.groupBy(*logs).count())
+    clusters = min(segments, distinct.count())
+    if clusters < 2:
         return measured.withColumn("segment", F.lit(0))
+    features = _standardized(users, list(logs))
+    points = in_fixed_order(distinct, list(logs)).withColumn("features", features)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2).fit(points)
+        return KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-2).fit(points)
 
     fitted = map_parallel(measured.sparkSession, fit, range(starts))
-    model = min(fitted, key=lambda model: float(f"{model.summary.trainingCost:.{_STABLE_DIGITS}g}"))
+    model = min(fitted, key=lambda model: stable(model.summary.trainingCost))
     levels = [center.sum() for center in model.clusterCenters()]
     by_level = sorted(range(len(levels)), key=levels.__getitem__)
     number = F.array_position(F.lit(by_level), F.col("prediction")).cast("int") - 1
-    assigned = model.transform(measured.withColumn("features", features))
+    assigned = model.transform(users.withColumn("features", features))
     return assigned.select(*measured.columns, number.alias("segment"))
 
 
@@ -57,12 +58,11 @@ def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
     return segment_users(materialize(measure_users(*tables)), segments)
 
 
-def _standardized(measured: DataFrame) -> Column:
-    """The measures' logarithms as a vector, scaled to mean 0 and variance 1 over all users."""
-    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    moments = measured.withColumns(logs).agg(*(F.array(F.avg(n), deviation(n)) for n in MEASURES))
+def _standardized(rows: DataFrame, columns: list[str]) -> Column:
+    """The columns as a vector, each scaled to mean 0 and variance 1, or to 0 if it is constant."""
+    moments = rows.agg(*(F.array(F.avg(name), deviation(name)) for name in columns)).first()
     scaled = [
-        (log - round(mean, _STABLE_DIGITS)) * round(1 / spread, _STABLE_DIGITS) if spread else log * 0
-        for log, (mean, spread) in zip(logs.values(), moments.first(), strict=True)
+        (F.col(name) - stable(mean)) / stable(spread) if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(columns, moments, strict=True)
     ]
     return array_to_vector(F.array(*scaled))

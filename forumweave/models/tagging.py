@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
-from forumweave.models.holdout import CUTOFF, mark_hits
+from forumweave.models.fitting import CUTOFF, mark_hits
 from forumweave.operators.frames import computed_once, spread, top_per_group, total
 from forumweave.operators.joins import lookup
 from forumweave.operators.ordered import number_rows
@@ -30,7 +30,9 @@ _SMOOTHING = 2
 
 def rank_tags(uses: DataFrame, population: Column) -> DataFrame:
     """Each ``tag`` with its ``popularity`` in the population and its ``place``, from 1."""
-    counted = uses.groupBy("tag").count().select("tag", (F.col("count") / population).alias("popularity"))
+    counted = (
+        uses.groupBy("tag").count().select("tag", (F.col("count") / population).alias("popularity"))
+    )
     ordered = materialize(counted.withColumn("order", -F.col("popularity")))
     return number_rows(ordered, ["order", "tag"], "place").drop("order")
 
@@ -64,7 +66,9 @@ def learn_cues(
     )
 
 
-def suggest_tags(questions: DataFrame, cues: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
+def suggest_tags(
+    questions: DataFrame, cues: DataFrame, popular: DataFrame, limit: int
+) -> DataFrame:
     """The ``limit`` likeliest tags of each question, from its title and whole body alone."""
     spoken = questions.select("question_id", F.explode(_wording()).alias("cue"))
     evidence = lookup(spoken, cues, "cue", row_id="question_id").withColumn(

@@ -47,7 +47,9 @@ def discover_topics(
     A question that has no word of the vocabulary gets an even mix and no ``topic``.
     """
     spark = posts.sparkSession
-    texts = materialize(questions_of(posts).select("question_id", words("title", "body").alias("words")))
+    texts = materialize(
+        questions_of(posts).select("question_id", words("title", "body").alias("words"))
+    )
     count = texts.count()
     vocabulary = choose_vocabulary(texts, max(2, MAX_WORD_SHARE * count), vocabulary_size)
     even_mix = F.lit([1 / topics] * topics)
@@ -61,7 +63,9 @@ def discover_topics(
     vectors = in_fixed_order(counted, ["question_id"], 12 * math.isqrt(count))
     # Mini-batches cover the questions at least once over, and small forums several times.
     rate = min(1.0, max(1 / _ITERATIONS, _SMALLEST_MINI_BATCH / count))
-    model = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=1).fit(vectors)
+    model = LDA(
+        k=topics, maxIter=_ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=1
+    ).fit(vectors)
 
     themes = [
         (topic, [vocabulary[index] for index in indices], weights)

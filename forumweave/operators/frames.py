@@ -51,7 +51,7 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal rows out evenly before costly work on each, if their files are too few to fill the cores.
+    """Deal rows out evenly before costly work on each, if their files cannot fill the cores.
 
     Spark sizes a scan's tasks by compressed bytes, so a modest table can end up in a few long
     tasks. A table that gives every core several tasks anyway is not shuffled.

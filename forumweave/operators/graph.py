@@ -51,7 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not remaining.isEmpty():
         priority = F.xxhash64("leader", F.lit(len(merges)))
         leaders = (
-            remaining.select(F.col("source").alias("node"), F.explode(F.array(*_ENDS)).alias("leader"))
+            remaining.select(
+                F.col("source").alias("node"), F.explode(F.array(*_ENDS)).alias("leader")
+            )
             .groupBy("node")
             .agg(F.min_by("leader", priority).alias("leader"))
         )
@@ -60,7 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for leaders in reversed(merges):
-        onward = lookup(leaders, components.toDF("leader", "final"), "leader", "left", row_id="node")
+        onward = lookup(
+            leaders, components.toDF("leader", "final"), "leader", "left", row_id="node"
+        )
         components = reusable(onward.select("node", F.coalesce("final", "leader").alias("leader")))
     return components.toDF("node", "component")
 
@@ -122,7 +126,7 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
 
 
 def _walk(shares: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
-    """The ``amount`` that reaches each ``node`` in so many ``steps``, if every node starts with 1."""
+    """The ``amount`` that reaches each ``node`` in so many ``steps``, if all start with 1."""
     amounts = nodes.withColumn("amount", F.lit(1.0))
     walks = [amounts.withColumn("steps", F.lit(0))]
     with _kept_by_source(shares.where(F.isnotnull("target"))) as attach:
@@ -147,7 +151,9 @@ def _kept_by_source(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFram
         yield lambda values: values.join(F.broadcast(edges), "source")
         return
     salting, keys = Salting(edges, ["source"]), ["source", SALT]
-    placed = salting.deal(edges, "target").repartition(shuffle_partitions(edges.sparkSession), *keys)
+    placed = (
+        salting.deal(edges, "target").repartition(shuffle_partitions(edges.sparkSession), *keys)
+    )
     kept = placed.sortWithinPartitions(*keys).persist()
     try:
         yield lambda values: kept.hint("merge").join(salting.copy(values), keys)

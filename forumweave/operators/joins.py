@@ -75,7 +75,7 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     The rows of a hot key are dealt out by ``row_id`` over as many tasks as its share calls for.
-    Where ``rows`` are costly to compute, ``keys_like`` names a cheaper frame with the same hot keys.
+    If ``rows`` are costly to compute, ``keys_like`` names a cheaper frame with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):

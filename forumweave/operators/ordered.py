@@ -85,7 +85,7 @@ class Following(Previous):
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **results: RunningSum | Previous
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **results: RunningSum | Previous
 ) -> DataFrame:
     """Add the named ``results``, computed within each group. ``order`` must be unique there.
 
@@ -110,7 +110,9 @@ def scan_groups(
         .agg(*(result.summary(position).alias(name) for name, result in results.items()))
     )
     pieces = Window.partitionBy("_keys").orderBy("_piece")
-    carries = F.struct(*(result.carry(name, pieces).alias(name) for name, result in results.items()))
+    carries = F.struct(
+        *(result.carry(name, pieces).alias(name) for name, result in results.items())
+    )
     # There is one row per piece, and the probe's size bounds the number of pieces.
     carried = F.broadcast(summaries.select("_keys", "_piece", carries.alias("_carry")))
 
@@ -185,7 +187,8 @@ def _find_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
 
     def is_cut(candidate: Column, index: Column) -> Column:
         one_piece_back = F.get("drawn", index - PROBE_ROWS_PER_PIECE)
-        return (index % PROBE_ROWS_PER_PIECE == 0) & (one_piece_back["_group"] == candidate["_group"])
+        fills_a_piece = one_piece_back["_group"] == candidate["_group"]
+        return (index % PROBE_ROWS_PER_PIECE == 0) & fills_a_piece
 
     chosen = ordered.select(F.filter("drawn", is_cut).alias("cuts"))
     text, groups = chosen.select(F.to_json("cuts", _EXACT_JSON), "cuts._group").first()

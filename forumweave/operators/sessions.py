@@ -12,20 +12,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumweave.functions.times import moment, seconds_between
+from forumweave.functions.times import interval, moment, whole_periods
 
 
 def slot_of(time: str, gap: timedelta) -> Column:
     """The number of the time slot, as long as ``gap``, that holds a timestamp."""
-    microseconds = (seconds_between(moment("0001-01-01"), time) * 1_000_000).cast("bigint")
-    return F.call_function("div", microseconds, F.lit(gap // timedelta(microseconds=1)))
+    return whole_periods(moment("0001-01-01"), time, gap)
 
 
 def number_sessions(slots: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Add ``session_no``, counted from 1 per key, to slots with ``started_at`` and ``ended_at``."""
     in_order = Window.partitionBy(key).orderBy("started_at")
-    pause = seconds_between(F.lag("ended_at").over(in_order), "started_at")
-    opens = F.when(pause <= gap.total_seconds(), 0).otherwise(1)
+    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    opens = F.when(pause <= interval(gap), 0).otherwise(1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         slots.withColumn("_opens", opens)

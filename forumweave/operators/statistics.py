@@ -53,7 +53,9 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, _SKETCH_BUCKET_BITS)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], **measures: Column | Percentile) -> DataFrame:
+def summarize(
+    rows: DataFrame, keys: Sequence[str], /, **measures: Column | Percentile
+) -> DataFrame:
     """Group by non-null ``keys`` and compute named aggregates and percentiles.
 
     Spark's ``percentile`` keeps all of a group's values in one task's memory, so it serves small

@@ -94,7 +94,9 @@ def _finished_rows(incoming: TableStore, table: Table) -> DataFrame:
 
 def _raise_numbers(rows: DataFrame, table: Table, offsets: Offsets) -> DataFrame:
     by_target = asdict(offsets)
-    raised = {field.name: rows[field.name] + by_target[field.references] for field in table.foreign_keys}
+    raised = {
+        field.name: rows[field.name] + by_target[field.references] for field in table.foreign_keys
+    }
     raised["id"] = F.col("id") + by_target[table.name]
     raised["archive_version"] = (F.col("archive_version") + offsets.archives).cast("smallint")
     return rows.withColumns(raised).select(*table.columns)

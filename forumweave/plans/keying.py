@@ -71,7 +71,8 @@ def rejected_lines(staged: DataFrame, table: Table, key_maps: Mapping[str, DataF
     """Every staged line that ``keyed_rows`` leaves out, with its reason."""
     unsound = staged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
     if table.has_lineage:
-        late, reason = _sound(staged).join(key_maps[table.name], "line_id", "left_anti"), REPEATED_ID
+        keyless = _sound(staged).join(key_maps[table.name], "line_id", "left_anti")
+        late, reason = keyless, REPEATED_ID
     elif table.required_keys:
         columns = [field.name for field in table.required_keys]
         sound = _sound(staged).select(*LOAD_ORDER, *columns)

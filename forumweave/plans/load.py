@@ -32,7 +32,7 @@ AWAITS_FINALIZING = "awaits_finalizing"
 
 
 class Loader:
-    """Loads tables from ``dump`` into ``store``: ``prepare`` them all, ``assemble``, ``publish``."""
+    """Loads tables from a dump in three steps: ``prepare``, ``assemble`` and ``publish``."""
 
     def __init__(
         self, dump: Dump, store: TableStore, missing_answers: Sequence[int] = KNOWN_MISSING_ANSWERS
@@ -55,7 +55,8 @@ class Loader:
 
     def prepare_keys(self, table: Table) -> None:
         """Make sure of a table's key map, which is all that the tables referring to it need."""
-        name, source = f"keys/{table.name}", fingerprint_of([self.dump.fingerprint(table.file_name)])
+        name = f"keys/{table.name}"
+        source = fingerprint_of([self.dump.fingerprint(table.file_name)])
         if self._is_current(name, source):
             return
         staged = self._staged.get(table.name)

@@ -129,9 +129,12 @@ def report_from_archives(
     return store.write("tag_pair_report", report)
 
 
-def migrate_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def migrate_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Migrate a data folder's dump, and count what was read, written and refused per table."""
-    report = migrate(spark, unpack_dump(spark, data_dir), output_dir)
+    with scratch_scope(spark):
+        report = migrate(spark, unpack_dump(spark, data_dir), output_dir)
     return report.select("table_name", "status", *_COUNTS)
 
 
@@ -139,4 +142,5 @@ def dump_to_tag_pair_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from a data folder's raw dump to the tag-pair report in one run."""
-    return report_from_archives(spark, unpack_dump(spark, data_dir), output_dir)
+    with scratch_scope(spark):
+        return report_from_archives(spark, unpack_dump(spark, data_dir), output_dir)

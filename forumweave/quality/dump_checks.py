@@ -28,6 +28,10 @@ _DOMAIN_RULES = {
 }
 _COLUMN = ["table_name", "column_name"]
 _FILE = ["table_name", "archive_version"]
+_RULES = (
+    "table_name string, column_name string, rule string, "
+    "attribute string, data_type string, max_length int"
+)
 
 
 def missing_values(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -45,9 +49,7 @@ def values_out_of_domain(lines: DataFrame, store: TableStore) -> DataFrame:
     violated = F.when(limit.isNull(), ~is_valid(text, F.col("data_type"))).otherwise(
         F.length(text) > limit
     )
-    rules = _rules(
-        store.spark, lambda field: "length" if field.max_length else _DOMAIN_RULES.get(field.data_type)
-    )
+    rules = _rules(store.spark, _domain_rule)
     return _apply_rules(lines, rules, text.isNotNull(), violated, store, "value_domains")
 
 
@@ -113,6 +115,10 @@ def _table_records(lines: DataFrame) -> DataFrame:
     return parse_lines(known).where(F.isnotnull("attributes"))
 
 
+def _domain_rule(field: Field) -> str | None:
+    return "length" if field.max_length else _DOMAIN_RULES.get(field.data_type)
+
+
 def _rules(spark: SparkSession, rule_of: Callable[[Field], str | None]) -> DataFrame:
     """One row for each declared field that ``rule_of`` names a rule for."""
     rows = [
@@ -121,8 +127,7 @@ def _rules(spark: SparkSession, rule_of: Callable[[Field], str | None]) -> DataF
         for field in table.dump_fields
         if (rule := rule_of(field))
     ]
-    names = [*_COLUMN, "rule", "attribute", "data_type"]
-    return local_table(spark, rows, "".join(f"{name} string, " for name in names) + "max_length int")
+    return local_table(spark, rows, _RULES)
 
 
 def _apply_rules(

@@ -93,7 +93,9 @@ def lowest_scored_accepted_answers(
     return worst_accepted_answers(posts, users, tag, limit=limit, preview_length=preview_length)
 
 
-def lowest_scored_accepted_per_tag(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def lowest_scored_accepted_per_tag(
+    spark: SparkSession, data_dir: str, limit: int = 50
+) -> DataFrame:
     """List the worst-scored accepted answers for all tags at once."""
     return worst_accepted_by_tag(*read_tables(spark, data_dir, "posts", "users"), limit)
 

@@ -34,7 +34,10 @@ def actions_of(
 ) -> DataFrame:
     """One row per post, comment, edit and vote: ``user_id``, ``creation_date`` and ``kind``."""
     post_kind = F.when(is_question(), QUESTION).when(is_answer(), ANSWER).otherwise(OTHER_POST)
-    sources = [(posts.withColumnRenamed("owner_user_id", "user_id"), post_kind), (comments, COMMENT)]
+    sources = [
+        (posts.withColumnRenamed("owner_user_id", "user_id"), post_kind),
+        (comments, COMMENT),
+    ]
     if history is not None:
         sources.append((history.where(F.col("post_history_type_id").isin(*codes.EDITS)), EDIT))
     if votes is not None:
@@ -99,7 +102,9 @@ def retention_by_cohort(users: DataFrame, actions: DataFrame) -> DataFrame:
     """Per archive and sign-up month, how many users act in that month and in each later one."""
     cohort = ["archive_version", "cohort_month"]
     members = users.select(
-        F.col("id").alias("user_id"), "archive_version", month_of("creation_date").alias("cohort_month")
+        F.col("id").alias("user_id"), "archive_version", month_of(
+            "creation_date"
+        ).alias("cohort_month")
     )
     sizes = members.groupBy(*cohort).agg(F.count("*").alias("cohort_size"))
     return (

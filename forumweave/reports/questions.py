@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumweave import codes
-from forumweave.functions.times import SECONDS_PER_HOUR, day_of, month_of, seconds_between
+from forumweave.functions.times import HOUR, day_of, month_of, whole_periods
 from forumweave.operators.frames import top_per_group, total
 from forumweave.sources.tables import read_table, read_tables
 from forumweave.threads import questions_of, questions_with_first_answer, thread_members
@@ -33,7 +33,7 @@ def top_threads_by_month(posts: DataFrame, votes: DataFrame, limit: int = 10) ->
 
 
 def daily_backlog(posts: DataFrame) -> DataFrame:
-    """Per archive and day: questions asked, questions answered or closed, and those left waiting."""
+    """Per archive and day: the questions asked, those answered or closed, and those waiting."""
     entered = day_of("asked_at")
     settled = day_of(F.least("first_answer_at", "closed_date"))
     departed = F.when(settled < entered, entered).otherwise(settled)
@@ -59,13 +59,13 @@ def survival_by_hour(posts: DataFrame) -> DataFrame:
     A question without an answer is censored at the time of the newest post.
     """
     until = F.coalesce("first_answer_at", total(posts, F.max("creation_date")))
-    wait = F.greatest(F.floor(seconds_between("asked_at", until) / SECONDS_PER_HOUR), F.lit(0))
+    wait = F.greatest(whole_periods("asked_at", until, HOUR), F.lit(0))
     # An archive has at most one row per hour of its lifetime, so its windows are always small.
     shorter = Window.partitionBy("archive_version").orderBy("hours")
     longer = Window.partitionBy("archive_version").orderBy(F.desc("hours"))
     return (
         questions_with_first_answer(posts)
-        .withColumn("hours", wait.cast("bigint"))
+        .withColumn("hours", wait)
         .groupBy("archive_version", "hours")
         .agg(F.count("*").alias("ended"), F.count("first_answer_at").alias("answered"))
         .withColumn("at_risk", F.sum("ended").over(longer))

@@ -24,7 +24,7 @@ _VOTE_COUNTERS = {
 
 
 def answers_by_band(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Speed and success of answers, by archive and by the power of ten of their owner's reputation."""
+    """Speed and success of answers, by archive and power of ten of their owner's reputation."""
     reputation = F.col("reputation")
     power_of_ten = F.rpad(F.lit("1"), F.length(reputation.cast("string")), "0").cast("int")
     answers = lookup(

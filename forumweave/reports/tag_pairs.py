@@ -44,7 +44,9 @@ def companion_tag_stats(
         .orderBy(F.desc("count"), "tag2")
         .limit(top)
     )
-    answered = reusable(accepted_answers(posts, users, anchor).select("tags", "hours", "reputation"))
+    answered = reusable(
+        accepted_answers(posts, users, anchor).select("tags", "hours", "reputation")
+    )
     rows = (
         answered.withColumn("tag2", F.explode(F.array_distinct(tag_pieces("tags"))))
         .where(has_tag(F.col("tags"), F.col("tag2")))

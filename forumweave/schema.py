@@ -71,7 +71,7 @@ class Table:
 
     @property
     def is_wide(self) -> bool:
-        """Whether long texts make up most of its bytes, so that whole rows are costly to shuffle."""
+        """Whether long texts make up most of its bytes, so that its rows are costly to shuffle."""
         strings = (field for field in self.fields if field.data_type == "string")
         return any(field.max_length is None or field.max_length > _SHORT_TEXT for field in strings)
 

@@ -7,15 +7,16 @@ source would give each file to one task and lose the rows after a broken one.
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.operators.frames import local_table
+from forumweave.operators.frames import local_table, union_all
 from forumweave.schema import ddl_of
 from forumweave.sources.documents import root_rows
 from forumweave.sources.lines import XML_ENDING
@@ -28,13 +29,14 @@ FOLDER_COLUMNS = ("archive_version", "file_name")
 
 _ROWS_PER_TASK = 2**33
 _IDS_PER_BYTE = 1024
+# Each scan broadcasts the list of its files, which this keeps to a few megabytes.
+_FILES_PER_SCAN = 20_000
 
 
 @dataclass(frozen=True)
 class _File:
     archive_version: int
     name: str
-    path: str
     parts: list[Entry]
 
 
@@ -86,27 +88,28 @@ class ArchiveFolders:
         parts, first_id = [], 0
         for file in files:
             for part in file.parts:
-                parts.append((part.uri, file.archive_version, file.name, first_id))
+                parts.append((part.path, (part.uri, file.archive_version, file.name, first_id)))
                 first_id += part.size * _IDS_PER_BYTE + _ROWS_PER_TASK
-        # One row per file: no more than the listing that Spark itself holds to plan the scan.
+        scans = itertools.batched(parts, _FILES_PER_SCAN)
+        return union_all(self._scan(*zip(*scan, strict=True), separator) for scan in scans)
+
+    def _scan(self, paths: Sequence[str], parts: Sequence[tuple], separator: str) -> DataFrame:
         listing = local_table(
             self.spark, parts, "uri string, archive_version smallint, file_name string, part bigint"
         )
         pieces = self.spark.read.text(
-            [escape_glob(file.path) for file in files], lineSep=separator, recursiveFileLookup=True
-        ).select(
+            sorted(set(map(escape_glob, paths))), lineSep=separator, recursiveFileLookup=True
+        ).selectExpr(
             "value",
-            F.col("_metadata.file_path").alias("uri"),
-            (F.col("_metadata.file_block_start") * _IDS_PER_BYTE).alias("offset"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("in_task"),
+            "_metadata.file_path AS uri",
+            f"_metadata.file_block_start * {_IDS_PER_BYTE} AS offset",
+            f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS in_task",
         )
-        unlisted = F.raise_error(F.concat(F.lit("unexpected file in an archive: "), "uri"))
-        split = F.coalesce("part", unlisted) + F.col("offset")
-        return pieces.join(F.broadcast(listing), "uri", "left").select(
-            (split + F.col("in_task")).alias("line_id"),
+        return pieces.join(F.broadcast(listing), "uri", "left").selectExpr(
+            "coalesce(part, raise_error('unlisted file ' || uri)) + offset + in_task AS line_id",
             *FOLDER_COLUMNS,
             "part",
-            split.alias("split"),
+            "part + offset AS split",
             "value",
         )
 
@@ -138,7 +141,7 @@ def _list_xml_files(spark: SparkSession, version: int, folder: str) -> list[_Fil
         name = name if entry.is_folder else re.sub(r"\.(bz2|gz)$", "", name)
         if name.endswith(XML_ENDING):
             parts = file_system.entries(entry.path) if entry.is_folder else [entry]
-            files.append(_File(version, name, entry.path, sorted(parts, key=_numeric_order)))
+            files.append(_File(version, name, sorted(parts, key=_numeric_order)))
     return files
 
 

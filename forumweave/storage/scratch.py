@@ -38,9 +38,10 @@ def shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str, *, outlive_scope: bool = False) -> str:
     """A path in shared scratch space that nothing else uses."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    scope = None if outlive_scope else _scope_folder.get()
+    return f"{scope or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextlib.contextmanager

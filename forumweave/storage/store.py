@@ -43,7 +43,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or scratch_path(spark, "tables")).rstrip("/")
+        self.root = str(root or scratch_path(spark, "tables", outlive_scope=True)).rstrip("/")
         self.files = FileSystem(spark, self.root)
 
     def __contains__(self, name: str) -> bool:

@@ -48,7 +48,9 @@ class DumpIngest(StreamJob):
             parse_value(F.col("attributes")["Id"], "bigint").alias("source_id"),
             F.size("attributes").alias("attributes"),
         )
-        refused = self.store.read("quarantine").select(*self._LINE, F.lit("quarantined").alias("status"))
+        refused = (
+            self.store.read("quarantine").select(*self._LINE, F.lit("quarantined").alias("status"))
+        )
         return union_all([staged, refused])
 
 

@@ -7,8 +7,8 @@ keeps its progress in ``checkpoints/`` and its results in tables beside them.
 from __future__ import annotations
 
 import abc
-import contextlib
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forumweave.parallel import map_parallel
 from forumweave.schema import ddl_of
+from forumweave.session import changed_settings
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import scratch_scope
 from forumweave.storage.sizes import input_bytes, partition_bytes
@@ -34,6 +35,7 @@ _STATE_DEFAULTS = {
 }
 # By default Spark ignores a file that is a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
+_STARTING = threading.Lock()
 
 
 class StreamJob(abc.ABC):
@@ -74,8 +76,10 @@ class StreamJob(abc.ABC):
         settings = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.store.root}/checkpoints/{type(self).__name__}")
+        checkpoint = f"{self.store.root}/checkpoints/{type(self).__name__}"
+        # A query keeps the settings that it was started with.
+        with _STARTING, changed_settings(self.spark, settings):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> None:
         """Process whatever has arrived, and stop."""
@@ -91,7 +95,9 @@ class StreamJob(abc.ABC):
             needed = sum(map(input_bytes, tables)) // max(partition_bytes(self.spark), 2**20)
             self.state_partitions = max(needed, self.spark.sparkContext.defaultParallelism)
         named = dict(zip(self.inputs, tables, strict=True))
-        held = map_parallel(self.spark, lambda name: self._divide(name, named[name], deliveries), named)
+        held = map_parallel(
+            self.spark, lambda name: self._divide(name, named[name], deliveries), named
+        )
         for number in range(deliveries):
             for name, folder in zip(named, held, strict=True):
                 delivery = f"{folder}/delivery={number}"
@@ -109,15 +115,17 @@ class StreamJob(abc.ABC):
         ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
         if ends is None:
             # An empty file still makes a batch, from which the job's tables get their columns.
-            return self.store.export(f"backfill/{name}", lambda to: rows.write.parquet(f"{to}/delivery=0"))
+            return self.store.export(
+                f"backfill/{name}", lambda to: rows.write.parquet(f"{to}/delivery=0")
+            )
         number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
         writer = rows.withColumn("delivery", number).write.partitionBy("delivery")
         return self.store.export(f"backfill/{name}", writer.parquet)
 
     def _watch(self, name: str) -> DataFrame:
         self.store.files.make_folder(self.inbox(name))
-        reader = self.spark.readStream.schema(ddl_of(name))
-        return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).parquet(self.inbox(name))
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+        return reader.schema(ddl_of(name)).parquet(self.inbox(name))
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
@@ -134,19 +142,3 @@ def backfill_from(
     """Set up a job in ``output_dir`` and backfill it from the tables of a data folder."""
     job = job_type(TableStore(spark, output_dir))
     return job.backfill(read_tables(spark, data_dir, *job.inputs), deliveries)
-
-
-@contextlib.contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query keeps those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.functions.times import hours_waited, plus_hours
+from forumweave.functions.times import hours_waited, interval
 from forumweave.operators.frames import union_all
 from forumweave.operators.joins import lookup
 from forumweave.schema import TIMESTAMP
@@ -18,9 +21,15 @@ from forumweave.threads import is_answer, is_question, responders_of
 
 
 def release_when_matched(
-    batch: Batch, name: str, seekers: DataFrame, targets: DataFrame, key: str, row_id: str
+    batch: Batch,
+    name: str,
+    seekers: DataFrame,
+    targets: DataFrame,
+    key: str,
+    row_id: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> None:
-    """Append each seeker, joined to the target with its ``key``, to a table once both are there.
+    """Once a seeker and the target with its ``key`` are there, ``finish`` and append the pair.
 
     Targets are kept in ``<name>_targets`` and unmatched seekers in ``<name>_pending``. A join of
     two streams would keep the matched seekers for ever too, and all of a hot key in one task.
@@ -32,7 +41,7 @@ def release_when_matched(
     wanted = stored_for(store.read(known), seekers.select(key), row_id=key)
     marked = reusable(wanted.withColumn("_found", F.lit(True)))
     joined = reusable(lookup(seekers, marked, key, "left", row_id=row_id))
-    batch.append(name, joined.where("_found").drop("_found"))
+    batch.append(name, finish(joined.where("_found").drop("_found")))
     # This comes last, so that a replayed batch still finds the seekers that it released.
     batch.replace(pending, joined.where(F.isnull("_found")).select(*seekers.columns))
 
@@ -88,12 +97,18 @@ class AcceptedAnswerTimes(StreamJob):
         )
         # An answer by an unknown user is kept as a target, so that its question stops waiting.
         answers = lookup(answers, self.responders, "responder_id", "left", row_id="answer_id")
-        release_when_matched(batch, "answer_times", questions, answers, "answer_id", "question_id")
+        release_when_matched(
+            batch, "answer_times", questions, answers, "answer_id", "question_id", self._timed
+        )
 
     def result(self) -> DataFrame:
+        return self.store.read("answer_times")
+
+    @staticmethod
+    def _timed(pairs: DataFrame) -> DataFrame:
         hours = hours_waited("asked_at", "answered_at").alias("hours_to_answer")
-        pairs = self.store.read("answer_times").where(F.isnotnull("reputation"))
-        return pairs.select("question_id", "answer_id", hours, "responder_id", "reputation")
+        owned = pairs.where(F.isnotnull("reputation"))
+        return owned.select("question_id", "answer_id", hours, "responder_id", "reputation")
 
 
 class UnansweredAlerts(StreamJob):
@@ -104,14 +119,14 @@ class UnansweredAlerts(StreamJob):
     """
 
     inputs = ("posts",)
-    allowed_hours = 24
+    allowed = timedelta(hours=24)
 
     def transform(self, posts: DataFrame) -> DataFrame:
         # Posts outside any thread only move the clock; they form one group with a null id.
         thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
         created = F.col("creation_date")
         return posts.groupBy(thread.alias("question_id")).agg(
-            F.min(F.when(is_question(), plus_hours(created, self.allowed_hours))).alias("deadline"),
+            F.min(F.when(is_question(), created + interval(self.allowed))).alias("deadline"),
             F.min(F.when(is_answer(), created)).alias("first_answer_at"),
             F.max(created).alias("last_post_at"),
         )

@@ -84,7 +84,9 @@ class DailyActivity(StreamJob):
     def apply(self, batch: Batch) -> None:
         key = ["day", "kind"]
         batch.append("activity_by_user", batch.rows.groupBy(*key, "user_id").count())
-        touched = stored_for(self.store.read("activity_by_user"), batch.rows.select(*key), "user_id")
+        touched = stored_for(
+            self.store.read("activity_by_user"), batch.rows.select(*key), "user_id"
+        )
         totals = touched.groupBy(*key).agg(
             F.sum("count").alias("events"), F.count_distinct("user_id").alias("users")
         )
@@ -119,7 +121,9 @@ class EditBursts(StreamJob):
             F.count_if("is_rollback").alias("rollbacks"),
         )
         batch.append("edit_sums", sums)
-        touched = stored_for(self.store.read("edit_sums"), batch.rows.select("post_id"), "started_at")
+        touched = stored_for(
+            self.store.read("edit_sums"), batch.rows.select("post_id"), "started_at"
+        )
         batch.upsert("edit_bursts", self._bursts(reusable(touched)), ["post_id"])
 
     def result(self) -> DataFrame:

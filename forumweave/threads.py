@@ -107,7 +107,9 @@ def answers_with_questions(posts: DataFrame) -> DataFrame:
 
 def questions_with_first_answer(posts: DataFrame) -> DataFrame:
     """Each question with ``first_answer_at``, which is null if it has no answer."""
-    first = answers_of(posts).groupBy("question_id").agg(F.min("answered_at").alias("first_answer_at"))
+    first = (
+        answers_of(posts).groupBy("question_id").agg(F.min("answered_at").alias("first_answer_at"))
+    )
     return questions_of(posts).join(first, "question_id", "left")
 
 

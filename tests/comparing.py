@@ -33,7 +33,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table, *, ordered: bo
     """Require equal column names, types and rows; doubles may differ by rounding."""
     found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _signature(found) == _signature(expected)
-    left, right = ([tuple(row.values()) for row in table.to_pylist()] for table in (found, expected))
+    left, right = (
+        [tuple(row.values()) for row in table.to_pylist()] for table in (found, expected)
+    )
     if not ordered:
         left.sort(key=_sort_key)
         right.sort(key=_sort_key)
