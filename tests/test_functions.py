@@ -60,7 +60,7 @@ def test_timestamps_are_written_with_a_fraction(spark):
 
 def test_hours_ignore_daylight_saving_time_and_keep_fractions(spark):
     start = moment("2020-03-08 01:30:00")
-    later = {datetime(2020, 3, 8, 3, 30): 2.0, datetime(2020, 3, 8, 1, 30, 0, 360_000): 0.36 / 3600}
+    later = {datetime(2020, 3, 8, 3, 30): 2.0, datetime(2020, 3, 8, 1, 30, 0, 360_000): 0.0001}
     earlier = datetime(2020, 3, 8)
     assert_maps(
         spark, lambda end: hours_between(start, end), later | {earlier: -1.5}, "timestamp_ntz"
