@@ -86,8 +86,8 @@ def with_lineage_fields(catalog: DataFrame) -> DataFrame:
 
 def apply_types(records: DataFrame, data_types: Mapping[str, str]) -> DataFrame:
     """One typed column per attribute. A value that does not fit becomes null; no row is lost."""
-    attributes = F.col("attributes")
-    columns = [_convert(attributes[name], data_type) for name, data_type in data_types.items()]
+    # An XML name holds neither quotes nor backslashes, so it can stand in SQL as it is.
+    columns = [_convert(f"attributes['{name}']", kind) for name, kind in data_types.items()]
     return records.select(*columns).toDF(*_distinct_names(data_types))
 
 
@@ -148,10 +148,10 @@ def _first_entries(catalog: DataFrame) -> DataFrame:
     return first_per_group(folded, _FIELD, "entry_id").drop("entry_id")
 
 
-def _convert(text: Column, data_type: str) -> Column:
+def _convert(text: str, data_type: str) -> Column:
     if limited := re.fullmatch(r"varchar\((\d+)\)", data_type):
-        return F.when(F.length(text) <= int(limited[1]), text)
-    return text if data_type == "uuid" else parse_value(text, data_type)
+        return F.expr(f"if(length({text}) <= {int(limited[1])}, {text}, NULL)")
+    return parse_value(text, "string" if data_type == "uuid" else data_type)
 
 
 def _distinct_names(names: Iterable[str]) -> list[str]:

@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+Most take a column's name, or any SQL expression, and are written as one SQL expression themselves.
+That takes a single call into the JVM, where the same formula in ``Column`` methods takes dozens.
+"""

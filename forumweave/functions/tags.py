@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "|"
 
 
-def has_tag(tags: Column, tag: Column | str) -> Column:
+def has_tag(tags: str, tag: str) -> Column:
     """Whether the list holds the whole tag between two separators; no character is a wildcard."""
-    return tags.contains(F.concat(F.lit(SEPARATOR), F.lit(tag), F.lit(SEPARATOR)))
+    return F.col(tags).contains(f"{SEPARATOR}{tag}{SEPARATOR}")
+
+
+def enclosed_tags(tags: str) -> Column:
+    """The distinct pieces for which ``has_tag`` is true."""
+    pieces = f"split({tags}, r'\\|')"
+    return F.expr(f"array_distinct(slice({pieces}, 2, greatest(size({pieces}) - 2, 0)))")
 
 
-def tag_pieces(tags: Column | str) -> Column:
+def tag_pieces(tags: str) -> Column:
     """All pieces inside the outer separators, blank and repeated ones too; null if none."""
-    inner = F.nullif(F.btrim(tags, F.lit(SEPARATOR)), F.lit(""))
-    return F.split(inner, re.escape(SEPARATOR))
+    return F.expr(f"split(nullif(btrim({tags}, '|'), ''), r'\\|')")
 
 
-def tag_list(tags: Column | str) -> Column:
+def tag_list(tags: str) -> Column:
     """The distinct tags in order of first appearance, without blank ones; never null."""
-    pieces = F.split(F.coalesce(tags, F.lit("")), re.escape(SEPARATOR))
-    return F.array_distinct(F.filter(pieces, lambda piece: F.trim(piece) != ""))
+    pieces = f"split(coalesce({tags}, ''), r'\\|')"
+    return F.expr(f"array_distinct(filter({pieces}, piece -> trim(piece) != ''))")

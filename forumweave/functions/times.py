@@ -11,50 +11,56 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forumweave.schema import TIMESTAMP
-
-MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def moment(value: str | datetime) -> Column:
     """A constant wall-clock time, such as ``2024-01-01 00:00:00``."""
-    return F.lit(str(value)).cast(TIMESTAMP)
+    return F.expr(f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(value))}'")
 
 
 def interval(length: timedelta) -> Column:
     """A constant length of time."""
-    return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS").cast("interval day to second")
+    return F.expr(_interval(length))
 
 
-def whole_periods(start: Column | str, end: Column | str, period: timedelta) -> Column:
+def whole_periods(start: str, end: str, period: timedelta) -> Column:
     """How many whole periods lie between ``start`` and ``end``; negative if ``end`` comes first."""
-    return F.call_function("div", _column(end) - _column(start), interval(period))
+    return F.expr(_periods(start, end, period))
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """The fractional hours from ``start`` to ``end``; negative if ``end`` comes first."""
-    return whole_periods(start, end, MICROSECOND) / (HOUR / MICROSECOND)
+    return F.expr(_hours(start, end))
 
 
-def hours_waited(start: Column | str, end: Column | str) -> Column:
+def hours_waited(start: str, end: str) -> Column:
     """Like ``hours_between``, but an ``end`` before the ``start`` counts as no wait at all."""
-    return F.when(_column(end) < _column(start), 0.0).otherwise(hours_between(start, end))
+    return F.expr(f"if({end} < {start}, 0, {_hours(start, end)})")
 
 
-def day_of(time: Column | str) -> Column:
-    return _column(time).cast("date")
+def day_of(time: str) -> Column:
+    return F.expr(f"CAST({time} AS date)")
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> Column:
     """The first day of the calendar month."""
-    return F.trunc(day_of(time), "month")
+    return F.expr(f"trunc(CAST({time} AS date), 'month')")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """A count of calendar months, in which consecutive months differ by one."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
+
+
+def _interval(length: timedelta) -> str:
+    return f"CAST(INTERVAL {length // _MICROSECOND} MICROSECONDS AS INTERVAL DAY TO SECOND)"
+
+
+def _periods(start: str, end: str, period: timedelta) -> str:
+    return f"(({end} - {start}) DIV {_interval(period)})"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _hours(start: str, end: str) -> str:
+    return f"{_periods(start, end, _MICROSECOND)} / {HOUR // _MICROSECOND}"

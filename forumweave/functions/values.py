@@ -19,39 +19,43 @@ _FORMS = {
 }
 
 
-def parse_value(text: Column, data_type: str) -> Column:
+def parse_value(text: str, data_type: str) -> Column:
     """Convert text to an integer type, a boolean, a timestamp or a lower-case UUID.
 
     Any other ``data_type`` is taken for a kind of string, and the text is returned as it is.
     """
+    return F.expr(parsing_sql(text, data_type))
+
+
+def parsing_sql(text: str, data_type: str) -> str:
+    """``parse_value`` as SQL, for projections with many columns."""
     if data_type not in _FORMS:
         return text
-    converted = F.lower(text) if data_type == "uuid" else text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A{_FORMS[data_type]}\z"), converted)
+    converted = f"lower({text})" if data_type == "uuid" else f"try_cast({text} AS {data_type})"
+    return rf"if({text} RLIKE r'\A{_FORMS[data_type]}\z', {converted}, NULL)"
 
 
-def is_valid(text: Column, data_type: Column) -> Column:
-    """Whether ``parse_value`` accepts the text, where each row names its own type."""
-    valid = text.isNotNull()
-    for name in _FORMS:
-        valid = F.when(data_type == name, parse_value(text, name).isNotNull()).otherwise(valid)
-    return valid
+def is_valid(text: str, data_type: str) -> Column:
+    """Whether ``parse_value`` accepts the text, where a column names each row's type."""
+    by_type = " ".join(
+        f"WHEN '{name}' THEN isnotnull({parsing_sql(text, name)})" for name in _FORMS
+    )
+    return F.expr(f"CASE {data_type} {by_type} ELSE isnotnull({text}) END")
 
 
-def format_value(value: Column, data_type: str) -> Column:
+def format_value(value: str, data_type: str) -> Column:
     """Spell a value as a dump does, so that ``parse_value`` gives it back."""
-    text = value.cast("string")
+    text = f"CAST({value} AS string)"
     if data_type != TIMESTAMP:
-        return text
-    with_fraction = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".000")))
-    return F.replace(with_fraction, F.lit(" "), F.lit("T"))
+        return F.expr(text)
+    return F.expr(f"replace({text}, ' ', 'T') || if(contains({text}, '.'), '', '.000')")
 
 
-def nullify(value: Column, unwanted: list[int]) -> Column:
+def nullify(column: str, unwanted: list[int]) -> Column:
     """Turn the listed values into null."""
-    return F.when(~value.isin(unwanted), value)
+    return F.when(~F.col(column).isin(unwanted), F.col(column))
 
 
-def round_half_up(value: Column, places: int) -> Column:
+def round_half_up(value: str, places: int) -> Column:
     """Round halves away from zero. The detour through a decimal removes floating-point noise."""
-    return F.round(value.cast("decimal(38,10)"), places).cast("double")
+    return F.expr(f"CAST(round(CAST({value} AS decimal(38, 10)), {places}) AS double)")

@@ -45,7 +45,7 @@ def write_xml(rows: DataFrame, table: Table, path: str) -> None:
     """Add a table's file to each archive folder under ``path``, as one document per task."""
     attributes = []
     for field in table.dump_fields:
-        text = format_value(F.col(field.name), field.data_type)
+        text = format_value(field.name, field.data_type)
         text = drop_forbidden(text) if field.data_type == "string" else text
         attributes.append(text.alias(f"_{field.attribute}"))
     records = rows.select("archive_version", F.lit(table.file_name).alias("file_name"), *attributes)

@@ -50,18 +50,24 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, by: str, share: float = 1.0) -> DataFrame:
     """Deal rows out evenly before costly work on each, if their files cannot fill the cores.
 
     Spark sizes a scan's tasks by compressed bytes, so a modest table can end up in a few long
-    tasks. A table that gives every core several tasks anyway is not shuffled.
+    tasks. A table that gives every core several tasks anyway is not shuffled. ``share`` is the part
+    of the files that the rows are expected to make up.
     """
     spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, input_bytes(rows)
+    cores, size = spark.sparkContext.defaultParallelism, int(input_bytes(rows) * share)
     tasks = min(2 * cores, size // _WORTH_A_TASK)
     return rows.repartition(tasks, by) if tasks > 1 and size < cores * _FILLS_A_CORE else rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves in each task, to write files of a good size."""
+    return rows.hint("rebalance")
+
+
 def in_fixed_order(rows: DataFrame, key: Sequence[str], rows_per_task: int = 250_000) -> DataFrame:
     """Arrange rows by their unique ``key`` alone, so that seeded sampling picks the same ones."""
     tasks = 1 + rows.count() // rows_per_task

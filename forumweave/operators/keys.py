@@ -34,13 +34,11 @@ def remap(
     columns = rows.columns
     keys_like = rows if keys_like is None else keys_like
     for column, key_map in key_maps.items():
-        keys = key_map.select(
-            "archive_version", F.col("original_id").alias(column), F.col("id").alias("_key")
-        )
+        keys = key_map.selectExpr("archive_version", f"original_id AS {column}", "id AS _key")
         on = ["archive_version", column]
         found = lookup(rows, keys, on, "left", row_id=row_id, keys_like=keys_like)
         rows = found.drop(column).withColumnRenamed("_key", column)
-    return rows.select(*columns)
+    return rows.selectExpr(*columns)
 
 
 def highest(rows: DataFrame, column: str) -> int:

@@ -171,26 +171,24 @@ class _Cuts:
 
     def piece_of(self, position: Column) -> Column:
         """The number of cuts at or before a position, by binary search."""
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
+        strides = ", ".join(str(2**power) for power in reversed(range(self.count.bit_length())))
 
         def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.positions, passed + stride - 1) <= position
+            reached = F.try_element_at(self.positions, passed + stride) <= position
             return F.when(reached, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
 
 
 def _find_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
     """Choose evenly spaced positions inside the groups that fill more than one piece."""
-    drawn = probe(rows.select(position.alias("position")))
-    ordered = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"))
-
-    def is_cut(candidate: Column, index: Column) -> Column:
-        one_piece_back = F.get("drawn", index - PROBE_ROWS_PER_PIECE)
-        fills_a_piece = one_piece_back["_group"] == candidate["_group"]
-        return (index % PROBE_ROWS_PER_PIECE == 0) & fills_a_piece
-
-    chosen = ordered.select(F.filter("drawn", is_cut).alias("cuts"))
+    step = PROBE_ROWS_PER_PIECE
+    is_cut = f"i % {step} = 0 AND get(drawn, i - {step})._group = candidate._group"
+    chosen = (
+        probe(rows.select(position.alias("position")))
+        .selectExpr("sort_array(collect_list(position)) AS drawn")
+        .selectExpr(f"filter(drawn, (candidate, i) -> {is_cut}) AS cuts")
+    )
     text, groups = chosen.select(F.to_json("cuts", _EXACT_JSON), "cuts._group").first()
     if not groups:
         return None

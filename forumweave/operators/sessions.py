@@ -12,12 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumweave.functions.times import interval, moment, whole_periods
+from forumweave.functions.times import interval, whole_periods
 
 
 def slot_of(time: str, gap: timedelta) -> Column:
     """The number of the time slot, as long as ``gap``, that holds a timestamp."""
-    return whole_periods(moment("0001-01-01"), time, gap)
+    return whole_periods("TIMESTAMP_NTZ '0001-01-01'", time, gap)
 
 
 def number_sessions(slots: DataFrame, key: str, gap: timedelta) -> DataFrame:

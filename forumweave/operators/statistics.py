@@ -28,24 +28,20 @@ def median(column: str) -> Percentile:
     return Percentile(column, 0.5)
 
 
-def varies(column: str) -> Column:
-    """Whether a group holds different values. Unlike a variance, this is free of rounding."""
-    return F.min(column) < F.max(column)
-
-
 def deviation(column: str) -> Column:
     """The population standard deviation; exactly 0 for a constant."""
-    return F.when(varies(column), F.stddev_pop(column)).otherwise(0.0)
+    return F.expr(f"if({_vary(column)}, stddev_pop({column}), 0)")
 
 
 def covariance(x: str, y: str) -> Column:
     """The population covariance; exactly 0 if either column is constant."""
-    return F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0)
+    return F.expr(f"if({_vary(x, y)}, covar_pop({x}, {y}), 0)")
 
 
 def correlation(x: str, y: str) -> Column:
-    """Pearson's coefficient; null, rather than a division by zero, if either column is constant."""
-    return F.try_divide(covariance(x, y), deviation(x) * deviation(y))
+    """Pearson's coefficient; null, where ``corr`` would fail, if either column is constant."""
+    quotient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return F.expr(f"if({_vary(x, y)}, {quotient}, NULL)")
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -66,14 +62,19 @@ def summarize(
     grouped = rows.groupBy(*keys)
     if is_small(rows):
         in_memory = [
-            F.percentile(F.col(wanted.column).cast("double"), wanted.fraction).alias(name)
+            F.expr(f"percentile(double({wanted.column}), {wanted.fraction}D) AS {name}")
             for name, wanted in percentiles.items()
         ]
         summary = grouped.agg(*aggregates, *in_memory)
     else:
         ranked = _percentiles_by_rank(rows, keys, percentiles)
         summary = grouped.agg(F.count("*"), *aggregates).join(ranked, list(keys), "left")
-    return summary.select(*keys, *measures)
+    return summary.selectExpr(*keys, *measures)
+
+
+def _vary(*columns: str) -> str:
+    """Whether each column holds different values. Unlike a variance, this is free of rounding."""
+    return " AND ".join(f"min({column}) < max({column})" for column in columns)
 
 
 def _percentiles_by_rank(

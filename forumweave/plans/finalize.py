@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.operators.frames import total
+from forumweave.operators.frames import in_few_files, total
 from forumweave.operators.keys import remap
 from forumweave.plans.load import AWAITS_FINALIZING, Loader
 from forumweave.quality.integrity import check_references
@@ -73,5 +73,6 @@ def finalize_warehouse(
     store = TableStore(spark, output_dir)
     Loader(LineTable(spark, data_dir), store).load(TABLES.values())
     report = finalize_posts(store)
-    check_references({name: store.read(name) for name in TABLES}, store)
+    tables = {name: store.read(name) for name in TABLES}
+    store.write("foreign_key_report", in_few_files(check_references(tables, store)))
     return report

@@ -36,7 +36,7 @@ def stage(records: DataFrame, table: Table, *, with_values: bool = True) -> Data
     records = without_needless_text(records, table)
     if not with_values:
         keys = [field.name for field in table.required_keys]
-        records = records.select(*REJECT_COLUMNS, "original_id", *keys)
+        records = records.selectExpr(*REJECT_COLUMNS, "original_id", *keys)
     return materialize(records)
 
 
@@ -63,29 +63,29 @@ def keyed_rows(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame
 
     rows = _remap(rows, [field for field in remapped if not field.required], key_maps, sound)
     if aside:
-        rows = rows.join(staged.select("line_id", *aside), "line_id")
-    return rows.select(*table.columns)
+        rows = rows.join(staged.selectExpr("line_id", *aside), "line_id")
+    return rows.selectExpr(*table.columns)
 
 
 def rejected_lines(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
     """Every staged line that ``keyed_rows`` leaves out, with its reason."""
-    unsound = staged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+    unsound = staged.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
     if table.has_lineage:
         keyless = _sound(staged).join(key_maps[table.name], "line_id", "left_anti")
         late, reason = keyless, REPEATED_ID
     elif table.required_keys:
         columns = [field.name for field in table.required_keys]
-        sound = _sound(staged).select(*LOAD_ORDER, *columns)
+        sound = _sound(staged).selectExpr(*LOAD_ORDER, *columns)
         linked = _remap(sound, table.required_keys, key_maps, sound)
         late, reason = linked.where(F.exists(F.array(*columns), F.isnull)), ORPHAN
     else:
         return unsound
     late_lines = staged.join(reusable(late.select("line_id")), "line_id", "left_semi")
-    return unsound.union(late_lines.withColumn("reason", F.lit(reason)).select(*REJECT_COLUMNS))
+    return unsound.union(late_lines.withColumn("reason", F.lit(reason)).selectExpr(*REJECT_COLUMNS))
 
 
 def _sound(staged: DataFrame) -> DataFrame:
-    return staged.where(F.isnull("reason"))
+    return staged.where("reason IS NULL")
 
 
 def _remap(

@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumweave import schema
 from forumweave.functions.values import nullify
-from forumweave.operators.frames import union_all
+from forumweave.operators.frames import in_few_files, union_all
 from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.keying import LOAD_ORDER, issue_keys, keyed_rows, rejected_lines, stage
 from forumweave.plans.records import typed_records
@@ -67,7 +66,8 @@ class Loader:
     def quarantine(self, table: Table) -> DataFrame:
         """Store the rejected lines of a prepared table."""
         rejects = rejected_lines(self._staged[table.name], table, self._key_maps(table))
-        return self.store.write(f"rejects/{table.name}", rejects, partition_by=["reason"])
+        name = f"rejects/{table.name}"
+        return self.store.write(name, in_few_files(rejects), partition_by=["reason"])
 
     def assemble(self, table: Table) -> None:
         """Quarantine a prepared table's rejects and plan its rows. This needs only key maps."""
@@ -79,7 +79,7 @@ class Loader:
             lambda: self.quarantine(table),
         )
         if table is schema.POSTS:
-            accepted = nullify(F.col("accepted_answer_id"), self.missing_answers)
+            accepted = nullify("accepted_answer_id", self.missing_answers)
             rows = rows.withColumn("accepted_answer_id", accepted)
         self._assembled[table.name] = rows, lines_read
 

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Iterable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from forumweave.functions.values import parse_value
+from forumweave.functions.values import parsing_sql
 from forumweave.schema import TIMESTAMP, Table
 from forumweave.sources.lines import FRAME, MALFORMED, parse_lines
 
@@ -31,25 +26,26 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
     are ignored, an unreadable timestamp counts as absent, and references are still source ids.
     """
     fields = table.dump_fields
-    attributes = F.col("attributes")
-    texts = (
-        parse_lines(lines)
-        .where(F.col("kind") != FRAME)
-        .withColumns({f"{field.name}_text": attributes[field.attribute] for field in fields})
-    )
-    text = {field: F.col(f"{field.name}_text") for field in fields}
-    typed = texts.withColumns({f.name: parse_value(text[f], f.data_type) for f in fields})
-
+    text = {field: f"{field.name}_text" for field in fields}
     strict = [field for field in fields if field.data_type not in ("string", TIMESTAMP)]
-    reason = (
-        F.when(attributes.isNull(), MALFORMED)
-        .when(_any(text[f].isNotNull() & F.isnull(f.name) for f in strict), INVALID_VALUE)
-        .when(_any(F.length(text[f]) > f.max_length for f in fields if f.max_length), TOO_LONG)
-        .when(_any(F.isnull(f.name) for f in fields if f.required), MISSING_VALUE)
+    faults = {
+        MALFORMED: ["attributes IS NULL"],
+        INVALID_VALUE: [
+            f"{text[field]} IS NOT NULL AND `{field.name}` IS NULL" for field in strict
+        ],
+        TOO_LONG: [f"length({text[f]}) > {f.max_length}" for f in fields if f.max_length],
+        MISSING_VALUE: [f"`{field.name}` IS NULL" for field in fields if field.required],
+    }
+    cases = (f"WHEN {' OR '.join(signs)} THEN '{name}'" for name, signs in faults.items() if signs)
+    return (
+        parse_lines(lines)
+        .where(f"kind != '{FRAME}'")
+        .selectExpr("*", *(f"attributes['{f.attribute}'] AS {text[f]}" for f in fields))
+        .selectExpr("*", *(f"{parsing_sql(text[f], f.data_type)} AS `{f.name}`" for f in fields))
+        .selectExpr(
+            *LINE_COLUMNS,
+            *(f"`{field.name}`" for field in fields),
+            f"CASE {' '.join(cases)} END AS reason",
+        )
+        .withColumnRenamed("id", "original_id")
     )
-    columns = [*LINE_COLUMNS, *(field.name for field in fields), reason.alias("reason")]
-    return typed.select(*columns).withColumnRenamed("id", "original_id")
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions, F.lit(False))

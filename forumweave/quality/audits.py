@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave import codes
-from forumweave.functions.times import day_of, hours_between
+from forumweave.functions.times import hours_between
 from forumweave.operators.frames import union_all
 from forumweave.operators.joins import lookup
 from forumweave.schema import TIMESTAMP
@@ -105,6 +105,14 @@ def time_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_dated_too_early({name: read_table(spark, data_dir, name) for name in names})
 
 
+def misdirected_links_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find links among posts that pass the foreign key check but lead to the wrong post.
+
+    A source id that was never translated often equals the key of some unrelated post.
+    """
+    return implausible_links(read_table(spark, data_dir, "posts"))
+
+
 def _dependents(rule: str, rows: DataFrame, column: str, time: str = "creation_date") -> DataFrame:
     return rows.where(F.isnotnull(column)).select(
         F.lit(rule).alias("rule"),
@@ -115,22 +123,13 @@ def _dependents(rule: str, rows: DataFrame, column: str, time: str = "creation_d
 
 
 def _too_early(dependents: DataFrame, parents: DataFrame) -> DataFrame:
-    def compared(time: str) -> Column:
-        midnight = day_of(time).cast(TIMESTAMP)
-        return F.when(F.col("rule") == _DAY_RULE, midnight).otherwise(F.col(time))
-
-    created = parents.select(F.col("id").alias("referenced_id"), "creation_date")
-    own, theirs = compared("dated"), compared("creation_date")
+    own, theirs = (
+        f"if(rule = '{_DAY_RULE}', CAST(date({time}) AS {TIMESTAMP}), {time})"
+        for time in ("dated", "creation_date")
+    )
+    created = parents.selectExpr("id AS referenced_id", "creation_date")
     return (
         lookup(dependents, created, "referenced_id", row_id="row_id")
-        .where(own < theirs)
+        .where(f"{own} < {theirs}")
         .select("rule", "row_id", "referenced_id", hours_between(own, theirs).alias("hours_early"))
     )
-
-
-def misdirected_links_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links among posts that pass the foreign key check but lead to the wrong post.
-
-    A source id that was never translated often equals the key of some unrelated post.
-    """
-    return implausible_links(read_table(spark, data_dir, "posts"))

@@ -37,7 +37,7 @@ _RULES = (
 def missing_values(lines: DataFrame, store: TableStore) -> DataFrame:
     """Per mandatory column, the records that lack it or give it an unreadable timestamp."""
     text = F.col("text")
-    unreadable = (F.col("data_type") == TIMESTAMP) & parse_value(text, TIMESTAMP).isNull()
+    unreadable = (F.col("data_type") == TIMESTAMP) & parse_value("text", TIMESTAMP).isNull()
     rules = _rules(store.spark, lambda field: "not_null" if field.required else None)
     counts = _apply_rules(lines, rules, F.lit(True), text.isNull() | unreadable, store, "not_null")
     return counts.select(*_COLUMN, F.col("checked").alias("records"), "violations")
@@ -46,7 +46,7 @@ def missing_values(lines: DataFrame, store: TableStore) -> DataFrame:
 def values_out_of_domain(lines: DataFrame, store: TableStore) -> DataFrame:
     """Per typed or limited column, the values that have the wrong form, range or length."""
     text, limit = F.col("text"), F.col("max_length")
-    violated = F.when(limit.isNull(), ~is_valid(text, F.col("data_type"))).otherwise(
+    violated = F.when(limit.isNull(), ~is_valid("text", "data_type")).otherwise(
         F.length(text) > limit
     )
     rules = _rules(store.spark, _domain_rule)
@@ -58,7 +58,7 @@ def source_id_faults(lines: DataFrame, store: TableStore) -> DataFrame:
 
     Only ids are shuffled. Whole records are fetched and compared for the offenders alone.
     """
-    source_id = parse_value(F.col("attributes")["Id"], "bigint").alias("source_id")
+    source_id = parse_value("attributes['Id']", "bigint").alias("source_id")
     ids = materialize(_table_records(lines).select(*_FILE, source_id, "line_id"))
     key = [*_FILE, "source_id"]
     present = ids.where(F.isnotnull("source_id"))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
-from forumweave.functions.text import digest
 from forumweave.operators.frames import local_table, union_all
 from forumweave.schema import TIMESTAMP
 from forumweave.sources.tables import read_table, read_warehouse
@@ -32,8 +31,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     catalog, cells = [], []
     for name, table in tables.items():
-        values = F.posexplode(F.array(*map(_comparable, table.schema))).alias("place", "cell")
-        cells.append(table.select(values).select(F.col("place") + len(catalog), "cell.*"))
+        values = f"posexplode(array({', '.join(map(_comparable, table.schema))})) AS (place, cell)"
+        cells.append(table.selectExpr(values).selectExpr(f"place + {len(catalog)}", "cell.*"))
         catalog += [(len(catalog) + i, name, column) for i, column in enumerate(table.columns)]
 
     value = ["number", "time", "bytes"]
@@ -101,22 +100,21 @@ def approx_hot_references(
     )
 
 
-def _comparable(field: StructField) -> Column:
-    """A column's value in a form that all columns share; equal values give equal forms."""
-    value = F.col(field.name)
-    number = time = identity = F.lit(None)
+def _comparable(field: StructField) -> str:
+    """SQL for a column's value in a form that all columns share; equal values give equal forms."""
+    value = f"`{field.name}`"
+    number = time = identity = "NULL"
     if isinstance(field.dataType, IntegralType):
         number = value
     elif isinstance(field.dataType, TimestampNTZType):
         time = value
     elif isinstance(field.dataType, StringType):
-        number = F.length(value)
-        is_long = F.octet_length(value) >= _DIGEST_BYTES
-        identity = F.when(is_long, digest(value)).otherwise(value.cast("binary"))
+        number = f"length({value})"
+        is_short = f"octet_length({value}) < {_DIGEST_BYTES}"
+        identity = f"if({is_short}, binary({value}), unhex(sha2({value}, 256)))"
     else:
-        identity = value.cast("string")
-    return F.struct(
-        number.cast("bigint").alias("number"),
-        time.cast(TIMESTAMP).alias("time"),
-        identity.cast("binary").alias("bytes"),
+        identity = f"string({value})"
+    return (
+        f"struct(bigint({number}) AS number, CAST({time} AS {TIMESTAMP}) AS time, "
+        f"binary({identity}) AS bytes)"
     )

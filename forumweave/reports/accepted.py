@@ -35,7 +35,7 @@ def worst_accepted_answers(
         F.col("reputation").alias("author_reputation"),
         F.col("answered_at").alias("answer_date"),
         "question_id",
-        preview(F.col("answer_body"), preview_length).alias("answer_preview"),
+        preview("answer_body", preview_length).alias("answer_preview"),
     )
 
 

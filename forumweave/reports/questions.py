@@ -59,12 +59,13 @@ def survival_by_hour(posts: DataFrame) -> DataFrame:
     A question without an answer is censored at the time of the newest post.
     """
     until = F.coalesce("first_answer_at", total(posts, F.max("creation_date")))
-    wait = F.greatest(whole_periods("asked_at", until, HOUR), F.lit(0))
+    wait = F.greatest(whole_periods("asked_at", "until", HOUR), F.lit(0))
     # An archive has at most one row per hour of its lifetime, so its windows are always small.
     shorter = Window.partitionBy("archive_version").orderBy("hours")
     longer = Window.partitionBy("archive_version").orderBy(F.desc("hours"))
     return (
         questions_with_first_answer(posts)
+        .withColumn("until", until)
         .withColumn("hours", wait)
         .groupBy("archive_version", "hours")
         .agg(F.count("*").alias("ended"), F.count("first_answer_at").alias("answered"))

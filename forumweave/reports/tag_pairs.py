@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.functions.tags import has_tag, tag_pieces
+from forumweave.functions.tags import enclosed_tags, tag_pieces
 from forumweave.functions.values import round_half_up
 from forumweave.operators.statistics import correlation, covariance, deviation, median, summarize
 from forumweave.sources.tables import read_tables
@@ -47,11 +47,8 @@ def companion_tag_stats(
     answered = reusable(
         accepted_answers(posts, users, anchor).select("tags", "hours", "reputation")
     )
-    rows = (
-        answered.withColumn("tag2", F.explode(F.array_distinct(tag_pieces("tags"))))
-        .where(has_tag(F.col("tags"), F.col("tag2")))
-        .join(F.broadcast(companions), "tag2", "left_semi")
-    )
+    rows = answered.withColumn("tag2", F.explode(enclosed_tags("tags")))
+    rows = rows.join(F.broadcast(companions), "tag2", "left_semi")
     if weigh_by_tags:
         # The repeats are summed up in the task that makes them, and are never shuffled.
         rows = rows.withColumn("piece", F.explode(tag_pieces("tags")))
@@ -73,11 +70,11 @@ def companion_tag_stats(
             F.lit(anchor).alias("tag1"),
             "tag2",
             "question_count",
-            round_half_up(F.col("avg_hours"), 2).alias("avg_hours_to_answer"),
-            round_half_up(F.col("median_hours"), 2).alias("median_hours_to_answer"),
-            round_half_up(F.col("avg_reputation"), 2).alias("avg_responder_reputation"),
-            round_half_up(F.col("median_reputation"), 2).alias("median_responder_reputation"),
-            round_half_up(F.col("correlation"), 4).alias("time_reputation_correlation"),
+            round_half_up("avg_hours", 2).alias("avg_hours_to_answer"),
+            round_half_up("median_hours", 2).alias("median_hours_to_answer"),
+            round_half_up("avg_reputation", 2).alias("avg_responder_reputation"),
+            round_half_up("median_reputation", 2).alias("median_responder_reputation"),
+            round_half_up("correlation", 4).alias("time_reputation_correlation"),
         )
     )
 

@@ -55,8 +55,9 @@ class LineTable:
         self._fingerprint = fingerprint_of(stored or FileSystem(spark, path).entries(path))
 
     def lines(self, file_name: str | None = None) -> DataFrame:
-        lines = self._lines.where(F.col("file_name") == file_name) if file_name else self._lines
-        return spread(lines, "line_id")
+        if file_name is None:
+            return spread(self._lines, "line_id")
+        return spread(self._lines.where(F.col("file_name") == file_name), "line_id", share=0.25)
 
     def has(self, file_name: str) -> bool:
         return not self.lines(file_name).isEmpty()

@@ -134,4 +134,4 @@ class TableStore:
         # Partitioned folders can share one scan only as partitions of their common parent.
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(_WRITE_ID, "string"))
-        return reader.option("basePath", self._path(name, "")).parquet(*paths).select(*columns)
+        return reader.option("basePath", self._path(name, "")).parquet(*paths).selectExpr(*columns)

@@ -45,7 +45,7 @@ class DumpIngest(StreamJob):
         staged = self.store.read("staging").fillna({"table_name": ""}).select(
             *self._LINE,
             F.lit("staged").alias("status"),
-            parse_value(F.col("attributes")["Id"], "bigint").alias("source_id"),
+            parse_value("attributes['Id']", "bigint").alias("source_id"),
             F.size("attributes").alias("attributes"),
         )
         refused = (

@@ -17,11 +17,11 @@ from forumweave.operators.joins import lookup
 
 
 def is_question() -> Column:
-    return F.col("post_type_id") == codes.QUESTION
+    return F.expr(f"post_type_id = {codes.QUESTION}")
 
 
 def is_answer() -> Column:
-    return F.col("post_type_id") == codes.ANSWER
+    return F.expr(f"post_type_id = {codes.ANSWER}")
 
 
 def questions_of(posts: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def thread_members(posts: DataFrame) -> DataFrame:
 
 def solved_questions(posts: DataFrame, tag: str | None = None) -> DataFrame:
     """The questions that name an accepted answer and, if one is given, carry ``tag``."""
-    solved = questions_of(posts).where(F.isnotnull("accepted_answer_id"))
-    return solved if tag is None else solved.where(has_tag(F.col("tags"), tag))
+    solved = questions_of(posts).where("accepted_answer_id IS NOT NULL")
+    return solved if tag is None else solved.where(has_tag("tags", tag))
 
 
 def accepted_answers(
@@ -85,8 +85,9 @@ def accepted_answers(
     be older than its question, after a merge for instance; that counts as no wait. The columns in
     ``per_question`` are computed before the joins, so that the texts they need are not shuffled.
     """
-    questions = solved_questions(posts, tag).withColumns(per_question or {})
-    questions = questions.withColumnRenamed("accepted_answer_id", "answer_id")
+    questions = solved_questions(posts, tag).withColumnRenamed("accepted_answer_id", "answer_id")
+    if per_question:
+        questions = questions.withColumns(per_question)
     answers = answers_of(posts).drop("question_id")
     pairs = lookup(questions, answers, "answer_id", row_id="question_id")
     return lookup(

@@ -3,18 +3,17 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from forumweave.functions.tags import has_tag, tag_list, tag_pieces
 from forumweave.functions.text import preview, words
-from forumweave.functions.times import hours_between, hours_waited, moment
+from forumweave.functions.times import hours_between, hours_waited
 from forumweave.functions.values import format_value, parse_value, round_half_up
 from forumweave.operators.frames import local_table
 
 
 def assert_maps(spark, function, cases, kind="string"):
     values = local_table(spark, [(value,) for value in cases], f"value {kind}")
-    assert dict(values.select("value", function(F.col("value"))).collect()) == cases
+    assert dict(values.select("value", function("value")).collect()) == cases
 
 
 @pytest.mark.parametrize(
@@ -59,7 +58,7 @@ def test_timestamps_are_written_with_a_fraction(spark):
 
 
 def test_hours_ignore_daylight_saving_time_and_keep_fractions(spark):
-    start = moment("2020-03-08 01:30:00")
+    start = "TIMESTAMP_NTZ '2020-03-08 01:30:00'"
     later = {datetime(2020, 3, 8, 3, 30): 2.0, datetime(2020, 3, 8, 1, 30, 0, 360_000): 0.0001}
     earlier = datetime(2020, 3, 8)
     assert_maps(
