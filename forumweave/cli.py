@@ -22,7 +22,10 @@ from forumweave.storage.store import TableStore
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -4,8 +4,8 @@
 return whatever attributes a record has, and accept exactly what XML 1.0 calls well-formed.
 
 Every repetition in the patterns is possessive, so matching takes linear time and constant stack on
-lines of any length. The character classes that run over whole lines list single characters, not
-ranges: Java compiles those to a lookup table, which is many times faster.
+lines of any length. The character classes that run over whole lines list ASCII characters one by
+one: Java compiles those to a lookup table, which is many times faster than a chain of ranges.
 """
 
 from __future__ import annotations

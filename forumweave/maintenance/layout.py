@@ -29,7 +29,6 @@ def write_clustered(store: TableStore, table: Table, rows: DataFrame) -> DataFra
         table.name,
         rows.select(*table.columns).repartitionByRange(*order).sortWithinPartitions(*order),
         partition_by=table.lookup[:-1],
-        notes=store.notes(table.name),
         options={**bloom_filters, "parquet.bloom.filter.adaptive.enabled": "true"},
     )
 

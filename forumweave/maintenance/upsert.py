@@ -58,9 +58,7 @@ def merge_changes(store: TableStore, changes: DataFrame, users: DataFrame) -> Da
     posts = store.read(POSTS.name)
     last_id = highest(posts, "id")
     latest = materialize(latest_changes(changes, users))
-    merged = store.write(
-        POSTS.name, apply_changes(posts, latest, last_id), notes=store.notes(POSTS.name)
-    )
+    merged = store.write(POSTS.name, apply_changes(posts, latest, last_id))
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.isnotnull("is_deleted"), "updated")

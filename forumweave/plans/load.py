@@ -43,25 +43,21 @@ class Loader:
         self._assembled: dict[str, tuple[DataFrame, int]] = {}
 
     def is_loaded(self, table: Table) -> bool:
-        return self._is_current(table.name, self._fingerprint(table))
+        return self._is_current(table.name, table)
 
     def prepare(self, table: Table, *, with_values: bool = True) -> None:
         """Parse a table's files and issue its keys. This depends on no other table."""
         staged = stage(self._records(table), table, with_values=with_values)
         self._staged[table.name] = staged
         if table.has_lineage:
-            self.prepare_keys(table)
+            # A stored key map would have the same keys, but the line ids of another reading.
+            self._store_keys(table, staged)
 
     def prepare_keys(self, table: Table) -> None:
         """Make sure of a table's key map, which is all that the tables referring to it need."""
-        name = f"keys/{table.name}"
-        source = fingerprint_of([self.dump.fingerprint(table.file_name)])
-        if self._is_current(name, source):
-            return
-        staged = self._staged.get(table.name)
-        if staged is None:
-            staged = materialize(self._records(table).select(*LOAD_ORDER, "original_id", "reason"))
-        self.store.write(name, issue_keys(staged), notes={"source": source})
+        if not self._is_current(f"keys/{table.name}", table):
+            outcomes = self._records(table).select(*LOAD_ORDER, "original_id", "reason")
+            self._store_keys(table, materialize(outcomes))
 
     def quarantine(self, table: Table) -> DataFrame:
         """Store the rejected lines of a prepared table."""
@@ -112,6 +108,10 @@ class Loader:
     def _records(self, table: Table) -> DataFrame:
         return typed_records(self.dump.lines(table.file_name), table)
 
+    def _store_keys(self, table: Table, staged: DataFrame) -> None:
+        notes = {"source": self._fingerprint(table)}
+        self.store.write(f"keys/{table.name}", issue_keys(staged), notes=notes)
+
     def _key_maps(self, table: Table) -> dict[str, DataFrame]:
         names = [*table.parents, *([table.name] if table.has_lineage else [])]
         return {name: self.store.read(f"keys/{name}") for name in names}
@@ -120,8 +120,8 @@ class Loader:
         files = [TABLES[name].file_name for name in (table.name, *table.parents)]
         return fingerprint_of([*map(self.dump.fingerprint, files), self.missing_answers])
 
-    def _is_current(self, name: str, source: str) -> bool:
-        return self.store.notes(name).get("source") == source
+    def _is_current(self, name: str, table: Table) -> bool:
+        return self.store.notes(name).get("source") == self._fingerprint(table)
 
 
 def load_table(

@@ -45,6 +45,8 @@ class ArchiveFolders:
 
     By default every record is expected on a line of its own. With ``multiline`` the files may be
     laid out in any way but must be well-formed, and each row under the root counts as a line.
+
+    Line ids depend on how Spark splits the files. Only their order is the same in every reading.
     """
 
     def __init__(

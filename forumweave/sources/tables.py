@@ -24,7 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store = TableStore(spark, data_dir)
     if name in store:
         return store.read(name)
-    return spark.read.schema(ddl_of(name)).parquet(escape_glob(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    if not store.files.exists(path):
+        raise FileNotFoundError(f"{data_dir} holds no table named {name}")
+    return spark.read.schema(ddl_of(name)).parquet(escape_glob(path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -34,6 +34,8 @@ class FileSystem:
 
     def entries(self, path: str) -> list[Entry]:
         """The visible entries of a folder, by name; for a file, the file itself."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         statuses = self._fs.listStatus(self._path(path))
         listed = (self._entry(statuses[index]) for index in range(len(statuses)))
         visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))

@@ -29,7 +29,7 @@ _WRITE_ID = "write_id"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after a write. ``notes`` is the writing job's own bookkeeping."""
+    """What a table consists of after a write. ``notes`` are the jobs' own bookkeeping."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -53,7 +53,7 @@ class TableStore:
         return self._scan(name, self._existing(name))
 
     def notes(self, name: str) -> dict[str, Any]:
-        """The notes recorded with the table's latest write; empty if there is no such table."""
+        """The notes that the table's writes have left; empty if there is no such table."""
         return self._current(name).notes
 
     def folders(self, name: str) -> list[str]:
@@ -69,14 +69,15 @@ class TableStore:
         notes: Mapping[str, Any] | None = None,
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the table's whole content and return the stored table."""
+        """Make ``rows`` the table's whole content, add to its notes, and return the table."""
         writer = rows.write.options(**options or {}).partitionBy(*partition_by)
+        previous = self._current(name)
         version = Version(
-            number=self._current(name).number + 1,
+            number=previous.number + 1,
             folders=[self._fill_folder(name, writer.parquet)],
             partition_by=list(partition_by),
             schema=rows.schema.jsonValue(),
-            notes=dict(notes or {}),
+            notes={**previous.notes, **(notes or {})},
         )
         self.record(name, version)
         return self._scan(name, version)

@@ -11,6 +11,7 @@ from forumweave.plans.migrate import migrate
 from forumweave.reports.accepted import lowest_scored_accepted_answers
 from forumweave.reports.tag_pairs import tag_pair_response_stats
 from forumweave.schema import POSTS, TABLES, USERS
+from forumweave.session import changed_settings
 from forumweave.sources.archives import ArchiveFolders
 from forumweave.storage.store import TableStore
 from tests.building import NOON, at, record, write_dump
@@ -235,6 +236,15 @@ def test_a_run_that_died_while_finalizing_is_completed(
     assert contents(store) == contents(warehouse)
 
 
+def test_a_load_can_resume_on_a_cluster_that_splits_files_differently(
+    spark, folders, warehouse, store
+):
+    Loader(ArchiveFolders(spark, folders), store).prepare(USERS)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        Loader(ArchiveFolders(spark, folders), store).load([USERS])
+    assert rows_of(store.read("users")) == rows_of(warehouse.read("users"))
+
+
 def test_an_unreadable_file_stops_only_what_needs_it(spark, warehouse, store, tmp_path):
     folders = write_dump(tmp_path / "dump", ARCHIVES)
     damaged = Path(folders[2], "Posts.xml.gz")

@@ -16,7 +16,7 @@ def test_a_table_can_be_replaced_by_something_made_from_it(spark, store):
     first = store.write("numbers", spark.range(3), notes={"step": 1})
     store.write("numbers", first.select((F.col("id") * 2).alias("id")))
     assert rows_of(store.read("numbers")) == [(0,), (2,), (4,)]
-    assert store.notes("numbers") == {}
+    assert store.notes("numbers") == {"step": 1}
     assert rows_of(first) == [(0,), (1,), (2,)]
 
 
