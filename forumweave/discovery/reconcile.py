@@ -19,7 +19,7 @@ from forumweave.discovery.fields import observed_fields
 from forumweave.functions.values import parse_value
 from forumweave.operators.frames import first_per_group, local_table
 from forumweave.parallel import map_parallel
-from forumweave.schema import LINEAGE, TABLES
+from forumweave.schema import LINEAGE, TABLES, snake_case
 from forumweave.sources.lines import read_lines, records_of
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize, scratch_scope
@@ -88,7 +88,7 @@ def apply_types(records: DataFrame, data_types: Mapping[str, str]) -> DataFrame:
     """One typed column per attribute. A value that does not fit becomes null; no row is lost."""
     # An XML name holds neither quotes nor backslashes, so it can stand in SQL as it is.
     columns = [_convert(f"attributes['{name}']", kind) for name, kind in data_types.items()]
-    return records.select(*columns).toDF(*_distinct_names(data_types))
+    return records.select(*columns).toDF(*_column_names(data_types))
 
 
 def derive_warehouse_schema(
@@ -120,7 +120,7 @@ def _store_typed(records: DataFrame, fields: list[Row], store: TableStore) -> li
     own = records.where(F.col("table_name") == name)
     typed = apply_types(own, {field.field_name: field.data_type for field in fields})
     stored = store.write(f"typed/{quote(name, safe='').replace('.', '%2E')}", typed)
-    filled = stored.agg(*(F.count(f"`{column}`") for column in stored.columns)).first()
+    filled = stored.agg(*map(F.count, stored.columns)).first()
     return [
         (
             name,
@@ -154,11 +154,11 @@ def _convert(text: str, data_type: str) -> Column:
     return parse_value(text, "string" if data_type == "uuid" else data_type)
 
 
-def _distinct_names(names: Iterable[str]) -> list[str]:
+def _column_names(attributes: Iterable[str]) -> list[str]:
     """XML tells ``Score`` from ``score``, but a table cannot; later ones get underscores."""
-    taken: dict[str, str] = {}
-    for name in names:
-        while name.lower() in taken:
+    names: list[str] = []
+    for name in map(snake_case, attributes):
+        while name in names:
             name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())
+        names.append(name)
+    return names

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from forumweave.functions.text import written_words
 from forumweave.history.revisions import revisions_of
-from forumweave.operators.frames import spread
-from forumweave.operators.joins import lookup
+from forumweave.operators.frames import computed_once, spread
+from forumweave.operators.ordered import GroupSum, RunningSum, scan_groups
 from forumweave.sources.tables import read_table
-from forumweave.storage.scratch import reusable
+from forumweave.storage.scratch import materialize
 
 CONTEXT_WORDS = 3
 
@@ -30,29 +30,24 @@ def text_by_author(history: DataFrame, context: int = CONTEXT_WORDS) -> DataFram
     writers whose account is gone appear as one null user.
     """
     revisions = revisions_of(history, "body").where(F.isnotnull("text"))
-    revisions = revisions.select(
-        "post_id", "id", F.struct("creation_date", "id", "user_id").alias("origin"), "text"
-    )
-    newest = revisions.groupBy("post_id").agg(
-        F.max("origin")["id"].alias("current_id"), (F.count("*") > 1).alias("was_edited")
-    )
-    texts = spread(reusable(lookup(revisions, newest, "post_id", row_id="id")), "id")
-    texts = texts.withColumn("words", written_words("text"))
-    unedited = texts.where(~F.col("was_edited")).select(
-        "post_id",
-        "origin",
-        F.size("words").alias("words"),
-        F.length(F.array_join("words", "")).alias("characters"),
-    )
+    steps = revisions.selectExpr("post_id", "creation_date", "id", "user_id", "1 AS one")
+    numbering = {"version": RunningSum("one"), "versions": GroupSum("one")}
+    versions = scan_groups(steps, ["post_id"], ["creation_date", "id"], **numbering)
+    versions = materialize(versions.join(revisions.select("id", "text"), "id"))
+
+    unedited = versions.where("versions = 1").withColumn("words", written_words("text"))
+    credited = unedited.selectExpr(
+        "post_id", "version", "size(words) AS words", "length(array_join(words, '')) AS characters"
+    ).union(_trace_words(spread(versions.where("versions > 1"), "id"), context))
     # A post has no more surviving authors than its current body has words.
     whole_post = F.sum("characters").over(Window.partitionBy("post_id"))
     return (
-        unedited.unionByName(_trace_words(texts.where("was_edited"), context))
-        .groupBy("post_id", F.col("origin.user_id").alias("user_id"))
+        credited.join(versions, ["post_id", "version"])
+        .groupBy("post_id", "user_id")
         .agg(
             F.sum("words").alias("words"),
             F.sum("characters").alias("characters"),
-            F.min("origin")["id"].alias("first_revision_id"),
+            F.min_by("id", "version").alias("first_revision_id"),
         )
         .where(F.col("words") > 0)
         .withColumn("share", F.col("characters") / whole_post)
@@ -64,24 +59,27 @@ def surviving_text_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_by_author(read_table(spark, data_dir, "post_history"))
 
 
-def _trace_words(texts: DataFrame, context: int) -> DataFrame:
-    """One row per word of each post's current body, with the revision that it stems from."""
+def _trace_words(versions: DataFrame, context: int) -> DataFrame:
+    """How many words and characters of each post's current body stem from each of its versions."""
     place = F.col("place")
     # A text of fewer words than the context is one phrase; otherwise a phrase is always whole.
     starts_phrase = (place + context <= F.size("words")) | (place == 0)
     phrase = F.xxhash64(*(F.get("words", place + offset) for offset in range(context)))
-    is_current = F.col("id") == F.col("current_id")
-    current_word = F.when(is_current, F.struct("place", F.length("word").alias("characters")))
-    phrases = (
-        texts.select("*", F.posexplode_outer("words").alias("place", "word"))
-        .where(place.isNotNull() & (starts_phrase | is_current))
-        .groupBy("post_id", F.when(starts_phrase, phrase).alias("phrase"))
-        .agg(F.min("origin").alias("origin"), F.collect_list(current_word).alias("uses"))
+    words = (
+        versions.withColumn("words", computed_once(written_words("text")))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumns({"phrase": F.when(starts_phrase, phrase), "characters": F.length("word")})
+    )
+    first_uses = (
+        words.where("version < versions")
+        .groupBy("post_id", "phrase")
+        .agg(F.min("version").alias("first_use"))
     )
     covering = Window.partitionBy("post_id").orderBy("place").rowsBetween(1 - context, 0)
-    return phrases.select("post_id", "origin", F.inline("uses")).select(
-        "post_id",
-        F.min("origin").over(covering).alias("origin"),
-        F.lit(1).alias("words"),
-        "characters",
+    return (
+        words.where("version = versions")
+        .join(first_uses, ["post_id", "phrase"], "left")
+        .withColumn("version", F.coalesce(F.min("first_use").over(covering), "version"))
+        .groupBy("post_id", "version")
+        .agg(F.count("*").alias("words"), F.sum("characters").alias("characters"))
     )

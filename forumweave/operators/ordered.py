@@ -91,23 +91,20 @@ def scan_groups(
 
     Large inputs are read several times, so pass a scan or a materialized frame.
     """
-    group = F.xxhash64(*keys)
-    position = F.struct(group.alias("_group"), *order)
-    cuts = None if is_small(rows) else _find_cuts(rows, position)
-    if cuts is None:
+    placed = _with_position(rows, f"xxhash64({_listed(keys)})", order)
+    cuts = _Cuts() if is_small(rows) else _find_cuts(placed)
+    if not cuts.groups:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: result.within(window) for name, result in results.items()})
 
-    cut = rows.withColumns(
-        {
-            "_keys": F.when(cuts.divide(keys), F.struct(*keys)),
-            "_piece": F.when(cuts.divide(keys), cuts.piece_of(position)),
-        }
+    is_cut = f"_position._group IN ({', '.join(f'{group}L' for group in set(cuts.groups))})"
+    cut = (
+        cuts.assign(placed).selectExpr("*", f"if({is_cut}, struct({_listed(keys)}), NULL) AS _keys")
     )
     summaries = (
-        cut.where(cuts.divide(keys))
+        cut.where(is_cut)
         .groupBy("_keys", "_piece")
-        .agg(*(result.summary(position).alias(name) for name, result in results.items()))
+        .agg(*(result.summary(F.col("_position")).alias(name) for name, result in results.items()))
     )
     pieces = Window.partitionBy("_keys").orderBy("_piece")
     carries = F.struct(
@@ -126,15 +123,14 @@ def scan_groups(
         cut.withColumn("_within", within)
         .join(carried, ["_keys", "_piece"], "left")
         .withColumns(combined)
-        .drop("_keys", "_piece", "_within", "_carry")
+        .drop("_keys", "_position", "_piece", "_within", "_carry")
     )
 
 
 def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the running sum of a whole number over an entire table, without a global window."""
-    position = F.struct(F.lit(0).alias("_group"), *order)
-    cuts = _find_cuts(rows, position)
-    cut = rows.withColumn("_piece", cuts.piece_of(position) if cuts else F.lit(0))
+    placed = _with_position(rows, "0", order)
+    cut = _find_cuts(placed).assign(placed).drop("_position")
 
     offsets, so_far = [], 0
     for piece, piece_total in sorted(cut.groupBy("_piece").agg(F.sum(amount)).collect()):
@@ -158,39 +154,41 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id") -> Data
 
 @dataclass(frozen=True)
 class _Cuts:
-    """A constant, sorted array of ``count`` positions, and the hashes of the groups they lie in."""
+    """Sorted positions, as a JSON array, and the group that each of them lies in."""
 
-    positions: Column
-    count: int
-    groups: list[int]
+    positions: str = "[]"
+    groups: Sequence[int] = ()
 
-    def divide(self, keys: Sequence[str]) -> Column:
-        """Whether a row belongs to a group that is cut."""
-        columns = ", ".join(f"`{key}`" for key in keys)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{g}L' for g in self.groups)})")
+    def assign(self, placed: DataFrame) -> DataFrame:
+        """Add ``_piece``, the number of cuts at or before each row's ``_position``.
 
-    def piece_of(self, position: Column) -> Column:
-        """The number of cuts at or before a position, by binary search."""
-        strides = ", ".join(str(2**power) for power in reversed(range(self.count.bit_length())))
+        This is a binary search with one projection per step, which Spark compiles; it would only
+        interpret a loop.
+        """
+        kind = f"array<{placed.schema['_position'].dataType.simpleString()}>"
+        cuts = F.from_json(F.lit(self.positions), kind, _EXACT_JSON)
+        searched = placed.withColumns({"_cuts": cuts, "_piece": F.lit(0)})
+        for power in reversed(range(len(self.groups).bit_length())):
+            step = f"if(try_element_at(_cuts, _piece + {2**power}) <= _position, {2**power}, 0)"
+            searched = searched.selectExpr("* EXCEPT (_piece)", f"_piece + {step} AS _piece")
+        return searched.drop("_cuts")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self.positions, passed + stride) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
-
-
-def _find_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
+def _find_cuts(placed: DataFrame) -> _Cuts:
     """Choose evenly spaced positions inside the groups that fill more than one piece."""
     step = PROBE_ROWS_PER_PIECE
     is_cut = f"i % {step} = 0 AND get(drawn, i - {step})._group = candidate._group"
     chosen = (
-        probe(rows.select(position.alias("position")))
-        .selectExpr("sort_array(collect_list(position)) AS drawn")
+        probe(placed.selectExpr("_position"))
+        .selectExpr("sort_array(collect_list(_position)) AS drawn")
         .selectExpr(f"filter(drawn, (candidate, i) -> {is_cut}) AS cuts")
     )
-    text, groups = chosen.select(F.to_json("cuts", _EXACT_JSON), "cuts._group").first()
-    if not groups:
-        return None
-    positions = F.from_json(F.lit(text), chosen.schema["cuts"].dataType, _EXACT_JSON)
-    return _Cuts(positions, len(groups), sorted(set(groups)))
+    return _Cuts(*chosen.select(F.to_json("cuts", _EXACT_JSON), "cuts._group").first())
+
+
+def _with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"struct({group} AS _group, {_listed(order)}) AS _position")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)

@@ -44,9 +44,8 @@ def companion_tag_stats(
         .orderBy(F.desc("count"), "tag2")
         .limit(top)
     )
-    answered = reusable(
-        accepted_answers(posts, users, anchor).select("tags", "hours", "reputation")
-    )
+    answered = accepted_answers(posts, users, anchor).selectExpr("tags", "hours", "reputation")
+    answered, companions = reusable(answered), reusable(companions)
     rows = answered.withColumn("tag2", F.explode(enclosed_tags("tags")))
     rows = rows.join(F.broadcast(companions), "tag2", "left_semi")
     if weigh_by_tags:

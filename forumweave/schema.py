@@ -6,6 +6,7 @@ or reference is added here and nowhere else.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,11 @@ def camel_case(name: str) -> str:
     return "".join("GUID" if word == "guid" else word.capitalize() for word in name.split("_"))
 
 
+def snake_case(name: str) -> str:
+    """The warehouse's spelling of any attribute name, such as ``revision_guid``."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W", "_", name).lower()
+
+
 @dataclass(frozen=True)
 class Field:
     """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form."""

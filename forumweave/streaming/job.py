@@ -35,6 +35,8 @@ _STATE_DEFAULTS = {
 }
 # By default Spark ignores a file that is a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
+# Small row groups let a batch be split over many tasks, however few files it has.
+_SPLITTABLE = {"parquet.block.size": str(4 * 2**20)}
 _STARTING = threading.Lock()
 
 
@@ -120,7 +122,7 @@ class StreamJob(abc.ABC):
             )
         number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
         writer = rows.withColumn("delivery", number).write.partitionBy("delivery")
-        return self.store.export(f"backfill/{name}", writer.parquet)
+        return self.store.export(f"backfill/{name}", writer.options(**_SPLITTABLE).parquet)
 
     def _watch(self, name: str) -> DataFrame:
         self.store.files.make_folder(self.inbox(name))

@@ -20,7 +20,7 @@ from tests.comparing import assert_same, defined_rows, rows_of, run_sql
 
 # Made-up votes, each wrong in its own way.
 SOUND, TWIN = record(Id=1, VoteTypeId=2), record(Id="01", VoteTypeId=3)
-NAMELESS, OVERFLOWING = record(VoteTypeId=2), record(Id=2, VoteTypeId=40000, votetypeid=7)
+NAMELESS, OVERFLOWING = record(VoteTypeId=2), record(Id=2, VoteTypeId=40000, voteTypeID=7)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,11 @@ def test_offending_records_are_stored(spark, few_votes, store, job, name, offend
 def test_typed_tables_have_the_observed_fields_only(spark, few_votes, store):
     reconciled_read(spark, few_votes, store.root)
     votes = store.read("typed/votes")
-    assert votes.dtypes == [("Id", "bigint"), ("VoteTypeId", "smallint"), ("votetypeid_", "bigint")]
+    assert votes.dtypes == [
+        ("id", "bigint"),
+        ("vote_type_id", "smallint"),
+        ("vote_type_id_", "bigint"),
+    ]
     assert rows_of(votes) == [(1, 2, None), (1, 3, None), (2, None, 7), (None, 2, None)]
 
 
