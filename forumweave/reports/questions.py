@@ -35,7 +35,7 @@ def top_threads_by_month(posts: DataFrame, votes: DataFrame, limit: int = 10) ->
 def daily_backlog(posts: DataFrame) -> DataFrame:
     """Per archive and day: the questions asked, those answered or closed, and those waiting."""
     entered = day_of("asked_at")
-    settled = day_of(F.least("first_answer_at", "closed_date"))
+    settled = day_of("least(first_answer_at, closed_date)")
     departed = F.when(settled < entered, entered).otherwise(settled)
     moves = F.posexplode(F.array(entered, departed)).alias("is_departure", "day")
     # An archive has at most one row per calendar day, so its window is always small.

@@ -4,11 +4,13 @@ import bz2
 import gzip
 import operator
 import random
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forumweave.maintenance.repair import without_dangling
@@ -114,6 +116,39 @@ def test_appended_rows_are_conformed_to_the_database_table(spark):
     assert rows_of(database.read(VOTES)) == [(7, None, 2, None, None, None)]
 
 
+def test_an_append_survives_a_task_that_is_lost_after_its_commit(spark, monkeypatch):
+    database, write, losses = Database.embedded(spark), DataFrameWriter.jdbc, [1]
+    votes = frame(spark, "votes", ({"id": id} for id in range(10)))
+
+    def commit_some_and_fail(writer, *target):
+        if not losses:
+            return write(writer, *target)
+        losses.clear()
+        write(votes.where("id < 4").write, *target)
+        return write(writer, *target)
+
+    database.create_table(VOTES)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_some_and_fail)
+    database.append(VOTES, votes)
+    assert rows_of(database.read(VOTES)) == rows_of(votes)
+
+
+def test_timestamps_do_not_pass_through_the_zone_of_the_jvm(spark):
+    """This covers the hour that autumn repeats. Derby cannot hold the one that spring skips."""
+    hours = [datetime(2023, 11, 5, hour, 30, 0, 1) for hour in range(12)]
+    badges = frame(spark, "badges", ({"id": id, "date": date} for id, date in enumerate(hours)))
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        database = Database.embedded(spark)
+        database.create_table(BADGES)
+        database.append(BADGES, badges)
+        assert rows_of(database.read(BADGES)) == rows_of(badges)
+    finally:
+        zones.setDefault(original)
+
+
 def test_a_published_warehouse_is_whole_and_guarded_by_foreign_keys(spark, odd_data):
     database, tables = Database.embedded(spark), read_warehouse(spark, odd_data)
     publish_warehouse(tables, database)
