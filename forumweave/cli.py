@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from forumweave.jobs import JOBS, STREAMS
+from forumweave.plans.append import append_forum
 from forumweave.plans.migrate import FAILED, migrate
 from forumweave.plans.publish import publish_warehouse
 from forumweave.session import build_session
@@ -48,6 +49,13 @@ def _migrate(options: argparse.Namespace) -> int:
     return int(any(table.status == FAILED for table in tables) or (options.strict and has_rejects))
 
 
+def _append(options: argparse.Namespace) -> None:
+    spark = build_session()
+    dump = ArchiveFolders(spark, dict(options.archives), multiline=options.multiline)
+    offsets = append_forum(dump, TableStore(spark, options.output))
+    print("numbers were raised by", json.dumps(offsets))
+
+
 def _pack(options: argparse.Namespace) -> None:
     spark = build_session()
     dump = ArchiveFolders(spark, dict(options.archives), multiline=options.multiline)
@@ -111,8 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs, "list the jobs that 'run' knows")
 
     migrating = add("migrate", _migrate, "load XML archives into a checked warehouse")
+    appending = add("append", _append, "add a further forum's XML archives to a warehouse")
     packing = add("pack", _pack, "store XML archives as a table of lines, for discovery and checks")
-    for reading in migrating, packing:
+    for reading in migrating, appending, packing:
         reading.add_argument("archives", nargs="+", type=_archive, metavar="VERSION=FOLDER")
         reading.add_argument("--output", required=True, help="the folder to write tables to")
         reading.add_argument("--multiline", action="store_true", help="records may span lines")

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.maintenance.rewrite import redirect, rewrite_references, to_nowhere
+from forumweave.maintenance.rewrite import redirected, store_warehouse, to_nowhere
 from forumweave.operators.frames import local_table, row_counts
 from forumweave.operators.joins import lookup
-from forumweave.parallel import map_parallel, run_parallel
+from forumweave.parallel import run_parallel
 from forumweave.quality.integrity import IntegrityError, reference_values, referenced_ids
 from forumweave.schema import PARENT_TABLES, TABLES, Table
 from forumweave.sources.tables import read_warehouse
@@ -47,33 +47,16 @@ def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableS
     def remaining(table: Table, rows: DataFrame) -> DataFrame:
         if table.name in OWNING_REFERENCE:
             column, owner = OWNING_REFERENCE[table.name]
-            marked = deleted[owner].select(F.col("id").alias(column), F.lit(True).alias("_gone"))
-            found = lookup(rows, marked, column, "left", row_id="id")
-            return found.where(F.isnull("_gone")).drop("_gone")
+            return lookup(rows, deleted[owner].toDF(column), column, "left_anti", row_id="id")
         return rows.where(~in_archive) if table.has_lineage else rows
 
-    def store_reduced(table: Table) -> tuple[str, DataFrame]:
-        whole = tables[table.name]
-        rows = rewrite_references(
-            whole,
-            table,
-            lambda rows: redirect(remaining(table, rows), table, redirects, whole),
-            deleted.values(),
-        )
-        return table.name, store.write(table.name, rows)
-
-    # Users and posts go last: until then, a run that died can find the archive's rows again.
-    children = [table for table in TABLES.values() if not table.has_lineage]
-    reduced = dict(map_parallel(spark, store_reduced, children))
-    reduced.update(store_reduced(TABLES[name]) for name in reversed(PARENT_TABLES))
-
+    reduced = store_warehouse(redirected(tables, redirects, remaining), store)
+    kept = {name: remaining(table, tables[name]) for name, table in TABLES.items()}
     before, after, nulled, left_over = run_parallel(
         spark,
         lambda: row_counts(tables),
         lambda: row_counts(reduced),
-        lambda: _count_pointing_at(
-            {n: remaining(t, tables[n]) for n, t in TABLES.items()}, deleted
-        ),
+        lambda: _count_pointing_at(kept, deleted),
         lambda: _count_pointing_at(reduced, deleted),
     )
     if left_over:

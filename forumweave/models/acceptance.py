@@ -101,7 +101,7 @@ def accepted_answer_model(
     """Learn from older questions which answers get accepted, and score those to newer ones."""
     answers = describe_answers(*read_tables(spark, data_dir, "posts", "users"))
     is_older = F.col("asked_at") < moment(cutoff)
-    fitted = fit_acceptance(answers.where(is_older))
+    fitted = fit_acceptance(materialize(answers.where(is_older).select("accepted", *FEATURES)))
     model = TableStore(spark, output_dir).write("acceptance_model", fitted.coalesce(1))
     return answers.where(~is_older).select(
         "answer_id", "question_id", "accepted", acceptance_probability(model).alias("probability")

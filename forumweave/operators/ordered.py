@@ -132,6 +132,7 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: s
     placed = _with_position(rows, "0", order)
     cut = _find_cuts(placed).assign(placed).drop("_position")
 
+    # The probe's size bounds the number of pieces, so their totals are few.
     offsets, so_far = [], 0
     for piece, piece_total in sorted(cut.groupBy("_piece").agg(F.sum(amount)).collect()):
         offsets.append((piece, so_far))

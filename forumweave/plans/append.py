@@ -1,61 +1,57 @@
-"""Adding a further forum's users and posts to a warehouse, without touching its rows."""
+"""Adding a further forum to a warehouse, without touching the rows that are there."""
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.operators.frames import union_all
-from forumweave.parallel import map_parallel, run_parallel
+from forumweave.operators.keys import highest
+from forumweave.parallel import map_parallel
 from forumweave.plans.finalize import STATUS_COLUMNS, translate_references
 from forumweave.plans.load import Loader
 from forumweave.quality.integrity import require_unique_ids
-from forumweave.schema import POSTS, USERS, Table
+from forumweave.schema import PARENT_TABLES, POSTS, TABLES, USERS, Table
 from forumweave.sources.lines import Dump, LineTable, fingerprint_of
 from forumweave.sources.tables import read_table
 from forumweave.storage.store import TableStore
 
-_APPENDED = (USERS, POSTS)
 
+def append_forum(
+    dump: Dump, store: TableStore, tables: Sequence[Table] = tuple(TABLES.values())
+) -> dict[str, int]:
+    """Append a dump's ``tables``, which must include users and posts, as further archives.
 
-@dataclass(frozen=True)
-class Offsets:
-    """The highest archive version, user id and post id that a warehouse had before an append."""
-
-    archives: int
-    users: int
-    posts: int
-
-
-def append_forum(dump: Dump, store: TableStore) -> Offsets:
-    """Append a dump's users and posts as further archives, and return where their numbers start.
+    Its ids and archive versions are raised by the highest that the warehouse had. These offsets
+    are returned, by table name and under ``archive_version``.
 
     Each table notes the dumps that it holds, by content. So the same dump is never added twice,
-    and a run that died between the two tables is completed with the same offsets. The dump's key
-    maps and quarantine are kept under ``appended/``.
+    and a run that died between two tables is completed with the same offsets. The dump's key maps
+    and quarantine are kept under ``appended/``.
     """
     dump_id = _content_id(dump)
-    recorded = store.notes(USERS.name).get(dump_id)
-    offsets = Offsets(**recorded) if recorded else _offsets(store)
-    due = [table for table in _APPENDED if dump_id not in store.notes(table.name)]
-    if due:
-        incoming = TableStore(store.spark, f"{store.root}/appended/{dump_id}")
-        Loader(dump, incoming).load(_APPENDED)
-        for table in due:
-            rows = _raise_numbers(_finished_rows(incoming, table), table, offsets)
-            store.append(table.name, rows, notes={dump_id: asdict(offsets)})
-    require_unique_ids({table.name: store.read(table.name) for table in _APPENDED})
+    due = [table for table in tables if dump_id not in store.notes(table.name)]
+    offsets = _highest_numbers(store, due)
+    for table in tables:
+        offsets |= store.notes(table.name).get(dump_id, {})
+
+    incoming = TableStore(store.spark, f"{store.root}/appended/{dump_id}")
+    Loader(dump, incoming).load(due)
+    for table in due:
+        rows = _raise_numbers(_finished_rows(incoming, table), table, offsets)
+        store.append(table.name, rows, notes={dump_id: offsets})
+    require_unique_ids({table.name: store.read(table.name) for table in tables})
     return offsets
 
 
 def append_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append a data folder's dump to a copy of its warehouse, and list all posts' references."""
+    """Append a dump's users and posts to a copy of the warehouse, and list all posts' links."""
     store = TableStore(spark, output_dir)
-    missing = [table.name for table in _APPENDED if table.name not in store]
+    missing = [name for name in PARENT_TABLES if name not in store]
     map_parallel(spark, lambda name: store.write(name, read_table(spark, data_dir, name)), missing)
-    offsets = append_forum(LineTable(spark, data_dir), store)
+    offsets = append_forum(LineTable(spark, data_dir), store, [USERS, POSTS])
     return store.read(POSTS.name).select(
         "id",
         "archive_version",
@@ -64,24 +60,23 @@ def append_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
         "last_editor_user_id",
         "parent_id",
         "accepted_answer_id",
-        (F.col("id") > offsets.posts).alias("is_new"),
+        (F.col("id") > offsets[POSTS.name]).alias("is_new"),
     )
 
 
 def _content_id(dump: Dump) -> str:
-    """A name for the dump's users and posts that is the same wherever they are read from."""
-    lines = union_all(dump.lines(table.file_name) for table in _APPENDED)
+    """A name for the dump, from its users and posts, that is the same wherever it is read from."""
+    lines = union_all(dump.lines(TABLES[name].file_name) for name in PARENT_TABLES)
     hashed = F.xxhash64("archive_version", "file_name", "line_text").cast("decimal(38,0)")
-    return f"dump-{fingerprint_of(lines.agg(F.count('*'), F.sum(hashed)).first())[:32]}"
+    summary = lines.where(F.col("line_text").contains("<row")).agg(F.count("*"), F.sum(hashed))
+    return f"dump-{fingerprint_of(summary.first())[:32]}"
 
 
-def _offsets(store: TableStore) -> Offsets:
-    users, posts = run_parallel(
-        store.spark,
-        *(store.read(t.name).agg(F.max("id"), F.max("archive_version")).first for t in _APPENDED),
-    )
-    versions = [version for _, version in (users, posts) if version is not None]
-    return Offsets(archives=max(versions, default=0), users=users[0] or 0, posts=posts[0] or 0)
+def _highest_numbers(store: TableStore, tables: Sequence[Table]) -> dict[str, int]:
+    numbers = {table.name: (store.read(table.name), "id") for table in tables}
+    versions = union_all(store.read(name).select("archive_version") for name in PARENT_TABLES)
+    numbers["archive_version"] = (versions, "archive_version")
+    return dict(map_parallel(store.spark, lambda name: (name, highest(*numbers[name])), numbers))
 
 
 def _finished_rows(incoming: TableStore, table: Table) -> DataFrame:
@@ -92,11 +87,8 @@ def _finished_rows(incoming: TableStore, table: Table) -> DataFrame:
     return rows.drop(*STATUS_COLUMNS).join(translate_references(rows, keep_unresolved=False), "id")
 
 
-def _raise_numbers(rows: DataFrame, table: Table, offsets: Offsets) -> DataFrame:
-    by_target = asdict(offsets)
-    raised = {
-        field.name: rows[field.name] + by_target[field.references] for field in table.foreign_keys
-    }
-    raised["id"] = F.col("id") + by_target[table.name]
-    raised["archive_version"] = (F.col("archive_version") + offsets.archives).cast("smallint")
-    return rows.withColumns(raised).select(*table.columns)
+def _raise_numbers(rows: DataFrame, table: Table, offsets: Mapping[str, int]) -> DataFrame:
+    targets = {"id": table.name, **{field.name: field.references for field in table.foreign_keys}}
+    if table.has_lineage:
+        targets["archive_version"] = "archive_version"
+    return rows.withColumns({name: F.col(name) + offsets[of] for name, of in targets.items()})

@@ -51,8 +51,7 @@ def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFr
 
     The report is divided so that the posts with untranslated references lie apart.
     """
-    notes = store.notes(POSTS.name)
-    if notes.get(AWAITS_FINALIZING):
+    if store.notes(POSTS.name).get(AWAITS_FINALIZING):
         posts = store.read(POSTS.name)
         settled = [F.col(status).isin("none", "resolved") for status in STATUS_COLUMNS.values()]
         outcome = translate_references(posts, keep_unresolved=keep_unresolved)
@@ -62,7 +61,7 @@ def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFr
             partition_by=["untranslated"],
         )
         finished = posts.drop(*STATUS_COLUMNS).join(report, "id").select(*POSTS.columns)
-        store.write(POSTS.name, finished, notes={**notes, AWAITS_FINALIZING: False})
+        store.write(POSTS.name, finished, notes={AWAITS_FINALIZING: False})
     return store.read("post_references").drop("untranslated")
 
 

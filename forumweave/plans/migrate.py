@@ -58,6 +58,7 @@ class Migration:
         return self.store.write("migration_report", report)
 
     def _load(self) -> list[Table]:
+        """Try to load every table that is not up to date, and return those tables."""
         loader = Loader(self.dump, self.store)
         due = [table for table in TABLES.values() if not loader.is_loaded(table)]
         self._attempt(loader.prepare, due)
@@ -100,7 +101,8 @@ class Migration:
         if table.name in self._errors:
             return (table.name, FAILED, FAILED, self._errors[table.name], *[0] * len(_COUNTS))
         is_present = any(counts[table.name]) or self.dump.has(table.file_name)
-        status, action = LOADED if is_present else MISSING, LOADED if was_due else KEPT
+        status = LOADED if is_present else MISSING
+        action = LOADED if was_due else KEPT
         return (table.name, status, action, None, *counts[table.name])
 
 

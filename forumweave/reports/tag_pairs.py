@@ -47,6 +47,7 @@ def companion_tag_stats(
     answered = accepted_answers(posts, users, anchor).selectExpr("tags", "hours", "reputation")
     answered, companions = reusable(answered), reusable(companions)
     rows = answered.withColumn("tag2", F.explode(enclosed_tags("tags")))
+    # There are no more companions than ``top``.
     rows = rows.join(F.broadcast(companions), "tag2", "left_semi")
     if weigh_by_tags:
         # The repeats are summed up in the task that makes them, and are never shuffled.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forumweave.functions.text import digest
 from forumweave.functions.times import day_of
 from forumweave.functions.values import parse_value
-from forumweave.operators.frames import union_all
+from forumweave.operators.frames import in_few_files, union_all
 from forumweave.operators.keys import remap
-from forumweave.parallel import map_parallel
+from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.keying import without_needless_text
 from forumweave.plans.load import Loader
 from forumweave.plans.records import REJECT_COLUMNS, typed_records
@@ -37,8 +37,11 @@ class DumpIngest(StreamJob):
     def apply(self, batch: Batch) -> None:
         records = batch.rows.where(F.col("kind") == RECORD)
         broken = batch.rows.where(F.col("kind") == MALFORMED)
-        batch.append("staging", records.select(*self._LINE, "attributes"), ["table_name"])
-        batch.append("quarantine", broken.select(*self._LINE, "line_text"))
+        run_parallel(
+            self.spark,
+            lambda: batch.append("staging", records.drop("kind", "line_text"), ["table_name"]),
+            lambda: batch.append("quarantine", in_few_files(broken.drop("kind", "attributes"))),
+        )
 
     def result(self) -> DataFrame:
         # Spark reads an empty folder value back as null.
@@ -55,7 +58,10 @@ class DumpIngest(StreamJob):
 
 
 class VoteLoad(StreamJob):
-    """Appends vote lines to ``streamed_votes``, remapped by the key maps in the same store."""
+    """Appends vote lines to ``streamed_votes``, remapped by the key maps in the same store.
+
+    A vote is known by its ``line_id``, since a gapless key would depend on the order of arrival.
+    """
 
     inputs = ("dump_lines",)
 
@@ -67,8 +73,11 @@ class VoteLoad(StreamJob):
         key_maps = {f.name: self.store.read(f"keys/{f.references}") for f in VOTES.foreign_keys}
         votes = remap(batch.rows.where(F.isnull("reason")), key_maps, row_id="line_id")
         rejects = batch.rows.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
-        batch.append("streamed_votes", votes.select("line_id", *VOTES.columns[1:]))
-        batch.append("rejects/streamed_votes", rejects, ["reason"])
+        run_parallel(
+            self.spark,
+            lambda: batch.append("streamed_votes", votes.select("line_id", *VOTES.columns[1:])),
+            lambda: batch.append("rejects/streamed_votes", in_few_files(rejects), ["reason"]),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read("streamed_votes")

@@ -261,8 +261,8 @@ def test_an_unreadable_file_stops_only_what_needs_it(spark, warehouse, store, tm
 def test_appending_survives_a_crash_and_adds_a_dump_once(
     spark, folders, warehouse, store, monkeypatch
 ):
-    for table in USERS, POSTS:
-        store.write(table.name, warehouse.read(table.name))
+    for name in TABLES:
+        store.write(name, warehouse.read(name))
     dump, append = ArchiveFolders(spark, folders), store.append
 
     def die_before_posts(name, *arguments, **options):
@@ -287,3 +287,5 @@ def test_appending_survives_a_crash_and_adds_a_dump_once(
         (24, None, None, None, 4),
         (25, 7, None, None, 4),
     ]
+    votes = store.read("votes").select("id", "post_id", "user_id")
+    assert rows_of(votes) == [(1, 1, None), (2, None, 3), (3, 14, None), (4, None, 7)]
