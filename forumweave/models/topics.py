@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -58,9 +56,7 @@ def discover_topics(
         return local_table(spark, [], _THEMES), texts.select("question_id", *unknown)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(texts).drop("words")
-    # Fitting costs much per text, so that even a small forum is worth several tasks.
-    vectors = in_fixed_order(counted, ["question_id"], 12 * math.isqrt(count))
+    vectors = in_fixed_order(counter.transform(texts).drop("words"), ["question_id"])
     # Mini-batches cover the questions at least once over, and small forums several times.
     rate = min(1.0, max(1 / _ITERATIONS, _SMALLEST_MINI_BATCH / count))
     model = LDA(
@@ -90,6 +86,7 @@ def question_topics(
     """Give each question its mix of themes and its main theme's keywords; store the themes."""
     themes, mixes = discover_topics(read_table(spark, data_dir, "posts"), topics)
     stored = TableStore(spark, output_dir).write("topics", themes.coalesce(1))
+    # There is one stored row per topic.
     return mixes.join(F.broadcast(stored), "topic", "left").select(
         "question_id",
         "topic",

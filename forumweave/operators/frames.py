@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -68,9 +69,13 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def in_fixed_order(rows: DataFrame, key: Sequence[str], rows_per_task: int = 250_000) -> DataFrame:
-    """Arrange rows by their unique ``key`` alone, so that seeded sampling picks the same ones."""
-    tasks = 1 + rows.count() // rows_per_task
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows by their unique ``key`` alone, so that seeded sampling picks the same ones.
+
+    The number of tasks must not depend on the cluster either. It grows with the root of the number
+    of rows, from a handful for ten thousand to two thousand for a billion.
+    """
+    tasks = 1 + math.isqrt(rows.count()) // 16
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 

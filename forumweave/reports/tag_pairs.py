@@ -18,6 +18,13 @@ MIN_SUPPORT = 5
 # Pieces of a tag list that are never taken for a companion tag.
 _BLANK_PIECES = ("", " ", "  ")
 _PAIR = ["tag1", "tag2"]
+_DECIMAL_PLACES = {
+    "avg_hours_to_answer": 2,
+    "median_hours_to_answer": 2,
+    "avg_responder_reputation": 2,
+    "median_responder_reputation": 2,
+    "time_reputation_correlation": 4,
+}
 
 
 def companion_tag_stats(
@@ -37,7 +44,7 @@ def companion_tag_stats(
     """
     companions = (
         solved_questions(posts, anchor)
-        .select(F.explode(tag_pieces("tags")).alias("tag2"))
+        .withColumn("tag2", F.explode(tag_pieces("tags")))
         .where(~F.col("tag2").isin(anchor, *_BLANK_PIECES))
         .groupBy("tag2")
         .count()
@@ -56,26 +63,19 @@ def companion_tag_stats(
         rows,
         ["tag2"],
         question_count=F.count("*"),
-        avg_hours=F.avg("hours"),
-        median_hours=median("hours"),
-        avg_reputation=F.avg("reputation"),
-        median_reputation=median("reputation"),
-        correlation=correlation("hours", "reputation"),
+        avg_hours_to_answer=F.avg("hours"),
+        median_hours_to_answer=median("hours"),
+        avg_responder_reputation=F.avg("reputation"),
+        median_responder_reputation=median("reputation"),
+        time_reputation_correlation=correlation("hours", "reputation"),
     )
+    rounded = [round_half_up(name, places) for name, places in _DECIMAL_PLACES.items()]
     return (
-        stats.where(F.col("question_count") >= min_support)
-        .orderBy(F.desc("question_count"), "avg_hours", "tag2")
+        stats.where(f"question_count >= {min_support:d}")
+        .orderBy(F.desc("question_count"), "avg_hours_to_answer", "tag2")
         .limit(top)
-        .select(
-            F.lit(anchor).alias("tag1"),
-            "tag2",
-            "question_count",
-            round_half_up("avg_hours", 2).alias("avg_hours_to_answer"),
-            round_half_up("median_hours", 2).alias("median_hours_to_answer"),
-            round_half_up("avg_reputation", 2).alias("avg_responder_reputation"),
-            round_half_up("median_reputation", 2).alias("median_responder_reputation"),
-            round_half_up("correlation", 4).alias("time_reputation_correlation"),
-        )
+        .select(F.lit(anchor), "tag2", "question_count", *rounded)
+        .toDF(*_PAIR, "question_count", *_DECIMAL_PLACES)
     )
 
 
