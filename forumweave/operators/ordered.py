@@ -20,6 +20,8 @@ from forumweave.operators.frames import local_table
 from forumweave.operators.joins import PROBE_ROWS_PER_PIECE, probe
 from forumweave.storage.sizes import is_small
 
+# Below this share of a task, finding cuts takes longer than sorting everything in one piece.
+_NOT_WORTH_CUTTING = 0.1
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -92,7 +94,7 @@ def scan_groups(
     Large inputs are read several times, so pass a scan or a materialized frame.
     """
     placed = _with_position(rows, f"xxhash64({_listed(keys)})", order)
-    cuts = _Cuts() if is_small(rows) else _find_cuts(placed)
+    cuts = _find_cuts(placed)
     if not cuts.groups:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: result.within(window) for name, result in results.items()})
@@ -130,11 +132,13 @@ def scan_groups(
 def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the running sum of a whole number over an entire table, without a global window."""
     placed = _with_position(rows, "0", order)
-    cut = _find_cuts(placed).assign(placed).drop("_position")
+    cuts = _find_cuts(placed)
+    cut = cuts.assign(placed).drop("_position")
 
     # The probe's size bounds the number of pieces, so their totals are few.
+    totals = cut.groupBy("_piece").agg(F.sum(amount)).collect() if cuts.groups else [(0, 0)]
     offsets, so_far = [], 0
-    for piece, piece_total in sorted(cut.groupBy("_piece").agg(F.sum(amount)).collect()):
+    for piece, piece_total in sorted(totals):
         offsets.append((piece, so_far))
         so_far += piece_total
     starts = local_table(rows.sparkSession, offsets, "_piece int, _offset bigint")
@@ -177,6 +181,8 @@ class _Cuts:
 
 def _find_cuts(placed: DataFrame) -> _Cuts:
     """Choose evenly spaced positions inside the groups that fill more than one piece."""
+    if is_small(placed, _NOT_WORTH_CUTTING):
+        return _Cuts()
     step = PROBE_ROWS_PER_PIECE
     is_cut = f"i % {step} = 0 AND get(drawn, i - {step})._group = candidate._group"
     chosen = (

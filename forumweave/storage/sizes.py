@@ -5,9 +5,16 @@ They read file sizes from the query plan and start no job. Both plans give the s
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+_COALESCING_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,22 +26,35 @@ def input_bytes(rows: DataFrame) -> int:
 
 def partition_bytes(spark: SparkSession) -> int:
     """How much data the session wants one task to handle."""
-    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    return utilities.byteStringAsBytes(spark.conf.get(PARTITION_SIZE_SETTING))
+    return _size_setting(spark, PARTITION_SIZE_SETTING)
+
 
+def is_small(rows: DataFrame, share: float = 0.5) -> bool:
+    """Whether all inputs together fill less than a ``share`` of a task, so no key can be too hot.
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs together are under half a task's worth, so that no key can be too hot."""
-    return 2 * input_bytes(rows) < partition_bytes(rows.sparkSession)
+    A session that has turned off Spark's own shortcuts for small data gets none here either.
+    """
+    spark = rows.sparkSession
+    if _size_setting(spark, BROADCAST_SETTING) < 0:
+        return False
+    if any(spark.conf.get(setting).lower() != "true" for setting in _COALESCING_SETTINGS):
+        return False
+    return input_bytes(rows) < share * partition_bytes(spark)
 
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds ``rows`` small enough to broadcast in a join without being told to."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _size_setting(rows.sparkSession, BROADCAST_SETTING)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _size_setting(spark: SparkSession, setting: str) -> int:
+    """A setting such as ``64MB``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

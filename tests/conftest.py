@@ -9,14 +9,14 @@ import pytest
 
 from forumweave.session import build_session, changed_settings
 from forumweave.storage.scratch import CHECKPOINT_SETTING
-from forumweave.storage.sizes import PARTITION_SIZE_SETTING
+from forumweave.storage.sizes import BROADCAST_SETTING, PARTITION_SIZE_SETTING
 from forumweave.storage.store import TableStore
 from tests.building import write_folder
 from tests.oddities import write_odd_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
-AS_IF_LARGE = {PARTITION_SIZE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {PARTITION_SIZE_SETTING: "1", BROADCAST_SETTING: "-1"}
 
 
 @pytest.fixture(scope="session")

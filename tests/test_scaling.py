@@ -1,11 +1,14 @@
 """Properties of the query plans that small results cannot show."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumweave.jobs import JOBS
 from forumweave.operators.ordered import number_rows
+from forumweave.session import changed_settings
 from forumweave.sources.tables import read_table
 
 READING = [
@@ -42,9 +45,12 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_data, caps
     assert "row_number(), 50, Partial" in plan
 
 
-def test_keys_are_not_issued_in_a_single_task(spark, sample_data, capsys):
-    numbered = number_rows(read_table(spark, sample_data, "votes"), ["id"], "number")
-    assert "SinglePartition" not in plan_of(numbered, capsys)
+def test_keys_are_issued_by_many_tasks(spark, sample_data):
+    votes = read_table(spark, sample_data, "votes")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(votes, ["id"], "number").withColumn("task", F.spark_partition_id())
+        per_task = Counter(row.task for row in numbered.collect())
+    assert max(per_task.values()) < votes.count() / 4
 
 
 def test_xml_is_parsed_once(spark, sample_data, capsys):
