@@ -10,11 +10,13 @@ All orders are ascending, with nulls first.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forumweave.operators.frames import local_table
 from forumweave.operators.joins import PROBE_ROWS_PER_PIECE, probe
@@ -95,13 +97,16 @@ def scan_groups(
     """
     placed = _with_position(rows, f"xxhash64({_listed(keys)})", order)
     cuts = _find_cuts(placed)
-    if not cuts.groups:
+    if not cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: result.within(window) for name, result in results.items()})
 
-    is_cut = f"_position._group IN ({', '.join(f'{group}L' for group in set(cuts.groups))})"
+    hot_groups = ", ".join(sorted({f"{position['_group']}L" for position in cuts}))
+    is_cut = f"_position._group IN ({hot_groups})"
     cut = (
-        cuts.assign(placed).selectExpr("*", f"if({is_cut}, struct({_listed(keys)}), NULL) AS _keys")
+        _with_piece(placed, cuts).selectExpr(
+            "*", f"if({is_cut}, struct({_listed(keys)}), NULL) AS _keys"
+        )
     )
     summaries = (
         cut.where(is_cut)
@@ -133,10 +138,10 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: s
     """Add the running sum of a whole number over an entire table, without a global window."""
     placed = _with_position(rows, "0", order)
     cuts = _find_cuts(placed)
-    cut = cuts.assign(placed).drop("_position")
+    cut = _with_piece(placed, cuts).drop("_position")
 
     # The probe's size bounds the number of pieces, so their totals are few.
-    totals = cut.groupBy("_piece").agg(F.sum(amount)).collect() if cuts.groups else [(0, 0)]
+    totals = cut.groupBy("_piece").agg(F.sum(amount)).collect() if cuts else [(0, 0)]
     offsets, so_far = [], 0
     for piece, piece_total in sorted(totals):
         offsets.append((piece, so_far))
@@ -157,32 +162,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id") -> Data
     return running_total(rows, order, F.lit(1), name)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sorted positions, as a JSON array, and the group that each of them lies in."""
-
-    positions: str = "[]"
-    groups: Sequence[int] = ()
-
-    def assign(self, placed: DataFrame) -> DataFrame:
-        """Add ``_piece``, the number of cuts at or before each row's ``_position``.
-
-        This is a binary search with one projection per step, which Spark compiles; it would only
-        interpret a loop.
-        """
-        kind = f"array<{placed.schema['_position'].dataType.simpleString()}>"
-        cuts = F.from_json(F.lit(self.positions), kind, _EXACT_JSON)
-        searched = placed.withColumns({"_cuts": cuts, "_piece": F.lit(0)})
-        for power in reversed(range(len(self.groups).bit_length())):
-            step = f"if(try_element_at(_cuts, _piece + {2**power}) <= _position, {2**power}, 0)"
-            searched = searched.selectExpr("* EXCEPT (_piece)", f"_piece + {step} AS _piece")
-        return searched.drop("_cuts")
-
-
-def _find_cuts(placed: DataFrame) -> _Cuts:
-    """Choose evenly spaced positions inside the groups that fill more than one piece."""
+def _find_cuts(placed: DataFrame) -> list[dict]:
+    """Evenly spaced positions, sorted and as JSON, inside groups that fill more than one piece."""
     if is_small(placed, _NOT_WORTH_CUTTING):
-        return _Cuts()
+        return []
     step = PROBE_ROWS_PER_PIECE
     is_cut = f"i % {step} = 0 AND get(drawn, i - {step})._group = candidate._group"
     chosen = (
@@ -190,7 +173,24 @@ def _find_cuts(placed: DataFrame) -> _Cuts:
         .selectExpr("sort_array(collect_list(_position)) AS drawn")
         .selectExpr(f"filter(drawn, (candidate, i) -> {is_cut}) AS cuts")
     )
-    return _Cuts(*chosen.select(F.to_json("cuts", _EXACT_JSON), "cuts._group").first())
+    return json.loads(chosen.select(F.to_json("cuts", _EXACT_JSON)).first()[0])
+
+
+def _with_piece(placed: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Add ``_piece``, the number of cuts at or before each row's ``_position``.
+
+    This is a binary search. Each level of it is a projection that finds one more bit of the number,
+    because Spark compiles projections but would only interpret a loop.
+    """
+    kind = ArrayType(placed.schema["_position"].dataType)
+    searched = placed.withColumn("_piece", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        level = F.lit(json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)]))
+        is_past = F.get(F.from_json(level, kind, _EXACT_JSON), "_piece") <= F.col("_position")
+        searched = searched.withColumn(
+            "_piece", 2 * F.col("_piece") + F.when(is_past, 1).otherwise(0)
+        )
+    return searched
 
 
 def _with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
