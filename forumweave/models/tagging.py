@@ -26,6 +26,8 @@ from forumweave.threads import answers_with_questions, by_tag, questions_of, wit
 _SCORE_UNIT = 1_000_000_000
 # Added to every cue's count, so that a cue seen once or twice is not taken for certainty.
 _SMOOTHING = 2
+# Small enough that popularity decides only where the evidence is weak or tied.
+_POPULARITY_WEIGHT = 0.1
 
 
 def rank_tags(uses: DataFrame, population: Column) -> DataFrame:
@@ -75,7 +77,7 @@ def suggest_tags(
         "evidence", F.pow("confidence", 2)
     )
     everyone = questions.select("question_id", F.lit(limit).alias("places"))
-    scores = _score(evidence, everyone, "question_id", popular, popularity_weight=0.1)
+    scores = _score(evidence, everyone, "question_id", popular)
     return _best(scores, "question_id", limit)
 
 
@@ -88,7 +90,7 @@ def recommend_tags(known: DataFrame, cues: DataFrame, popular: DataFrame, limit:
     evidence = lookup(
         interests.join(users, "user_id"), cues, "cue", row_id="user_id", keys_like=interests
     ).withColumn("evidence", F.col("confidence") * F.col("answers") / F.col("all_answers"))
-    scores = _score(evidence, users, "user_id", popular, popularity_weight=0.1)
+    scores = _score(evidence, users, "user_id", popular)
     return _best(scores.join(known, ["user_id", "tag"], "left_anti"), "user_id", limit)
 
 
@@ -107,7 +109,9 @@ def tag_suggestions(
 
     popular = store.write("tagging/tags", rank_tags(by_tag(older), total(older, F.count("*"))))
     examples = with_tag_list(older).withColumn("cues", computed_once(_wording()))
-    cues = store.write("tagging/cues", learn_cues(examples, popular, 0.1, min_lift=1.5))
+    cues = store.write(
+        "tagging/cues", learn_cues(examples, popular, min_confidence=0.1, min_lift=1.5)
+    )
     suggested = suggest_tags(newer, cues, popular, limit)
     return mark_hits(suggested, by_tag(newer).select("question_id", "tag"))
 
@@ -133,7 +137,9 @@ def responder_tag_recommendations(
     known = store.write("routing/known", known)
     popular = store.write("routing/tags", rank_tags(by_tag(older), total(older, F.count("*"))))
     examples = with_tag_list(older).withColumn("cues", F.col("tag_list"))
-    cues = store.write("routing/cues", learn_cues(examples, popular, 0.02, min_lift=1.0))
+    cues = store.write(
+        "routing/cues", learn_cues(examples, popular, min_confidence=0.02, min_lift=1.0)
+    )
     recommended = recommend_tags(known, cues, popular, limit)
     return mark_hits(recommended, by_tag(newer).select("user_id", "tag").distinct())
 
@@ -142,9 +148,7 @@ def _wording() -> Column:
     return F.array_distinct(words("title", "body"))
 
 
-def _score(
-    evidence: DataFrame, subjects: DataFrame, key: str, popular: DataFrame, popularity_weight: float
-) -> DataFrame:
+def _score(evidence: DataFrame, subjects: DataFrame, key: str, popular: DataFrame) -> DataFrame:
     """Score the tags that have evidence, and each subject's first ``places`` popular tags."""
 
     def whole(value: Column) -> Column:
@@ -153,7 +157,7 @@ def _score(
     places = subjects.select(key, F.explode(F.sequence(F.lit(1), "places")).alias("place"))
     fallback = lookup(places, popular, "place", row_id=key).withColumn("evidence", F.lit(0.0))
     columns = [key, "tag", "evidence", "popularity"]
-    score = F.sum(whole(F.col("evidence"))) + whole(popularity_weight * F.max("popularity"))
+    score = F.sum(whole(F.col("evidence"))) + whole(_POPULARITY_WEIGHT * F.max("popularity"))
     candidates = evidence.select(*columns).union(fallback.select(*columns))
     return candidates.groupBy(key, "tag").agg(score.alias("score"))
 

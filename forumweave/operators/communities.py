@@ -59,6 +59,11 @@ def _move_nodes(links: DataFrame, start: DataFrame, total: int, tolerance: float
 
 
 def _propose_moves(links: DataFrame, nodes: DataFrame, total: int, downwards: bool) -> DataFrame:
+    """Each node's best ``community`` in the allowed direction, and its gain from staying put.
+
+    A gain is the weight that ties the node to a community, less what chance would give, scaled by
+    the ``total`` weight to keep it whole.
+    """
     neighbours = nodes.selectExpr("node AS target", "community")
     pulls = lookup(links, neighbours, "target", row_id="source").selectExpr(
         "source AS node", "community", "weight"

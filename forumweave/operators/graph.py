@@ -116,6 +116,7 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     )
     walks = _walk(materialize(shares), nodes.select("node"), iterations)
 
+    # Each fresh share is whatever the older ones, moved on by their age, leave of a total of 1.
     reach = dict(walks.groupBy("steps").sum("amount").collect())
     fresh: list[float] = []
     for _ in range(iterations + 1):
@@ -151,10 +152,9 @@ def _kept_by_source(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFram
         yield lambda values: values.join(F.broadcast(edges), "source")
         return
     salting, keys = Salting(edges, ["source"]), ["source", SALT]
-    placed = (
-        salting.deal(edges, "target").repartition(shuffle_partitions(edges.sparkSession), *keys)
-    )
-    kept = placed.sortWithinPartitions(*keys).persist()
+    tasks = shuffle_partitions(edges.sparkSession)
+    kept = salting.deal(edges, "target").repartition(tasks, *keys).sortWithinPartitions(*keys)
+    kept.persist()
     try:
         yield lambda values: kept.hint("merge").join(salting.copy(values), keys)
     finally:

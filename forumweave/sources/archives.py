@@ -11,6 +11,7 @@ import itertools
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,12 @@ class _File:
     parts: list[Entry]
 
 
+class _Part(NamedTuple):
+    entry: Entry
+    file: _File
+    first_id: int
+
+
 class ArchiveFolders:
     """A dump that lies in ``folders``, given by archive version.
 
@@ -90,17 +97,20 @@ class ArchiveFolders:
         parts, first_id = [], 0
         for file in files:
             for part in file.parts:
-                parts.append((part.path, (part.uri, file.archive_version, file.name, first_id)))
+                parts.append(_Part(part, file, first_id))
                 first_id += part.size * _IDS_PER_BYTE + _ROWS_PER_TASK
         scans = itertools.batched(parts, _FILES_PER_SCAN)
-        return union_all(self._scan(*zip(*scan, strict=True), separator) for scan in scans)
+        return union_all(self._scan(scan, separator) for scan in scans)
 
-    def _scan(self, paths: Sequence[str], parts: Sequence[tuple], separator: str) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], separator: str) -> DataFrame:
         listing = local_table(
-            self.spark, parts, "uri string, archive_version smallint, file_name string, part bigint"
+            self.spark,
+            [(entry.uri, file.archive_version, file.name, first) for entry, file, first in parts],
+            "uri string, archive_version smallint, file_name string, part bigint",
         )
+        paths = sorted({escape_glob(part.entry.path) for part in parts})
         pieces = self.spark.read.text(
-            sorted(set(map(escape_glob, paths))), lineSep=separator, recursiveFileLookup=True
+            paths, lineSep=separator, recursiveFileLookup=True
         ).selectExpr(
             "value",
             "_metadata.file_path AS uri",

@@ -45,6 +45,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root or scratch_path(spark, "tables", outlive_scope=True)).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self._last_seen: dict[str, Version] = {}
 
     def __contains__(self, name: str) -> bool:
         return self._current(name).number > 0
@@ -60,6 +61,12 @@ class TableStore:
         """The folders that make up the table now, for readers outside this library."""
         return [self._path(name, folder) for folder in self._current(name).folders]
 
+    def unused_folders(self, name: str) -> list[str]:
+        """Folders of superseded or failed writes; they can go while no job uses the table."""
+        current = self._current(name).folders
+        entries = self.files.entries(self._path(name, ""))
+        return [e.path for e in entries if e.name.startswith(_WRITE_ID) and e.name not in current]
+
     def write(
         self,
         name: str,
@@ -85,15 +92,13 @@ class TableStore:
     def append(self, name: str, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows and notes to an existing table. Its earlier files stay untouched."""
         previous = self._existing(name)
-        conformed = rows.to(StructType.fromJson(previous.schema).toNullable())
-        writer = conformed.write.partitionBy(*previous.partition_by)
-        version = replace(
-            previous,
-            number=previous.number + 1,
-            folders=[*previous.folders, self._fill_folder(name, writer.parquet)],
-            notes={**previous.notes, **(notes or {})},
-        )
-        self.record(name, version)
+        self._add_folder(name, replace(previous, notes={**previous.notes, **(notes or {})}), rows)
+
+    def merge_last(self, name: str, count: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's last ``count`` folders by one with what ``reduce`` makes of them."""
+        previous = self._existing(name)
+        rows = reduce(self._scan(name, replace(previous, folders=previous.folders[-count:])))
+        self._add_folder(name, replace(previous, folders=previous.folders[:-count]), rows)
 
     def export(self, name: str, save: Callable[[str], None]) -> str:
         """Publish what ``save`` writes to a new folder, such as XML or a model; return its path."""
@@ -103,18 +108,25 @@ class TableStore:
 
     def record(self, name: str, version: Version) -> None:
         """Publish a version. This is the single step at which a write takes effect."""
-        path = self._path(name, f"_versions/{version.number:010d}.json")
-        self.files.create_text(path, json.dumps(asdict(version)))
+        self.files.create_text(self._record_path(name, version.number), json.dumps(asdict(version)))
+        self._last_seen[name] = version
 
     def _path(self, name: str, inside: str) -> str:
         return f"{self.root}/{name}/{inside}"
 
+    def _record_path(self, name: str, number: int) -> str:
+        return self._path(name, f"_versions/{number:010d}.json")
+
     def _current(self, name: str) -> Version:
+        seen = self._last_seen.get(name)
+        if seen and not self.files.exists(self._record_path(name, seen.number + 1)):
+            return seen
         folder = self._path(name, "_versions")
         latest = self.files.last_name(folder, "*.json")
         if latest is None:
             return Version()
-        return Version(**json.loads(self.files.read_text(f"{folder}/{latest}")))
+        self._last_seen[name] = Version(**json.loads(self.files.read_text(f"{folder}/{latest}")))
+        return self._last_seen[name]
 
     def _existing(self, name: str) -> Version:
         version = self._current(name)
@@ -122,6 +134,11 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no table named {name}")
         return version
 
+    def _add_folder(self, name: str, base: Version, rows: DataFrame) -> None:
+        conformed = rows.to(StructType.fromJson(base.schema).toNullable())
+        added = self._fill_folder(name, conformed.write.partitionBy(*base.partition_by).parquet)
+        self.record(name, replace(base, number=base.number + 1, folders=[*base.folders, added]))
+
     def _fill_folder(self, name: str, save: Callable[[str], None]) -> str:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         save(self._path(name, folder))

@@ -6,7 +6,7 @@ taken in, and ignores that batch when it comes again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -17,8 +17,9 @@ from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.sizes import is_small
 from forumweave.storage.store import TableStore
 
-# An upserted table is rewritten without its superseded rows after this many batches.
-COMPACT_AFTER = 32
+# So many batches' folders are merged into one, so many of those into one again, and so on. A table
+# thus keeps few folders, and a row is rewritten only a few times however long the job runs.
+MERGE_EVERY = 32
 
 _BATCH = "_batch"
 
@@ -42,26 +43,34 @@ class Batch:
             self.store.write(name, rows, notes={"batch": self.number, **notes})
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        notes = {"batch": self.number}
-        if name not in self.store:
-            self.store.write(name, rows, partition_by=partition_by, notes=notes)
-        elif not self.is_in(name):
-            self.store.append(name, rows, notes=notes)
+        self._add(name, rows, partition_by, lambda merged: merged)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` supersede all stored rows with their keys; see ``current_rows``.
 
         Only the new rows are written, so a batch costs what it holds, not what the table holds.
+        Superseded rows are dropped when folders are merged.
         """
         numbered = rows.withColumn(_BATCH, F.lit(self.number).cast("bigint"))
-        folders = len(self.store.folders(name))
-        if folders == 0:
-            self.replace(name, numbered, key=list(key))
-        elif folders < COMPACT_AFTER:
-            self.append(name, numbered)
-        else:
-            merged = _newest(self.store.read(name).unionByName(numbered), key)
-            self.replace(name, merged, key=list(key))
+        self._add(name, numbered, (), lambda merged: _newest(merged, key), key=list(key))
+
+    def _add(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        **notes: Any,
+    ) -> None:
+        notes["batch"] = self.number
+        if name not in self.store:
+            self.store.write(name, rows, partition_by=partition_by, notes=notes)
+        elif not self.is_in(name):
+            self.store.append(name, rows, notes=notes)
+            at_this_level = self.number + 1
+            while at_this_level % MERGE_EVERY == 0:
+                self.store.merge_last(name, MERGE_EVERY, reduce)
+                at_this_level //= MERGE_EVERY
 
 
 def current_rows(store: TableStore, name: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_page_rank_equals_power_iteration(spark):
     assert [rank for *_, rank in rows_of(ranks)] == pytest.approx(expected, rel=1e-12)
 
 
-def test_communities_are_the_planted_ones_in_any_row_order(spark, as_if_large):
+def test_communities_are_the_planted_ones_in_any_row_order_and_plan(spark, request):
     lists = ["|a1|a2|a3|a4|", "|b1|b2|b3|b4|", "|c1|c2|c3|"] * 3
     lists += ["|a1|b1|", "|b2|c1|", "|x| |y|x|", "|alone|", None]
     posts = [question(id, tags) for id, tags in enumerate(lists)]
@@ -66,6 +66,7 @@ def test_communities_are_the_planted_ones_in_any_row_order(spark, as_if_large):
         "x": "x",
         "y": "x",
     }
+    request.getfixturevalue("as_if_large")
     assert rows_of(group_tags(frame(spark, "posts", posts[::-1]).repartition(3))) == found
 
 

@@ -17,7 +17,15 @@ def test_a_table_can_be_replaced_by_something_made_from_it(spark, store):
     store.write("numbers", first.select((F.col("id") * 2).alias("id")))
     assert rows_of(store.read("numbers")) == [(0,), (2,), (4,)]
     assert store.notes("numbers") == {"step": 1}
-    assert rows_of(first) == [(0,), (1,), (2,)]
+    (superseded,) = store.unused_folders("numbers")
+    assert rows_of(first) == rows_of(spark.read.parquet(superseded)) == [(0,), (1,), (2,)]
+
+
+def test_a_reader_sees_what_another_has_published_since(spark, store):
+    store.write("numbers", spark.range(1))
+    for size in 2, 3:
+        TableStore(spark, store.root).write("numbers", spark.range(size))
+    assert store.read("numbers").count() == 3
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):

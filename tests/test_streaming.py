@@ -118,10 +118,12 @@ def test_a_backfill_can_be_repeated_and_followed_by_live_rows(spark, odd_data, s
     assert live == [*scores, (10**9, 1, 0, 1, 0, -1, 0, None)]
 
 
-def test_compaction_keeps_the_current_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
-    for number in 0, 1, 2, 2, 3:
-        batch = Batch(spark.range(number, 5).selectExpr("id", f"{number} AS value"), number, store)
-        batch.upsert("values", batch.rows, ["id"])
-    assert rows_of(current_rows(store, "values")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert len(store.folders("values")) == 2
+def test_merging_folders_keeps_the_current_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    for number in 0, 1, 1, 2, 3, 4:
+        batch = Batch(spark.range(number, 6).selectExpr("id", f"{number} AS value"), number, store)
+        batch.upsert("latest", batch.rows, ["id"])
+        batch.append("all", batch.rows, ["value"])
+    assert rows_of(current_rows(store, "latest")) == [(id, min(id, 4)) for id in range(6)]
+    assert (store.read("latest").count(), store.read("all").count()) == (8, 20)
+    assert len(store.folders("latest")) == len(store.folders("all")) == 2
