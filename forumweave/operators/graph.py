@@ -19,7 +19,7 @@ from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.sizes import shuffle_partitions, will_broadcast
 
 _ENDS = ("source", "target")
-_STEPS_PER_WRITE = 5
+_BROADCAST_STEPS_PER_WRITE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -130,8 +130,10 @@ def _walk(shares: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
     """The ``amount`` that reaches each ``node`` in so many ``steps``, if all start with 1."""
     amounts = nodes.withColumn("amount", F.lit(1.0))
     walks = [amounts.withColumn("steps", F.lit(0))]
+    # Steps in one query share their shuffles only if the edges are broadcast, not if cached.
+    steps_per_write = _BROADCAST_STEPS_PER_WRITE if will_broadcast(shares) else 1
     with _kept_by_source(shares.where(F.isnotnull("target"))) as attach:
-        for lengths in itertools.batched(range(1, longest + 1), _STEPS_PER_WRITE):
+        for lengths in itertools.batched(range(1, longest + 1), steps_per_write):
             block = []
             for steps in lengths:
                 amounts = (
