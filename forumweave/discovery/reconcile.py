@@ -105,7 +105,7 @@ def reconciled_read(spark: SparkSession, data_dir: str, output_dir: str | None =
     specs, types = read_tables(spark, data_dir, "field_specs", "field_types")
     store = TableStore(spark, output_dir)
     with scratch_scope(spark):
-        records = materialize(_records(spark, data_dir))
+        records = materialize(_records(spark, data_dir), "table_name")
         observed = _observe(records)
         by_table = defaultdict(list)
         # These rows become the columns of the typed tables, so they are few.

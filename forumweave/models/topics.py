@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.text import words
-from forumweave.operators.frames import computed_once, in_fixed_order, local_table
+from forumweave.operators.frames import computed_once, in_fixed_order, local_table, spread
 from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize
 from forumweave.storage.store import TableStore
@@ -45,9 +45,8 @@ def discover_topics(
     A question that has no word of the vocabulary gets an even mix and no ``topic``.
     """
     spark = posts.sparkSession
-    texts = materialize(
-        questions_of(posts).select("question_id", words("title", "body").alias("words"))
-    )
+    questions = spread(questions_of(posts), "question_id")
+    texts = materialize(questions.select("question_id", words("title", "body").alias("words")))
     count = texts.count()
     vocabulary = choose_vocabulary(texts, max(2, MAX_WORD_SHARE * count), vocabulary_size)
     even_mix = F.lit([1 / topics] * topics)
