@@ -11,7 +11,8 @@ ranks AS (
     SELECT post_id, in_links, out_links, n, step + 1,
            0.15 / n + 0.85 * (coalesce(inflow, 0) + sum(if(out_links = 0, rank, 0)) OVER () / n)
     FROM ranks
-    LEFT JOIN (SELECT b, sum(rank / out_links) AS inflow FROM ranks JOIN edges ON a = post_id GROUP BY b)
+    LEFT JOIN (SELECT b, sum(rank / out_links) AS inflow FROM ranks
+        JOIN edges ON a = post_id GROUP BY b)
         ON b = post_id
     WHERE step < 20
 )

@@ -14,7 +14,8 @@ ranks AS (
     SELECT user_id, reputation, solved, asked, n, step + 1,
            0.15 / n + 0.85 * (coalesce(inflow, 0) + sum(if(asked = 0, expertise, 0)) OVER () / n)
     FROM ranks
-    LEFT JOIN (SELECT b, sum(expertise / asked) AS inflow FROM ranks JOIN edges ON a = user_id GROUP BY b)
+    LEFT JOIN (SELECT b, sum(expertise / asked) AS inflow FROM ranks
+        JOIN edges ON a = user_id GROUP BY b)
         ON b = user_id
     WHERE step < 20
 )

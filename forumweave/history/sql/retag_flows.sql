@@ -1,7 +1,8 @@
 -- uses: distinct_revisions
 WITH lists AS (
     SELECT post_id, creation_date, id,
-           list_distinct([t FOR t IN string_split(coalesce(text, ''), '|') IF replace(t, ' ', '') <> ''])
+           list_distinct([t FOR t IN string_split(coalesce(text, ''), '|')
+               IF replace(t, ' ', '') <> ''])
                AS tags
     FROM distinct_revisions WHERE field = 'tags'
 ),

@@ -1,4 +1,4 @@
-"""What the models share: the cutoff, repeatable parameters, and judging by later events."""
+"""What the models share: the cutoff, repeatable parameters, and scoring by later events."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from forumweave.storage.sizes import input_bytes
 
 # Sizes, in compressed bytes, between which spreading rows over more tasks pays for its shuffle.
 _WORTH_A_TASK = 2**19
-_FILLS_A_CORE = 2**28
+_FILLS_A_CORE = 2**26
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,7 +55,7 @@ def spread(rows: DataFrame, by: str, share: float = 1.0) -> DataFrame:
     """Deal rows out evenly before costly work on each, if their files cannot fill the cores.
 
     Spark sizes a scan's tasks by compressed bytes, so a modest table can end up in a few long
-    tasks. A table that gives every core several tasks anyway is not shuffled. ``share`` is the part
+    tasks. A table that gives every core a full task anyway is not shuffled. ``share`` is the part
     of the files that the rows are expected to make up.
     """
     spark = rows.sparkSession

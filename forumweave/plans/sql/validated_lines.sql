@@ -1,6 +1,6 @@
 -- The records and malformed lines of the table files: their valid values as v, the reason for
 -- refusing them, and otherwise the id that they get.
--- uses: parsed_lines, declared_columns, judged_values
+-- uses: parsed_lines, declared_columns, validated_values
 WITH sound AS (
     SELECT l.line_id, l.archive_version, l.file_name, l.line_text, t.table_name, j.v,
            j.v['id']::BIGINT AS original_id, if(l.kind = 'malformed', 'malformed', j.fault) AS fault
@@ -12,14 +12,14 @@ WITH sound AS (
                CASE WHEN bool_or(is_invalid AND data_type <> 'timestamp_ntz') THEN 'invalid_value'
                     WHEN bool_or(is_too_long) THEN 'too_long'
                     WHEN bool_or(is_absent AND is_mandatory) THEN 'missing_value' END AS fault
-        FROM judged_values GROUP BY line_id) j USING (line_id)
+        FROM validated_values GROUP BY line_id) j USING (line_id)
     WHERE l.kind <> 'frame'
 ),
 parents AS (
     SELECT table_name, archive_version, original_id, min(line_id) AS first_line
     FROM sound WHERE fault IS NULL AND table_name IN ('users', 'posts') GROUP BY ALL
 ),
-judged AS (
+validated AS (
     SELECT s.*,
            CASE WHEN s.fault IS NOT NULL THEN s.fault
                 WHEN s.table_name IN ('badges', 'comments', 'post_links') AND p.first_line IS NULL
@@ -34,4 +34,4 @@ judged AS (
 )
 SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
               PARTITION BY table_name, reason ORDER BY archive_version, line_id) END AS id
-FROM judged
+FROM validated

@@ -138,7 +138,7 @@ def _apply_rules(
     store: TableStore,
     name: str,
 ) -> DataFrame:
-    """Judge each record's ``text`` for each rule, store the offenders, and count per rule."""
+    """Check each record's ``text`` for each rule, store the offenders, and count per rule."""
     # One pass gives both results: sound values are summed up, and each offender is a group.
     offender = F.when(violated, F.struct("line_id", "archive_version", "line_text"))
     tally = materialize(

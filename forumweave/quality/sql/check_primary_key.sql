@@ -1,10 +1,10 @@
--- uses: parsed_lines, declared_columns, judged_values
+-- uses: parsed_lines, declared_columns, validated_values
 WITH ids AS (
     SELECT j.table_name, l.archive_version, if(is_invalid, NULL, field_value)::BIGINT AS id,
            count(*) AS n,
            count(DISTINCT list_sort(list_filter(map_entries(attributes), lambda e: e.key <> 'Id')))
                AS variants
-    FROM judged_values j JOIN parsed_lines l USING (line_id)
+    FROM validated_values j JOIN parsed_lines l USING (line_id)
     WHERE column_name = 'id'
     GROUP BY ALL
 )

@@ -1,9 +1,11 @@
 -- uses: question_tags
 WITH questions AS (
-    SELECT id, date_trunc('month', creation_date)::DATE AS month FROM forum_posts WHERE post_type_id = 1
+    SELECT id, date_trunc('month', creation_date)::DATE AS month FROM forum_posts
+    WHERE post_type_id = 1
 ),
 counts AS (
-    SELECT tag, month, count(*) AS n FROM questions JOIN question_tags ON question_id = id GROUP BY ALL
+    SELECT tag, month, count(*) AS n FROM questions
+    JOIN question_tags ON question_id = id GROUP BY ALL
 )
 SELECT c.tag, c.month, c.n AS questions,
        c.n / (SELECT count(*) FROM questions q WHERE q.month = c.month) AS share,

@@ -10,7 +10,8 @@ WITH records AS (
     GROUP BY ALL
 )
 SELECT tag,
-       (row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, answers DESC, user_id))::INTEGER
+       (row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, answers DESC,
+           user_id))::INTEGER
            AS rank,
        user_id, display_name, answers, accepted, total_score,
        answers / sum(answers) OVER (PARTITION BY tag) AS answer_share

@@ -4,4 +4,5 @@ SELECT owner_user_id AS user_id, creation_date,
 FROM forum_posts
 UNION ALL SELECT user_id, creation_date, 'comment' FROM forum_comments
 UNION ALL
-SELECT user_id, creation_date, 'edit' FROM forum_post_history WHERE post_history_type_id BETWEEN 4 AND 9
+SELECT user_id, creation_date, 'edit' FROM forum_post_history
+WHERE post_history_type_id BETWEEN 4 AND 9

@@ -1,7 +1,7 @@
 """A dump as a table of lines, and the records that those lines hold.
 
 Lines have the columns ``line_id`` (unique, ascending in file order), ``archive_version``,
-``file_name`` and ``line_text``. Every line is judged on its own, so a broken one never hides its
+``file_name`` and ``line_text``. Every line is read on its own, so a broken one never hides its
 neighbours. It is
 
 * a *record* if it is exactly one well-formed ``row`` element without content,
