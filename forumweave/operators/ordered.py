@@ -10,6 +10,7 @@ All orders are ascending, with nulls first.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from forumweave.operators.frames import local_table
 from forumweave.operators.joins import PROBE_ROWS_PER_PIECE, probe
 from forumweave.storage.sizes import is_small
 
@@ -135,26 +135,20 @@ def scan_groups(
 
 
 def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the running sum of a whole number over an entire table, without a global window."""
+    """Add the running sum of a whole number over an entire table. Only a tiny one is one piece."""
     placed = _with_position(rows, "0", order)
-    cuts = _find_cuts(placed)
+    # The first cut has null order values, and so lies before all rows.
+    cuts = [{"_group": 0}, *_find_cuts(placed)]
     cut = _with_piece(placed, cuts).drop("_position")
 
     # The probe's size bounds the number of pieces, so their totals are few.
-    totals = cut.groupBy("_piece").agg(F.sum(amount)).collect() if cuts else [(0, 0)]
-    offsets, so_far = [], 0
-    for piece, piece_total in sorted(totals):
-        offsets.append((piece, so_far))
-        so_far += piece_total
-    starts = local_table(rows.sparkSession, offsets, "_piece int, _offset bigint")
-
-    window = Window.partitionBy("_piece", "_offset").orderBy(*order)
+    totals = dict(cut.groupBy("_piece").agg(F.sum(amount)).collect()) if len(cuts) > 1 else {}
+    offsets = itertools.accumulate((totals.get(piece, 0) for piece in range(len(cuts))), initial=0)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_piece")
+
+    window = Window.partitionBy("_piece").orderBy(*order)
     within = F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        cut.join(F.broadcast(starts), "_piece", "left")
-        .withColumn(name, F.col("_offset") + within)
-        .drop("_piece", "_offset")
-    )
+    return cut.withColumn(name, offset + within).drop("_piece")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id") -> DataFrame:

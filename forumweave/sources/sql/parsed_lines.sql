@@ -25,7 +25,8 @@ kinds AS (
                          OR c BETWEEN 57344 AND 65533 OR c BETWEEN 65536 AND 1114111))) = 0
                 THEN 'record'
                 WHEN regexp_full_match(line_text,
-                         '[ \t]*(\x{FEFF}?[ \t]*<\?xml\s[^<>?]*\?>|</?[\pL_:][\pL\pN_:.-]*\s*>)?[ \t]*')
+                         '[ \t]*(\x{FEFF}?[ \t]*<\?xml\s[^<>?]*\?>'
+                         || '|</?[\pL_:][\pL\pN_:.-]*\s*>)?[ \t]*')
                      AND NOT regexp_matches(line_text, '</?row\s*>')
                 THEN 'frame'
                 ELSE 'malformed' END AS kind
