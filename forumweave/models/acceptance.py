@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumweave.functions.times import hours_waited, moment
 from forumweave.models.fitting import CUTOFF, stable
-from forumweave.operators.frames import local_table
+from forumweave.operators.frames import in_few_files, local_table
 from forumweave.operators.joins import lookup
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize
@@ -102,7 +102,7 @@ def accepted_answer_model(
     answers = describe_answers(*read_tables(spark, data_dir, "posts", "users"))
     is_older = F.col("asked_at") < moment(cutoff)
     fitted = fit_acceptance(materialize(answers.where(is_older).select("accepted", *FEATURES)))
-    model = TableStore(spark, output_dir).write("acceptance_model", fitted.coalesce(1))
+    model = TableStore(spark, output_dir).write("acceptance_model", in_few_files(fitted))
     return answers.where(~is_older).select(
         "answer_id", "question_id", "accepted", acceptance_probability(model).alias("probability")
     )

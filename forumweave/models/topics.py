@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.text import words
-from forumweave.operators.frames import computed_once, in_fixed_order, local_table, spread
+from forumweave.operators.frames import (
+    computed_once,
+    in_few_files,
+    in_fixed_order,
+    local_table,
+    spread,
+)
 from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize
 from forumweave.storage.store import TableStore
@@ -84,7 +90,7 @@ def question_topics(
 ) -> DataFrame:
     """Give each question its mix of themes and its main theme's keywords; store the themes."""
     themes, mixes = discover_topics(read_table(spark, data_dir, "posts"), topics)
-    stored = TableStore(spark, output_dir).write("topics", themes.coalesce(1))
+    stored = TableStore(spark, output_dir).write("topics", in_few_files(themes))
     # There is one stored row per topic.
     return mixes.join(F.broadcast(stored), "topic", "left").select(
         "question_id",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumweave.operators.frames import local_table, row_counts
+from forumweave.operators.frames import in_few_files, local_table, row_counts
 from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.finalize import finalize_posts
 from forumweave.plans.load import Loader
@@ -54,7 +54,7 @@ class Migration:
                 finalize_posts(self.store, keep_unresolved=self.keep_unresolved)
             counts = self._check()
         rows = [self._report_row(table, table in loaded, counts) for table in TABLES.values()]
-        report = local_table(self.spark, rows, _REPORT).coalesce(1)
+        report = in_few_files(local_table(self.spark, rows, _REPORT))
         return self.store.write("migration_report", report)
 
     def _load(self) -> list[Table]:
