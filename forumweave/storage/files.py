@@ -51,10 +51,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with contextlib.closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
