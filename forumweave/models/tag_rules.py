@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.tags import SEPARATOR
+from forumweave.operators.joins import KeyProbe, lookup
 from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize
 from forumweave.storage.sizes import shuffle_partitions
@@ -31,19 +32,21 @@ def mine_tag_rules(posts: DataFrame, min_support: int = 5) -> DataFrame:
     supports = frequent.select(_spelled(F.col("items")), "freq")
     singles = frequent.where(F.size("items") == 1).select(F.col("items")[0], "freq")
     confidence = F.col("freq") / F.col("antecedent_support")
-    return (
+    rules = (
         frequent.where(F.size("items") > 1)
         .withColumn("consequent", F.explode("items"))
         .withColumn("antecedent", _spelled(F.array_remove("items", F.col("consequent"))))
-        .join(supports.toDF("antecedent", "antecedent_support"), "antecedent")
-        .join(singles.toDF("consequent", "consequent_support"), "consequent")
-        .select(
-            "antecedent",
-            "consequent",
-            F.col("freq").alias("support"),
-            confidence.alias("confidence"),
-            (confidence * tagged / F.col("consequent_support")).alias("lift"),
-        )
+    )
+    drawn = KeyProbe(rules, [["antecedent"], ["consequent"]])
+    for side, counts in ("antecedent", supports), ("consequent", singles):
+        counts = counts.toDF(side, f"{side}_support")
+        rules = lookup(rules, counts, side, row_id="items", keys_like=drawn)
+    return rules.select(
+        "antecedent",
+        "consequent",
+        F.col("freq").alias("support"),
+        confidence.alias("confidence"),
+        (confidence * tagged / F.col("consequent_support")).alias("lift"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.operators.frames import union_all
-from forumweave.operators.joins import SALT, Salting, lookup
+from forumweave.operators.joins import SALT, KeyProbe, Salting, lookup
 from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.sizes import shuffle_partitions, will_broadcast
 
@@ -32,10 +32,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their labels, given as two columns: node and label."""
-    relabelled = edges
+    relabelled, drawn = edges, KeyProbe(edges, ([end] for end in _ENDS))
     for end, other in (_ENDS, _ENDS[::-1]):
         named = labels.toDF(end, f"{end}_label")
-        relabelled = lookup(relabelled, named, end, row_id=other, keys_like=edges)
+        relabelled = lookup(relabelled, named, end, row_id=other, keys_like=drawn)
     return relabelled.drop(*_ENDS).withColumnsRenamed({f"{end}_label": end for end in _ENDS})
 
 

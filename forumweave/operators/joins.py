@@ -6,14 +6,15 @@ megabytes large. ``lookup`` does not depend on it: it finds the hot keys first a
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forumweave.operators.frames import local_table
-from forumweave.storage.sizes import is_small, shuffle_partitions, will_broadcast
+from forumweave.storage.sizes import input_bytes, is_small, shuffle_partitions, will_broadcast
 
 SALT = "_salt"
 
@@ -23,32 +24,60 @@ PROBE_ROWS_PER_PIECE = 8
 _PROBE_ROWS_PER_PARTITION = 32
 _SMALLEST_PROBE = 1_024
 _LARGEST_PROBE = 262_144
+# Stored rows are taken to be no wider than this, so that files tell how few rows they may hold.
+_WIDEST_ROW = 1_024
+_UNKNOWN_SIZE = 2**62
+_DRAWING_TASKS = 8
 _SEED = 17
 
 
 def probe(rows: DataFrame) -> DataFrame:
-    """A uniform sample of bounded size. It steers how work is divided and never affects results."""
+    """A uniform sample of bounded size. It steers how work is divided and never affects results.
+
+    It takes one pass over rows that come from files.
+    """
     wanted = _PROBE_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    size = min(max(wanted, _SMALLEST_PROBE), _LARGEST_PROBE)
-    if not is_small(rows):
-        rows = rows.sample(min(1.0, 1.1 * size / max(rows.count(), 1)), _SEED)
+    size, stored = min(max(wanted, _SMALLEST_PROBE), _LARGEST_PROBE), input_bytes(rows)
+    fewest_rows = stored // _WIDEST_ROW if stored < _UNKNOWN_SIZE else rows.count()
+    if fewest_rows > size and not is_small(rows):
+        rows = rows.sample(size / fewest_rows, _SEED).repartition(_DRAWING_TASKS)
     return rows.withColumn("_draw", F.rand(-_SEED)).orderBy("_draw").limit(size).drop("_draw")
 
 
+class KeyProbe:
+    """One probe of ``rows`` for the joins on all of their ``key_sets``, drawn when first needed."""
+
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> None:
+        self._rows = rows
+        self._key_sets = [list(keys) for keys in key_sets]
+
+    def group(self, keys: Sequence[str]) -> Column:
+        """A hash of the keys that is the same on both sides of a join."""
+        return F.xxhash64(*(F.col(key).try_cast(self._rows.schema[key].dataType) for key in keys))
+
+    def counts(self, keys: Sequence[str]) -> Counter[int]:
+        """How often each group was drawn."""
+        place = self._key_sets.index(list(keys))
+        return Counter(row[place] for row in self._drawn)
+
+    @functools.cached_property
+    def _drawn(self) -> list[Row]:
+        groups = (self.group(keys).alias(f"group_{n}") for n, keys in enumerate(self._key_sets))
+        return probe(self._rows.select(*groups)).collect()
+
+
 class Salting:
     """A way to spread the hot keys of ``rows``, null included, over several tasks each.
 
     Deal out the large side, copy the other, and join them on ``keys`` and ``SALT``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._group = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        drawn = Counter(group for (group,) in probe(rows.select(self._group)).collect())
-        pieces = ((group, count // PROBE_ROWS_PER_PIECE) for group, count in drawn.items())
-        hot = [(group, ways) for group, ways in pieces if ways > 1]
-        self.is_needed = bool(hot)
-        # The probe's size bounds the number of hot keys, and the copies made for them.
-        self._hot = F.broadcast(local_table(rows.sparkSession, hot, "_group bigint, _ways bigint"))
+    def __init__(self, rows: DataFrame | KeyProbe, keys: Sequence[str]) -> None:
+        drawn = rows if isinstance(rows, KeyProbe) else KeyProbe(rows, [keys])
+        pieces = ((group, n // PROBE_ROWS_PER_PIECE) for group, n in drawn.counts(keys).items())
+        self._group = drawn.group(keys)
+        self._hot = [(group, ways) for group, ways in pieces if ways > 1]
+        self.is_needed = bool(self._hot)
 
     def deal(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts, by a column that varies within the key."""
@@ -59,7 +88,9 @@ class Salting:
         return self._salt(table, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
 
     def _salt(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        marked = side.withColumn("_group", self._group).join(self._hot, "_group", "left")
+        # The probe's size bounds the number of hot keys, and the copies made for them.
+        hot = F.broadcast(local_table(side.sparkSession, self._hot, "_group bigint, _ways bigint"))
+        marked = side.withColumn("_group", self._group).join(hot, "_group", "left")
         return marked.withColumn(SALT, salt(F.coalesce("_ways", F.lit(1)))).drop("_group", "_ways")
 
 
@@ -70,12 +101,13 @@ def lookup(
     how: str = "inner",
     *,
     row_id: str,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeyProbe | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     The rows of a hot key are dealt out by ``row_id`` over as many tasks as its share calls for.
-    If ``rows`` are costly to compute, ``keys_like`` names a cheaper frame with the same hot keys.
+    If ``rows`` are costly to compute, ``keys_like`` names a cheaper frame with the same hot keys,
+    or a probe that several lookups share.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):

@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumweave.operators.joins import lookup
-from forumweave.schema import LINEAGE
+from forumweave.operators.joins import KeyProbe, lookup
+from forumweave.schema import LINEAGE, quoted
 
 
 def key_map_of(table: DataFrame) -> DataFrame:
@@ -32,13 +32,14 @@ def remap(
     An id that its key map lacks becomes null. No row is added or lost.
     """
     columns = rows.columns
-    keys_like = rows if keys_like is None else keys_like
+    key_sets = (["archive_version", column] for column in key_maps)
+    drawn = KeyProbe(rows if keys_like is None else keys_like, key_sets)
     for column, key_map in key_maps.items():
         keys = key_map.selectExpr("archive_version", f"original_id AS {column}", "id AS _key")
         on = ["archive_version", column]
-        found = lookup(rows, keys, on, "left", row_id=row_id, keys_like=keys_like)
+        found = lookup(rows, keys, on, "left", row_id=row_id, keys_like=drawn)
         rows = found.drop(column).withColumnRenamed("_key", column)
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*quoted(columns))
 
 
 def highest(rows: DataFrame, column: str) -> int:

@@ -118,7 +118,7 @@ def scan_groups(
         *(result.carry(name, pieces).alias(name) for name, result in results.items())
     )
     # There is one row per piece, and the probe's size bounds the number of pieces.
-    carried = F.broadcast(summaries.select("_keys", "_piece", carries.alias("_carry")))
+    carried = summaries.repartition(1).select("_keys", "_piece", carries.alias("_carry"))
 
     window = Window.partitionBy(*keys, "_piece").orderBy(*order)
     within = F.struct(*(result.within(window).alias(name) for name, result in results.items()))
@@ -128,7 +128,7 @@ def scan_groups(
     }
     return (
         cut.withColumn("_within", within)
-        .join(carried, ["_keys", "_piece"], "left")
+        .join(F.broadcast(carried), ["_keys", "_piece"], "left")
         .withColumns(combined)
         .drop("_keys", "_position", "_piece", "_within", "_carry")
     )

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from forumweave.functions.text import digest
 from forumweave.functions.values import is_valid, parse_value
-from forumweave.operators.frames import local_table
+from forumweave.operators.frames import local_table, spread
 from forumweave.operators.joins import lookup
+from forumweave.operators.sieve import fetch
 from forumweave.schema import INTEGER_TYPES, TABLES, TIMESTAMP, Field
 from forumweave.sources.lines import parse_lines, read_lines
+from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.store import TableStore
 
@@ -59,15 +61,15 @@ def source_id_faults(lines: DataFrame, store: TableStore) -> DataFrame:
     Only ids are shuffled. Whole records are fetched and compared for the offenders alone.
     """
     source_id = parse_value("attributes['Id']", "bigint").alias("source_id")
-    ids = materialize(_table_records(lines).select(*_FILE, source_id, "line_id"))
+    ids = materialize(_table_records(spread(lines, "line_id")).select(*_FILE, source_id, "line_id"))
     key = [*_FILE, "source_id"]
     present = ids.where(F.isnotnull("source_id"))
     repeated = reusable(present.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    offending = ids.where(F.isnull("source_id")).unionByName(
-        lookup(present, repeated, key, "left_semi", row_id="line_id")
-    )
+    repeats = lookup(present, repeated, key, "left_semi", row_id="line_id")
+    offending = reusable(ids.where(F.isnull("source_id")).unionByName(repeats))
     texts = lines.select("line_id", "line_text")
-    offenders = store.write("violations/primary_key", reusable(offending).join(texts, "line_id"))
+    fetched = fetch(texts, offending.select("line_id"), row_id="line_id")
+    offenders = store.write("violations/primary_key", offending.join(fetched, "line_id"))
 
     others = F.map_filter("attributes", lambda name, _: name != "Id")
     content = digest(F.to_json(F.array_sort(F.map_entries(others))))
@@ -92,7 +94,8 @@ def check_primary_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check that source ids are present and unique, which remapping depends on."""
-    return source_id_faults(read_lines(spark, data_dir), TableStore(spark, output_dir))
+    lines = read_table(spark, data_dir, "dump_lines")
+    return source_id_faults(lines, TableStore(spark, output_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

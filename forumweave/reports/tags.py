@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumweave.functions.tags import tag_list
 from forumweave.functions.times import hours_waited, month_number, month_of
 from forumweave.operators.frames import top_per_group, total
-from forumweave.operators.joins import lookup
+from forumweave.operators.joins import KeyProbe, lookup
 from forumweave.operators.statistics import median, summarize
 from forumweave.sources.tables import read_table, read_tables
 from forumweave.storage.scratch import reusable
@@ -29,21 +29,20 @@ def tag_affinities(posts: DataFrame) -> DataFrame:
     uses = by_tag(questions).groupBy("tag").count()
     tagged = total(questions, F.count_if(F.size(tag_list("tags")) > 0))
     both, first, second = map(F.col, ("questions", "tag1_questions", "tag2_questions"))
-    return (
-        by_tag_pair(questions)
-        .groupBy("tag1", "tag2")
-        .agg(F.count("*").alias("questions"))
-        .join(uses.toDF("tag1", "tag1_questions"), "tag1")
-        .join(uses.toDF("tag2", "tag2_questions"), "tag2")
-        .select(
-            "tag1",
-            "tag2",
-            both,
-            first,
-            second,
-            (both / (first + second - both)).alias("jaccard"),
-            (both.cast("double") * tagged / (first.cast("double") * second)).alias("lift"),
-        )
+    together = by_tag_pair(questions).groupBy("tag1", "tag2")
+    pairs = reusable(together.agg(F.count("*").alias("questions")))
+    drawn = KeyProbe(pairs, [["tag1"], ["tag2"]])
+    for tag, other in ("tag1", "tag2"), ("tag2", "tag1"):
+        counts = uses.toDF(tag, f"{tag}_questions")
+        pairs = lookup(pairs, counts, tag, row_id=other, keys_like=drawn)
+    return pairs.select(
+        "tag1",
+        "tag2",
+        both,
+        first,
+        second,
+        (both / (first + second - both)).alias("jaccard"),
+        (both.cast("double") * tagged / (first.cast("double") * second)).alias("lift"),
     )
 
 

@@ -28,9 +28,17 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W", "_", name).lower()
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL, in which they could otherwise be taken for keywords."""
+    return [f"`{name}`" for name in names]
+
+
 @dataclass(frozen=True)
 class Field:
-    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form."""
+    """One column. ``data_type`` is a Spark type name, or ``uuid`` for a string of that form.
+
+    ``spelling`` is the attribute's name, where that does not follow from the column's.
+    """
 
     name: str
     data_type: str
@@ -38,11 +46,12 @@ class Field:
     max_length: int | None = None
     references: str | None = None
     indexed: bool = False
+    spelling: str | None = None
 
     @property
     def attribute(self) -> str:
         """The XML attribute that carries this column."""
-        return camel_case(self.name)
+        return self.spelling or camel_case(self.name)
 
     @property
     def spark_type(self) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forumweave.operators import joins
 from forumweave.operators.frames import local_table
 from forumweave.operators.joins import SALT, Salting, lookup
 from forumweave.operators.keys import remap
@@ -19,6 +20,7 @@ from forumweave.operators.ordered import (
     number_rows,
     scan_groups,
 )
+from forumweave.operators.sieve import fetch, sieve
 from forumweave.operators.statistics import Percentile, correlation, deviation, median, summarize
 from tests.building import NOON
 from tests.comparing import rows_of
@@ -150,3 +152,21 @@ def test_remapping_keeps_every_row_and_stays_in_its_archive(spark, either_size):
     )
     remapped = remap(rows, {"user_id": key_map}, row_id="line")
     assert rows_of(remapped) == [(1, 1, 100), (2, 2, 200), (3, 1, None), (4, 2, None)]
+
+
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark, as_if_large):
+    rows = spark.range(50_000).selectExpr("id", "nullif(id % 10000, 1) AS key")
+    wanted = spark.range(0, 10_000, 10).selectExpr("int(id) AS key")
+    likely, others = sieve(rows, wanted)
+    assert 5_000 <= likely.count() == 50_000 - others.count() < 5_050
+    assert rows_of(fetch(rows, wanted, row_id="id")) == rows_of(rows.where("key % 10 = 0"))
+
+
+def test_all_references_of_a_table_share_one_probe(spark, as_if_large, monkeypatch):
+    probed, probe = [], joins.probe
+    monkeypatch.setattr(joins, "probe", lambda rows: probed.append(rows) or probe(rows))
+    rows = spark.range(99).selectExpr("id", "1 AS archive_version", "id % 2 AS a", "id % 3 AS b")
+    keys = spark.range(3).selectExpr("1 AS archive_version", "id AS original_id", "id + 10 AS id")
+    remapped = remap(rows, {"a": keys, "b": keys}, row_id="id")
+    assert rows_of(remapped) == [(id, 1, 10 + id % 2, 10 + id % 3) for id in range(99)]
+    assert len(probed) == 1
