@@ -12,6 +12,7 @@ from forumweave.operators.keys import key_map_of
 from forumweave.schema import LINEAGE, PARENT_TABLES
 from forumweave.sources.tables import read_table, read_tables
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import store_key_map
 from forumweave.threads import by_tag, questions_of
 
 _FLAGS = ("is_required", "is_moderator_only")
@@ -93,7 +94,7 @@ def key_map_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Recover the key maps from stored users and posts, so that later loads can point at them."""
     store = TableStore(spark, output_dir)
     return union_all(
-        store.write(f"keys/{name}", key_map_of(read_table(spark, data_dir, name))).select(
+        store_key_map(store, name, key_map_of(read_table(spark, data_dir, name))).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in PARENT_TABLES

@@ -16,6 +16,7 @@ from forumweave.schema import PARENT_TABLES, TABLES, Table
 from forumweave.sources.tables import read_warehouse
 from forumweave.storage.scratch import reusable
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import HOLDINGS, holdings
 
 # The reference that says whom or what a row belongs to. The row is deleted along with that.
 OWNING_REFERENCE = {
@@ -32,10 +33,16 @@ _SUMMARY = (
 )
 
 
-def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableStore) -> DataFrame:
+def without_archive(
+    tables: Mapping[str, DataFrame],
+    version: int,
+    store: TableStore,
+    source: TableStore | None = None,
+) -> DataFrame:
     """Store the tables without an archive's users, posts and dependent rows; count what changed.
 
-    Other references to the deleted rows become null, so no new reference dangles.
+    Other references to the deleted rows become null, so no new reference dangles. The tables forget
+    what the ``source`` folder noted about the archive, so that it can be appended again.
     """
     spark = store.spark
     in_archive = F.col("archive_version") == version
@@ -50,7 +57,11 @@ def without_archive(tables: Mapping[str, DataFrame], version: int, store: TableS
             return lookup(rows, deleted[owner].toDF(column), column, "left_anti", row_id="id")
         return rows.where(~in_archive) if table.has_lineage else rows
 
-    reduced = store_warehouse(redirected(tables, redirects, remaining), store)
+    def notes_for(name: str) -> dict:
+        held = holdings(source or store, name).items()
+        return {HOLDINGS: {key: entry for key, entry in held if entry["archive"] != version}}
+
+    reduced = store_warehouse(redirected(tables, redirects, remaining), store, notes_for)
     kept = {name: remaining(table, tables[name]) for name, table in TABLES.items()}
     before, after, nulled, left_over = run_parallel(
         spark,
@@ -69,8 +80,8 @@ def remove_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_version: int = 1
 ) -> DataFrame:
     """Remove an archive with all that depends on it, and report the effect on each table."""
-    store = TableStore(spark, output_dir)
-    return without_archive(read_warehouse(spark, data_dir), archive_version, store)
+    source, store = TableStore(spark, data_dir), TableStore(spark, output_dir)
+    return without_archive(read_warehouse(spark, data_dir), archive_version, store, source)
 
 
 def _count_pointing_at(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumweave.functions.text import row_digest
 from forumweave.operators.frames import first_per_group, union_all
 from forumweave.operators.joins import lookup
 from forumweave.operators.keys import highest, key_map_of, remap
 from forumweave.operators.ordered import number_rows
+from forumweave.operators.sieve import sieve
 from forumweave.schema import LINEAGE, POSTS
-from forumweave.sources.tables import read_table, read_tables
+from forumweave.sources.tables import read_tables, working_copy
 from forumweave.storage.scratch import materialize, reusable
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import amend_key_map, key_map
 
 # The columns that a change carries. It overwrites all of them, with nulls too.
 CHANGED_COLUMNS = (
@@ -36,29 +39,53 @@ def latest_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(posts: DataFrame, latest: DataFrame, last_id: int) -> DataFrame:
-    """The posts after one change each. New posts are numbered on from ``last_id``."""
-    by_post = latest.select(*LINEAGE, F.struct("is_deleted", *CHANGED_COLUMNS).alias("change"))
-    change = F.col("change")
-    remaining = (
-        lookup(posts, by_post, LINEAGE, "left", row_id="id")
-        .where(~change["is_deleted"].eqNullSafe(True))
-        .withColumns(
-            {c: F.when(change.isNull(), F.col(c)).otherwise(change[c]) for c in CHANGED_COLUMNS}
-        )
-    )
-    known = posts.select(*LINEAGE).distinct()
-    unknown = latest.where(~F.col("is_deleted")).join(known, list(LINEAGE), "left_anti")
-    inserted = number_rows(reusable(unknown), LINEAGE).withColumn("id", F.col("id") + last_id)
-    return union_all([remaining, inserted]).select(*POSTS.columns)
+def overwrite_rows(store: TableStore, name: str, changes: DataFrame, inserted: DataFrame) -> None:
+    """Give stored users or posts the values of their one change each, and add ``inserted`` rows.
+
+    A change is matched by archive and source id, and removes its rows if it ``is_deleted``. Only
+    the files that hold such rows are written again, and their other rows are not shuffled.
+    """
+    keys = changes.select(*LINEAGE)
+    columns = changes.drop(*LINEAGE, "is_deleted").columns
+    by_key = changes.select(*LINEAGE, F.struct(*changes.drop(*LINEAGE).columns).alias("_change"))
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        likely, others = sieve(rows, keys)
+        change = F.col("_change")
+        paired = lookup(likely, by_key, LINEAGE, "left", row_id="id", keys_like=rows)
+        if "is_deleted" in changes.columns:
+            paired = paired.where(~change["is_deleted"].eqNullSafe(True))
+        values = {c: F.when(change.isNull(), F.col(c)).otherwise(change[c]) for c in columns}
+        return union_all([others, paired.withColumns(values).drop("_change"), inserted])
+
+    store.patch(name, lambda rows: lookup(rows, keys, LINEAGE, "left_semi", row_id="id"), rewrite)
 
 
 def merge_changes(store: TableStore, changes: DataFrame, users: DataFrame) -> DataFrame:
-    """Apply changes to the stored posts, and return the result with the ``action`` on each row."""
-    posts = store.read(POSTS.name)
+    """Apply changes to the stored posts, and return the result with the ``action`` on each row.
+
+    New posts are numbered on from the highest id. If no value differs, nothing is written.
+    """
+    posts, known = store.read(POSTS.name), key_map(store, POSTS.name)
     last_id = highest(posts, "id")
     latest = materialize(latest_changes(changes, users))
-    merged = store.write(POSTS.name, apply_changes(posts, latest, last_id))
+
+    state = row_digest(CHANGED_COLUMNS)
+    states = posts.select(*LINEAGE, state.alias("stored")).distinct()
+    effective = materialize(
+        latest.join(states, list(LINEAGE))
+        .where(F.col("is_deleted") | (F.col("stored") != state))
+        .drop("stored")
+        .distinct()
+    )
+    unknown = latest.where(~F.col("is_deleted")).join(known, list(LINEAGE), "left_anti")
+    numbered = number_rows(reusable(unknown.drop("is_deleted")), LINEAGE)
+    inserted = materialize(numbered.withColumn("id", F.col("id") + last_id))
+    if not (effective.isEmpty() and inserted.isEmpty()):
+        overwrite_rows(store, POSTS.name, effective, inserted)
+        amend_key_map(store, POSTS.name, inserted, effective.where("is_deleted"))
+
+    merged = store.read(POSTS.name)
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.isnotnull("is_deleted"), "updated")
@@ -70,8 +97,6 @@ def merge_changes(store: TableStore, changes: DataFrame, users: DataFrame) -> Da
 
 def upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update, insert and delete posts by source id. The target starts as a copy of the posts."""
-    store = TableStore(spark, output_dir)
-    if POSTS.name not in store:
-        store.write(POSTS.name, read_table(spark, data_dir, POSTS.name))
+    store = working_copy(spark, data_dir, output_dir, [POSTS.name])
     merged = merge_changes(store, *read_tables(spark, data_dir, "post_changes", "users"))
     return merged.select("id", *LINEAGE, *CHANGED_COLUMNS, "action")

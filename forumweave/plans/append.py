@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +13,13 @@ from pyspark.sql import functions as F
 from forumweave.operators.frames import union_all
 from forumweave.operators.keys import highest
 from forumweave.parallel import map_parallel
-from forumweave.plans.finalize import STATUS_COLUMNS, translate_references
-from forumweave.plans.load import Loader
+from forumweave.plans.finalize import linking_loader
 from forumweave.quality.integrity import require_unique_ids
 from forumweave.schema import PARENT_TABLES, POSTS, TABLES, USERS, Table
-from forumweave.sources.lines import Dump, LineTable, fingerprint_of
-from forumweave.sources.tables import read_table
+from forumweave.sources.lines import Dump, LineTable, SomeArchives, content_ids, fingerprint_of
+from forumweave.sources.tables import working_copy
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import HOLDINGS, holdings, key_map
 
 
 def append_forum(
@@ -27,30 +30,29 @@ def append_forum(
     Its ids and archive versions are raised by the highest that the warehouse had. These offsets
     are returned, by table name and under ``archive_version``.
 
-    Each table notes the dumps that it holds, by content. So the same dump is never added twice,
-    and a run that died between two tables is completed with the same offsets. The dump's key maps
-    and quarantine are kept under ``appended/``.
+    Each table notes the archives that it holds, by their dump's content. So none is added twice,
+    one that was removed can be added again, and a run that died between two tables is completed
+    with the same offsets. The key maps are kept current; the quarantine lies under ``appended/``.
     """
-    dump_id = _content_id(dump)
-    due = [table for table in tables if dump_id not in store.notes(table.name)]
-    offsets = _highest_numbers(store, due)
-    for table in tables:
-        offsets |= store.notes(table.name).get(dump_id, {})
-
-    incoming = TableStore(store.spark, f"{store.root}/appended/{dump_id}")
-    Loader(dump, incoming).load(due)
-    for table in due:
-        rows = _raise_numbers(_finished_rows(incoming, table), table, offsets)
-        store.append(table.name, rows, notes={dump_id: offsets})
+    parents = union_all(dump.lines(TABLES[name].file_name) for name in PARENT_TABLES)
+    dump_id = fingerprint_of(content_ids(parents).values())[:32]
+    # Archives are added together if the same tables hold them already, under the same offsets.
+    alike = defaultdict(list)
+    for version in dump.versions():
+        entries = [holdings(store, table.name).get(f"{dump_id}/{version}") for table in tables]
+        alike[json.dumps([entry and entry["offsets"] for entry in entries])].append(version)
+    used = [
+        _append_archives(SomeArchives(dump, versions), dump_id, store, tables, json.loads(recorded))
+        for recorded, versions in alike.items()
+    ]
+    map_parallel(store.spark, lambda name: key_map(store, name), PARENT_TABLES)
     require_unique_ids({table.name: store.read(table.name) for table in tables})
-    return offsets
+    return min(used, key=itemgetter(POSTS.name)) if used else _highest_numbers(store, tables)
 
 
 def append_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append a dump's users and posts to a copy of the warehouse, and list all posts' links."""
-    store = TableStore(spark, output_dir)
-    missing = [name for name in PARENT_TABLES if name not in store]
-    map_parallel(spark, lambda name: store.write(name, read_table(spark, data_dir, name)), missing)
+    store = working_copy(spark, data_dir, output_dir, PARENT_TABLES)
     offsets = append_forum(LineTable(spark, data_dir), store, [USERS, POSTS])
     return store.read(POSTS.name).select(
         "id",
@@ -64,12 +66,31 @@ def append_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _content_id(dump: Dump) -> str:
-    """A name for the dump, from its users and posts, that is the same wherever it is read from."""
-    lines = union_all(dump.lines(TABLES[name].file_name) for name in PARENT_TABLES)
-    hashed = F.xxhash64("archive_version", "file_name", "line_text").cast("decimal(38,0)")
-    summary = lines.where(F.col("line_text").contains("<row")).agg(F.count("*"), F.sum(hashed))
-    return f"dump-{fingerprint_of(summary.first())[:32]}"
+def _append_archives(
+    dump: Dump,
+    dump_id: str,
+    store: TableStore,
+    tables: Sequence[Table],
+    recorded: Sequence[dict[str, int] | None],
+) -> dict[str, int]:
+    """Add archives to the tables that have no ``recorded`` offsets for them; return the offsets."""
+    due = [table for table, own in zip(tables, recorded, strict=True) if not own]
+    offsets = _highest_numbers(store, due)
+    for own in filter(None, recorded):
+        offsets |= own
+    raised_by = offsets["archive_version"]
+    added = {
+        f"{dump_id}/{version}": {"archive": version + raised_by, "offsets": offsets}
+        for version in dump.versions()
+    }
+    folder = "-".join(map(str, [dump_id, *dump.versions()]))
+    incoming = TableStore(store.spark, f"{store.root}/appended/{folder}")
+    # An unresolved link is dropped, or it would point into the older forum.
+    linking_loader(dump, incoming, keep_unresolved=False).load(due)
+    for table in due:
+        rows = _raise_numbers(incoming.read(table.name), table, offsets)
+        store.append(table.name, rows, notes={HOLDINGS: holdings(store, table.name) | added})
+    return offsets
 
 
 def _highest_numbers(store: TableStore, tables: Sequence[Table]) -> dict[str, int]:
@@ -79,14 +100,6 @@ def _highest_numbers(store: TableStore, tables: Sequence[Table]) -> dict[str, in
     return dict(map_parallel(store.spark, lambda name: (name, highest(*numbers[name])), numbers))
 
 
-def _finished_rows(incoming: TableStore, table: Table) -> DataFrame:
-    """The loaded rows. An unresolved link is dropped, or it would point into the older forum."""
-    rows = incoming.read(table.name)
-    if table is not POSTS:
-        return rows
-    return rows.drop(*STATUS_COLUMNS).join(translate_references(rows, keep_unresolved=False), "id")
-
-
 def _raise_numbers(rows: DataFrame, table: Table, offsets: Mapping[str, int]) -> DataFrame:
     targets = {"id": table.name, **{field.name: field.references for field in table.foreign_keys}}
     if table.has_lineage:

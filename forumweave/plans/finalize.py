@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,10 @@ from forumweave.operators.frames import in_few_files, total
 from forumweave.operators.keys import remap
 from forumweave.plans.load import AWAITS_FINALIZING, Loader
 from forumweave.quality.integrity import check_references
-from forumweave.schema import LINEAGE, POSTS, TABLES
-from forumweave.sources.lines import LineTable
+from forumweave.schema import LINEAGE, POSTS, TABLES, Table
+from forumweave.sources.lines import Dump, LineTable
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import as_loaded, is_amended
 
 # Each reference from a post to a post, and the column that reports on its translation.
 STATUS_COLUMNS = {"parent_id": "parent_status", "accepted_answer_id": "accepted_status"}
@@ -46,31 +50,48 @@ def translate_references(posts: DataFrame, *, keep_unresolved: bool = True) -> D
     return found.select("id", *outcome)
 
 
-def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFrame:
-    """Translate the stored posts' references, once, and return the report ``post_references``.
+def link_posts(posts: DataFrame, store: TableStore, *, keep_unresolved: bool = True) -> DataFrame:
+    """Posts with their references translated, after storing the report ``post_references``.
 
     The report is divided so that the posts with untranslated references lie apart.
     """
+    settled = [F.col(status).isin("none", "resolved") for status in STATUS_COLUMNS.values()]
+    outcome = translate_references(posts, keep_unresolved=keep_unresolved)
+    report = store.write(
+        "post_references",
+        outcome.withColumn("untranslated", ~F.least(*settled)),
+        partition_by=["untranslated"],
+    )
+    return posts.drop(*STATUS_COLUMNS).join(report, "id").select(*posts.columns)
+
+
+def finalize_posts(store: TableStore, *, keep_unresolved: bool = True) -> DataFrame:
+    """Translate the stored posts' references unless that is done, and return the report."""
     if store.notes(POSTS.name).get(AWAITS_FINALIZING):
-        posts = store.read(POSTS.name)
-        settled = [F.col(status).isin("none", "resolved") for status in STATUS_COLUMNS.values()]
-        outcome = translate_references(posts, keep_unresolved=keep_unresolved)
-        report = store.write(
-            "post_references",
-            outcome.withColumn("untranslated", ~F.least(*settled)),
-            partition_by=["untranslated"],
-        )
-        finished = posts.drop(*STATUS_COLUMNS).join(report, "id").select(*POSTS.columns)
-        store.write(POSTS.name, finished, notes={AWAITS_FINALIZING: False})
+        finished = link_posts(store.read(POSTS.name), store, keep_unresolved=keep_unresolved)
+        notes = {} if is_amended(store, POSTS.name) else as_loaded(store, POSTS.name)
+        store.write(POSTS.name, finished, notes={AWAITS_FINALIZING: False, **notes})
     return store.read("post_references").drop("untranslated")
 
 
+def linking_loader(
+    dump: Dump,
+    store: TableStore,
+    tables: Mapping[str, Table] = TABLES,
+    *,
+    keep_unresolved: bool = True,
+) -> Loader:
+    """A loader whose posts need no finalizing, so their texts are shuffled and written once."""
+    link = functools.partial(link_posts, store=store, keep_unresolved=keep_unresolved)
+    return Loader(dump, store, tables=tables, link_posts=link)
+
+
 def finalize_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Translate the links among posts and check all references, loading what is not loaded yet."""
     store = TableStore(spark, output_dir)
-    Loader(LineTable(spark, data_dir), store).load(TABLES.values())
+    linking_loader(LineTable(spark, data_dir), store).load(TABLES.values())
     report = finalize_posts(store)
     tables = {name: store.read(name) for name in TABLES}
     store.write("foreign_key_report", in_few_files(check_references(tables, store)))

@@ -6,15 +6,16 @@ columns stay in the staged table and are joined back once, on the unique ``line_
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forumweave.operators.keys import remap
 from forumweave.operators.ordered import number_rows
+from forumweave.operators.sieve import fetch
 from forumweave.plans.records import ORPHAN, REJECT_COLUMNS, REPEATED_ID
-from forumweave.schema import LINEAGE, Field, Table
+from forumweave.schema import LINEAGE, Field, Table, quoted
 from forumweave.storage.scratch import materialize, reusable
 
 # Keys are issued in this order, as a database would on inserting archive after archive.
@@ -28,8 +29,8 @@ def without_needless_text(records: DataFrame, table: Table) -> DataFrame:
     return records.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
-def stage(records: DataFrame, table: Table, *, with_values: bool = True) -> DataFrame:
-    """Store typed records, so that the XML is parsed once.
+def stage(records: DataFrame, table: Table, *, with_values: bool = True) -> tuple[DataFrame, int]:
+    """Store typed records, so that the XML is parsed once, and count them on the way.
 
     Without values, the result serves for issuing keys and finding rejects, but not for rows.
     """
@@ -37,19 +38,39 @@ def stage(records: DataFrame, table: Table, *, with_values: bool = True) -> Data
     if not with_values:
         keys = [field.name for field in table.required_keys]
         records = records.selectExpr(*REJECT_COLUMNS, "original_id", *keys)
-    return materialize(records)
+    seen = Observation()
+    return materialize(records.observe(seen, F.count("*").alias("lines"))), seen.get["lines"]
+
+
+def reject_orphans(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    """Give a reason to the records that lack a mandatory parent, before any keys are issued."""
+    orphans = _orphans(staged, table, key_maps).withColumn("_late", F.lit(ORPHAN))
+    marked = staged.join(orphans, "line_id", "left")
+    return materialize(marked.withColumn("reason", F.coalesce("reason", "_late")).drop("_late"))
+
+
+def first_lines(staged: DataFrame) -> DataFrame:
+    """The ``line_id`` of the first sound record of each source id."""
+    return _sound(staged).groupBy(*LINEAGE).agg(F.min("line_id").alias("line_id"))
 
 
 def issue_keys(staged: DataFrame) -> DataFrame:
     """The key map of a table with lineage: ids 1..N for the first sound line of each source id."""
-    first_lines = _sound(staged).groupBy(*LINEAGE).agg(F.min("line_id").alias("line_id"))
-    return number_rows(reusable(first_lines), LOAD_ORDER)
+    return number_rows(reusable(first_lines(staged)), LOAD_ORDER)
+
 
+def keyed_rows(
+    staged: DataFrame,
+    table: Table,
+    key_maps: Mapping[str, DataFrame],
+    link: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The table's rows, with new ids and with references to other tables remapped.
 
-def keyed_rows(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
-    """The table's rows, with new ids and with references to other tables remapped."""
+    ``link`` translates the references among the table's own rows, given just their key columns.
+    """
     remapped = [field for field in table.foreign_keys if field.references != table.name]
-    others = [f.name for f in table.dump_fields if f not in remapped and f.name != "id"]
+    others = [f.name for f in table.dump_fields if not f.references and f.name != "id"]
     aside = others if table.is_wide and remapped else []
     sound = _sound(staged).drop("line_text", "file_name", "reason", *aside)
     if table.has_lineage:
@@ -58,30 +79,39 @@ def keyed_rows(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame
         linked = _remap(sound, table.required_keys, key_maps, sound)
         adopted = linked.dropna(subset=[field.name for field in table.required_keys])
         rows = number_rows(reusable(adopted), LOAD_ORDER)
+        remapped = [field for field in remapped if not field.required]
     else:
         rows = number_rows(sound, LOAD_ORDER)
 
-    rows = _remap(rows, [field for field in remapped if not field.required], key_maps, sound)
+    rows = _remap(link(reusable(rows)) if link else rows, remapped, key_maps, sound)
     if aside:
-        rows = rows.join(staged.selectExpr("line_id", *aside), "line_id")
-    return rows.selectExpr(*table.columns)
+        rows = rows.join(staged.selectExpr("line_id", *quoted(aside)), "line_id")
+    return rows.selectExpr(*quoted(table.columns))
 
 
 def rejected_lines(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
-    """Every staged line that ``keyed_rows`` leaves out, with its reason."""
+    """Every staged line that ``keyed_rows`` leaves out, with its reason.
+
+    They are found by their key columns, so no other line's text is shuffled.
+    """
     unsound = staged.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
     if table.has_lineage:
-        keyless = _sound(staged).join(key_maps[table.name], "line_id", "left_anti")
-        late, reason = keyless, REPEATED_ID
+        sound = _sound(staged).select("line_id")
+        late, reason = sound.join(key_maps[table.name], "line_id", "left_anti"), REPEATED_ID
     elif table.required_keys:
-        columns = [field.name for field in table.required_keys]
-        sound = _sound(staged).selectExpr(*LOAD_ORDER, *columns)
-        linked = _remap(sound, table.required_keys, key_maps, sound)
-        late, reason = linked.where(F.exists(F.array(*columns), F.isnull)), ORPHAN
+        late, reason = _orphans(staged, table, key_maps), ORPHAN
     else:
         return unsound
-    late_lines = staged.join(reusable(late.select("line_id")), "line_id", "left_semi")
-    return unsound.union(late_lines.withColumn("reason", F.lit(reason)).selectExpr(*REJECT_COLUMNS))
+    lines = staged.withColumn("reason", F.lit(reason)).selectExpr(*REJECT_COLUMNS)
+    return unsound.union(fetch(lines, reusable(late), row_id="line_id"))
+
+
+def _orphans(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    fields = [field for field in table.required_keys if field.references != table.name]
+    columns = [field.name for field in fields]
+    sound = _sound(staged).selectExpr(*LOAD_ORDER, *columns)
+    linked = _remap(sound, fields, key_maps, sound)
+    return linked.where(F.exists(F.array(*columns), F.isnull)).select("line_id")
 
 
 def _sound(staged: DataFrame) -> DataFrame:

@@ -4,124 +4,174 @@ For a table such as ``posts`` the folder gets the table itself, its quarantine `
 (divided by reason) and, for users and posts, the key map ``keys/posts``. Each is recorded with a
 fingerprint of the files that it came from. Whatever is up to date is not loaded again, so a rerun
 changes nothing and an interrupted run carries on where it stopped.
+
+Keys that the folder has are binding: they are issued anew only when their own table is loaded. And
+a load never replaces rows that another job has added or changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumweave import schema
-from forumweave.functions.values import nullify
 from forumweave.operators.frames import in_few_files, union_all
 from forumweave.parallel import map_parallel, run_parallel
-from forumweave.plans.keying import LOAD_ORDER, issue_keys, keyed_rows, rejected_lines, stage
-from forumweave.plans.records import typed_records
-from forumweave.schema import TABLES, Table
+from forumweave.plans import keying
+from forumweave.plans.records import KNOWN_MISSING_ANSWERS, typed_records, without_missing_answers
+from forumweave.schema import PARENT_TABLES, POSTS, TABLES, Table
 from forumweave.sources.lines import Dump, LineTable, fingerprint_of
+from forumweave.storage import warehouse
 from forumweave.storage.scratch import materialize, scratch_scope
 from forumweave.storage.store import TableStore
 
-# Accepted answers that the published dumps name but do not contain.
-KNOWN_MISSING_ANSWERS = (338217,)
-
 # The note on a posts table whose references to other posts are still source ids.
 AWAITS_FINALIZING = "awaits_finalizing"
 
 
+class ReloadRefused(Exception):
+    """A load would discard rows, or break references, that did not come from its dump."""
+
+
 class Loader:
-    """Loads tables from a dump in three steps: ``prepare``, ``assemble`` and ``publish``."""
+    """Loads the tables that are ``due`` in three steps: ``prepare``, ``assemble`` and ``publish``.
+
+    ``tables`` declares them. With ``link_posts``, the references among posts are translated on the
+    way; without, they await finalizing.
+    """
 
     def __init__(
-        self, dump: Dump, store: TableStore, missing_answers: Sequence[int] = KNOWN_MISSING_ANSWERS
+        self,
+        dump: Dump,
+        store: TableStore,
+        missing_answers: Sequence[int] = KNOWN_MISSING_ANSWERS,
+        *,
+        tables: Mapping[str, Table] = TABLES,
+        link_posts: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.dump = dump
         self.store = store
         self.missing_answers = list(missing_answers)
-        self._staged: dict[str, DataFrame] = {}
-        self._assembled: dict[str, tuple[DataFrame, int]] = {}
+        self.tables = tables
+        self.link_posts = link_posts
+        self._issues: dict[str, str | None] = {}
+        self._keys: dict[str, DataFrame] = {}
+        self._staged: dict[str, tuple[DataFrame, int]] = {}
+        self._assembled: dict[str, DataFrame] = {}
+
+    def due(self, tables: Iterable[Table]) -> list[Table]:
+        """Those of the tables that are not up to date. Nothing has been written if this fails."""
+        wanted = {table.name: table for table in tables}
+        stored = {name: warehouse.issue_of(self.store, name) for name in PARENT_TABLES}
+        for name in PARENT_TABLES:
+            is_bound = name not in wanted and warehouse.has_keys(self.store, name)
+            self._issues[name] = stored[name] if is_bound else self._issue(self.tables[name])
+        sources = {name: self.store.notes(name).get("source") for name in wanted}
+        due = [table for name, table in wanted.items() if sources[name] != self._source(table)]
+
+        rekeyed = {name for name in wanted if stored.get(name) != self._issues.get(name)}
+        affected = {t.name for t in TABLES.values() if rekeyed.intersection(t.parents)}
+        affected.update(table.name for table in due)
+        if amended := sorted(name for name in affected if warehouse.is_amended(self.store, name)):
+            raise ReloadRefused(
+                f"a load would undo what other jobs wrote to {', '.join(amended)} in "
+                f"{self.store.root}; refresh the archive instead, or load into a new folder"
+            )
+        return due
 
-    def is_loaded(self, table: Table) -> bool:
-        return self._is_current(table.name, table)
+    def preparations(self, due: Sequence[Table]) -> list[list[Table]]:
+        """The due tables in the order for ``prepare``: posts wait if they must have a user."""
+        waiting = [table for table in due if _mandatory_parents(table)]
+        return [[table for table in due if table not in waiting], waiting]
 
     def prepare(self, table: Table, *, with_values: bool = True) -> None:
-        """Parse a table's files and issue its keys. This depends on no other table."""
-        staged = stage(self._records(table), table, with_values=with_values)
-        self._staged[table.name] = staged
+        """Parse a table's files and issue its keys, which are stored only along with values."""
+        staged, lines_read = keying.stage(self._records(table), table, with_values=with_values)
+        if _mandatory_parents(table):
+            staged = keying.reject_orphans(staged, table, self._keys)
+        self._staged[table.name] = staged, lines_read
         if table.has_lineage:
             # A stored key map would have the same keys, but the line ids of another reading.
-            self._store_keys(table, staged)
+            keys = keying.issue_keys(staged)
+            self._keys[table.name] = self._store(table, keys) if with_values else materialize(keys)
 
     def prepare_keys(self, table: Table) -> None:
-        """Make sure of a table's key map, which is all that the tables referring to it need."""
-        if not self._is_current(f"keys/{table.name}", table):
-            outcomes = self._records(table).select(*LOAD_ORDER, "original_id", "reason")
-            self._store_keys(table, materialize(outcomes))
+        """Find the keys of a table that is referred to but not loaded, or else issue them."""
+        if warehouse.has_keys(self.store, table.name):
+            self._keys[table.name] = warehouse.key_map(self.store, table.name)
+        else:
+            outcomes = self._records(table).select(*keying.LOAD_ORDER, "original_id", "reason")
+            self._keys[table.name] = self._store(table, keying.issue_keys(materialize(outcomes)))
+
+    def other_parents(self, due: Sequence[Table]) -> list[Table]:
+        """The tables that need ``prepare_keys``."""
+        names = {name for table in due for name in table.parents} - {table.name for table in due}
+        return [self.tables.get(name, TABLES[name]) for name in sorted(names)]
 
     def quarantine(self, table: Table) -> DataFrame:
         """Store the rejected lines of a prepared table."""
-        rejects = rejected_lines(self._staged[table.name], table, self._key_maps(table))
+        rejects = keying.rejected_lines(self._staged[table.name][0], table, self._keys)
         name = f"rejects/{table.name}"
         return self.store.write(name, in_few_files(rejects), partition_by=["reason"])
 
     def assemble(self, table: Table) -> None:
         """Quarantine a prepared table's rejects and plan its rows. This needs only key maps."""
-        staged = self._staged[table.name]
-        rows, lines_read, _ = run_parallel(
+        link = self.link_posts if table.name == POSTS.name else None
+        self._assembled[table.name], _ = run_parallel(
             self.store.spark,
-            lambda: keyed_rows(staged, table, self._key_maps(table)),
-            staged.count,
+            lambda: keying.keyed_rows(self._staged[table.name][0], table, self._keys, link),
             lambda: self.quarantine(table),
         )
-        if table is schema.POSTS:
-            accepted = nullify("accepted_answer_id", self.missing_answers)
-            rows = rows.withColumn("accepted_answer_id", accepted)
-        self._assembled[table.name] = rows, lines_read
 
     def publish(self, table: Table) -> None:
         """Write an assembled table. Its record comes last, and so vouches for the whole load."""
-        rows, lines_read = self._assembled.pop(table.name)
         notes = {
-            "source": self._fingerprint(table),
-            "lines_read": lines_read,
-            AWAITS_FINALIZING: table is schema.POSTS,
+            "source": self._source(table),
+            "lines_read": self._staged.pop(table.name)[1],
+            AWAITS_FINALIZING: table.name == POSTS.name and not self.link_posts,
+            warehouse.ISSUE: self._issues.get(table.name),
+            **warehouse.as_loaded(self.store, table.name),
         }
-        self.store.write(table.name, rows, notes=notes)
+        self.store.write(table.name, self._assembled.pop(table.name), notes=notes)
 
     def load(self, tables: Iterable[Table]) -> None:
         """Bring the tables up to date, parents first, and stop at the first failure."""
-        spark = self.store.spark
-        due = [table for table in tables if not self.is_loaded(table)]
-        parents = {TABLES[name] for table in due for name in table.parents}
+        spark, due = self.store.spark, self.due(tables)
+        first, waiting = self.preparations(due)
         with scratch_scope(spark):
             map_parallel(
                 spark,
                 lambda table: self.prepare(table) if table in due else self.prepare_keys(table),
-                {*due, *parents},
+                [*self.other_parents(due), *first],
             )
+            map_parallel(spark, self.prepare, waiting)
             map_parallel(spark, self.assemble, due)
             for generation in schema.generations(due):
                 map_parallel(spark, self.publish, generation)
-        self._staged.clear()
 
     def _records(self, table: Table) -> DataFrame:
-        return typed_records(self.dump.lines(table.file_name), table)
+        records = typed_records(self.dump.lines(table.file_name), table)
+        return without_missing_answers(records, table, self.missing_answers)
+
+    def _store(self, table: Table, keys: DataFrame) -> DataFrame:
+        return warehouse.store_key_map(self.store, table.name, keys, self._issue(table))
 
-    def _store_keys(self, table: Table, staged: DataFrame) -> None:
-        notes = {"source": self._fingerprint(table)}
-        self.store.write(f"keys/{table.name}", issue_keys(staged), notes=notes)
+    def _issue(self, table: Table) -> str:
+        """A fingerprint of all that decides which records get which keys."""
+        files = [TABLES[name].file_name for name in (table.name, *_mandatory_parents(table))]
+        return fingerprint_of([*map(self.dump.fingerprint, files), table.fields])
 
-    def _key_maps(self, table: Table) -> dict[str, DataFrame]:
-        names = [*table.parents, *([table.name] if table.has_lineage else [])]
-        return {name: self.store.read(f"keys/{name}") for name in names}
+    def _source(self, table: Table) -> str:
+        """A fingerprint of all that decides the table's content."""
+        parents = [self._issues[name] for name in table.parents]
+        return fingerprint_of([self._issue(table), parents, self.missing_answers])
 
-    def _fingerprint(self, table: Table) -> str:
-        files = [TABLES[name].file_name for name in (table.name, *table.parents)]
-        return fingerprint_of([*map(self.dump.fingerprint, files), self.missing_answers])
 
-    def _is_current(self, name: str, table: Table) -> bool:
-        return self.store.notes(name).get("source") == self._fingerprint(table)
+def _mandatory_parents(table: Table) -> list[str]:
+    """The other tables whose keys decide which records of a table with lineage get a key."""
+    names = {field.references for field in table.required_keys} - {table.name}
+    return sorted(names) if table.has_lineage else []
 
 
 def load_table(

@@ -7,10 +7,9 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumweave.operators.frames import in_few_files, local_table, row_counts
+from forumweave.operators.frames import local_table, row_counts
 from forumweave.parallel import map_parallel, run_parallel
-from forumweave.plans.finalize import finalize_posts
-from forumweave.plans.load import Loader
+from forumweave.plans.finalize import finalize_posts, linking_loader
 from forumweave.quality.integrity import count_dangling, require_unique_ids
 from forumweave.reports.tag_pairs import companion_tag_stats
 from forumweave.schema import POSTS, TABLES, USERS, Table, generations
@@ -36,13 +35,22 @@ _REPORT = (
 class Migration:
     """One run over a dump. Tables that an earlier run finished from the same files are kept.
 
-    A table that fails does not stop the others, unless they would need keys that it never got.
+    A table that fails does not stop the others, unless they would need keys that it never got. If
+    changed files would replace rows that were appended or changed since, nothing is done at all.
     """
 
-    def __init__(self, dump: Dump, store: TableStore, *, keep_unresolved: bool = True) -> None:
+    def __init__(
+        self,
+        dump: Dump,
+        store: TableStore,
+        *,
+        tables: Mapping[str, Table] = TABLES,
+        keep_unresolved: bool = True,
+    ) -> None:
         self.spark = store.spark
         self.dump = dump
         self.store = store
+        self.tables = tables
         self.keep_unresolved = keep_unresolved
         self._errors: dict[str, str] = {}
 
@@ -50,18 +58,21 @@ class Migration:
         """Migrate, and return the stored ``migration_report``, which has a row per table."""
         with scratch_scope(self.spark):
             loaded = self._load()
-            if POSTS.name not in self._errors:
-                finalize_posts(self.store, keep_unresolved=self.keep_unresolved)
+            self._attempt(self._finalize, self.tables.values())
             counts = self._check()
-        rows = [self._report_row(table, table in loaded, counts) for table in TABLES.values()]
-        report = in_few_files(local_table(self.spark, rows, _REPORT))
+        rows = [self._report_row(table, table in loaded, counts) for table in self.tables.values()]
+        report = local_table(self.spark, rows, _REPORT).coalesce(1)
         return self.store.write("migration_report", report)
 
     def _load(self) -> list[Table]:
         """Try to load every table that is not up to date, and return those tables."""
-        loader = Loader(self.dump, self.store)
-        due = [table for table in TABLES.values() if not loader.is_loaded(table)]
-        self._attempt(loader.prepare, due)
+        loader = linking_loader(
+            self.dump, self.store, self.tables, keep_unresolved=self.keep_unresolved
+        )
+        due = loader.due(self.tables.values())
+        self._attempt(loader.prepare_keys, loader.other_parents(due))
+        for tables in loader.preparations(due):
+            self._attempt(loader.prepare, tables)
         without_keys = set(self._errors)
         for table in due:
             for parent in without_keys.intersection(table.parents):
@@ -71,6 +82,11 @@ class Migration:
             self._attempt(loader.publish, generation)
         return due
 
+    def _finalize(self, table: Table) -> None:
+        """Finish posts that an earlier, separate load has left untranslated."""
+        if table.name == POSTS.name:
+            finalize_posts(self.store, keep_unresolved=self.keep_unresolved)
+
     def _attempt(self, step: Callable[[Table], object], tables: Iterable[Table]) -> None:
         def guarded(table: Table) -> None:
             try:
@@ -83,7 +99,7 @@ class Migration:
 
     def _check(self) -> dict[str, list[int]]:
         """Check keys and references, and return the report's counts for each finished table."""
-        tables = {name: self.store.read(name) for name in TABLES if name not in self._errors}
+        tables = {name: self.store.read(name) for name in self.tables if name not in self._errors}
         if not tables:
             return {}
         totals = run_parallel(
@@ -124,8 +140,7 @@ def report_from_archives(
 ) -> DataFrame:
     """Load just users and posts from archive folders, and store and return the tag-pair report."""
     store = TableStore(spark, output_dir)
-    Loader(ArchiveFolders(spark, archives), store).load([USERS, POSTS])
-    finalize_posts(store)
+    linking_loader(ArchiveFolders(spark, archives), store).load([USERS, POSTS])
     report = companion_tag_stats(store.read(POSTS.name), store.read(USERS.name))
     # The report is a top list, which is written as one file and so keeps its order.
     return store.write("tag_pair_report", report)

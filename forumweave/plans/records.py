@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forumweave.functions.values import parsing_sql
-from forumweave.schema import TIMESTAMP, Table
+from forumweave.functions.values import nullify, parsing_sql
+from forumweave.schema import POSTS, TIMESTAMP, Table
 from forumweave.sources.lines import FRAME, MALFORMED, parse_lines
 
 # Why a line is refused, besides being malformed. The first reason that applies is given.
@@ -17,6 +20,11 @@ REPEATED_ID = "repeated_id"
 
 LINE_COLUMNS = ("line_id", "archive_version", "file_name", "line_text")
 REJECT_COLUMNS = ("line_id", "archive_version", "file_name", "reason", "line_text")
+# The columns that lie beside a record's fields during a load.
+RESERVED_NAMES = (*REJECT_COLUMNS, "kind", "attributes", "original_id")
+
+# Accepted answers that the published dumps name but do not contain.
+KNOWN_MISSING_ANSWERS = (338217,)
 
 
 def typed_records(lines: DataFrame, table: Table) -> DataFrame:
@@ -26,14 +34,15 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
     are ignored, an unreadable timestamp counts as absent, and references are still source ids.
     """
     fields = table.dump_fields
-    text = {field: f"{field.name}_text" for field in fields}
+    text = {field: f"_text_{number}" for number, field in enumerate(fields)}
+    limited = [field for field in fields if field.max_length is not None]
     strict = [field for field in fields if field.data_type not in ("string", TIMESTAMP)]
     faults = {
         MALFORMED: ["attributes IS NULL"],
         INVALID_VALUE: [
             f"{text[field]} IS NOT NULL AND `{field.name}` IS NULL" for field in strict
         ],
-        TOO_LONG: [f"length({text[f]}) > {f.max_length}" for f in fields if f.max_length],
+        TOO_LONG: [f"length({text[f]}) > {f.max_length}" for f in limited],
         MISSING_VALUE: [f"`{field.name}` IS NULL" for field in fields if field.required],
     }
     cases = (f"WHEN {' OR '.join(signs)} THEN '{name}'" for name, signs in faults.items() if signs)
@@ -49,3 +58,17 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
         )
         .withColumnRenamed("id", "original_id")
     )
+
+
+def without_missing_answers(
+    records: DataFrame, table: Table, missing: Sequence[int] = KNOWN_MISSING_ANSWERS
+) -> DataFrame:
+    """Typed records in which no post accepts one of the ``missing`` answers."""
+    if table.name != POSTS.name:
+        return records
+    column = "accepted_answer_id"
+    records = records.withColumn(column, nullify(column, list(missing)))
+    if any(field.name == column for field in table.required_keys):
+        reason = F.coalesce("reason", F.when(F.isnull(column), MISSING_VALUE))
+        return records.withColumn("reason", reason)
+    return records

@@ -24,6 +24,7 @@ from forumweave.sources.lines import XML_ENDING
 from forumweave.sources.tables import read_table
 from forumweave.storage.files import Entry, FileSystem, escape_glob
 from forumweave.storage.scratch import scratch_path
+from forumweave.storage.sizes import shuffle_partitions
 
 # How Spark names the folders when it writes archives.
 FOLDER_COLUMNS = ("archive_version", "file_name")
@@ -73,6 +74,9 @@ class ArchiveFolders:
     def fingerprint(self, file_name: str) -> str:
         return repr((self.multiline, self._named(file_name)))
 
+    def versions(self) -> list[int]:
+        return sorted({file.archive_version for file in self._files})
+
     def lines(self, file_name: str | None = None) -> DataFrame:
         files = self._named(file_name) if file_name else self._files
         if not any(file.parts for file in files):
@@ -81,9 +85,12 @@ class ArchiveFolders:
             return root_rows(self._read_pieces(files, "<"))
         text = F.col("value")
         without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-        return self._read_pieces(files, "\n").select(
+        lines = self._read_pieces(files, "\n").select(
             "line_id", *FOLDER_COLUMNS, without_return.otherwise(text).alias("line_text")
         )
+        # One task has to unpack a whole gzip file, but need not parse it too.
+        is_unsplit = any(part.name.endswith(".gz") for file in files for part in file.parts)
+        return lines.repartition(shuffle_partitions(self.spark), "line_id") if is_unsplit else lines
 
     def _named(self, file_name: str) -> list[_File]:
         return [file for file in self._files if file.name == file_name]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,9 @@ class Dump(Protocol):
     def has(self, file_name: str) -> bool:
         """Whether any archive has the file."""
 
+    def versions(self) -> list[int]:
+        """The archives, in ascending order."""
+
     def fingerprint(self, file_name: str) -> str:
         """A value that changes whenever the file does, found without reading it."""
 
@@ -65,6 +68,29 @@ class LineTable:
     def fingerprint(self, file_name: str) -> str:
         return self._fingerprint
 
+    def versions(self) -> list[int]:
+        return sorted(row[0] for row in self._lines.select("archive_version").distinct().collect())
+
+
+class SomeArchives:
+    """The part of a dump that belongs to the given archives."""
+
+    def __init__(self, dump: Dump, versions: Sequence[int]) -> None:
+        self._dump = dump
+        self._versions = sorted(versions)
+
+    def lines(self, file_name: str | None = None) -> DataFrame:
+        return self._dump.lines(file_name).where(F.col("archive_version").isin(self._versions))
+
+    def has(self, file_name: str) -> bool:
+        return not self.lines(file_name).isEmpty()
+
+    def fingerprint(self, file_name: str) -> str:
+        return fingerprint_of([self._dump.fingerprint(file_name), self._versions])
+
+    def versions(self) -> list[int]:
+        return self._versions
+
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of a data folder's dump, ready to be parsed."""
@@ -75,6 +101,14 @@ def fingerprint_of(facts: Iterable[object]) -> str:
     return hashlib.sha256(repr(list(facts)).encode()).hexdigest()
 
 
+def content_ids(lines: DataFrame) -> dict[int, str]:
+    """A name for each archive's records that is the same wherever they are read from."""
+    hashed = F.xxhash64("archive_version", "file_name", "line_text").cast("decimal(38,0)")
+    records = lines.where(F.col("line_text").contains("<row"))
+    summaries = records.groupBy("archive_version").agg(F.count("*"), F.sum(hashed)).collect()
+    return {summary[0]: fingerprint_of(summary)[:32] for summary in sorted(summaries)}
+
+
 def xml_lines(lines: DataFrame) -> DataFrame:
     """The lines of the XML files, with the file's name less its ending as ``table_name``."""
     name = F.col("file_name")

@@ -7,11 +7,18 @@ tables: ``forum_posts.parquet`` and so on for the warehouse, and ``dump_lines.pa
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forumweave.parallel import map_parallel
 from forumweave.schema import TABLES, ddl_of
 from forumweave.storage.files import escape_glob
+from forumweave.storage.sizes import shuffle_partitions
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import HOLDINGS, holdings
+
+_FEWEST_ROWS_PER_FILE = 2_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +44,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All eight warehouse tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in TABLES}
+
+
+def working_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None, names: Iterable[str]
+) -> TableStore:
+    """The output folder, after copying those of a data folder's tables into it that it lacks.
+
+    A copy has at least a file per shuffle partition, since later changes rewrite whole files.
+    """
+    source, store = TableStore(spark, data_dir), TableStore(spark, output_dir)
+
+    def copy(name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        per_file = max(_FEWEST_ROWS_PER_FILE, 1 + rows.count() // shuffle_partitions(spark))
+        notes = {HOLDINGS: holdings(source, name)}
+        store.write(name, rows, notes=notes, options={"maxRecordsPerFile": str(per_file)})
+
+    map_parallel(spark, copy, [name for name in names if name not in store])
+    return store

@@ -7,7 +7,8 @@ folder as the table's content::
     <root>/posts/_versions/0000000001.json
 
 So readers never see half a table, a job may replace the table that it is reading, and a job that
-died leaves nothing that a rerun could mistake for a result. Nothing is overwritten or deleted.
+died leaves nothing that a rerun could mistake for a result. Nothing is overwritten or deleted. A
+record may also name single files, so that a small change need not write the whole table again.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumweave.storage.files import FileSystem, escape_glob
@@ -53,17 +56,21 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self._existing(name))
 
+    def version(self, name: str) -> int:
+        """How many writes the table has had."""
+        return self._current(name).number
+
     def notes(self, name: str) -> dict[str, Any]:
         """The notes that the table's writes have left; empty if there is no such table."""
         return self._current(name).notes
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up the table now, for readers outside this library."""
+        """The folders and files that make up the table now, for readers outside this library."""
         return [self._path(name, folder) for folder in self._current(name).folders]
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders of superseded or failed writes; they can go while no job uses the table."""
-        current = self._current(name).folders
+        current = {_folder_of(part) for part in self._current(name).folders}
         entries = self.files.entries(self._path(name, ""))
         return [e.path for e in entries if e.name.startswith(_WRITE_ID) and e.name not in current]
 
@@ -94,6 +101,32 @@ class TableStore:
         previous = self._existing(name)
         self._add_folder(name, replace(previous, notes={**previous.notes, **(notes or {})}), rows)
 
+    def patch(
+        self,
+        name: str,
+        affected: Callable[[DataFrame], DataFrame],
+        rewrite: Callable[[DataFrame], DataFrame],
+        *,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Replace the files that hold an ``affected`` row by what ``rewrite`` makes of their rows.
+
+        ``affected`` filters the table. All other files stay in place and are not read again.
+        """
+        previous = self._existing(name)
+        whole = self._scan(name, previous)
+        hit = affected(whole.withColumn("_file", F.col("_metadata.file_path")))
+        # These are some of the files that the driver has just listed for the scan.
+        touched = {_within_table(uri) for (uri,) in hit.select("_file").distinct().collect()}
+        opened = set(map(_folder_of, touched))
+        files = sorted(set(map(_within_table, whole.inputFiles())) - touched)
+        kept = [part for part in previous.folders if _folder_of(part) not in opened]
+        kept += [file for file in files if _folder_of(file) in opened]
+
+        old = self._scan(name, replace(previous, folders=sorted(touched))) if touched else None
+        base = replace(previous, folders=kept, notes={**previous.notes, **(notes or {})})
+        self._add_folder(name, base, rewrite(whole.limit(0) if old is None else old))
+
     def merge_last(self, name: str, count: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table's last ``count`` folders by one with what ``reduce`` makes of them."""
         previous = self._existing(name)
@@ -153,3 +186,12 @@ class TableStore:
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(_WRITE_ID, "string"))
         return reader.option("basePath", self._path(name, "")).parquet(*paths).selectExpr(*columns)
+
+
+def _within_table(uri: str) -> str:
+    path = unquote(uri)
+    return path[path.rindex(f"/{_WRITE_ID}=") + 1 :]
+
+
+def _folder_of(part: str) -> str:
+    return part.partition("/")[0]

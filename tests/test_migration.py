@@ -106,6 +106,17 @@ def actions(report):
     return {row.table_name: row.action for row in report.collect()}
 
 
+def fail_to_record(patch, table, error):
+    record_version = TableStore.record
+
+    def record_or_fail(self, name, version):
+        if name == table:
+            raise error
+        record_version(self, name, version)
+
+    patch.setattr(TableStore, "record", record_or_fail)
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     return write_dump(tmp_path_factory.mktemp("dump"), ARCHIVES)
@@ -219,20 +230,27 @@ def test_a_second_run_loads_and_translates_nothing(spark, folders, warehouse):
     assert {name: warehouse.folders(name) for name in TABLES} == before
 
 
-def test_a_run_that_died_while_finalizing_is_completed(
+def test_a_failure_to_finalize_is_reported_and_made_up_for(
     spark, folders, warehouse, store, monkeypatch
 ):
-    record_version = TableStore.record
+    Loader(ArchiveFolders(spark, folders), store).load(TABLES.values())
+    with monkeypatch.context() as patch:
+        fail_to_record(patch, "posts", OSError("the disk is gone"))
+        report = migrate(spark, folders, store.root)
+    assert actions(report) == dict.fromkeys(TABLES, "kept") | {"posts": "failed"}
+    assert set(actions(migrate(spark, folders, store.root)).values()) == {"kept"}
+    assert contents(store) == contents(warehouse)
 
-    def die_before_second_posts(self, name, version):
-        if (name, version.number) == ("posts", 2):
-            raise KeyboardInterrupt
-        record_version(self, name, version)
 
+def test_a_run_that_died_with_tags_written_but_not_recorded_is_completed(
+    spark, folders, warehouse, store, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(TableStore, "record", die_before_second_posts)
+        fail_to_record(patch, "tags", KeyboardInterrupt())
         migrate(spark, folders, store.root)
-    assert set(actions(migrate(spark, folders, store.root)).values()) == {"kept"}
+    assert len(store.unused_folders("tags")) == 1
+    outcome = actions(migrate(spark, folders, store.root))
+    assert outcome == dict.fromkeys(TABLES, "kept") | {"tags": "loaded"}
     assert contents(store) == contents(warehouse)
 
 
