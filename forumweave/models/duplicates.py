@@ -1,12 +1,12 @@
 """Suggesting the older question that a new one may duplicate.
 
-Two questions are close if they share a rare trait: a run of one to three title words, or a pair
-of tags. For a shared trait that ``n`` older questions have, the ``k``-th most recent of them is at
-distance ``k * (n + 1)``, and the distance between two questions is the least over their traits.
+Moderators close a duplicate against the original: the first question that asked the same. Here
+"the same" has many strengths, each with its own signatures: an equal text, a nearly equal one
+(bands of a MinHash over all its words), an equal title, a title phrase, a pair of tags. Every
+signature has one original, found by an aggregation over all questions, so no signature ever has its
+questions paired with each other and no number of newer questions can hide an old one.
 
-A question that is not among a trait's ``limit`` most recent has ``limit`` closer rivals on that
-trait alone. So looking that far back finds exactly the ``limit`` closest of all older questions,
-and no trait, however common, ever has its questions paired with each other.
+A question's originals are ranked by the sum of the evidence from title, body and tags.
 """
 
 from __future__ import annotations
@@ -15,67 +15,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave import codes
+from forumweave.functions.tags import tag_list
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
 from forumweave.models.fitting import CUTOFF, mark_hits
 from forumweave.operators.frames import computed_once, spread, top_per_group
 from forumweave.operators.joins import lookup
-from forumweave.operators.ordered import RunningSum, scan_groups
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize
-from forumweave.threads import by_tag_pair, questions_of
+from forumweave.threads import questions_of
 
 LONGEST_PHRASE = 3
+# How much the similarity of each part counts.
+WEIGHTS = {"title": 2, "body": 2, "tags": 1}
 
-_TRAIT = ["archive_version", "trait"]
+_MINHASHES = 32
+_BAND_WIDTH = 4
 
 
-def traits_of(questions: DataFrame) -> DataFrame:
-    """One row per question and ``trait``, which is a hash."""
-    title = F.col("title_words")
-
-    def phrases(length: int) -> Column:
-        runs = F.transform(title, lambda _, index: F.xxhash64(F.slice(title, index + 1, length)))
-        return F.slice(runs, 1, F.greatest(F.size(title) - length + 1, F.lit(0)))
-
-    all_phrases = F.array_distinct(F.concat(*map(phrases, range(1, LONGEST_PHRASE + 1))))
-    columns = ["archive_version", "question_id", "asked_at"]
-    titled = questions.withColumn("title_words", computed_once(words("title")))
-    tag_pair = F.xxhash64(F.concat_ws("|", "tag1", "tag2"))
-    return titled.select(*columns, F.explode(all_phrases).alias("trait")).union(
-        by_tag_pair(questions).select(*columns, tag_pair)
+def profiles_of(questions: DataFrame) -> DataFrame:
+    """Each question's ``title`` words, sorted ``tags``, ``body`` MinHash and ``text_id``."""
+    body = F.col("body_words")
+    minima = F.transform(
+        F.sequence(F.lit(1), F.lit(_MINHASHES)),
+        lambda seed: F.array_min(F.transform(body, lambda word: F.hash(word, seed))),
+    )
+    title, tags = words("title"), F.sort_array(tag_list("tags"))
+    hashed = F.transform(words("body"), lambda word: F.xxhash64(word))
+    return questions.withColumn("body_words", computed_once(hashed)).select(
+        "archive_version",
+        "question_id",
+        "asked_at",
+        title.alias("title"),
+        tags.alias("tags"),
+        F.array_compact(minima).alias("body"),
+        F.xxhash64(title, body, tags).alias("text_id"),
     )
 
 
-def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFrame:
-    """For each question asked ``since`` then, the closest strictly older ones of its archive."""
-    # A new question both looks back and is listed. At equal times, the looking comes first.
-    roles = F.when(F.col("asked_at") >= moment(since), F.lit([0, 1])).otherwise(F.lit([1]))
-    traits = materialize(traits_of(spread(questions_of(posts), "question_id")))
-    entries = traits.withColumn("is_listed", F.explode(roles))
-    order = ["asked_at", "is_listed", "question_id"]
-    timeline = materialize(
-        scan_groups(entries, _TRAIT, order, listed=RunningSum("is_listed"))
-        .where(F.col("listed") > 0)
-        .drop("asked_at")
+def signatures_of(profiles: DataFrame) -> DataFrame:
+    """One row per question and ``signature``, which is a hash. An empty part gives none."""
+    phrases = (
+        f"slice(transform(title, (_, i) -> xxhash64('phrase', slice(title, i + 1, {length}))), "
+        f"1, greatest(size(title) - {length - 1}, 0))"
+        for length in range(1, LONGEST_PHRASE + 1)
     )
-    listings = timeline.where("is_listed = 1").selectExpr(
-        *_TRAIT, "listed AS place", "question_id AS suggested_id"
+    bands = (
+        f"if(size(body) > 0, xxhash64({start}, slice(body, {start + 1}, {_BAND_WIDTH})), NULL)"
+        for start in range(0, _MINHASHES, _BAND_WIDTH)
     )
-    steps_back = F.explode(F.sequence(F.lit(1), F.least("listed", F.lit(limit))))
-    looks = (
-        timeline.where("is_listed = 0")
-        .withColumn("back", steps_back)
-        .selectExpr(
-            *_TRAIT, "listed + 1 - back AS place", "question_id", "back * (listed + 1) AS far"
-        )
+    wholes = (
+        "if(size(title) > 0, xxhash64('title', title), NULL)",
+        "if(size(title) + size(body) + size(tags) > 0, text_id, NULL)",
     )
-    distances = (
-        lookup(looks, listings, [*_TRAIT, "place"], row_id="question_id")
-        .groupBy("question_id", "suggested_id")
-        .agg(F.min("far").alias("distance"))
+    tag_pairs = (
+        "flatten(transform(tags, (tag, i) -> "
+        "transform(slice(tags, 1, i), other -> xxhash64('tags', other, tag))))"
     )
-    closest = top_per_group(distances, ["question_id"], ["distance", F.desc("suggested_id")], limit)
+    lists = [*phrases, f"array_compact(array({', '.join([*bands, *wholes])}))", tag_pairs]
+    signature = f"explode(array_distinct(concat({', '.join(lists)}))) AS signature"
+    return profiles.selectExpr("archive_version", "question_id", "asked_at", signature)
+
+
+def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFrame:
+    """For each question asked ``since`` then, the best strictly older originals in its archive.
+
+    One with the very same words and tags comes first; other ties go to the lower id.
+    """
+    profiles = materialize(profiles_of(spread(questions_of(posts), "question_id")))
+    signatures, key = signatures_of(profiles), ["archive_version", "signature"]
+    first = F.min(F.struct("asked_at", "question_id")).alias("first")
+    originals = signatures.groupBy(*key).agg(first)
+    asking = signatures.where(F.col("asked_at") >= moment(since))
+    candidates = materialize(
+        lookup(asking, originals, key, row_id="question_id")
+        .where("first.asked_at < asked_at")
+        .selectExpr("question_id", "first.question_id AS suggested_id")
+        .distinct()
+    )
+
+    described = profiles.select("question_id", F.struct(*WEIGHTS, "text_id"))
+    pairs = lookup(
+        candidates, described.toDF("suggested_id", "old"), "suggested_id", row_id="question_id"
+    ).join(described.toDF("question_id", "new"), "question_id")
+    evidence = sum(weight * _similarity(part) for part, weight in WEIGHTS.items())
+    order = [F.expr("old.text_id != new.text_id"), evidence.desc(), "suggested_id"]
+    closest = top_per_group(pairs, ["question_id"], order, limit)
     return closest.select("question_id", "rank", "suggested_id")
 
 
@@ -91,3 +116,10 @@ def duplicate_target_suggestions(
         .distinct()
     )
     return mark_hits(suggested, closed)
+
+
+def _similarity(part: str) -> Column:
+    """Jaccard's index of a part of two questions; for bodies, as their MinHashes estimate it."""
+    old, new = F.col("old")[part], F.col("new")[part]
+    either = F.lit(_MINHASHES) if part == "body" else F.size(F.array_union(old, new))
+    return F.size(F.array_intersect(old, new)) / F.greatest(either, F.lit(1))

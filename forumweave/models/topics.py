@@ -1,9 +1,14 @@
-"""Themes in the wording of questions, by latent Dirichlet allocation. Tags play no part."""
+"""Themes in the wording of questions, by latent Dirichlet allocation. Tags play no part.
+
+Every word of every question takes part. Words are hashed into a fixed number of features, so the
+model has the same size whatever the vocabulary, and common words weigh less instead of being left
+out. Every iteration of the fit runs over the whole forum.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,83 +18,51 @@ from forumweave.operators.frames import (
     computed_once,
     in_few_files,
     in_fixed_order,
-    local_table,
     spread,
+    top_per_group,
 )
 from forumweave.sources.tables import read_table
 from forumweave.storage.scratch import materialize
 from forumweave.storage.store import TableStore
 from forumweave.threads import questions_of
 
-# A word in more than this share of the questions says nothing about any one theme.
-MAX_WORD_SHARE = 0.15
 KEYWORDS = 8
 
 _ITERATIONS = 20
-_SMALLEST_MINI_BATCH = 2_000
-_THEMES = "topic int, keywords array<string>, weights array<double>"
-
-
-def choose_vocabulary(texts: DataFrame, max_texts: float, size: int) -> list[str]:
-    """The ``size`` commonest words of those that at least two and at most ``max_texts`` have."""
-    common = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(2, max_texts))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
-    return [row.word for row in common.collect()]
+# Added to each inverse document frequency, so that a word which all questions have still counts.
+_LEAST_WEIGHT = 0.01
 
 
 def discover_topics(
-    posts: DataFrame, topics: int, vocabulary_size: int = 50_000
+    posts: DataFrame, topics: int, features: int = 2**15
 ) -> tuple[DataFrame, DataFrame]:
     """The themes with their keywords, and each question's ``topic_mix``, which sums to 1.
 
-    A question that has no word of the vocabulary gets an even mix and no ``topic``.
+    A question without any word gets an even mix and no ``topic``.
     """
-    spark = posts.sparkSession
     questions = spread(questions_of(posts), "question_id")
     texts = materialize(questions.select("question_id", words("title", "body").alias("words")))
-    count = texts.count()
-    vocabulary = choose_vocabulary(texts, max(2, MAX_WORD_SHARE * count), vocabulary_size)
-    even_mix = F.lit([1 / topics] * topics)
-    if not vocabulary:
-        unknown = [F.lit(None).cast("int").alias("topic"), even_mix.alias("topic_mix")]
-        return local_table(spark, [], _THEMES), texts.select("question_id", *unknown)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = in_fixed_order(counter.transform(texts).drop("words"), ["question_id"])
-    # Mini-batches cover the questions at least once over, and small forums several times.
-    rate = min(1.0, max(1 / _ITERATIONS, _SMALLEST_MINI_BATCH / count))
-    model = LDA(
-        k=topics, maxIter=_ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=1
-    ).fit(vectors)
-
-    themes = [
-        (topic, [vocabulary[index] for index in indices], weights)
-        for topic, indices, weights in model.describeTopics(KEYWORDS).collect()
-    ]
     mix, strongest = F.col("mix"), F.array_max("mix")
-    mixes = (
-        model.transform(vectors)
-        .withColumn("mix", computed_once(vector_to_array(F.col("topicDistribution"))))
-        .select(
+    mixes = materialize(
+        _with_mix(texts, topics, features).select(
             "question_id",
             F.when(strongest > 0, F.array_position(mix, strongest) - 1).cast("int").alias("topic"),
-            F.when(strongest > 0, mix).otherwise(even_mix).alias("topic_mix"),
+            F.when(strongest > 0, mix).otherwise(F.lit([1 / topics] * topics)).alias("topic_mix"),
+            "words",
         )
     )
-    return local_table(spark, themes, _THEMES), mixes
+    return _themes(mixes), mixes.drop("words")
 
 
 def question_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = 12,
+    features: int = 2**15,
 ) -> DataFrame:
     """Give each question its mix of themes and its main theme's keywords; store the themes."""
-    themes, mixes = discover_topics(read_table(spark, data_dir, "posts"), topics)
+    themes, mixes = discover_topics(read_table(spark, data_dir, "posts"), topics, features)
     stored = TableStore(spark, output_dir).write("topics", in_few_files(themes))
     # There is one stored row per topic.
     return mixes.join(F.broadcast(stored), "topic", "left").select(
@@ -98,3 +71,34 @@ def question_topics(
         F.array_join("keywords", " ").alias("keywords"),
         F.transform("topic_mix", lambda weight: F.round(weight, 4)).alias("topic_mix"),
     )
+
+
+def _with_mix(texts: DataFrame, topics: int, features: int) -> DataFrame:
+    """Add each text's ``mix`` of topics, which is all zero if it has no word."""
+    if texts.where(F.size("words") > 0).isEmpty():
+        return texts.withColumn("mix", F.lit([0.0] * topics))
+    counted = HashingTF(numFeatures=features, inputCol="words", outputCol="counts").transform(texts)
+    weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = weigh.transform(counted)
+    model = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(
+        in_fixed_order(vectors.select("question_id", "features"), ["question_id"])
+    )
+    mix = computed_once(vector_to_array(F.col("topicDistribution")))
+    return model.transform(vectors).withColumn("mix", mix)
+
+
+def _themes(mixes: DataFrame) -> DataFrame:
+    """Each topic's keywords: those that many of its questions have, and few others."""
+    uses = (
+        mixes.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("topic", "word")
+        .count()
+    )
+    # A word has one row per topic at most.
+    weighed = uses.selectExpr("*", "count / sum(count) OVER (PARTITION BY word) * count AS weight")
+    best = top_per_group(weighed, ["topic"], [F.desc("weight"), "word"], KEYWORDS)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
+    return best.groupBy("topic").agg(
+        ranked["word"].alias("keywords"), ranked["weight"].alias("weights")
+    )

@@ -166,7 +166,7 @@ def test_most_real_duplicates_are_suggested(spark, sample_data):
     ).where("hit").count() >= 0.5 * real["pairs"]
 
 
-def test_closest_questions_equal_a_comparison_of_all_pairs(spark, either_size):
+def test_suggestions_equal_a_ranking_of_all_originals(spark, either_size):
     draw = random.Random(4)
     posts = [
         question(
@@ -179,27 +179,42 @@ def test_closest_questions_equal_a_comparison_of_all_pairs(spark, either_size):
         for id in range(150)
     ]
 
-    def traits(post):
-        words = (post["title"] or "").split()
-        runs = {tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
-        return runs | set(itertools.combinations(sorted(post["tags"].split("|")), 2))
-
-    expected = []
-    for post in (post for post in posts if post["creation_date"] >= at(8)):
-        older = [
-            other
-            for other in sorted(posts, key=lambda p: (p["creation_date"], p["id"]), reverse=True)
-            if other["creation_date"] < post["creation_date"]
-            and other["archive_version"] == post["archive_version"]
-        ]
-        distances = defaultdict(list)
-        for trait in traits(post):
-            sharing = [other["id"] for other in older if trait in traits(other)]
-            for back, id in enumerate(sharing, 1):
-                distances[id].append(back * (len(sharing) + 1))
-        closest = sorted((min(found), -id) for id, found in distances.items())[:5]
-        expected += [(post["id"], rank, -negated) for rank, (_, negated) in enumerate(closest, 1)]
-    assert rows_of(closest_older_questions(frame(spark, "posts", posts), str(at(8)), 5)) == expected
+    def parts(post):
+        return tuple((post["title"] or "").split()), tuple(sorted(post["tags"].replace("|", "")))
+
+    def signatures(post):
+        words, tags = parts(post)
+        runs = {words[i : i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+        wholes = {("title", words), (words, tags)} - {("title", ()), ((), ())}
+        found = runs | wholes | set(itertools.combinations(tags, 2))
+        return {(post["archive_version"], signature) for signature in found}
+
+    def doubt(new, old):
+        title, tags = (
+            len({*a} & {*b}) / max(len({*a, *b}), 1) for a, b in zip(parts(new), parts(old))
+        )
+        return parts(new) != parts(old), -(2 * title + tags), old["id"]
+
+    originals, expected = {}, []
+    for post in sorted(posts, key=lambda post: (post["creation_date"], post["id"])):
+        firsts = [originals.setdefault(signature, post) for signature in signatures(post)]
+        older = {doubt(post, old) for old in firsts if old["creation_date"] < post["creation_date"]}
+        if post["creation_date"] >= at(8):
+            expected += [(post["id"], n, id) for n, (*_, id) in enumerate(sorted(older)[:5], 1)]
+    found = closest_older_questions(frame(spark, "posts", posts), str(at(8)), 5)
+    assert rows_of(found) == sorted(expected)
+
+
+def test_an_equal_or_nearly_equal_question_beats_any_number_that_share_a_phrase(spark):
+    def asked(id, title, body):
+        return question(id, "|a|b|", hour=id, title=f"how to join {title}", body=body)
+
+    body = " ".join(f"word{number}" for number in range(60))
+    posts = [asked(id, f"two tables {id}", f"text {id}") for id in range(300)]
+    posts[100] = asked(100, "two tables", body)
+    posts += [asked(400, "two tables", body), asked(401, "them", f"{body} thanks")]
+    found = closest_older_questions(frame(spark, "posts", posts), str(at(400)), 5)
+    assert rows_of(found.where("rank = 1")) == [(400, 1, 100), (401, 1, 100)]
 
 
 def test_one_long_tag_list_does_not_multiply_the_rules(spark):
@@ -225,3 +240,21 @@ def test_topics_separate_planted_themes(spark, tmp_path):
     for id, row in rows.items():
         by_topic[row.topic][id % themes] += 1
     assert sum(max(counts.values()) for counts in by_topic.values()) >= 0.95 * len(posts)
+
+
+def test_themes_that_hold_a_third_of_the_questions_each_are_separated(spark, tmp_path):
+    themes = ["index vacuum planner", "backup restore dump", "role grant login"]
+    posts = [question(id, title=f"how to {themes[id % 3]}") for id in range(90)]
+    found = question_topics(spark, write_folder(tmp_path, posts=posts)).collect()
+    assert len({row.topic for row in found}) == 3
+    for row in found:
+        assert sorted(row.keywords.split()[:3]) == sorted(themes[row.question_id % 3].split())
+
+
+def test_every_text_gets_a_topic_however_large_the_vocabulary(spark, tmp_path):
+    posts = [
+        question(id, body=" ".join(f"w{id // 2}x{number}" for number in range(100)))
+        for id in range(1200)
+    ]
+    found = question_topics(spark, write_folder(tmp_path, posts=posts), topics=3)
+    assert found.where("topic IS NOT NULL AND keywords IS NOT NULL").count() == len(posts)
