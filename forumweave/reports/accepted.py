@@ -10,7 +10,6 @@ from forumweave.operators.frames import top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.reports.tag_pairs import ANCHOR_TAG
 from forumweave.sources.tables import read_table, read_tables
-from forumweave.storage.sizes import is_small
 from forumweave.threads import accepted_answers, answers_of, by_tag, solved_questions
 
 _WORST_FIRST = ("score", "answer_id", "question_id")
@@ -24,18 +23,20 @@ def worst_accepted_answers(
     limit: int = 50,
     preview_length: int = 100,
 ) -> DataFrame:
-    """The ``limit`` lowest-scored accepted answers under a tag, with author and a preview."""
-    worst = accepted_answers(posts, users, tag).orderBy(*_WORST_FIRST).limit(limit)
-    if not is_small(posts):
-        worst = _with_bodies_fetched(worst, posts).orderBy(*_WORST_FIRST).limit(limit)
-    return worst.select(
+    """The ``limit`` lowest-scored accepted answers under a tag, with author and a preview.
+
+    Bodies are cut to their previews in the scan, so no long text reaches a join.
+    """
+    shortened = posts.withColumn("body", preview("body", preview_length))
+    worst = accepted_answers(shortened, users, tag).orderBy(*_WORST_FIRST).limit(limit)
+    return worst.selectExpr(
         "answer_id",
         "score",
-        F.col("display_name").alias("author_name"),
-        F.col("reputation").alias("author_reputation"),
-        F.col("answered_at").alias("answer_date"),
+        "display_name AS author_name",
+        "reputation AS author_reputation",
+        "answered_at AS answer_date",
         "question_id",
-        preview("answer_body", preview_length).alias("answer_preview"),
+        "answer_body AS answer_preview",
     )
 
 
@@ -103,13 +104,3 @@ def lowest_scored_accepted_per_tag(
 def outscored_accepted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the questions where another answer beats the accepted one."""
     return beaten_accepted_answers(read_table(spark, data_dir, "posts"))
-
-
-def _with_bodies_fetched(top_list: DataFrame, posts: DataFrame) -> DataFrame:
-    """Rank without the bodies, then look up only those shown, so that the scan skips the rest."""
-    ranked = top_list.select(*_WORST_FIRST, "display_name", "reputation", "answered_at")
-    shown = ranked.toArrow()
-    bodies = answers_of(posts).where(F.col("answer_id").isin(shown["answer_id"].to_pylist()))
-    return posts.sparkSession.createDataFrame(shown, ranked.schema).join(
-        bodies.select("answer_id", "answer_body"), "answer_id"
-    )

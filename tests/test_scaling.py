@@ -1,9 +1,10 @@
 """Properties of the query plans that small results cannot show."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forumweave.jobs import JOBS
@@ -22,7 +23,7 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize("name", READING)
-def test_jobs_join_on_keys_and_stay_in_the_jvm(spark, odd_data, capsys, name):
+def test_jobs_join_on_keys_and_stay_in_the_jvm(spark, odd_data, either_size, capsys, name):
     plan = plan_of(JOBS[name](spark, odd_data), capsys)
     assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython|InPandas", plan)
 
@@ -33,11 +34,41 @@ def test_the_tag_pair_report_filters_in_the_scan_and_reads_no_text(spark, sample
     assert not re.search("ReadSchema.*(body|title|about_me)", plan)
 
 
-def test_a_large_forum_gives_up_only_the_bodies_that_are_shown(
+def test_the_worst_answers_are_one_plan_that_shuffles_previews_only(
     spark, sample_data, as_if_large, capsys
 ):
     plan = plan_of(JOBS["lowest_scored_accepted_answers"](spark, sample_data), capsys)
-    assert re.search(r"PushedFilters.*In\(id", plan)
+    (scanned,) = set(re.findall(r"Scan parquet ?\nOutput .*\b(body#\d+)", plan))
+    assert not re.search(rf"Exchange\nInput .*{scanned}\b", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "body_shuffles"),
+    [("load_posts", 1), ("migrate_archives", 1), ("check_primary_key", 0)],
+)
+def test_long_text_is_shuffled_once_and_lines_only_if_they_are_refused(
+    spark, sample_data, as_if_large, monkeypatch, name, body_shuffles
+):
+    shuffled, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note_shuffles(writer, path):
+        """Note the columns and the number of rows of every shuffle that leads to a table."""
+        execution = writer._df.select("*")._jdf.queryExecution()
+        waiting = [execution.executedPlan()]
+        while waiting:
+            node = waiting.pop()
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+            columns = node.schema().fieldNames() if node.nodeName() == "Exchange" else []
+            for column in {"body", "line_text"}.intersection(columns):
+                shuffled[column].append(node.child().execute().count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        JOBS[name](spark, sample_data)
+    assert len(shuffled["body"]) == body_shuffles
+    lines = read_table(spark, sample_data, "dump_lines").count()
+    assert 0 < max(shuffled["line_text"]) < lines / 20
 
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_data, capsys):
