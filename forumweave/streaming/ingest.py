@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumweave.functions.text import digest
+from forumweave.functions.text import row_digest
 from forumweave.functions.times import day_of
 from forumweave.functions.values import parse_value
 from forumweave.operators.frames import in_few_files, union_all
 from forumweave.operators.keys import remap
-from forumweave.parallel import map_parallel, run_parallel
+from forumweave.parallel import run_parallel
 from forumweave.plans.keying import without_needless_text
 from forumweave.plans.load import Loader
 from forumweave.plans.records import REJECT_COLUMNS, typed_records
@@ -18,6 +18,7 @@ from forumweave.schema import LINEAGE, POSTS, USERS, VOTES
 from forumweave.sources.lines import FRAME, MALFORMED, RECORD, LineTable, parse_lines, xml_lines
 from forumweave.storage.scratch import reusable
 from forumweave.storage.store import TableStore
+from forumweave.storage.warehouse import key_map
 from forumweave.streaming.batches import Batch, current_rows, stored_for
 from forumweave.streaming.job import DELIVERIES, StreamJob, backfill_from
 
@@ -70,7 +71,7 @@ class VoteLoad(StreamJob):
         return without_needless_text(typed_records(votes, VOTES), VOTES)
 
     def apply(self, batch: Batch) -> None:
-        key_maps = {f.name: self.store.read(f"keys/{f.references}") for f in VOTES.foreign_keys}
+        key_maps = {f.name: key_map(self.store, f.references) for f in VOTES.foreign_keys}
         votes = remap(batch.rows.where(F.isnull("reason")), key_maps, row_id="line_id")
         rejects = batch.rows.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
         run_parallel(
@@ -110,10 +111,8 @@ class CommentDedup(StreamJob):
     _IDENTITY = ("post_id", "user_id", "creation_date", "text")
 
     def transform(self, comments: DataFrame) -> DataFrame:
-        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in self._IDENTITY)))
-        return comments.select(
-            day_of("creation_date").alias("day"), digest(spelled).alias("digest"), *self._IDENTITY
-        )
+        digest = row_digest(self._IDENTITY).alias("digest")
+        return comments.select(day_of("creation_date").alias("day"), digest, *self._IDENTITY)
 
     def apply(self, batch: Batch) -> None:
         new = reusable(batch.rows.distinct())
@@ -137,9 +136,9 @@ def stream_dump_ingest(
 def stream_vote_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Issue the keys of users and posts, then keep loading votes as they arrive."""
+    """Load users and posts, then keep loading votes as they arrive."""
     dump, store = LineTable(spark, data_dir), TableStore(spark, output_dir)
-    map_parallel(spark, Loader(dump, store).prepare_keys, [USERS, POSTS])
+    Loader(dump, store).load([USERS, POSTS])
     return VoteLoad(store).backfill([dump.lines(VOTES.file_name)], deliveries)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,62 +12,106 @@ from pyspark.sql import functions as F
 from forumweave.functions.times import hours_waited, interval
 from forumweave.operators.frames import union_all
 from forumweave.operators.joins import lookup
+from forumweave.operators.sieve import fetch
 from forumweave.schema import TIMESTAMP
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import reusable
 from forumweave.storage.store import TableStore
-from forumweave.streaming.batches import Batch, current_rows, stored_for
+from forumweave.streaming.batches import Batch, current_rows
 from forumweave.streaming.job import DELIVERIES, StreamJob, backfill_from
-from forumweave.threads import is_answer, is_question, responders_of
-
-
-def release_when_matched(
-    batch: Batch,
-    name: str,
-    seekers: DataFrame,
-    targets: DataFrame,
-    key: str,
-    row_id: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-) -> None:
-    """Once a seeker and the target with its ``key`` are there, ``finish`` and append the pair.
-
-    Targets are kept in ``<name>_targets`` and unmatched seekers in ``<name>_pending``. A join of
-    two streams would keep the matched seekers for ever too, and all of a hot key in one task.
+from forumweave.threads import answers_of, is_answer, is_question, responders_of, solved_questions
+
+# Beyond so many periods, held rows are read from the start of the first to the end of the last.
+_MOST_PERIODS = 64
+
+
+@dataclass(frozen=True)
+class Rendezvous:
+    """Pairs each seeker with the one target that has its ``key``, whichever arrives first.
+
+    Keyed state holds each target, and the times of the first and last batch that sought it. It is
+    aggregated in every task first, so a hot key weighs nothing, and a batch sees only the state of
+    its own keys. Seekers that come too early are appended to ``<name>_held`` with their batch's
+    time. When their target arrives, just those batches are read, and the key is appended to
+    ``<name>_released``. A join of two streams would keep all seekers for ever instead, and all of a
+    hot key in one task.
     """
-    store, known, pending = batch.store, f"{name}_targets", f"{name}_pending"
-    batch.append(known, targets)
-    if pending in store:
-        seekers = seekers.unionByName(store.read(pending))
-    wanted = stored_for(store.read(known), seekers.select(key), row_id=key)
-    marked = reusable(wanted.withColumn("_found", F.lit(True)))
-    joined = reusable(lookup(seekers, marked, key, "left", row_id=row_id))
-    batch.append(name, finish(joined.where("_found").drop("_found")))
-    # This comes last, so that a replayed batch still finds the seekers that it released.
-    batch.replace(pending, joined.where(F.isnull("_found")).select(*seekers.columns))
+
+    name: str
+    key: str
+    row_id: str
+
+    def track(self, seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        """The stream for ``settle``: the new seekers, and the state of every touched key."""
+        now = F.unix_micros(F.current_timestamp())
+        target = F.struct(now.alias("arrived_at"), *targets.drop(self.key).columns)
+        arrivals = [seekers.select(self.key, now.alias("at")), targets.withColumn("target", target)]
+        states = (
+            union_all(arrivals)
+            .groupBy(self.key)
+            .agg(
+                F.min("target").alias("target"),
+                F.min("at").alias("first_sought"),
+                F.max("at").alias("last_sought"),
+            )
+            .where(F.isnotnull("target") & F.isnotnull("first_sought"))
+        )
+        was_sought = (F.col("first_sought") != now) | (F.col("last_sought") != now)
+        releases = (F.col("target.arrived_at") == now) & was_sought
+        new = seekers.select(F.struct("*", now.alias("held_at")).alias("seeker"))
+        return union_all([new, states.withColumn("releases", releases)])
+
+    def settle(self, batch: Batch, finish: Callable[[DataFrame], DataFrame] = lambda p: p) -> None:
+        """Append the pairs that a batch completes, as ``finish`` makes them, and hold the rest."""
+        states = batch.rows.where(F.isnull("seeker"))
+        releasing = states.where("releases")
+        seekers = batch.rows.where(F.isnotnull("seeker")).select("seeker.*")
+        if periods := _periods(releasing):
+            held = batch.store.read(f"{self.name}_held").where(periods)
+            keys = releasing.select(self.key)
+            freed = lookup(held, keys, self.key, "left_semi", row_id=self.row_id)
+            seekers = seekers.unionByName(freed)
+        targets = states.select(self.key, "target.*")
+        joined = reusable(lookup(seekers, targets, self.key, "left", row_id=self.row_id))
+        is_paired = F.isnotnull("arrived_at")
+        batch.append(self.name, finish(joined.where(is_paired).drop("held_at", "arrived_at")))
+        batch.append(f"{self.name}_released", releasing.select(self.key))
+        batch.append(f"{self.name}_held", joined.where(~is_paired).select(*seekers.columns))
+
+    def pending(self, store: TableStore) -> DataFrame:
+        """The seekers that still wait."""
+        held, released = (store.read(f"{self.name}_{part}") for part in ("held", "released"))
+        return lookup(held, released, self.key, "left_anti", row_id=self.row_id).drop("held_at")
+
+
+def _periods(releasing: DataFrame) -> str:
+    """A condition on ``held_at`` for the batches that sought these keys; empty without keys."""
+    periods = releasing.select("first_sought", "last_sought").distinct()
+    listed = periods.take(_MOST_PERIODS + 1)
+    if len(listed) > _MOST_PERIODS:
+        listed = periods.agg(F.min("first_sought"), F.max("last_sought")).collect()
+    return " OR ".join(f"held_at BETWEEN {first} AND {last}" for first, last in listed)
 
 
 class PendingReferences(StreamJob):
     """Holds comments back until their post has arrived, then appends them to a table."""
 
     inputs = ("comments", "posts")
-    _POST = ("post_id", "archive_version", "post_type_id")
+    _MATCH = Rendezvous("checked_comments", "post_id", "comment_id")
 
     def transform(self, comments: DataFrame, posts: DataFrame) -> DataFrame:
-        arrived = posts.withColumnRenamed("id", "post_id").select(*self._POST)
-        return union_all([comments.withColumnRenamed("id", "comment_id"), arrived])
+        arrived = posts.selectExpr("id AS post_id", "archive_version", "post_type_id")
+        return self._MATCH.track(comments.withColumnRenamed("id", "comment_id"), arrived)
 
     def apply(self, batch: Batch) -> None:
-        comments = batch.rows.where(F.isnotnull("comment_id")).drop(*self._POST[1:])
-        posts = batch.rows.where(F.isnull("comment_id")).select(*self._POST)
-        release_when_matched(batch, "checked_comments", comments, posts, "post_id", "comment_id")
+        self._MATCH.settle(batch)
 
     def result(self) -> DataFrame:
-        tables = {"released": "checked_comments", "pending": "checked_comments_pending"}
-        return union_all(
-            self.store.read(name).withColumn("status", F.lit(status))
-            for status, name in tables.items()
-        ).select("comment_id", "post_id", "status", "archive_version", "post_type_id")
+        released = self.store.read(self._MATCH.name).withColumn("status", F.lit("released"))
+        pending = self._MATCH.pending(self.store).withColumn("status", F.lit("pending"))
+        return union_all([released, pending]).select(
+            "comment_id", "post_id", "status", "archive_version", "post_type_id"
+        )
 
 
 class AcceptedAnswerTimes(StreamJob):
@@ -76,6 +121,7 @@ class AcceptedAnswerTimes(StreamJob):
     """
 
     inputs = ("posts",)
+    _MATCH = Rendezvous("answer_times", "answer_id", "question_id")
 
     def __init__(self, store: TableStore, users: DataFrame | None = None) -> None:
         super().__init__(store)
@@ -83,31 +129,23 @@ class AcceptedAnswerTimes(StreamJob):
         self.responders = responders_of(users).drop("display_name")
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        relevant = posts.where(is_answer() | (is_question() & F.isnotnull("accepted_answer_id")))
-        return relevant.select(
-            "id", "post_type_id", "creation_date", "accepted_answer_id", "owner_user_id"
+        questions = solved_questions(posts).selectExpr(
+            "question_id", "accepted_answer_id AS answer_id", "asked_at"
         )
+        answers = answers_of(posts).select("answer_id", "responder_id", "answered_at")
+        return self._MATCH.track(questions, answers)
 
     def apply(self, batch: Batch) -> None:
-        questions = batch.rows.where(is_question()).selectExpr(
-            "id AS question_id", "accepted_answer_id AS answer_id", "creation_date AS asked_at"
-        )
-        answers = batch.rows.where(is_answer()).selectExpr(
-            "id AS answer_id", "owner_user_id AS responder_id", "creation_date AS answered_at"
-        )
-        # An answer by an unknown user is kept as a target, so that its question stops waiting.
-        answers = lookup(answers, self.responders, "responder_id", "left", row_id="answer_id")
-        release_when_matched(
-            batch, "answer_times", questions, answers, "answer_id", "question_id", self._timed
-        )
+        self._MATCH.settle(batch, self._timed)
 
     def result(self) -> DataFrame:
-        return self.store.read("answer_times")
+        return self.store.read(self._MATCH.name)
 
-    @staticmethod
-    def _timed(pairs: DataFrame) -> DataFrame:
+    def _timed(self, pairs: DataFrame) -> DataFrame:
         hours = hours_waited("asked_at", "answered_at").alias("hours_to_answer")
-        owned = pairs.where(F.isnotnull("reputation"))
+        owners = reusable(pairs.select("responder_id").distinct())
+        responders = fetch(self.responders, owners, row_id="responder_id")
+        owned = lookup(pairs, responders, "responder_id", row_id="question_id")
         return owned.select("question_id", "answer_id", hours, "responder_id", "reputation")
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumweave import codes
-from forumweave.functions.times import day_of
+from forumweave.functions.times import day_of, interval
+from forumweave.operators.frames import union_all
 from forumweave.operators.joins import lookup
-from forumweave.operators.sessions import number_sessions, slot_of
+from forumweave.operators.sessions import slot_of
 from forumweave.reports.activity import actions_of
-from forumweave.storage.scratch import reusable
 from forumweave.streaming.batches import Batch, current_rows, stored_for
 from forumweave.streaming.job import DELIVERIES, StreamJob, backfill_from
 from forumweave.threads import by_tag, questions_of
@@ -97,53 +97,61 @@ class DailyActivity(StreamJob):
 
 
 class EditBursts(StreamJob):
-    """Keeps ``edit_bursts``: runs of edits to a post with no pause longer than ``gap``.
+    """Follows bursts: runs of edits to a post with no pause longer than ``gap``.
 
-    Edits are appended as sums per post, time slot and editor. The bursts of the posts that a batch
-    touches are formed again from those sums, so a late edit can unite two of them.
+    Edits in one time slot of the gap's length always share a burst. Keyed state sums up each slot
+    and also hears the latest edit of the slot before, which decides whether it ``opens`` a burst.
+    So an edit changes two rows of ``edit_slots`` at most, a late one can unite two bursts, and no
+    batch reads a stored table. Editors are appended to ``slot_editors``.
     """
 
     inputs = ("post_history",)
     gap = timedelta(hours=24)
+    _SLOT = ("post_id", "slot")
 
     def transform(self, history: DataFrame) -> DataFrame:
-        kind = F.col("post_history_type_id")
-        return history.where(kind.isin(*codes.EDITS) & F.isnotnull("post_id")).select(
-            "post_id", "user_id", "creation_date", kind.isin(*codes.ROLLBACKS).alias("is_rollback")
+        kind, time = F.col("post_history_type_id"), F.col("creation_date")
+        edits = history.where(kind.isin(*codes.EDITS) & F.isnotnull("post_id")).withColumn(
+            "slot", slot_of("creation_date", self.gap)
         )
+        is_own = F.col("ahead") == 0
+        started = F.min(F.when(is_own, time))
+        pause = started - F.max(F.when(~is_own, time))
+        slots = (
+            edits.withColumn("ahead", F.explode(F.lit([0, 1])))
+            .groupBy("post_id", (F.col("slot") + F.col("ahead")).alias("slot"))
+            .agg(
+                started.alias("started_at"),
+                F.max(F.when(is_own, time)).alias("ended_at"),
+                F.count_if(is_own).alias("edits"),
+                F.count_if(is_own & kind.isin(*codes.ROLLBACKS)).alias("rollbacks"),
+                F.coalesce(pause > interval(self.gap), F.lit(True)).alias("opens"),
+            )
+        )
+        editors = edits.where(F.isnotnull("user_id")).select(*self._SLOT, "user_id")
+        return union_all([slots.where("edits > 0"), editors])
 
     def apply(self, batch: Batch) -> None:
-        slot = slot_of("creation_date", self.gap).alias("slot")
-        sums = batch.rows.groupBy("post_id", slot, "user_id").agg(
-            F.min("creation_date").alias("started_at"),
-            F.max("creation_date").alias("ended_at"),
-            F.count("*").alias("edits"),
-            F.count_if("is_rollback").alias("rollbacks"),
-        )
-        batch.append("edit_sums", sums)
-        touched = stored_for(
-            self.store.read("edit_sums"), batch.rows.select("post_id"), "started_at"
-        )
-        batch.upsert("edit_bursts", self._bursts(reusable(touched)), ["post_id"])
+        editors = batch.rows.where(F.isnotnull("user_id")).select(*self._SLOT, "user_id")
+        batch.append("slot_editors", editors.distinct())
+        batch.upsert("edit_slots", batch.rows.where("edits > 0").drop("user_id"), self._SLOT)
 
     def result(self) -> DataFrame:
-        return current_rows(self.store, "edit_bursts")
-
-    def _bursts(self, sums: DataFrame) -> DataFrame:
-        slot = ["post_id", "slot"]
-        span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-        numbered = number_sessions(sums.groupBy(*slot).agg(*span), "post_id", self.gap)
-        return (
-            lookup(sums, numbered.select(*slot, "session_no"), slot, row_id="user_id")
-            .groupBy("post_id", "session_no")
-            .agg(
-                *span,
-                F.sum("edits").alias("edits"),
-                F.sum("rollbacks").alias("rollbacks"),
-                F.count_distinct("user_id").alias("editors"),
-            )
-            .drop("session_no")
+        # The calendar bounds the number of a post's slots.
+        number = F.count_if("opens").over(Window.partitionBy("post_id").orderBy("slot"))
+        slots = current_rows(self.store, "edit_slots").withColumn("burst", number)
+        bursts = slots.groupBy("post_id", "burst").agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("edits").alias("edits"),
+            F.sum("rollbacks").alias("rollbacks"),
+        )
+        editors = (
+            lookup(self.store.read("slot_editors"), slots, self._SLOT, row_id="user_id")
+            .groupBy("post_id", "burst")
+            .agg(F.count_distinct("user_id").alias("editors"))
         )
+        return bursts.join(editors, ["post_id", "burst"], "left").fillna(0, "editors").drop("burst")
 
 
 def stream_post_scores(

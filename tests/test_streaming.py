@@ -9,13 +9,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forumweave.definitions import definition
+from forumweave.plans.load import Loader
+from forumweave.schema import POSTS, USERS
+from forumweave.sources.lines import LineTable
 from forumweave.sources.tables import read_table
-from forumweave.streaming import batches
+from forumweave.streaming import batches, matching
 from forumweave.streaming.batches import Batch, current_rows
-from forumweave.streaming.ingest import CommentDedup, DumpIngest, PostUpsert
+from forumweave.streaming.ingest import (
+    CommentDedup,
+    DumpIngest,
+    PostUpsert,
+    VoteLoad,
+    stream_vote_load,
+)
 from forumweave.streaming.matching import AcceptedAnswerTimes, PendingReferences, UnansweredAlerts
-from forumweave.streaming.totals import DailyActivity, EditBursts, PostScores, stream_post_scores
-from tests.building import answer, arrow_table, at, question
+from forumweave.streaming.totals import (
+    DailyActivity,
+    EditBursts,
+    PostScores,
+    TrendingTags,
+    stream_post_scores,
+)
+from tests.building import answer, arrow_table, at, frame, question
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.oddities import odd_tables
 
@@ -38,13 +53,15 @@ def after(job, **tables):
     ("job_type", "name", "last_table"),
     [
         (DumpIngest, "stream_dump_ingest", "quarantine"),
+        (VoteLoad, "stream_vote_load", "streamed_votes"),
+        (TrendingTags, "stream_trending_tags", None),
         (PostUpsert, "stream_post_upsert", None),
         (CommentDedup, "stream_comment_dedup", None),
         (PostScores, "stream_post_scores", None),
         (DailyActivity, "stream_daily_activity", "daily_activity"),
-        (EditBursts, "stream_edit_bursts", "edit_bursts"),
-        (AcceptedAnswerTimes, "stream_accepted_answer_times", "answer_times_pending"),
-        (PendingReferences, "stream_pending_references", "checked_comments_pending"),
+        (EditBursts, "stream_edit_bursts", "edit_slots"),
+        (AcceptedAnswerTimes, "stream_accepted_answer_times", "answer_times_held"),
+        (PendingReferences, "stream_pending_references", "checked_comments_held"),
         (UnansweredAlerts, "stream_unanswered_alerts", "watch"),
     ],
 )
@@ -52,7 +69,10 @@ def test_shuffled_rows_and_a_crash_inside_a_batch(
     spark, odd_data, store, monkeypatch, job_type, name, last_table
 ):
     """The crash comes before the batch's last table is written or, with one table, just after."""
-    store.write("users", read_table(spark, odd_data, "users"))
+    if job_type is VoteLoad:
+        Loader(LineTable(spark, odd_data), store).load([USERS, POSTS])
+    else:
+        store.write("users", read_table(spark, odd_data, "users"))
     job, tables = job_type(store), odd_tables()
     for table in job.inputs:
         random.Random(2).shuffle(tables[table])
@@ -111,6 +131,53 @@ def test_a_comment_waits_for_its_post(store):
     assert after(job, posts=[answer(9, None, archive_version=2)]) == [(1, 9, "released", 2, 2)]
 
 
+def arrivals(job_type, seeking, present):
+    """Rows that look for the posts ``seeking``, and the posts that are ``present``."""
+    posts = [answer(id, None, owner_user_id=1) for id in present]
+    if job_type is AcceptedAnswerTimes:
+        return {"posts": [*posts, *(question(-id, accepted_answer_id=id) for id in seeking)]}
+    if job_type is PendingReferences:
+        return {"posts": posts, "comments": [{"id": id, "post_id": id} for id in seeking]}
+    edits = [{"post_id": id, "post_history_type_id": 5} for id in seeking + present]
+    return {"post_history": edits}
+
+
+@pytest.mark.parametrize("job_type", [PendingReferences, AcceptedAnswerTimes, EditBursts])
+def test_a_small_batch_touches_neither_the_history_nor_the_dangling_rows(
+    spark, store, monkeypatch, job_type
+):
+    def rows_on_disk():
+        files = Path(store.root).glob("*/write_id=*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def counting_lookup(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    store.write("users", frame(spark, "users", [{"id": 1}]))
+    job = job_type(store)
+    after(job, **arrivals(job_type, [*range(2001, 4000, 2)], [*range(1, 2000)]))
+    after(job, **arrivals(job_type, [3000], []))
+
+    before, tables_read, joined, read, lookup = rows_on_disk(), [], [], store.read, matching.lookup
+    monkeypatch.setattr(store, "read", lambda name: tables_read.append(name) or read(name))
+    monkeypatch.setattr(matching, "lookup", counting_lookup)
+    deliver(job, **arrivals(job_type, [1, 1999], []))
+    job.catch_up()
+    assert (tables_read, rows_on_disk()) == ([], before + 2)
+    deliver(job, **arrivals(job_type, [], [3000]))
+    job.catch_up()
+    assert max(joined, default=0) <= 2 and rows_on_disk() <= before + 4
+
+
+def test_streamed_votes_point_at_stored_tables(spark, odd_data, store):
+    votes = stream_vote_load(spark, odd_data, store.root, deliveries=1)
+    for name, column in ("users", "user_id"), ("posts", "post_id"):
+        referenced = votes.select(column).dropna()
+        assert referenced.count() > 0 == referenced.subtract(store.read(name).select("id")).count()
+        assert store.read(f"rejects/{name}").count() > 0
+
+
 def test_a_backfill_can_be_repeated_and_followed_by_live_rows(spark, odd_data, store):
     scores = rows_of(stream_post_scores(spark, odd_data, store.root, deliveries=1))
     assert rows_of(stream_post_scores(spark, odd_data, store.root, deliveries=1)) == scores
