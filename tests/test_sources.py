@@ -4,7 +4,7 @@ import bz2
 import gzip
 import operator
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pytest
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forumweave.maintenance.repair import without_dangling
-from forumweave.plans.publish import publish_warehouse
+from forumweave.plans.publish import describe_database, publish_warehouse
 from forumweave.schema import BADGES, POST_HISTORY, TABLES, VOTES
 from forumweave.session import changed_settings
 from forumweave.sources.archives import ArchiveFolders, write_archives
@@ -149,10 +149,48 @@ def test_timestamps_do_not_pass_through_the_zone_of_the_jvm(spark):
         zones.setDefault(original)
 
 
-def test_a_published_warehouse_is_whole_and_guarded_by_foreign_keys(spark, odd_data):
+def test_a_different_row_under_a_stored_id_is_refused(spark):
+    database = Database.embedded(spark)
+    database.create_table(VOTES)
+    database.append(VOTES, frame(spark, "votes", [{"id": 1}]))
+    with pytest.raises(ValueError, match="different row with the id 1"):
+        database.append(VOTES, frame(spark, "votes", [{"id": 1, "post_id": 5}, {"id": 2}]))
+    assert database.read(VOTES).count() == 1
+
+
+def test_a_published_warehouse_is_whole_and_guarded_by_foreign_keys(spark, odd_data, store):
     database, tables = Database.embedded(spark), read_warehouse(spark, odd_data)
+    intact = {name: rows.collect() for name, rows in without_dangling(tables).items()}
+    refused = {"users": {"display_name": "x" * 41}, "badges": {"user_id": 10**6}}
+    for name, row in refused.items():
+        tables[name] = tables[name].union(frame(spark, name, [{"id": 10**6, **row}]))
+    publish_warehouse(tables, database, store)
     publish_warehouse(tables, database)
-    for name, rows in without_dangling(tables).items():
-        assert rows_of(database.read(TABLES[name])) == rows_of(rows)
+
+    for name, rows in intact.items():
+        assert sorted(database.read(TABLES[name]).collect()) == sorted(rows)
+    reasons = [store.read(f"withheld/{name}").where("id = 1e6").first().reason for name in refused]
+    assert reasons == ["too_long", "orphan"]
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.execute('UPDATE "votes" SET "post_id" = -5')
+
+    def as_number(value):
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        return len(value) if isinstance(value, str) else value
+
+    expected = []
+    for name, rows in intact.items():
+        for field in TABLES[name].fields:
+            filled = [as_number(row[field.name]) for row in rows if row[field.name] is not None]
+            figures = (len(rows), len(filled), sum(filled))
+            expected.append((name, field.name, *figures, field.references, field.indexed))
+    assert rows_of(describe_database(database)) == sorted(expected)
+
+
+def test_the_lines_of_a_gzip_file_are_parsed_by_many_tasks(spark, tmp_path):
+    records = [record(Id=id) for id in range(200)]
+    (tmp_path / "Votes.xml.gz").write_bytes(gzip.compress("\n".join(records).encode()))
+    parsed = parse_lines(ArchiveFolders(spark, {1: tmp_path}).lines())
+    rows = sorted(parsed.select("line_id", "line_text", F.spark_partition_id()).collect())
+    assert [text for _, text, _ in rows] == records and len({task for *_, task in rows}) == 8
