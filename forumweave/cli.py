@@ -10,7 +10,10 @@ from pathlib import Path
 from typing import Any
 
 from forumweave.jobs import JOBS, STREAMS
+from forumweave.maintenance.refresh import refresh
 from forumweave.plans.append import append_forum
+from forumweave.plans.delivery import load_delivery
+from forumweave.plans.load import ReloadRefused
 from forumweave.plans.migrate import FAILED, migrate
 from forumweave.plans.publish import publish_warehouse
 from forumweave.session import build_session
@@ -25,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ReloadRefused) as error:
         raise SystemExit(str(error)) from None
 
 
@@ -56,6 +59,22 @@ def _append(options: argparse.Namespace) -> None:
     print("numbers were raised by", json.dumps(offsets))
 
 
+def _deliver(options: argparse.Namespace) -> None:
+    spark = build_session()
+    dump = ArchiveFolders(spark, dict(options.archives), multiline=options.multiline)
+    for name, ranges in load_delivery(dump, TableStore(spark, options.output)).items():
+        print(name, "holds", sum(last - first + 1 for first, last in ranges), "of the records")
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    spark = build_session()
+    dump = ArchiveFolders(spark, dict(options.archives), multiline=options.multiline)
+    for version in dump.versions():
+        report = refresh(dump, TableStore(spark, options.output), version).where("action != 'kept'")
+        columns = ["archive_version", "table_name", "action"]
+        report.groupBy(*columns).count().orderBy(*columns).show()
+
+
 def _pack(options: argparse.Namespace) -> None:
     spark = build_session()
     dump = ArchiveFolders(spark, dict(options.archives), multiline=options.multiline)
@@ -83,7 +102,8 @@ def _stream(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     spark = build_session()
     properties = json.loads(options.properties.read_text()) if options.properties else None
-    publish_warehouse(read_warehouse(spark, options.data), Database(spark, options.url, properties))
+    database, store = Database(spark, options.url, properties), TableStore(spark, options.output)
+    publish_warehouse(read_warehouse(spark, options.data), database, store)
 
 
 def _archive(text: str) -> tuple[int, str]:
@@ -120,8 +140,10 @@ def _parser() -> argparse.ArgumentParser:
 
     migrating = add("migrate", _migrate, "load XML archives into a checked warehouse")
     appending = add("append", _append, "add a further forum's XML archives to a warehouse")
+    delivering = add("deliver", _deliver, "add later votes, comments and the like to a warehouse")
+    refreshing = add("refresh", _refresh, "bring archives' users and posts up to a newer dump")
     packing = add("pack", _pack, "store XML archives as a table of lines, for discovery and checks")
-    for reading in migrating, appending, packing:
+    for reading in migrating, appending, delivering, refreshing, packing:
         reading.add_argument("archives", nargs="+", type=_archive, metavar="VERSION=FOLDER")
         reading.add_argument("--output", required=True, help="the folder to write tables to")
         reading.add_argument("--multiline", action="store_true", help="records may span lines")
@@ -142,8 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("folder")
     streaming.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
-    publishing = add("publish", _publish, "copy a warehouse into an empty relational database")
+    publishing = add("publish", _publish, "copy a warehouse into a relational database")
     publishing.add_argument("data")
     publishing.add_argument("url", help="the database's JDBC URL")
     publishing.add_argument("--properties", type=Path, help="a JSON file with user and password")
+    publishing.add_argument("--output", help="the folder to list withheld rows in")
     return parser

@@ -84,6 +84,11 @@ def with_lineage_fields(catalog: DataFrame) -> DataFrame:
     return others.unionByName(lineage.join(catalog, "table_name", "left_semi"))
 
 
+def derive_catalog(lines: DataFrame, specs: DataFrame, types: DataFrame) -> DataFrame:
+    """The field catalog of a warehouse that would hold a dump's lines."""
+    return with_lineage_fields(reconcile(_observe(_records(lines)), specs, types))
+
+
 def apply_types(records: DataFrame, data_types: Mapping[str, str]) -> DataFrame:
     """One typed column per attribute. A value that does not fit becomes null; no row is lost."""
     # An XML name holds neither quotes nor backslashes, so it can stand in SQL as it is.
@@ -96,7 +101,7 @@ def derive_warehouse_schema(
 ) -> DataFrame:
     """Derive the warehouse's field catalog from the dump, and store it as ``field_catalog``."""
     specs, types = read_tables(spark, data_dir, "field_specs", "field_types")
-    catalog = with_lineage_fields(reconcile(_observe(_records(spark, data_dir)), specs, types))
+    catalog = derive_catalog(read_lines(spark, data_dir), specs, types)
     return TableStore(spark, output_dir).write("field_catalog", catalog)
 
 
@@ -105,7 +110,7 @@ def reconciled_read(spark: SparkSession, data_dir: str, output_dir: str | None =
     specs, types = read_tables(spark, data_dir, "field_specs", "field_types")
     store = TableStore(spark, output_dir)
     with scratch_scope(spark):
-        records = materialize(_records(spark, data_dir), "table_name")
+        records = materialize(_records(read_lines(spark, data_dir)), "table_name")
         observed = _observe(records)
         by_table = defaultdict(list)
         # These rows become the columns of the typed tables, so they are few.
@@ -134,9 +139,8 @@ def _store_typed(records: DataFrame, fields: list[Row], store: TableStore) -> li
     ]
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = records_of(read_lines(spark, data_dir)).drop("line_id")
-    return records.withColumn("table_name", F.lower("table_name"))
+def _records(lines: DataFrame) -> DataFrame:
+    return records_of(lines).drop("line_id").withColumn("table_name", F.lower("table_name"))
 
 
 def _observe(records: DataFrame) -> DataFrame:

@@ -3,7 +3,16 @@
 from forumweave.discovery import fields, reconcile, scans
 from forumweave.graphs import expertise, links, subjects
 from forumweave.history import authorship, changes, revisions
-from forumweave.maintenance import consolidate, exports, layout, remove, repair, sample, upsert
+from forumweave.maintenance import (
+    consolidate,
+    exports,
+    layout,
+    refresh,
+    remove,
+    repair,
+    sample,
+    upsert,
+)
 from forumweave.models import (
     acceptance,
     answer_time,
@@ -13,7 +22,7 @@ from forumweave.models import (
     tagging,
     topics,
 )
-from forumweave.plans import append, finalize, load, migrate, publish
+from forumweave.plans import append, delivery, derived, finalize, load, migrate, publish
 from forumweave.quality import audits, dump_checks, integrity, profiles
 from forumweave.reports import accepted, activity, questions, reach, standing, tag_pairs, tags
 from forumweave.streaming import ingest, matching, totals
@@ -49,7 +58,10 @@ _JOBS = (
     load.load_rejects,
     migrate.migrate_archives,
     migrate.dump_to_tag_pair_report,
+    derived.migrate_by_derived_schema,
+    delivery.load_later_delivery,
     publish.database_append,
+    publish.database_publish,
     consolidate.question_tag_bridge,
     consolidate.merge_tag_catalogs,
     consolidate.cross_archive_accounts,
@@ -58,6 +70,7 @@ _JOBS = (
     exports.question_thread_export,
     exports.question_thread_pages,
     layout.clustered_sink,
+    refresh.refresh_archive,
     remove.remove_archive,
     repair.repair_reloaded_rows,
     repair.repair_dangling_references,
