@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.llm.batches import Columns, record_batch, task_schema
-from forumweave.llm.pruned_graph import NO_NODE, Graph, GraphShape, build_graph, on_sphere
+from forumweave.llm.pruned_graph import NO_NODE, Graph, GraphShape, build_graph, in_single_precision
 from forumweave.llm.texts import bounds_of
 from forumweave.operators.frames import top_per_group
 from forumweave.storage.scratch import materialize
@@ -48,7 +48,7 @@ def build_index(
 
     def link(rows: pa.Table) -> pa.Table:
         distinct, nodes = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
-        graph, ids = build_graph(on_sphere(distinct), shape), rows["vec_id"].to_numpy()
+        graph, ids = build_graph(distinct, shape), rows["vec_id"].to_numpy()
         by_node = ids[np.lexsort([ids, nodes])]
         columns = [
             np.full(len(distinct), rows["shard"][0].as_py()),
@@ -79,14 +79,9 @@ def search_index(
 
     def by_graph(nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         edges = pc.list_flatten(nodes["edges"]).to_numpy().reshape(len(nodes), -1)
-        graph = Graph(on_sphere(vectors), edges, np.flatnonzero(nodes["is_entry"].to_numpy()))
-
-        def propose(asked: np.ndarray) -> np.ndarray:
-            scale = np.maximum(np.abs(asked).max(1, keepdims=True), np.finfo(float).tiny)
-            lifted = np.pad(asked / scale, [(0, 0), (0, 1)]).astype(np.float32)
-            return graph.search(lifted, max(beam, k + 1))
-
-        return propose
+        entries = np.flatnonzero(nodes["is_entry"].to_numpy())
+        graph = Graph(in_single_precision(vectors), edges, entries)
+        return lambda asked: graph.search(in_single_precision(asked, axis=1), max(beam, k + 1))
 
     return _search(index, queries, k, block_size, by_graph)
 
@@ -141,8 +136,7 @@ def _search(
     def in_visits(rows: DataFrame, other: str, count: int) -> DataFrame:
         copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         number = F.col("shard").cast("bigint") * blocks + F.col("block")
-        placed = copies.withColumns({"visit": number, "task": (number % tasks).cast("int")})
-        return placed.repartition(tasks, "task", "visit").groupBy("task", "visit")
+        return copies.withColumn("visit", number).repartition(tasks, "visit").groupBy("visit")
 
     matches = (
         in_visits(index, "block", blocks)
@@ -185,7 +179,7 @@ def _best(
 
 
 def _deal(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows, numbered in ``name`` into groups of about ``size``, and how many."""
+    """The distinct usable rows in groups of about ``size``, numbered in ``name``, and how many."""
 
     def is_finite(component: Column) -> Column:
         return F.coalesce(F.abs(component) < float("inf"), F.lit(False))

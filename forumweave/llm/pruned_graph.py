@@ -15,6 +15,8 @@ NO_NODE = -1
 
 _BATCH = 256
 _EXPANDED_PER_STEP = 4
+_SHORTEST = 1e-6
+_LEAST_DISTANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,14 @@ class GraphShape:
 
 @dataclass(frozen=True)
 class Graph:
-    """``points`` of length 1, their ``edges`` filled up with ``NO_NODE``, and where to start."""
+    """``points``, their ``edges`` filled up with ``NO_NODE``, and the nodes to start from."""
 
     points: np.ndarray
     edges: np.ndarray
     entries: np.ndarray
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query the ``beam`` nearest nodes found, in no order; ``NO_NODE`` if fewer."""
+        """For each query the ``beam`` nodes of largest inner product found, or ``NO_NODE``."""
         starts = range(0, len(queries), _BATCH)
         return np.concatenate([self.walk(queries[at : at + _BATCH], beam)[0] for at in starts])
 
@@ -77,31 +79,37 @@ class Graph:
             reached, is_new = reached.reshape(len(queries), -1), is_new.reshape(len(queries), -1)
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale vectors alike, and add a coordinate that gives each the length 1.
+def build_graph(vectors: np.ndarray, shape: GraphShape) -> Graph:
+    """Link distinct vectors for searches by inner product. All can be reached from the entries.
 
-    To a query that has 0 there, the nearest point is then the one of the largest inner product.
+    Distances are taken after inversion in the unit sphere (Zhou et al., 2019). That leaves vectors
+    of equal length as they are, and moves long ones, which win most searches, close together.
     """
     scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(1, keepdims=True)
-    lifted = np.hstack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
+    inverted = scaled / np.maximum((scaled**2).sum(1, keepdims=True), _SHORTEST**2)
+    points = (inverted - np.median(inverted, axis=0)).astype(np.float32)
+    # With these last coordinates, the larger of two inner products means the smaller distance.
+    targets = np.hstack([points, -(points**2).sum(1, keepdims=True) / 2])
+    queries = np.pad(points, [(0, 0), (0, 1)], constant_values=1)
 
-
-def build_graph(points: np.ndarray, shape: GraphShape) -> Graph:
-    """Link distinct points of length 1. Every point can be reached from the graph's entries."""
-    centre = np.argmax(points @ points.mean(0))
+    centre = np.argmax(targets[:, -1])
     edges = np.full((len(points), shape.degree * 3 // 2), NO_NODE, np.int32)
-    graph = Graph(points, edges, np.array([centre]))
+    graph = Graph(targets, edges, np.array([centre]))
     waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), centre))
     while len(waiting):
         # Points of one batch don't see each other, so a batch stays small against the graph.
         size = min(_BATCH, 1 + (len(points) - len(waiting)) // 4)
         batch, waiting = waiting[:size], waiting[size:]
-        proposed = np.hstack(graph.walk(points[batch], shape.build_beam))
+        proposed = np.hstack(graph.walk(queries[batch], shape.build_beam))
         edges[batch, : shape.degree] = robust_prune(points, batch, proposed, shape)
-        _link_back(graph, batch, shape)
-    return Graph(points, edges, _entries(edges, centre))
+        _link_back(points, edges, batch, shape)
+    return Graph(in_single_precision(vectors), edges, _entries(edges, centre))
+
+
+def in_single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Vectors scaled, all alike or along an axis, so that no inner product overflows."""
+    scale = np.maximum(np.abs(vectors).max(axis, keepdims=True), np.finfo(float).tiny)
+    return (vectors / scale).astype(np.float32)
 
 
 def robust_prune(
@@ -111,26 +119,27 @@ def robust_prune(
     rows = np.arange(len(nodes))
     proposed = np.sort(proposed)
     is_void = (np.diff(proposed, prepend=NO_NODE) == 0) | (proposed == nodes[:, None])
-    others = points[proposed]
-    # Half the squared distance, kept above zero so that ratios are defined.
-    to_node = np.maximum(1 - np.einsum("ijk,ik->ij", others, points[nodes]), 1e-9)
-    between = np.maximum(1 - others @ others.mT, 1e-9)
+    offsets = points[proposed] - points[nodes, None]
+    products = offsets @ offsets.mT
+    to_node = np.maximum(products.diagonal(axis1=1, axis2=2), _LEAST_DISTANCE)
+    turn, last_turn = to_node.argsort().argsort().astype(np.int32), np.int32(proposed.shape[1])
+    # How many times nearer, in squared distance, a proposal is to a chosen one than to the node.
     cover = np.where(is_void, np.inf, 0).astype(np.float32)
 
     chosen = np.full((len(nodes), shape.degree), NO_NODE, np.int32)
     for place in range(shape.degree):
         is_allowed = cover < shape.relaxation**2
-        # No distance here is above 2, so those that strict pruning allows come before all others.
-        best = np.where(is_allowed, to_node + np.float32(4) * (cover >= 1), np.inf).argmin(1)
+        best = np.where(is_allowed, turn + last_turn * (cover >= 1), 2 * last_turn).argmin(1)
         chosen[:, place] = np.where(is_allowed[rows, best], proposed[rows, best], NO_NODE)
-        np.maximum(cover, to_node / between[rows, best], out=cover)
+        to_best = to_node + to_node[rows, best, None] - 2 * products[rows, best]
+        np.maximum(cover, to_node / np.maximum(to_best, _LEAST_DISTANCE), out=cover)
         cover[rows, best] = np.inf
     return chosen
 
 
-def _link_back(graph: Graph, batch: np.ndarray, shape: GraphShape) -> None:
+def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray, shape: GraphShape) -> None:
     """Add the reverse of the batch's edges, and prune the nodes that have no room for them."""
-    edges, room = graph.edges, graph.edges.shape[1]
+    room = edges.shape[1]
     origins, places = np.nonzero(edges[batch] != NO_NODE)
     ends = edges[batch[origins], places]
     order = np.argsort(ends, kind="stable")
@@ -144,7 +153,7 @@ def _link_back(graph: Graph, batch: np.ndarray, shape: GraphShape) -> None:
     full = np.flatnonzero(widened[:, room] != NO_NODE)
     for start in range(0, len(full), _BATCH):
         part = full[start : start + _BATCH]
-        pruned = robust_prune(graph.points, targets[part], widened[part], shape)
+        pruned = robust_prune(points, targets[part], widened[part], shape)
         edges[targets[part]] = NO_NODE
         edges[targets[part], : shape.degree] = pruned
 
