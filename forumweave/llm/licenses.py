@@ -93,11 +93,9 @@ def scan_licenses(
     background = _background(paragraphs, F.flatten(templates_of), max_background)
     classifier = _train(spark, examples + [(0, features) for features in background], len(n_grams))
 
-    probabilities = _softmax(
-        classifier.margins("features"), classifier.temperature, classifier.unknown_shift
-    )
+    scored = paragraphs.withColumn("margins", classifier.margins("features"))
     found = (
-        paragraphs.withColumn("probabilities", computed_once(probabilities))
+        _with_probabilities(scored, F.lit(classifier.temperature), F.lit(classifier.unknown_shift))
         .withColumn("probability", F.array_max("probabilities"))
         .withColumn("label", F.expr("int(array_position(probabilities, probability)) - 1"))
         .where((F.col("label") > 0) & (F.col("probability") >= min_probability))
@@ -164,7 +162,8 @@ def _train(spark: SparkSession, examples: list[tuple[int, list[int]]], width: in
         parts[is_held_out].append({"label": label, "features": features})
     training, held_out = (_table(spark, part, "label: int, features: array<int>") for part in parts)
 
-    to_vector = CountVectorizerModel.from_vocabulary(list(map(str, range(width))), "names", "vector")
+    names = list(map(str, range(width)))
+    to_vector = CountVectorizerModel.from_vocabulary(names, "names", "vector")
     named = training.withColumn("names", F.col("features").cast("array<string>"))
     model = LogisticRegression(
         featuresCol="vector", family="multinomial", regParam=2e-4, standardization=False, maxIter=40
@@ -173,30 +172,35 @@ def _train(spark: SparkSession, examples: list[tuple[int, list[int]]], width: in
     intercepts = model.interceptVector.toArray().tolist()
 
     margins = _Classifier(weights, intercepts).margins("features")
-    probabilities = _softmax(F.col("margins"), F.col("temperature"), F.col("shift"))
     best = (
         held_out.withColumn("margins", margins)
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
+        .transform(_with_probabilities, F.col("temperature"), F.col("shift"))
         .groupBy("temperature", "shift")
-        .agg(F.avg(-F.log(probabilities[F.col("label")])).alias("loss"))
+        .agg(F.expr("avg(-ln(probabilities[label])) AS loss"))
         .orderBy("loss", "temperature", "shift")
         .first()
     )
     return _Classifier(weights, intercepts, best.temperature, best.shift)
 
 
-def _softmax(margins: Column, temperature: Column | float, unknown_shift: Column | float) -> Column:
-    def normalised(scaled: Column) -> Column:
-        def against_all(own: Column) -> Column:
-            return 1 / F.aggregate(scaled, F.lit(0.0), lambda total, any: total + F.exp(any - own))
-
-        return F.transform(scaled, against_all)
+def _with_probabilities(rows: DataFrame, temperature: Column, unknown_shift: Column) -> DataFrame:
+    """Add the calibrated softmax of ``margins``, in steps that are each computed once per row."""
 
     def scale(margin: Column, label: Column) -> Column:
         return margin / temperature + F.when(label == 0, unknown_shift).otherwise(0)
 
-    return F.transform(F.array(F.transform(margins, scale)), normalised)[0]
+    steps = {
+        "scaled": F.transform("margins", scale),
+        "top": F.array_max("scaled"),
+        "odds": F.transform("scaled", lambda margin: F.exp(margin - F.col("top"))),
+        "total": F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds),
+        "probabilities": F.transform("odds", lambda odds: odds / F.col("total")),
+    }
+    for name, value in steps.items():
+        rows = rows.withColumn(name, computed_once(value))
+    return rows
 
 
 def _best_share(templates: Column) -> Column:
