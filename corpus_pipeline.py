@@ -84,5 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """What an operator reads, and the whole ``row`` where none of its results can replace a part."""
+    """What an operator reads, and the whole ``row`` where no result can replace a part of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -84,7 +84,7 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole ``text``, and its ``score``.
 
-    With ``spans``, also add ``lang_spans``: the runs of bytes that have the same likeliest language.
+    With ``spans``, also add ``lang_spans``: the runs of bytes with the same likeliest language.
 
     A text that is null or has no letter is ``und`` with the score 0 and no spans, and so is every
     text if the model knows no language. A tie goes to the first language by name. Each row is

@@ -61,7 +61,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spanning_forest(tile: pa.RecordBatch, matches: Matcher) -> np.ndarray:
-    """A tile of two blocks compares the first with the second, and one of one block all its rows."""
+    """Compare a tile's first block with its second, or its only block with itself."""
     nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
     in_first_block = np.count_nonzero(sides < 0)
     roots = nodes.copy()

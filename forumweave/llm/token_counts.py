@@ -37,7 +37,7 @@ def count_tokens(
 
     ``definition`` is the JSON of a ``tokenizers`` tokenizer that splits at white space. No begin or
     end token is counted, and a special token's string in a text is one token. At most
-    ``max_broadcast`` short pre-tokens are broadcast. A sample picks them; counts don't depend on it.
+    ``max_broadcast`` short pre-tokens are broadcast. A sample picks them; no count depends on it.
 
     A null text counts as empty. Every row gives one row, also if it is repeated or its id is null,
     and an empty table gives none. Other columns are ignored.
