@@ -81,9 +81,19 @@ def _with_mix(texts: DataFrame, topics: int, features: int) -> DataFrame:
     weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
     vectors = weigh.transform(counted)
-    model = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(
-        in_fixed_order(vectors.select("question_id", "features"), ["question_id"])
-    )
+    # The random start is forgotten at once and unused features get little prior weight. Otherwise
+    # a topic could take up a second theme at no cost to its first.
+    model = LDA(
+        k=topics,
+        maxIter=_ITERATIONS,
+        subsamplingRate=1.0,
+        learningOffset=1e-6,
+        learningDecay=0.2,
+        docConcentration=[1.0],
+        topicConcentration=0.02,
+        optimizeDocConcentration=False,
+        seed=1,
+    ).fit(in_fixed_order(vectors.select("question_id", "features"), ["question_id"]))
     mix = computed_once(vector_to_array(F.col("topicDistribution")))
     return model.transform(vectors).withColumn("mix", mix)
 
