@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. ``run`` stores every stage's result in the shared
-checkpoint folder, so that a lost executor never sends the work back to an earlier stage.
+the last return the columns that they were given. ``run`` writes every stage's result as Parquet and
+reads it again, so that a lost executor never sends the work back to an earlier stage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from forumweave.llm.line_dedup import remove_repeated_lines
 from forumweave.llm.near_duplicates import drop_near_duplicates
 from forumweave.llm.queries import pack_for_training
 from forumweave.llm.repetition import judge_repetition
-from forumweave.storage.scratch import materialize
+from forumweave.storage.scratch import scratch_scope
+from forumweave.storage.store import TableStore
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -75,11 +76,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a corpus folder through all stages."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the ``documents`` of a corpus folder through all stages, and return the pieces.
+
+    Each stage's result is a table of its name in ``output_dir``, by default in scratch space.
+    """
+    store, docs = TableStore(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
 
 

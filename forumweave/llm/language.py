@@ -25,6 +25,7 @@ _LETTER = r"\p{L}"
 _WINDOW = 64
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_DOCUMENT = 8
+_SPARE_DRAWS = 100
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,11 @@ def train_language_model(
         F.substring("bytes", 1 + F.pmod(F.hash("draw", F.lit(number)), starts), _WINDOW)
         for number in range(_WINDOWS_PER_DOCUMENT)
     )
-    turn = F.col("draw").cast("double") * size
+    # This is about a document's place within its language, so few get as far as the sort.
+    turn = F.col("draw") / 2**52 * size
     sample = (
-        drawn.select(turn.alias("turn"), "lang", F.array(*windows).alias("windows"))
+        drawn.where(turn < max_documents + _SPARE_DRAWS)
+        .select(turn.alias("turn"), "lang", F.array(*windows).alias("windows"))
         .orderBy("turn", "lang")
         .take(max_documents)
     )

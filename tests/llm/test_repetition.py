@@ -6,7 +6,7 @@ import re
 import pytest
 
 from forumweave.definitions import definition
-from forumweave.llm.queries import repetition_verdicts
+from forumweave.llm.__main__ import main
 from forumweave.llm.repetition import judge_repetition
 from tests.comparing import assert_same, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_rows, prose, with_clashing_columns
@@ -73,6 +73,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert judge_repetition(documents.limit(0)).collect() == []
 
 
-def test_the_query_agrees_with_sql(spark, sample_data):
+def test_the_command_writes_what_sql_gives(spark, sample_data, tmp_path):
+    output = str(tmp_path / "verdicts")
+    main(["repetition_verdicts", sample_data, output])
     expected = run_sql(sample_data, definition("base_quality_measures"))
-    assert_same(repetition_verdicts(spark, sample_data).select(*expected.schema.names), expected)
+    assert_same(spark.read.parquet(output).select(*expected.schema.names), expected)
