@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumweave.llm.corpus import document_key, unused_name
-from forumweave.llm.suffix_array import SuffixArray, build_suffix_array
+from forumweave.llm.suffix_array import build_suffix_array
 from forumweave.operators.joins import lookup
 from forumweave.operators.ordered import RunningSum, scan_groups
 from forumweave.storage.scratch import materialize
@@ -24,18 +24,20 @@ def remove_repeated_lines(
     """Take out of ``text`` every line that lies in a later copy of a long enough run of lines.
 
     Lines end at ``\\n`` and are compared exactly. A run of one or more lines is long enough from
-    ``min_chars`` characters on, counting one for each line's end. So a short line, such as a closing
-    brace, goes only as part of a longer passage. A copy is later if the same run starts in a
-    document with a smaller ``doc_id``, or further up in the same one. ``removed_runs`` lists what
+    ``min_chars`` characters on, counting one for each line's end. So a short line, such as a
+    closing brace, goes only as part of a longer passage. A copy is later if the same run starts in
+    a document with a smaller ``doc_id``, or further up in the same one. ``removed_runs`` lists what
     went, by ``first_line`` (from 0) and ``n_lines``, and ``n_lines_removed`` is their total.
 
-    Every row gives one row. A null text stays null, and a text that loses all lines is empty. A null
-    id comes first, and different texts under one id are ordered by their hash. Rows equal in id and
-    text are one document, and all get its result. An empty table gives none. Other columns are
-    kept, except those that a result replaces. ``doublings_per_sort`` only affects speed.
+    Every row gives one row. A null text stays null, and a text that loses all lines is empty. A
+    null id comes first, and different texts under one id are ordered by their hash. Rows equal in
+    id and text are one document, and all get its result. An empty table gives none. Other columns
+    are kept, except those that a result replaces. ``doublings_per_sort`` only affects speed.
     """
-    lines = _with_depths(_repeated_lines(documents), min_chars)
-    runs = _merge(_later_copies(build_suffix_array(materialize(lines), doublings_per_sort)))
+    lines = materialize(_with_depths(_repeated_lines(documents), min_chars))
+    earliest = F.min(F.struct("document", "position", "depths"))
+    suffix_array = build_suffix_array(lines, ["document", "stretch"], earliest, doublings_per_sort)
+    runs = _merge(_later_copies(lines, _originals(suffix_array)))
 
     key, found = unused_name(documents, "document"), unused_name(documents, "runs")
     joined = documents.join(runs.toDF(key, found), document_key() == F.col(key), "left")
@@ -66,11 +68,17 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
         .select(*digest, F.monotonically_increasing_id().alias("symbol"))
     )
-    return lookup(lines, symbols, digest, row_id="document").drop(*digest).distinct()
+    # Repeated rows fall together here, in the shuffle that the windows over documents need anyway.
+    return (
+        lookup(lines, symbols, digest, row_id="document")
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("position", "chars", "symbol")).alias("lines"))
+        .select("document", F.inline("lines"))
+    )
 
 
 def _with_depths(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Group consecutive lines into sequences, and list the run lengths to examine at each line.
+    """Group consecutive lines into stretches, and list the run lengths to examine at each line.
 
     A long enough run is covered by its parts that would be too short without their last line, or
     without their first. If it is a later copy, so are they. Hence it is enough to examine those
@@ -80,6 +88,7 @@ def _with_depths(lines: DataFrame, min_chars: int) -> DataFrame:
     in_stretch = Window.partitionBy("document", "stretch")
     placed = (
         lines.withColumn("stretch", F.col("position") - F.row_number().over(in_document))
+        .withColumn("index", F.row_number().over(in_stretch.orderBy("position")) - 1)
         .withColumn("end", F.sum("chars").over(in_stretch.orderBy("position")))
         .withColumn("start", F.col("end") - F.col("chars"))
         .withColumn("total", F.sum("chars").over(in_stretch))
@@ -92,32 +101,39 @@ def _with_depths(lines: DataFrame, min_chars: int) -> DataFrame:
     reaches = {"shortest": lines_within_reach("start"), "longest": lines_within_reach("end")}
     depths = F.sequence("shortest", F.greatest("shortest", "longest")).cast("array<int>")
     return placed.withColumns(reaches).select(
-        F.struct("document", "stretch").alias("sequence"),
+        "document",
+        "stretch",
+        "index",
         "position",
         "symbol",
         F.when(F.col("total") - F.col("start") >= min_chars, depths).alias("depths"),
     )
 
 
-def _later_copies(array: SuffixArray) -> DataFrame:
-    """The examined runs, by ``document``, ``position`` and ``depth``, that occur earlier too."""
-    runs = array.suffixes.select(
-        "rank", "sequence.document", "position", F.explode("depths").alias("depth")
-    )
+def _originals(suffix_array: DataFrame) -> DataFrame:
+    """The earliest run of every LCP interval, by ``document``, ``position`` and ``depth``."""
     # Whether a run is examined depends on its lines alone, so an interval is here whole or not.
     entries = materialize(
-        runs.groupBy("rank", "depth")
-        .agg(F.min(F.struct("document", "position")).alias("earliest"))
-        .join(array.entries, "rank")
-        .select("rank", "depth", "earliest", F.expr("int(lcp < depth)").alias("opens"))
+        suffix_array.withColumn("depth", F.explode("summary.depths")).select(
+            "rank",
+            "depth",
+            F.struct("summary.document", "summary.position").alias("earliest"),
+            F.expr("int(lcp < depth)").alias("opens"),
+        )
     )
-    originals = (
+    return (
         scan_groups(entries, ["depth"], ["rank"], interval=RunningSum("opens"))
         .groupBy("depth", "interval")
         .agg(F.min("earliest").alias("earliest"))
         .select("earliest.*", "depth")
     )
-    return runs.join(originals, ["document", "position", "depth"], "left_anti")
+
+
+def _later_copies(lines: DataFrame, originals: DataFrame) -> DataFrame:
+    """The examined runs that are no originals, partitioned by document for the steps to come."""
+    runs = lines.select("document", "position", F.explode("depths").alias("depth"))
+    both = runs.unionByName(originals).repartition("document")
+    return both.groupBy(*runs.columns).count().where(F.col("count") == 1)
 
 
 def _merge(copies: DataFrame) -> DataFrame:

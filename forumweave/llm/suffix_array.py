@@ -10,28 +10,20 @@ third of all sequences share is one entry of the array, and is never gathered in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumweave.operators.frames import union_all
-from forumweave.operators.joins import lookup
+from forumweave.operators.joins import KeyProbe, lookup
+from forumweave.operators.keys import highest
 from forumweave.operators.ordered import Previous, scan_groups
 from forumweave.storage.scratch import materialize
 from forumweave.storage.sizes import shuffle_partitions
 
 
-class SuffixArray(NamedTuple):
-    """``suffixes`` have a ``rank`` each; ``entries`` have each rank's ``lcp`` with the one before.
-
-    Ranks ascend, with gaps, in the order of the suffixes, and equal suffixes share one.
-    """
-
-    suffixes: DataFrame
-    entries: DataFrame
-
-
 class _Level(NamedTuple):
     """The ``rank`` of each ``key``, whose elements stand for ``span`` symbols each."""
 
@@ -39,37 +31,43 @@ class _Level(NamedTuple):
     ranks: DataFrame
 
 
-def build_suffix_array(symbols: DataFrame, doublings_per_sort: int = 4) -> SuffixArray:
-    """Sort the suffixes of sequences, given as rows of ``sequence``, ``position`` and ``symbol``.
+def build_suffix_array(
+    symbols: DataFrame, sequence: Sequence[str], summary: Column, doublings_per_sort: int = 4
+) -> DataFrame:
+    """One row per distinct suffix: its ``rank``, its ``lcp`` with the one before, and ``summary``.
 
-    A sequence's positions must be unique and symbols not null. Other columns are kept.
+    ``symbols`` has a row per ``symbol``, which is not null, with its ``index`` from 0 in the
+    sequence that the ``sequence`` columns name. ``summary`` aggregates the rows at which a suffix
+    starts. Ranks ascend, with gaps, in the order of the suffixes.
     """
-    lengths = symbols.groupBy("sequence").count()
-    longest = lengths.agg(F.max("count")).first()[0] or 0
-    in_sequence = Window.partitionBy("sequence").orderBy("position")
-    salt = F.pmod(F.hash("sequence"), F.lit(shuffle_partitions(symbols.sparkSession)))
-
-    suffixes, span, levels = symbols.withColumnRenamed("symbol", "rank"), 1, []
-    while not levels or span < longest:
+    if doublings_per_sort < 1:
+        raise ValueError("a sort needs at least one doubling")
+    in_sequence = Window.partitionBy(*sequence).orderBy("index")
+    salt = F.pmod(F.hash(*sequence), F.lit(shuffle_partitions(symbols.sparkSession)))
+    suffixes, levels = symbols.withColumnRenamed("symbol", "rank"), []
+    while True:
+        span = 2 ** (len(levels) * doublings_per_sort)
         keyed = suffixes.withColumns({"key": F.array("rank"), "salt": salt}).drop("rank")
         for doubling in range(doublings_per_sort):
             ahead = F.lead("key", span << doubling).over(in_sequence)
             keyed = keyed.withColumn("key", F.coalesce(F.concat("key", ahead), "key"))
         keyed = materialize(keyed)
+
+        is_last = highest(keyed, "index") < span << doublings_per_sort
         ranks = materialize(
             keyed.groupBy("key")
-            .agg(F.collect_set("salt").alias("salts"))
+            .agg(summary.alias("summary") if is_last else F.collect_set("salt").alias("salts"))
             .orderBy("key")
             .withColumn("rank", F.monotonically_increasing_id())
         )
+        levels.append(_Level(span, ranks))
+        if is_last:
+            return _with_common_prefixes(levels)
         salted = ranks.select("key", F.explode("salts").alias("salt"), "rank")
         suffixes = keyed.join(salted, ["key", "salt"]).drop("key", "salt")
-        levels.append(_Level(span, ranks.select("rank", "key")))
-        span <<= doublings_per_sort
-    return SuffixArray(materialize(suffixes), _common_prefixes(levels))
 
 
-def _common_prefixes(levels: list[_Level]) -> DataFrame:
+def _with_common_prefixes(levels: list[_Level]) -> DataFrame:
     """Compare neighbouring keys, then the keys of the first two ranks that differ, and so on."""
     entries = levels[-1].ranks.withColumn("whole", F.lit(0))
     pairs = scan_groups(entries, ["whole"], ["rank"], other=Previous("key"))
@@ -82,15 +80,17 @@ def _common_prefixes(levels: list[_Level]) -> DataFrame:
         compared = shared.select(
             "rank",
             (F.col("lcp") + F.col("equal") * levels[depth].span).alias("lcp"),
+            "summary",
             F.get("key", "equal").alias("ours"),
             F.get("other", "equal").alias("theirs"),
         )
         if depth:
             compared, goes_on = materialize(compared), F.isnotnull("ours") & F.isnotnull("theirs")
-            pairs = unfinished = compared.where(goes_on)
-            for part, key in (("ours", "key"), ("theirs", "other")):
-                keys = levels[depth - 1].ranks.toDF(part, key)
-                pairs = lookup(pairs, keys, part, row_id="rank", keys_like=unfinished)
+            pairs = compared.where(goes_on)
+            drawn = KeyProbe(pairs, [["ours"], ["theirs"]])
+            for part, key in ("ours", "key"), ("theirs", "other"):
+                keys = levels[depth - 1].ranks.select("rank", "key").toDF(part, key)
+                pairs = lookup(pairs, keys, part, row_id="rank", keys_like=drawn)
             compared = compared.where(~goes_on)
-        finished.append(compared.select("rank", "lcp"))
+        finished.append(compared.drop("ours", "theirs"))
     return union_all(finished)
