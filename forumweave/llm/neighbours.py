@@ -33,7 +33,7 @@ _MOST_TASKS = 200_000
 
 
 def build_index(
-    vectors: DataFrame, shape: GraphShape = GraphShape(), *, shard_size: int = 8_192
+    vectors: DataFrame, shape: GraphShape = GraphShape(), *, shard_size: int = 12_000
 ) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``, as one row per node of each graph.
 
@@ -67,7 +67,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 96, block_size: int = 2_048
+    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 128, block_size: int = 2_048
 ) -> DataFrame:
     """The ``k`` rows of largest inner product found for each query, other than its own id.
 
