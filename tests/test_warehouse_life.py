@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from forumweave.cli import main
 from forumweave.maintenance.consolidate import key_map_scan
 from forumweave.maintenance.refresh import refresh
 from forumweave.maintenance.remove import remove_archive
@@ -127,6 +128,16 @@ def test_a_delivery_points_at_appended_changed_and_refreshed_posts(spark, wareho
     assert versions(warehouse) == before
 
 
+def test_the_commands_for_a_newer_dump(spark, warehouse, tmp_path, capsys):
+    newer = {2: {"Posts.xml": [asked(12, 7, None, None)], "Votes.xml": [vote(12, 7)]}}
+    arguments = [f"2={write_dump(tmp_path / 'newer', newer)[2]}", "--output", warehouse.root]
+    assert main(["refresh", *arguments]) == main(["deliver", *arguments]) == 0
+    assert "votes holds 1 of the records" in capsys.readouterr().out
+    assert rows_of(warehouse.read("votes").select("post_id", "user_id")) == [(3, 2), (4, 2)]
+    with pytest.raises(SystemExit, match="would undo what other jobs wrote to posts, votes"):
+        main(["migrate", *arguments])
+
+
 def test_recovered_key_maps_bind_later_loads(spark, store, tmp_path):
     data = write_folder(
         tmp_path / "data",
