@@ -1,4 +1,7 @@
-"""Running numpy and Arrow code inside Spark tasks, on a bounded amount of data at a time."""
+"""Running numpy and Arrow code inside Spark tasks, on a bounded amount of data at a time.
+
+A worker outlives its task, so a task ends by giving the memory that Arrow has pooled back.
+"""
 
 from __future__ import annotations
 
@@ -44,6 +47,7 @@ def with_results(
         for batch in batches:
             for part in chunks(batch, chunk_bytes):
                 yield record_batch(compute(batch[part]), schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     computed = results(source)
     return rows.withColumns({name: computed[name] for name in schema.names})
@@ -54,9 +58,13 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``compute`` makes from the batches of each task, as columns of ``ddl``."""
     schema = task_schema(rows.sparkSession, ddl)
-    return rows.mapInArrow(
-        lambda batches: (record_batch(columns, schema) for columns in compute(batches)), ddl
-    )
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield record_batch(columns, schema)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(results, ddl)
 
 
 def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:

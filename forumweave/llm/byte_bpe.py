@@ -13,6 +13,7 @@ import base64
 import functools
 import itertools
 import json
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from forumweave.llm.batches import Columns, with_results
 from forumweave.llm.texts import SegmentMemo, Texts, bounds_of, lists, owners
 
+# Encoding needs some twenty bytes of working memory for each byte of text.
+ENCODED_AT_ONCE = 2**20
+
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -82,6 +86,8 @@ class Codec:
     """Encodes and decodes chunks. Text ``i`` has the ids from ``bounds[i]`` to the next bound."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -162,7 +168,7 @@ def encode_texts(
         fields.append("offsets array<struct<start: int, end: int>>")
     if round_trip:
         fields.append("decoded_bytes binary")
-    return with_results(documents, "text", encode, ", ".join(fields))
+    return with_results(documents, "text", encode, ", ".join(fields), ENCODED_AT_ONCE)
 
 
 def decode_ids(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.llm.batches import Columns, chunks, map_batches
-from forumweave.llm.byte_bpe import ByteVocabulary
+from forumweave.llm.byte_bpe import ENCODED_AT_ONCE, ByteVocabulary
 from forumweave.llm.texts import Texts, bounds_of
 
 _SEQUENCES_PER_TASK = 2**32
@@ -52,7 +52,7 @@ def pack_documents(
     end_id: int,
     shape: SequenceShape = SequenceShape(),
     *,
-    lot_tokens: int = 2**22,
+    lot_tokens: int = 2**20,
 ) -> DataFrame:
     """One row per piece of a document; each id of its ``text`` and the ``end_id`` lie in one piece.
 
@@ -147,7 +147,9 @@ def _lots(
         ids, bounds = vocabulary.codec().encode(Texts.of(rows["text"]))
         return rows["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id).astype("<u4")
 
-    encoded = (encode(batch[part]) for batch in batches for part in chunks(batch["text"]))
+    encoded = (
+        encode(batch[part]) for batch in batches for part in chunks(batch["text"], ENCODED_AT_ONCE)
+    )
     for first in encoded:
         lot = [first]
         while sum(len(ids) for _, _, ids in lot) < lot_tokens and (more := next(encoded, None)):
