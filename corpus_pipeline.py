@@ -20,6 +20,8 @@ from forumweave.storage.scratch import scratch_scope
 from forumweave.storage.store import TableStore
 
 MIN_LANGUAGE_SCORE = 0.5
+# The shuffling stages fill the executors' heaps, which leaves the tokenizer little room after them.
+_MEMO_SIZE = 85_000
 
 
 def keep_varied_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its tokens and its place in a training sequence."""
-    return pack_for_training(docs)
+    return pack_for_training(docs, memo_size=_MEMO_SIZE)
 
 
 STAGES = [

@@ -25,6 +25,7 @@ type Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_BYTES = 2**22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
@@ -85,7 +86,13 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def task_schema(spark: SparkSession, ddl: str) -> pa.Schema:
-    """Make sure that tasks can import this library, and give the schema of what they return."""
+    """Prepare the session for this library's tasks, and give the schema of what they return.
+
+    Unless the session has a limit of its own, Spark is told to send batches of one chunk. Larger
+    ones would only take up memory outside the heap, on both sides.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     _supply_package(spark)
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from forumweave.llm.batches import Columns, with_results
-from forumweave.llm.texts import SegmentMemo, Texts, bounds_of, lists, owners
+from forumweave.llm.texts import MEMO_SIZE, SegmentMemo, Texts, bounds_of, lists, owners
 
 # Encoding needs some twenty bytes of working memory for each byte of text.
 ENCODED_AT_ONCE = 2**20
@@ -44,10 +44,12 @@ class ByteVocabulary:
     """A byte-level BPE tokenizer, as the JSON ``definition`` that ``tokenizers`` reads.
 
     It must split texts by the usual pattern (contractions, letters, digits, other characters and
-    white space, each with one leading space), and leave them unchanged otherwise.
+    white space, each with one leading space), and leave them unchanged otherwise. A worker
+    remembers the ids of ``memo_size`` segments, which trades memory for speed and changes no id.
     """
 
     definition: str
+    memo_size: int = MEMO_SIZE
 
     def __post_init__(self) -> None:
         parts = json.loads(self.definition)
@@ -79,19 +81,19 @@ class ByteVocabulary:
 
     def codec(self) -> Codec:
         """The loaded tokenizer, which a worker keeps from task to task."""
-        return _load(self.definition)
+        return _load(self.definition, self.memo_size)
 
 
 class Codec:
     """Encodes and decodes chunks. Text ``i`` has the ids from ``bounds[i]`` to the next bound."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_size: int) -> None:
         # A task has one core, and each further thread would keep a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._segment_ids = SegmentMemo(self._encode_segments)
+        self._segment_ids = SegmentMemo(self._encode_segments, memo_size)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds."""
@@ -132,8 +134,8 @@ class Codec:
 
 
 @functools.lru_cache(maxsize=1)
-def _load(definition: str) -> Codec:
-    return Codec(definition)
+def _load(definition: str, memo_size: int) -> Codec:
+    return Codec(definition, memo_size)
 
 
 def encode_texts(

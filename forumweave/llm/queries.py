@@ -14,6 +14,7 @@ from forumweave.llm.near_duplicates import Similarity, find_near_duplicates
 from forumweave.llm.neighbours import build_index, search_index
 from forumweave.llm.packing import SequenceShape, pack_documents
 from forumweave.llm.repetition import judge_repetition
+from forumweave.llm.texts import MEMO_SIZE
 from forumweave.llm.token_counts import count_tokens
 from forumweave.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -93,9 +94,11 @@ def packed_pieces(
     return pieces.drop("tokens")
 
 
-def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(
+    documents: DataFrame, tokenizer_dir: str | None = None, memo_size: int = MEMO_SIZE
+) -> DataFrame:
     """The pieces of ``documents`` in sequences of the context length, each with ``ids_crc32``."""
-    vocabulary = ByteVocabulary(read_vocabulary("byte_bpe_50k.json", tokenizer_dir))
+    vocabulary = ByteVocabulary(read_vocabulary("byte_bpe_50k.json", tokenizer_dir), memo_size)
     pieces = pack_documents(documents, vocabulary, END_OF_DOCUMENT, SequenceShape(CONTEXT_LENGTH))
     checked = ["doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32")]
     return pieces.select(*checked, "doc_tokens", "sequence_id", "offset", "cost", "tokens")

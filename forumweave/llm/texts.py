@@ -9,6 +9,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# So many remembered segments take about 80 MB in each worker.
+MEMO_SIZE = 690_000
+
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _MAY_BE_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -89,11 +92,13 @@ class SegmentMemo:
     Frequent segments tend to come first, so once it is full it keeps what it has.
     """
 
-    CAPACITY = 690_000
     LONGEST = 32
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(
+        self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = MEMO_SIZE
+    ) -> None:
         self._compute = compute
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, segments: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -102,7 +107,7 @@ class SegmentMemo:
         missing = [index for index, value in enumerate(values) if value is None]
         for group in itertools.batched(missing, 1024):
             computed = self._compute([keys[index].decode(errors="replace") for index in group])
-            has_room = len(self._known) < self.CAPACITY
+            has_room = len(self._known) < self._capacity
             for index, value in zip(group, computed, strict=True):
                 values[index] = value
                 if has_room and len(keys[index]) <= self.LONGEST:
