@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from forumweave.llm.batches import Columns, with_results
 from forumweave.llm.texts import SegmentMemo, Texts, Words, lists
+from forumweave.operators.frames import top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.storage.scratch import materialize
 
@@ -27,11 +28,13 @@ _SEPARATOR = b"\xff"
 _IN_PRE_TOKEN = np.arange(256) != _SEPARATOR[0]
 _LONGEST_BROADCAST = 32
 _PROBED_SHARE = 0.05
+_LOT_SIZE = 500
+# The hash only has to tell apart texts of one length under one id.
 _DOCUMENT = ("doc_id", "text_hash", "n_bytes")
 
 
 def count_tokens(
-    documents: DataFrame, definition: str, *, max_broadcast: int = 200_000
+    documents: DataFrame, definition: str, *, max_broadcast: int = 300_000
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``, for its whole ``text``.
 
@@ -44,15 +47,7 @@ def count_tokens(
     """
     _load(definition).check_splits_at_spaces()
     texts = documents.select("doc_id", "text")
-    frequent = materialize(
-        pre_token_frequencies(texts.sample(_PROBED_SHARE, 0), definition)
-        .where(F.octet_length("pre_token") <= _LONGEST_BROADCAST)
-        .groupBy("pre_token")
-        .count()
-        .orderBy(F.desc("count"), "pre_token")
-        .limit(max_broadcast)
-        .select("pre_token")
-    )
+    frequent = materialize(_frequent_pre_tokens(texts, definition, max_broadcast))
 
     # One row per document with its frequent pre-tokens' total, and one for each rare pre-token.
     partial = materialize(
@@ -88,7 +83,7 @@ def pre_token_frequencies(texts: DataFrame, definition: str) -> DataFrame:
     return (
         listed.select(
             "doc_id",
-            F.xxhash64("text").alias("text_hash"),
+            F.hash("text").alias("text_hash"),
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
             "listed",
         )
@@ -97,6 +92,19 @@ def pre_token_frequencies(texts: DataFrame, definition: str) -> DataFrame:
     )
 
 
+def _frequent_pre_tokens(texts: DataFrame, definition: str, limit: int) -> DataFrame:
+    """At most ``limit`` short ones. They are ranked in many random lots, and not in one task."""
+    counts = (
+        pre_token_frequencies(texts.sample(_PROBED_SHARE, 0), definition)
+        .where(F.octet_length("pre_token") <= _LONGEST_BROADCAST)
+        .groupBy("pre_token")
+        .count()
+        .withColumn("lot", F.pmod(F.xxhash64("pre_token"), F.lit(max(1, limit // _LOT_SIZE))))
+    )
+    best = top_per_group(counts, ["lot"], [F.desc("count"), "pre_token"], min(limit, _LOT_SIZE))
+    return best.select("pre_token")
+
+
 def _with_pieces(pre_tokens: DataFrame, definition: str) -> DataFrame:
     return with_results(
         pre_tokens, "pre_token", lambda column: _load(definition).pieces(column), "pieces int"
