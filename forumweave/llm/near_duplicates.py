@@ -121,29 +121,32 @@ def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     banded = with_results(nodes, "registers", bands, "bands array<bigint>")
     entries = materialize(banded.select("node", F.explode_outer("bands").alias("group")))
-    buckets = (
-        entries.groupBy("group")
-        .count()
-        .where(F.col("count") > 1)
-        .select("group", F.ceil(F.col("count") / similarity.block_sets).alias("blocks"))
+    return link_in_tiles(
+        entries.withColumn("weight", F.lit(1 / similarity.block_sets)),
+        functools.partial(_with_sketches, nodes=nodes),
+        functools.partial(_by_estimate, similarity=similarity),
     )
-    members = lookup(entries, buckets, "group", row_id="node").join(
-        nodes.select("node", "n_shingles", "registers"), "node"
-    )
-    return link_in_tiles(members, functools.partial(_by_estimate, similarity=similarity))
 
 
 def _confirmed_links(
     families: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    members = materialize(families.toDF("node", "group").join(nodes.drop("digest"), "node"))
-    by_shingles = F.least(F.sum("n_shingles") / similarity.block_shingles, F.count("*"))
-    blocks = F.ceil(F.greatest(F.count("*") / similarity.block_sets, by_shingles))
-    sizes = members.groupBy("group").agg(blocks.alias("blocks"))
-    single = first_per_group(texts, ["document"], F.col("document"))
-    whole = lookup(members, sizes, "group", row_id="node").join(single, "document")
-    by_sets = functools.partial(_by_full_sets, similarity=similarity)
-    return link_in_tiles(whole.drop("document"), by_sets)
+    def with_texts(members: DataFrame) -> DataFrame:
+        single = first_per_group(texts, ["document"], F.col("document"))
+        return _with_sketches(members, nodes).join(single, "document")
+
+    by_shingles = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1.0))
+    weight = F.greatest(by_shingles, F.lit(1 / similarity.block_sets))
+    members = families.toDF("node", "group").join(nodes, "node")
+    return link_in_tiles(
+        materialize(members.select("node", "group", "document", weight.alias("weight"))),
+        with_texts,
+        functools.partial(_by_full_sets, similarity=similarity),
+    )
+
+
+def _with_sketches(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    return members.join(nodes.select("node", "n_shingles", "registers"), "node")
 
 
 def _sketch(column: pa.Array, similarity: Similarity) -> Columns:

@@ -3,6 +3,10 @@
 A group is dealt into blocks of bounded size. A tile is one block, or two, and is compared inside a
 task. It returns only a spanning forest: one link per member at most, which connects the same
 members as all of its matching pairs would.
+
+Each block is first compared with itself and with one member that all blocks get, the pivot. Those
+that this connects to the pivot are settled: they need not meet each other. Only the rest, the
+strays, then meet every block. So a group of near copies takes linear work however large it is.
 """
 
 from __future__ import annotations
@@ -16,35 +20,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.llm.batches import Columns, map_batches
+from forumweave.operators.joins import lookup
+from forumweave.storage.scratch import materialize
 from forumweave.storage.sizes import shuffle_partitions
 
 type Matcher = Callable[[int, np.ndarray], np.ndarray]
 
+_TILES_PER_BATCH = 4096
+
 
-def link_in_tiles(members: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
+def link_in_tiles(
+    members: DataFrame,
+    load: Callable[[DataFrame], DataFrame],
+    matcher: Callable[[pa.RecordBatch], Matcher],
+) -> DataFrame:
     """Links from ``source`` to ``target`` that connect all matching members of each group.
 
-    A member has a ``node``, a ``group``, and the number of ``blocks`` that this group needs. Given
-    the rows of a tile, ``matcher`` returns a function that picks, from several rows, those that
-    match one row. Rows that are connected already are not asked about.
+    A member has a ``node``, a ``group``, and a ``weight``: the share of a block that it fills.
+    ``load`` adds to members the columns by which they are compared. Given the rows of a tile,
+    ``matcher`` returns a function that picks, from several rows, those that match one row. Rows
+    that are connected already are not asked about.
     """
+    placed = materialize(lookup(members, _groups(members), "group", row_id="node"))
+    links = materialize(_compare(_around_pivots(load(placed)), matcher))
+
+    divided = placed.where((F.col("blocks") > 1) & (F.col("node") != F.col("pivot")))
+    if divided.isEmpty():
+        return links
+    unfinished = materialize(_groups_with_strays(divided, links))
+    if unfinished.isEmpty():
+        return links
+    return links.union(_compare(_against_strays(load(unfinished)), matcher))
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """The ``blocks`` and ``pivot`` of each group of several members, and of equal groups once."""
+    return (
+        members.groupBy("group")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("node").alias("pivot"),
+            F.bit_xor(F.xxhash64("node")).alias("fingerprint"),
+            F.ceil(F.sum("weight")).alias("blocks"),
+        )
+        .where(F.col("size") > 1)
+        .groupBy("size", "pivot", "fingerprint")
+        .agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
+        .select("group", "blocks", "pivot")
+    )
+
+
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """Every member in the tile of its own block, and the pivot in those of all blocks."""
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(own_block)
+    return members.withColumn("block", F.explode(blocks)).withColumn("partner", F.col("block"))
+
+
+def _groups_with_strays(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Their members, each with ``is_stray``, and with the blocks that either kind fills."""
+    # A forest links each node to the smallest of its tree, and none is smaller than the pivot.
+    marked = materialize(
+        members.join(links.toDF("group", "node", "root"), ["group", "node"], "left")
+        .withColumn("is_stray", ~F.col("root").eqNullSafe(F.col("pivot")))
+        .drop("root", "pivot", "blocks")
+    )
+    sizes = marked.groupBy("group").agg(
+        F.expr("ceil(sum(weight) FILTER (WHERE is_stray))").alias("stray_blocks"),
+        F.expr("ceil(sum(if(is_stray, 0, weight)))").alias("settled_blocks"),
+    )
+    return lookup(marked, sizes.where(F.col("stray_blocks") > 0), "group", row_id="node")
+
+
+def _against_strays(members: DataFrame) -> DataFrame:
+    """Every member in the tiles of its block with each block of strays, which come first."""
+    draw, strays, is_stray = F.xxhash64("node"), F.col("stray_blocks"), F.col("is_stray")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(
+        strays + F.pmod(draw, "settled_blocks")
+    )
+    partners = strays + F.when(is_stray, F.col("settled_blocks")).otherwise(0)
+    return members.withColumn("block", block).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), partners - 1))
+    )
+
+
+def _compare(members: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
+    """The forest of each tile, which holds the rows of a ``block`` and of its ``partner``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         forests = (_spanning_forest(tile, matcher(tile)) for tile in _tiles(batches))
-        for several in itertools.batched(forests, 4096):
-            yield list(np.unique(np.concatenate(several, axis=1), axis=1))
+        for several in itertools.batched(forests, _TILES_PER_BATCH):
+            yield list(np.concatenate(several, axis=1))
 
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tiled = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", low * F.col("blocks") + high)
+        members.withColumn("tile", F.shiftleft(low, 32) + high)
         .withColumn("side", F.signum(F.col("block") - F.col("partner")).cast("tinyint"))
-        .drop("block", "partner", "blocks")
+        .drop("block", "partner", "weight")
         .repartition(shuffle_partitions(members.sparkSession), "group", "tile")
         .sortWithinPartitions("group", "tile", "side", "node")
     )
-    return map_batches(tiled, link, "source bigint, target bigint")
+    return map_batches(tiled, link, "group bigint, source bigint, target bigint")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,4 +148,4 @@ def _spanning_forest(tile: pa.RecordBatch, matches: Matcher) -> np.ndarray:
         if len(apart) and len(found := matches(row, apart)):
             joined = np.append(roots[found], roots[row])
             roots[np.isin(roots, joined)] = joined.min()
-    return np.stack([nodes, roots])[:, nodes != roots]
+    return np.stack([tile["group"].to_numpy(), nodes, roots])[:, nodes != roots]
