@@ -6,7 +6,8 @@
 3. Within each family, the same estimate picks the pairs whose full sets are compared.
 
 Steps 2 and 3 run in tiles of bounded size and return spanning forests. So no bucket or family is
-too large, none is cut short, and no table ever holds the pairs of a group.
+too large, none is cut short, and no table ever holds the pairs of a group. A Bloom filter keeps
+most texts that belong to no family out of the shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from forumweave.llm.tiles import Matcher, link_in_tiles
 from forumweave.operators.frames import first_per_group
 from forumweave.operators.graph import connected_components
 from forumweave.operators.joins import lookup
+from forumweave.operators.sieve import sieve
 from forumweave.storage.scratch import materialize
 
 # How many standard errors an estimate may lie below the threshold and still be checked.
@@ -132,7 +134,9 @@ def _confirmed_links(
     families: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     def with_texts(members: DataFrame) -> DataFrame:
-        single = first_per_group(texts, ["document"], F.col("document"))
+        key = F.xxhash64("document").alias("key")
+        needed, _ = sieve(texts.select("*", key), members.select(key))
+        single = first_per_group(needed.drop("key"), ["document"], F.col("document"))
         return _with_sketches(members, nodes).join(single, "document")
 
     by_shingles = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1.0))
