@@ -7,7 +7,7 @@
 
 Steps 2 and 3 run in tiles of bounded size and return spanning forests. So no bucket or family is
 too large, none is cut short, and no table ever holds the pairs of a group. A Bloom filter keeps
-most texts that belong to no family out of the shuffle.
+most sketches and texts that no tile needs out of the shuffles.
 """
 
 from __future__ import annotations
@@ -150,7 +150,8 @@ def _confirmed_links(
 
 
 def _with_sketches(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    return members.join(nodes.select("node", "n_shingles", "registers"), "node")
+    needed, _ = sieve(nodes.select("node", "n_shingles", "registers"), members.select("node"))
+    return members.join(needed, "node")
 
 
 def _sketch(column: pa.Array, similarity: Similarity) -> Columns:
