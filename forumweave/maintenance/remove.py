@@ -16,16 +16,7 @@ from forumweave.schema import PARENT_TABLES, TABLES, Table
 from forumweave.sources.tables import read_warehouse
 from forumweave.storage.scratch import reusable
 from forumweave.storage.store import TableStore
-from forumweave.storage.warehouse import HOLDINGS, holdings
-
-# The reference that says whom or what a row belongs to. The row is deleted along with that.
-OWNING_REFERENCE = {
-    "badges": ("user_id", "users"),
-    "post_links": ("post_id", "posts"),
-    "post_history": ("post_id", "posts"),
-    "comments": ("post_id", "posts"),
-    "votes": ("post_id", "posts"),
-}
+from forumweave.storage.warehouse import HOLDINGS, OWNING_REFERENCE, holdings_without
 
 _SUMMARY = (
     "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, "
@@ -41,8 +32,8 @@ def without_archive(
 ) -> DataFrame:
     """Store the tables without an archive's users, posts and dependent rows; count what changed.
 
-    Other references to the deleted rows become null, so no new reference dangles. The tables forget
-    what the ``source`` folder noted about the archive, so that it can be appended again.
+    Other references to the deleted rows become null, so no new reference dangles. The tables take
+    over the ``source`` folder's notes and mark the archive as removed, so it can be appended again.
     """
     spark = store.spark
     in_archive = F.col("archive_version") == version
@@ -58,8 +49,7 @@ def without_archive(
         return rows.where(~in_archive) if table.has_lineage else rows
 
     def notes_for(name: str) -> dict:
-        held = holdings(source or store, name).items()
-        return {HOLDINGS: {key: entry for key, entry in held if entry["archive"] != version}}
+        return {HOLDINGS: holdings_without(source or store, name, version)}
 
     reduced = store_warehouse(redirected(tables, redirects, remaining), store, notes_for)
     kept = {name: remaining(table, tables[name]) for name, table in TABLES.items()}

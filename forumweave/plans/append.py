@@ -19,7 +19,7 @@ from forumweave.schema import PARENT_TABLES, POSTS, TABLES, USERS, Table
 from forumweave.sources.lines import Dump, LineTable, SomeArchives, content_ids, fingerprint_of
 from forumweave.sources.tables import working_copy
 from forumweave.storage.store import TableStore
-from forumweave.storage.warehouse import HOLDINGS, holdings, key_map
+from forumweave.storage.warehouse import HOLDINGS, OWNING_REFERENCE, holdings, key_map
 
 
 def append_forum(
@@ -73,8 +73,12 @@ def _append_archives(
     tables: Sequence[Table],
     recorded: Sequence[dict[str, int] | None],
 ) -> dict[str, int]:
-    """Add archives to the tables that have no ``recorded`` offsets for them; return the offsets."""
+    """Add archives to the tables that have no ``recorded`` offsets for them; return the offsets.
+
+    Empty offsets mean that the archives were removed, and only the rows that went come back.
+    """
     due = [table for table, own in zip(tables, recorded, strict=True) if not own]
+    emptied = {table.name for table, own in zip(tables, recorded, strict=True) if own == {}}
     offsets = _highest_numbers(store, due)
     for own in filter(None, recorded):
         offsets |= own
@@ -89,10 +93,19 @@ def _append_archives(
     linking_loader(dump, incoming, keep_unresolved=False).load(due)
     for table in due:
         rows = _raise_numbers(incoming.read(table.name), table, offsets)
+        if table.name in emptied:
+            rows = _owned_rows(rows, table)
         store.append(table.name, rows, notes={HOLDINGS: holdings(store, table.name) | added})
     return offsets
 
 
+def _owned_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that go when their archive is removed: users, posts and what belongs to them."""
+    if table.name in OWNING_REFERENCE:
+        return rows.where(F.isnotnull(OWNING_REFERENCE[table.name][0]))
+    return rows if table.has_lineage else rows.limit(0)
+
+
 def _highest_numbers(store: TableStore, tables: Sequence[Table]) -> dict[str, int]:
     numbers = {table.name: (store.read(table.name), "id") for table in tables}
     versions = union_all(store.read(name).select("archive_version") for name in PARENT_TABLES)

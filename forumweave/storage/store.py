@@ -116,7 +116,7 @@ class TableStore:
         previous = self._existing(name)
         whole = self._scan(name, previous)
         hit = affected(whole.withColumn("_file", F.col("_metadata.file_path")))
-        # These are some of the files that the driver has just listed for the scan.
+        # These are some of the files that Spark has just listed for the scan.
         touched = {_within_table(uri) for (uri,) in hit.select("_file").distinct().collect()}
         opened = set(map(_folder_of, touched))
         files = sorted(set(map(_within_table, whole.inputFiles())) - touched)

@@ -18,6 +18,14 @@ from forumweave.storage.store import TableStore
 ISSUE = "issue"
 # The note that lists what was added to a table after its load; each entry names its ``archive``.
 HOLDINGS = "holdings"
+# The reference that says whom or what a row belongs to. The row is removed along with that.
+OWNING_REFERENCE = {
+    "badges": ("user_id", "users"),
+    "post_links": ("post_id", "posts"),
+    "post_history": ("post_id", "posts"),
+    "comments": ("post_id", "posts"),
+    "votes": ("post_id", "posts"),
+}
 
 _DESCRIBES = "describes"
 _LOADED_VERSION = "loaded_version"
@@ -73,3 +81,17 @@ def is_amended(store: TableStore, name: str) -> bool:
 
 def holdings(store: TableStore, name: str) -> dict[str, dict[str, Any]]:
     return store.notes(name).get(HOLDINGS, {})
+
+
+def holdings_without(store: TableStore, name: str, archive: int) -> dict[str, dict[str, Any]]:
+    """The holdings once an archive is removed.
+
+    Its deliveries are forgotten. Its append stays listed, without ``offsets``, because those of its
+    rows that belong to no user or post are still in the table.
+    """
+    removed = {"archive": None, "offsets": {}}
+    return {
+        key: removed if entry["archive"] == archive else entry
+        for key, entry in holdings(store, name).items()
+        if entry["archive"] != archive or "offsets" in entry
+    }

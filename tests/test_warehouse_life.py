@@ -93,6 +93,22 @@ def test_a_removed_archive_can_be_appended_again(spark, warehouse, dump_of):
     assert rows_of(warehouse.read("votes").select("post_id", "user_id")) == [(3, 2), (6, 4)]
 
 
+def test_appending_again_repeats_no_row_that_the_removal_left(spark, warehouse, dump_of):
+    tags, votes = [record(Id=1, TagName="tea", Count=1)], [vote(11, 7), vote(99, 7)]
+    further = dump_of({1: {**FORUM[2], "Tags.xml": tags, "Votes.xml": votes}})
+
+    def sizes():
+        return [warehouse.read(name).count() for name in ("posts", "tags", "votes")]
+
+    append_forum(further, warehouse)
+    assert sizes() == [5, 1, 3]
+    remove_archive(spark, warehouse.root, warehouse.root, archive_version=3)
+    assert sizes() == [3, 1, 2]
+    for _ in range(2):
+        append_forum(further, warehouse)
+        assert sizes() == [5, 1, 3]
+
+
 def test_a_delivery_points_at_appended_changed_and_refreshed_posts(spark, warehouse, dump_of):
     append_forum(dump_of(FORUM), warehouse)
     changes = frame(spark, "post_changes", [change(20), change(10, is_deleted=True)])
