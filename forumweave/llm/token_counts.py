@@ -29,7 +29,7 @@ _IN_PRE_TOKEN = np.arange(256) != _SEPARATOR[0]
 _LONGEST_BROADCAST = 32
 _PROBED_SHARE = 0.05
 _LOT_SIZE = 500
-# The hash only has to tell apart texts of one length under one id.
+# The hash tells apart texts of one length under one id, of which a null id may have very many.
 _DOCUMENT = ("doc_id", "text_hash", "n_bytes")
 
 
@@ -83,7 +83,7 @@ def pre_token_frequencies(texts: DataFrame, definition: str) -> DataFrame:
     return (
         listed.select(
             "doc_id",
-            F.hash("text").alias("text_hash"),
+            F.xxhash64("text").alias("text_hash"),
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
             "listed",
         )

@@ -12,6 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import array
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forumweave.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
@@ -101,6 +102,16 @@ def test_counts_of_odd_rows_with_few_broadcast_pre_tokens(spark, as_if_large, na
     assert in_any_order(counts.collect()) == in_any_order(expected)
 
 
+def test_texts_without_an_id_are_told_apart_where_a_short_hash_is_equal(spark):
+    encode = by_library("word_bpe_49k.json")
+    made_up = spark.range(400_000).selectExpr("md5(string(id)) AS text")
+    alike = made_up.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    texts = [text for row in alike.where("size(texts) > 1").collect() for text in row.texts]
+    documents = corpus(spark, [(None, text) for text in texts])
+    counts = count_tokens(documents, read_vocabulary("word_bpe_49k.json")).collect()
+    assert texts and sorted(row.n_tokens for row in counts) == sorted(map(len, map(encode, texts)))
+
+
 def test_no_documents_have_no_counts(spark):
     assert count_tokens(corpus(spark, []), read_vocabulary("word_bpe_49k.json")).collect() == []
 
