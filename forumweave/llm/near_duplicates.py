@@ -8,6 +8,10 @@
 Steps 2 and 3 run in tiles of bounded size and return spanning forests. So no bucket or family is
 too large, none is cut short, and no table ever holds the pairs of a group. A Bloom filter keeps
 most sketches and texts that no tile needs out of the shuffles.
+
+A passage that very many texts share draws a crowd into one bucket, although they are no near
+copies. Such a bucket becomes a family as it is, and a crowded family is first divided by its rare
+shingles, which loses no link. Each part is then compared with its most typical text first.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from pyspark.sql import functions as F
 from forumweave.llm import hyperminhash
 from forumweave.llm.batches import Columns, with_results
 from forumweave.llm.corpus import document_key
-from forumweave.llm.texts import Texts, Words, owners
-from forumweave.llm.tiles import Matcher, link_in_tiles
+from forumweave.llm.rare_elements import split_by_rare_elements
+from forumweave.llm.texts import Texts, Words, bounds_of, owners
+from forumweave.llm.tiles import Matcher, link_in_tiles, link_whole_groups
 from forumweave.operators.frames import first_per_group
 from forumweave.operators.graph import connected_components
 from forumweave.operators.joins import lookup
@@ -121,12 +126,16 @@ def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         keys = hyperminhash.band_keys(_registers(column), width)
         return [pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])]
 
-    banded = with_results(nodes, "registers", bands, "bands array<bigint>")
+    # A set that one more shingle would take below the threshold is similar to no other set. Such
+    # small ones have few possible sketches, and would fill buckets by chance.
+    can_link = 100 * F.col("n_shingles") >= similarity.percent * (F.col("n_shingles") + 1)
+    banded = with_results(nodes.where(can_link), "registers", bands, "bands array<bigint>")
     entries = materialize(banded.select("node", F.explode_outer("bands").alias("group")))
     return link_in_tiles(
         entries.withColumn("weight", F.lit(1 / similarity.block_sets)),
         functools.partial(_with_sketches, nodes=nodes),
         functools.partial(_by_estimate, similarity=similarity),
+        link_whole_groups,
     )
 
 
@@ -139,14 +148,31 @@ def _confirmed_links(
         single = first_per_group(needed.drop("key"), ["document"], F.col("document"))
         return _with_sketches(members, nodes).join(single, "document")
 
+    def link_in_parts(crowds: DataFrame) -> DataFrame:
+        shingles = materialize(_shingles(with_texts(crowds), similarity.shingle_words))
+        parts = split_by_rare_elements(shingles, similarity.percent)
+        regrouped = crowds.drop("group").join(parts.withColumnRenamed("component", "group"), "node")
+        return link_in_tiles(materialize(regrouped), with_texts, matcher, pivot_by="typicality")
+
+    matcher = functools.partial(_by_full_sets, similarity=similarity)
     by_shingles = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1.0))
     weight = F.greatest(by_shingles, F.lit(1 / similarity.block_sets))
     members = families.toDF("node", "group").join(nodes, "node")
-    return link_in_tiles(
-        materialize(members.select("node", "group", "document", weight.alias("weight"))),
-        with_texts,
-        functools.partial(_by_full_sets, similarity=similarity),
-    )
+    weighed = materialize(members.select("node", "group", "document", weight.alias("weight")))
+    return link_in_tiles(weighed, with_texts, matcher, link_in_parts)
+
+
+def _shingles(members: DataFrame, width: int) -> DataFrame:
+    """One ``element`` per shingle of each member's text. Different groups share none."""
+
+    def hashes(column: pa.Array) -> Columns:
+        sets = hyperminhash.shingle_sets(_words(column), width)
+        bounds = bounds_of(np.array(list(map(len, sets))))
+        return [pa.LargeListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))]
+
+    hashed = with_results(members, "text", hashes, "hashes array<bigint>", _CHUNK_BYTES)
+    listed = hashed.select("node", "group", "n_shingles", F.explode_outer("hashes").alias("hash"))
+    return listed.selectExpr("node", "n_shingles AS size", "xxhash64(group, hash) AS element")
 
 
 def _with_sketches(members: DataFrame, nodes: DataFrame) -> DataFrame:

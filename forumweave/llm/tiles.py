@@ -6,7 +6,8 @@ members as all of its matching pairs would.
 
 Each block is first compared with itself and with one member that all blocks get, the pivot. Those
 that this connects to the pivot are settled: they need not meet each other. Only the rest, the
-strays, then meet every block. So a group of near copies takes linear work however large it is.
+strays, then meet every block. So a group of near copies takes linear work however large it is. A
+crowd, which is a group with many strays, would not, and the caller can connect it in another way.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.llm.batches import Columns, map_batches
@@ -27,39 +28,58 @@ from forumweave.storage.sizes import shuffle_partitions
 type Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 _TILES_PER_BATCH = 4096
+# Each block of strays costs one more copy of its group. With more than these, a group is a crowd.
+_MOST_STRAY_BLOCKS = 8
 
 
 def link_in_tiles(
     members: DataFrame,
     load: Callable[[DataFrame], DataFrame],
     matcher: Callable[[pa.RecordBatch], Matcher],
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    pivot_by: str | None = None,
 ) -> DataFrame:
     """Links from ``source`` to ``target`` that connect all matching members of each group.
 
     A member has a ``node``, a ``group``, and a ``weight``: the share of a block that it fills.
     ``load`` adds to members the columns by which they are compared. Given the rows of a tile,
     ``matcher`` returns a function that picks, from several rows, those that match one row. Rows
-    that are connected already are not asked about.
+    that are connected already are not asked about. If ``link_crowds`` is given, it gets all members
+    of the crowds and returns their links. A group's pivot is its member with the highest value in
+    the column ``pivot_by``, or else its smallest node; that choice only affects speed.
     """
-    placed = materialize(lookup(members, _groups(members), "group", row_id="node"))
-    links = materialize(_compare(_around_pivots(load(placed)), matcher))
+    pivot = F.max(F.struct(pivot_by, "node"))["node"] if pivot_by else F.min("node")
+    placed = materialize(lookup(members, _groups(members, pivot), "group", row_id="node"))
+    forests = materialize(_compare(_around_pivots(load(placed)), matcher))
+    links = forests.drop("group")
 
     divided = placed.where((F.col("blocks") > 1) & (F.col("node") != F.col("pivot")))
     if divided.isEmpty():
         return links
-    unfinished = materialize(_groups_with_strays(divided, links))
+    unfinished = materialize(_groups_with_strays(divided, forests))
+    in_crowd = F.col("stray_blocks") > _MOST_STRAY_BLOCKS
+    if link_crowds and not unfinished.where(in_crowd).isEmpty():
+        links = links.unionByName(link_crowds(unfinished.where(in_crowd).select(*members.columns)))
+        unfinished = unfinished.where(~in_crowd)
     if unfinished.isEmpty():
         return links
-    return links.union(_compare(_against_strays(load(unfinished)), matcher))
+    return links.union(_compare(_against_strays(load(unfinished)), matcher).drop("group"))
 
 
-def _groups(members: DataFrame) -> DataFrame:
+def link_whole_groups(members: DataFrame) -> DataFrame:
+    """Links that connect all members of each group, whether they match or not."""
+    firsts = members.groupBy("group").agg(F.min("node").alias("target"))
+    linked = lookup(members, firsts, "group", row_id="node").where("node != target")
+    return linked.select(F.col("node").alias("source"), "target")
+
+
+def _groups(members: DataFrame, pivot: Column) -> DataFrame:
     """The ``blocks`` and ``pivot`` of each group of several members, and of equal groups once."""
     return (
         members.groupBy("group")
         .agg(
             F.count("*").alias("size"),
-            F.min("node").alias("pivot"),
+            pivot.alias("pivot"),
             F.bit_xor(F.xxhash64("node")).alias("fingerprint"),
             F.ceil(F.sum("weight")).alias("blocks"),
         )
@@ -80,11 +100,11 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 def _groups_with_strays(members: DataFrame, links: DataFrame) -> DataFrame:
     """Their members, each with ``is_stray``, and with the blocks that either kind fills."""
-    # A forest links each node to the smallest of its tree, and none is smaller than the pivot.
+    # A forest links each node to the first of its tree, and the pivot comes first in its tiles.
     marked = materialize(
         members.join(links.toDF("group", "node", "root"), ["group", "node"], "left")
         .withColumn("is_stray", ~F.col("root").eqNullSafe(F.col("pivot")))
-        .drop("root", "pivot", "blocks")
+        .drop("root", "blocks")
     )
     sizes = marked.groupBy("group").agg(
         F.expr("ceil(sum(weight) FILTER (WHERE is_stray))").alias("stray_blocks"),
@@ -119,7 +139,7 @@ def _compare(members: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]) -
         .withColumn("side", F.signum(F.col("block") - F.col("partner")).cast("tinyint"))
         .drop("block", "partner", "weight")
         .repartition(shuffle_partitions(members.sparkSession), "group", "tile")
-        .sortWithinPartitions("group", "tile", "side", "node")
+        .sortWithinPartitions("group", "tile", "side", F.col("node") != F.col("pivot"), "node")
     )
     return map_batches(tiled, link, "group bigint, source bigint, target bigint")
 
@@ -141,11 +161,11 @@ def _spanning_forest(tile: pa.RecordBatch, matches: Matcher) -> np.ndarray:
     """Compare a tile's first block with its second, or its only block with itself."""
     nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
     in_first_block = np.count_nonzero(sides < 0)
-    roots = nodes.copy()
+    roots = np.arange(len(nodes))
     for row in range(in_first_block if sides[0] else len(nodes) - 1):
         start = max(row + 1, in_first_block)
         apart = start + np.flatnonzero(roots[start:] != roots[row])
         if len(apart) and len(found := matches(row, apart)):
             joined = np.append(roots[found], roots[row])
             roots[np.isin(roots, joined)] = joined.min()
-    return np.stack([tile["group"].to_numpy(), nodes, roots])[:, nodes != roots]
+    return np.stack([tile["group"].to_numpy(), nodes, nodes[roots]])[:, nodes != nodes[roots]]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from forumweave.definitions import definition
-from forumweave.llm import hyperminhash
+from forumweave.llm import hyperminhash, tiles
 from forumweave.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from forumweave.llm.queries import near_duplicate_components
 from tests.comparing import assert_same, run_sql
@@ -64,6 +64,49 @@ def test_components_equal_all_pairs_in_groups_of_many_blocks(spark, as_if_large)
     assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, 85)
 
 
+@pytest.fixture
+def rows_in_tiles(monkeypatch):
+    """How many rows each pass over tiles has held."""
+    counts, compare = [], tiles._compare
+
+    def counting(members, matcher):
+        counts.append(members.count())
+        return compare(members, matcher)
+
+    monkeypatch.setattr(tiles, "_compare", counting)
+    return counts
+
+
+def test_a_crowd_around_one_passage_is_divided_without_losing_a_link(spark, rows_in_tiles):
+    draw = random.Random(3)
+    passage = prose(draw, 160)
+    texts = [f"{passage} {prose(draw, draw.randint(20, 40))}" for _ in range(400)]
+    texts += [edited(draw, text, 1) for text in texts[:15]]
+    texts += [f"{passage} {prose(draw, length)}" for length in (9, 10, 12)]
+    draw.shuffle(texts)
+    similarity = Similarity(percent=85, block_sets=8)
+    found = find_near_duplicates(corpus(spark, enumerate(texts)), similarity)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, 85)
+    assert rows_in_tiles[-1] < 2 * len(texts)
+
+
+def test_copies_that_are_near_only_their_original_are_read_about_once(spark, rows_in_tiles):
+    draw = random.Random(4)
+    original = prose(draw, 150)
+    texts = [*(edited(draw, original, 2) for _ in range(200)), original]
+    similarity = Similarity(percent=85, block_sets=8)
+    found = find_near_duplicates(corpus(spark, enumerate(texts)), similarity)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, 85)
+    assert rows_in_tiles[-1] < 2 * len(texts)
+
+
+def test_sets_too_small_to_be_similar_stay_out_of_the_buckets(spark, rows_in_tiles):
+    texts = [*(f"reply number {id}" for id in range(2000)), "a b c d e f g h", "a b c d e f g h i"]
+    found = find_near_duplicates(corpus(spark, enumerate(texts)))
+    assert [tuple(row) for row in found.where("NOT kept").collect()] == [(2001, 5, 2000, False)]
+    assert rows_in_tiles == [2, 2]
+
+
 @pytest.mark.parametrize("shared", [0, 10_000])
 def test_estimates_are_corrected_for_chance_matches(shared):
     draw, estimates = np.random.default_rng(0), []
