@@ -11,6 +11,7 @@ from forumweave.jobs import JOBS
 from forumweave.operators.ordered import number_rows
 from forumweave.session import changed_settings
 from forumweave.sources.tables import read_table
+from tests.building import question, write_folder
 
 READING = [
     name for name, job in JOBS.items() if re.search(r"reports|history|audits", job.__module__)
@@ -76,6 +77,18 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_data, caps
     assert "row_number(), 50, Partial" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"), [("tag_cooccurrence", 60), ("tag_association_rules", 120)]
+)
+def test_a_tag_that_goes_with_all_others_is_spread_over_tasks(
+    spark, tmp_path, as_if_large, capsys, name, rows
+):
+    posts = [question(id, tags=f"|common|rare-{id % 60}|") for id in range(300)]
+    result = JOBS[name](spark, write_folder(tmp_path / "data", posts=posts))
+    assert re.search(r"hashpartitioning\((tag1|antecedent)#\d+, _salt#", plan_of(result, capsys))
+    assert result.count() == rows
+
+
 def test_keys_are_issued_by_many_tasks(spark, sample_data):
     votes = read_table(spark, sample_data, "votes")
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
