@@ -1,6 +1,7 @@
 """The pipeline: what each stage decides, and that later stages see it."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ def test_stages_take_odd_rows_and_keep_clashing_columns(spark, name, rows_left):
     assert len(kept) == rows_left and set(kept) <= set(docs.collect())
 
 
+def test_the_last_stage_packs_every_odd_row_whole(spark):
+    docs = with_clashing_columns(corpus(spark, odd_rows()))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(id for id, _ in odd_rows())
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     planted(spark)[0].limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
