@@ -8,7 +8,6 @@ UTF-8, since a character may be split over several tokens.
 
 from __future__ import annotations
 
-import array
 import base64
 import functools
 import itertools
@@ -24,11 +23,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from forumweave.llm.batches import Columns, with_results
-from forumweave.llm.texts import MEMO_SIZE, SegmentMemo, Texts, bounds_of, lists, owners
+from forumweave.llm.memo import SegmentMemo
+from forumweave.llm.texts import Texts, bounds_of, lists, owners
 
 # Encoding needs some twenty bytes of working memory for each byte of text.
 ENCODED_AT_ONCE = 2**20
 
+# The library takes about as long to begin an input as to encode a word.
+_SEGMENTS_PER_INPUT = 256
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -44,22 +46,24 @@ class ByteVocabulary:
     """A byte-level BPE tokenizer, as the JSON ``definition`` that ``tokenizers`` reads.
 
     It must split texts by the usual pattern (contractions, letters, digits, other characters and
-    white space, each with one leading space), and leave them unchanged otherwise. A worker
-    remembers the ids of ``memo_size`` segments, which trades memory for speed and changes no id.
+    white space, each with one leading space), and leave them unchanged otherwise. Every byte must
+    have a token.
     """
 
     definition: str
-    memo_size: int = MEMO_SIZE
 
     def __post_init__(self) -> None:
         parts = json.loads(self.definition)
         splitter = parts["pre_tokenizer"] or {}
         is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         takes_spaces = any(
-            token["rstrip"] or len(token["content"].split()) != 1 for token in parts["added_tokens"]
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            for token in parts["added_tokens"]
         )
         if not is_usual or splitter["add_prefix_space"] or parts["normalizer"] or takes_spaces:
             raise ValueError("not a plain byte-level tokenizer with the usual split pattern")
+        if not parts["model"]["vocab"].keys() >= set(byte_characters()):
+            raise ValueError("the vocabulary lacks some bytes")
 
     @classmethod
     def from_ranks(cls, rank_file: str) -> ByteVocabulary:
@@ -81,19 +85,19 @@ class ByteVocabulary:
 
     def codec(self) -> Codec:
         """The loaded tokenizer, which a worker keeps from task to task."""
-        return _load(self.definition, self.memo_size)
+        return _load(self.definition)
 
 
 class Codec:
     """Encodes and decodes chunks. Text ``i`` has the ids from ``bounds[i]`` to the next bound."""
 
-    def __init__(self, definition: str, memo_size: int) -> None:
+    def __init__(self, definition: str) -> None:
         # A task has one core, and each further thread would keep a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._segment_ids = SegmentMemo(self._encode_segments, memo_size)
+        self._segment_ids = SegmentMemo(self._encode_segments)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds."""
@@ -113,9 +117,15 @@ class Codec:
         start = begun[tokens.bounds[:-1] + 1] - 1 - before_text
         return lists(bounds, start=start, end=begun[tokens.bounds[1:]] - before_text)
 
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [array.array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_segments(self, strings: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Each segment's ids as bytes. Tokens spell their input, which tells where each ends."""
+        segments, found = Texts.of(strings), []
+        for text in segments.joined(_SEGMENTS_PER_INPUT).to_arrow().to_pylist():
+            encoded = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            found.append(np.array(encoded[0].ids, np.int32))
+        ids = np.concatenate(found)
+        bounds = np.searchsorted(self._tokens(ids).bounds, segments.bounds)
+        return Texts(ids.view(np.uint8), ids.itemsize * bounds).to_arrow()
 
     def _tokens(self, ids: np.ndarray) -> Texts:
         unknown = len(self._token_bytes) - 1
@@ -134,8 +144,8 @@ class Codec:
 
 
 @functools.lru_cache(maxsize=1)
-def _load(definition: str, memo_size: int) -> Codec:
-    return Codec(definition, memo_size)
+def _load(definition: str) -> Codec:
+    return Codec(definition)
 
 
 def encode_texts(

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-# So many remembered segments take about 80 MB in each worker.
-MEMO_SIZE = 690_000
-
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _MAY_BE_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -71,50 +66,29 @@ class Texts:
 
         No token of a tokenizer that splits at spaces reaches across such a cut.
         """
-        data = self.data
-        spaces = np.flatnonzero(data <= ord(" "))
-        spaces = spaces[_IN_WORD.take(data[spaces]) == 0]
-        last, before = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-        ends_word = np.where(last < 0x80, last > ord(" "), ~_MAY_BE_IN_WIDE_SPACE.take(before))
-        begins = np.zeros(len(data), bool)
-        begins[spaces[ends_word]] = begins[self._heads] = True
+        low = np.flatnonzero(self.data <= ord(" "))
+        begins = np.zeros(len(self.data), bool)
+        begins[low[self._is_cut(low)]] = begins[self._heads] = True
         starts = np.flatnonzero(begins)
-        return _encode(data, starts, np.searchsorted(starts, self.bounds))
+        return _encode(self.data, starts, np.searchsorted(starts, self.bounds))
+
+    def joined(self, most: int) -> Texts:
+        """The same bytes with up to ``most`` texts as one, where ``segments`` would cut anyway."""
+        starts = self._heads
+        stays = ~self._is_cut(starts)
+        stays[::most] = True
+        return Texts(self.data, np.append(starts[stays], len(self.data)))
+
+    def _is_cut(self, places: np.ndarray) -> np.ndarray:
+        here, last, before = (self.data.take(places - back, mode="clip") for back in range(3))
+        ends_word = np.where(last < 0x80, last > ord(" "), ~_MAY_BE_IN_WIDE_SPACE.take(before))
+        return ends_word & ~_IN_WORD.take(here)
 
     @property
     def _heads(self) -> np.ndarray:
         return self.bounds[self.bounds < len(self.data)]
 
 
-class SegmentMemo:
-    """A costly mapping from segments to bytes that remembers its results for short segments.
-
-    Frequent segments tend to come first, so once it is full it keeps what it has.
-    """
-
-    LONGEST = 32
-
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = MEMO_SIZE
-    ) -> None:
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, segments: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        keys = segments.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, keys))
-        missing = [index for index, value in enumerate(values) if value is None]
-        for group in itertools.batched(missing, 1024):
-            computed = self._compute([keys[index].decode(errors="replace") for index in group])
-            has_room = len(self._known) < self._capacity
-            for index, value in zip(group, computed, strict=True):
-                values[index] = value
-                if has_room and len(keys[index]) <= self.LONGEST:
-                    self._known[keys[index]] = value
-        return pa.array(values, pa.large_binary())
-
-
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each item, the number of the range that it lies in."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

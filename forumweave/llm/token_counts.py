@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forumweave.llm.batches import Columns, with_results
-from forumweave.llm.texts import SegmentMemo, Texts, Words, lists
+from forumweave.llm.memo import SegmentMemo
+from forumweave.llm.texts import Texts, Words, lists
 from forumweave.operators.frames import top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.storage.scratch import materialize
@@ -127,9 +128,7 @@ class _Stages:
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._model = tokenizer.model
-        self._segment_pre_tokens = SegmentMemo(
-            lambda segments: (_SEPARATOR.join(self._pre_tokens(segment)) for segment in segments)
-        )
+        self._segment_pre_tokens = SegmentMemo(self._split_segments)
 
     def check_splits_at_spaces(self) -> None:
         segments = ["One.", "\n\ntwo", " three,", "  4", "\tfive", " "]
@@ -151,6 +150,10 @@ class _Stages:
         encode = self._model.tokenize
         return [[1 if word in self._special else len(encode(word)) for word in column.to_pylist()]]
 
+    def _split_segments(self, segments: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        split = map(self._pre_tokens, segments.to_numpy(zero_copy_only=False))
+        return pa.array(list(map(_SEPARATOR.join, split)), pa.large_binary())
+
     def _pre_tokens(self, segment: str) -> list[bytes]:
         found = []
         for part in self._special_pattern.split(segment):
