@@ -31,6 +31,7 @@ ENCODED_AT_ONCE = 2**20
 
 # The library takes about as long to begin an input as to encode a word.
 _SEGMENTS_PER_INPUT = 256
+_MEMO_BYTES = 2**24
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -97,7 +98,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._segment_ids = SegmentMemo(self._encode_segments)
+        self._segment_ids = SegmentMemo(self._encode_segments, _MEMO_BYTES)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds."""
