@@ -28,6 +28,9 @@ _NODES = """
     is_entry boolean
 """
 _MATCHES = "query_id bigint, vec_id bigint, score double"
+# Each block takes a copy of the index and each shard one of the queries. The sum of the two is
+# least if blocks are about as large as shards.
+_BLOCK_SIZE = 12_000
 _QUERIES_AT_ONCE = 256
 _MOST_TASKS = 200_000
 
@@ -67,7 +70,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 128, block_size: int = 2_048
+    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 128, block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """The ``k`` rows of largest inner product found for each query, other than its own id.
 
@@ -87,7 +90,7 @@ def search_index(
 
 
 def search_exactly(
-    index: DataFrame, queries: DataFrame, k: int, *, block_size: int = 2_048
+    index: DataFrame, queries: DataFrame, k: int, *, block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """What ``search_index`` would give if it compared each query with every row."""
 
