@@ -15,7 +15,7 @@ from forumweave.llm.neighbours import build_index, search_index
 from forumweave.llm.packing import SequenceShape, pack_documents
 from forumweave.llm.repetition import judge_repetition
 from forumweave.llm.token_counts import count_tokens
-from forumweave.llm.toxicity import score_toxicity, train_toxicity_model
+from forumweave.llm.toxicity import score_toxicity, toxic_share, train_toxicity_model
 
 CONTEXT_LENGTH = 2048
 END_OF_DOCUMENT = 1
@@ -35,12 +35,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the ``held_out`` fifth.
 
-    The toxic share of the other labelled documents is the class prior.
+    The toxic share of the other labelled documents, equal texts counted once, is the class prior.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = fold(5).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = toxic_share(documents, labels)
     model = train_toxicity_model(documents.where(~held_out), labels.where("toxic = 1"), prior)
     predicted = (F.col("score") >= 0.5).cast("int")
     return score_toxicity(documents, model).select(

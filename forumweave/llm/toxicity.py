@@ -7,6 +7,7 @@ is where a model would begin to learn its few examples by heart.
 
 The features are words and word stems. Spark counts them over the whole corpus to find those that
 the confirmed documents hold unusually often, and a linear model over these is fitted in numpy.
+Equal texts count once throughout, as a copy says nothing new about its words.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumweave.llm.adam import Adam
 from forumweave.llm.batches import Columns, chunks, map_batches, with_results
 from forumweave.llm.texts import Texts, Words, lists
+from forumweave.operators.sieve import fetch, sieve
 from forumweave.storage.scratch import materialize
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -65,6 +67,14 @@ class _Features(NamedTuple):
         return scores.mean(), np.append(by_weight, slopes.sum())
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts that have a ``toxic`` label; 0 if there are none."""
+    hashes = documents.select("doc_id", F.xxhash64("text").alias("hash"))
+    labelled = hashes.join(labels.select("doc_id", "toxic"), "doc_id")
+    by_text = labelled.groupBy("hash").agg(F.max("toxic").alias("toxic"))
+    return by_text.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train_toxicity_model(
     documents: DataFrame,
     confirmed: DataFrame,
@@ -72,28 +82,22 @@ def train_toxicity_model(
     *,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_candidates: int = 200_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the ``documents``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
-    ``prior`` is the toxic share of all documents. The model is fitted to at most ``max_confirmed``
-    confirmed and ``max_unlabelled`` arbitrary documents, drawn by hash. It uses at most
-    ``max_terms`` of the ``max_candidates`` terms that the confirmed ones hold most often.
+    ``prior`` is the toxic share of the distinct texts. All of them are screened, and every term
+    that sets the confirmed ones apart is used. The weights are fitted to at most ``max_confirmed``
+    confirmed and ``max_unlabelled`` arbitrary distinct texts, drawn by hash.
 
-    Null and unknown ids confirm nothing, and repeated ones count once. Without a confirmed
-    document, or a term that sets them apart, the model gives every text the prior as its score.
+    A text is confirmed if any of its copies is. Null and unknown ids confirm nothing, and repeated
+    ones count once. Without a confirmed document, or a term that sets them apart, the model gives
+    every text the prior as its score.
     """
-    texts = documents.select("doc_id", "text")
-    ids = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_confirmed)
-    positives = materialize(texts.join(F.broadcast(ids), "doc_id", "left_semi"))
+    ids = materialize(confirmed.select("doc_id").distinct())
+    with_copies = fetch(documents.select("doc_id", "text"), ids, row_id="text")
+    positives, texts = materialize(with_copies.select("text").distinct()), _each_once(documents)
     n_positives, n_texts = positives.count(), texts.count()
-
-    candidates, in_positives = _frequent_terms(positives, max_candidates)
-    in_corpus = _document_counts(texts, candidates)
-    evidence = _excess(in_positives, in_corpus, n_positives / max(n_texts, 1))
-    best = np.argsort(-evidence, kind="stable")[:max_terms]
-    terms = candidates.take(best[evidence[best] >= _MIN_EVIDENCE])
+    terms = _telling_terms(positives, texts, n_positives / max(n_texts, 1))
 
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     if not len(terms):
@@ -112,7 +116,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(column: pa.Array) -> Columns:
-        return [_features(column, model.terms).scores(model.weights, model.bias)]
+        return [_features(_words(column), model.terms).scores(model.weights, model.bias)]
 
     return with_results(documents, "text", score, "score double")
 
@@ -141,59 +145,54 @@ def _minimise_risk(
     return weights, float(bias[0])
 
 
-def _frequent_terms(texts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that most of the texts hold, and how many texts hold each."""
+def _each_once(documents: DataFrame) -> DataFrame:
+    """The distinct values of ``text``. Only those that may have a copy are shuffled."""
+    hashed = documents.select("text", F.xxhash64("text").alias("hash"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    maybe_copies, single = sieve(hashed, materialize(repeated))
+    return single.select("text").union(materialize(maybe_copies.select("text").distinct()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for column in _text_chunks(batches):
-            terms = _terms_of(Texts.of(column).words(_IN_WORD)).drop_null().unique()
-            yield [terms, np.bincount(_features(column, terms).terms, minlength=len(terms))]
-
-    frequent = (
-        map_batches(texts.select("text"), count, "term string, texts bigint")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") > 1)
-        .orderBy(F.desc("texts"), "term")
-        .limit(limit)
-        .toArrow()
-    )
-    return frequent["term"].combine_chunks().cast(pa.large_string()), frequent["texts"].to_numpy()
+
+def _telling_terms(positives: DataFrame, texts: DataFrame, share: float) -> pa.Array:
+    """All terms that the ``positives``, a ``share`` of the ``texts``, hold unusually often."""
+    hits, trials = _term_counts(positives, "hits"), _term_counts(texts, "trials")
+    evidence = _excess(F.col("hits"), F.col("trials"), share)
+    telling = hits.join(trials, "term").where(evidence >= _MIN_EVIDENCE).select("term").toArrow()
+    return telling["term"].cast(pa.large_string()).combine_chunks().sort()
 
 
-def _document_counts(texts: DataFrame, terms: pa.Array) -> np.ndarray:
-    """How many of all texts hold each term. A task adds up its own before the shuffle."""
+def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    """Every ``term``, and under ``name`` how many of the texts hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(len(terms), np.int64)
-        for column in _text_chunks(batches):
-            counts += np.bincount(_features(column, terms).terms, minlength=len(terms))
-        yield [np.flatnonzero(counts), counts[counts > 0]]
+        for words in map(_words, _text_chunks(batches)):
+            terms = _terms_of(words).drop_null().unique()
+            yield [terms, np.bincount(_features(words, terms).terms, minlength=len(terms))]
 
-    counted = map_batches(texts.select("text"), count, "term bigint, texts bigint")
-    totals = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["texts"].to_numpy(), len(terms))
+    counted = map_batches(texts, count, "term string, texts bigint")
+    return counted.groupBy("term").agg(F.sum("texts").alias(name))
 
 
-def _excess(hits: np.ndarray, trials: np.ndarray, share: float) -> np.ndarray:
+def _excess(hits: Column, trials: Column, share: float) -> Column:
     """The G statistic of ``hits`` in ``trials`` where they are more than the expected share."""
 
-    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    def part(seen: Column, expected: Column) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1e-9)) / F.greatest(expected, F.lit(1e-9)))
 
     expected = trials * share
-    return 2 * (part(hits, expected) + part(trials - hits, trials - expected)) * (hits > expected)
+    statistic = 2 * (part(hits, expected) + part(trials - hits, trials - expected))
+    return F.when(hits > expected, statistic).otherwise(0.0)
 
 
 def _sample(texts: DataFrame, count: int, limit: int, terms: pa.Array) -> _Features:
-    """The features of at most ``limit`` of ``count`` texts."""
+    """The features of at most ``limit`` of ``count`` distinct texts."""
 
     def describe(column: pa.Array) -> Columns:
-        found = _features(column, terms)
+        found = _features(_words(column), terms)
         bounds = np.searchsorted(found.rows, np.arange(found.size + 1))
         return [lists(bounds, term=found.terms, value=found.values)]
 
-    draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(2**52)) / 2**52
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     drawn = texts.withColumn("draw", draw).where(F.col("draw") < limit / count)
     ddl = "features array<struct<term: int, value: double>>"
     described = with_results(drawn, "text", describe, ddl).select("draw", "features")
@@ -203,16 +202,19 @@ def _sample(texts: DataFrame, count: int, limit: int, terms: pa.Array) -> _Featu
     return _Features(len(rows), pc.list_parent_indices(rows).to_numpy(), *entries)
 
 
-def _features(column: pa.Array, terms: pa.Array) -> _Features:
+def _words(column: pa.Array) -> Words:
+    return Texts.of(column).words(_IN_WORD)
+
+
+def _features(words: Words, terms: pa.Array) -> _Features:
     """How often each text holds each term, against the root of its length."""
-    words = Texts.of(column).words(_IN_WORD)
     known = pc.index_in(_terms_of(words), terms).fill_null(-1).to_numpy()
     found = known.reshape(1 + len(_STEM_LENGTHS), len(words.vocabulary)).take(words.ids, axis=1)
     kinds, places = np.nonzero(found >= 0)
     texts = np.searchsorted(words.bounds, places, "right") - 1
     pairs, counts = np.unique(texts << 32 | found[kinds, places], return_counts=True)
     scale = np.sqrt(_SMOOTHING / (_SMOOTHING + np.diff(words.bounds)))
-    return _Features(len(column), pairs >> 32, pairs & 0xFFFFFFFF, counts * scale[pairs >> 32])
+    return _Features(len(scale), pairs >> 32, pairs & 0xFFFFFFFF, counts * scale[pairs >> 32])
 
 
 def _terms_of(words: Words) -> pa.Array:

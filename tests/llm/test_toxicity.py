@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumweave.llm.corpus import read_corpus_table
 from forumweave.llm.queries import toxicity_scores
 from forumweave.llm.toxicity import score_toxicity, train_toxicity_model
+from forumweave.operators.frames import local_table
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 
 INSULTS = ["zorgle", "Flurb!", "«grax»", "wuzzock", "SNÖRK"]
@@ -55,6 +56,48 @@ def test_without_confirmed_documents_the_score_is_the_prior(spark, rows):
     assert scored.first().score == pytest.approx(0.2)
 
 
+def long_rant():
+    """A made-up toxic text, nearly all of whose words are harmless."""
+    return prose(random.Random(5), 1500, "fa ge hi jo vu wa xe yo ca") + " zorgle" * 20
+
+
+def mistakes(spark, model):
+    rows = score_toxicity(corpus(spark, forum(2)), model).collect()
+    return sum((row.score >= 0.5) != (row.doc_id % 5 == 0) for row in rows)
+
+
+def test_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path, either_size):
+    def scores(copies):
+        folder, ids = tmp_path / str(copies), range(2000, 2000 + copies)
+        documents = corpus(spark, forum(1) + list(zip(ids, [long_rant()] * copies)))
+        labels = [(id, int(id % 5 == 0)) for id in range(400)] + [(id, 1) for id in ids[:200]]
+        documents.write.parquet(str(folder / "documents.parquet"))
+        labelled = local_table(spark, labels, "doc_id bigint, toxic int")
+        labelled.write.parquet(str(folder / "labels.parquet"))
+        rows = toxicity_scores(spark, str(folder)).where("doc_id < 2000").collect()
+        return {row.doc_id: row.score for row in rows}
+
+    flooded = scores(500)
+    assert sum((score >= 0.5) != (id % 5 == 0) for id, score in flooded.items()) <= 2
+    assert flooded == pytest.approx(scores(5))
+
+
+def test_no_number_of_stronger_terms_pushes_the_insults_out(spark):
+    rant = long_rant()
+    documents = corpus(spark, forum(1) + [(id, f"{rant} {id}") for id in range(2000, 2200)])
+    confirmed = [(id, None) for id in [*range(0, 1000, 5), *range(2000, 2200)]]
+    model = train_toxicity_model(documents, corpus(spark, confirmed), prior=1 / 3)
+    assert {*rant.split(), "flurb", "grax", "wuzzock", "snörk"} <= set(model.terms.to_pylist())
+    assert mistakes(spark, model) <= 2
+
+
+def test_copies_and_unknown_ids_take_no_place_in_the_samples(spark):
+    documents = corpus(spark, forum(1) + [(id, "zorgle " * 3) for id in range(2000, 22_000)])
+    confirmed = corpus(spark, [(id, None) for id in [*range(0, 300, 5), *range(2000, 30_000)]])
+    model = train_toxicity_model(documents, confirmed, 0.2, max_confirmed=100, max_unlabelled=1100)
+    assert mistakes(spark, model) <= 2
+
+
 def test_held_out_accuracy(spark, sample_data):
     labels = read_corpus_table(spark, sample_data, "labels")
     held_out = toxicity_scores(spark, sample_data).where("held_out").join(labels, "doc_id")
