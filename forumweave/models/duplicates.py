@@ -1,17 +1,18 @@
 """Suggesting the older question that a new one may duplicate.
 
-Moderators close a duplicate against the original: the first question that asked the same. Here
-"the same" has many strengths, each with its own signatures: an equal text, a nearly equal one
-(bands of a MinHash over all its words), an equal title, a title phrase, a pair of tags. Every
-signature has one original, found by an aggregation over all questions, so no signature ever has its
-questions paired with each other and no number of newer questions can hide an old one.
-
-A question's originals are ranked by the sum of the evidence from title, body and tags.
+All older questions are ranked by the sum of the evidence from title, body and tags. Moderators
+close a duplicate against the first question that asked the same, so age decides between equals.
+
+The ranking is exact, though most pairs are never formed. A question has signatures: its text, bands
+of a MinHash over its words, its title, its title phrases, its pairs of tags. The oldest few holders
+of each are its originals, and these set a floor that its best matches must reach. Its commonest
+traits (title words, MinHash values and tags) cannot reach that floor on their own, so it only meets
+the holders of its other traits, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumweave import codes
@@ -23,6 +24,7 @@ from forumweave.operators.frames import computed_once, spread, top_per_group
 from forumweave.operators.joins import lookup
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize
+from forumweave.storage.sizes import shuffle_partitions
 from forumweave.threads import questions_of
 
 LONGEST_PHRASE = 3
@@ -31,6 +33,10 @@ WEIGHTS = {"title": 2, "body": 2, "tags": 1}
 
 _MINHASHES = 32
 _BAND_WIDTH = 4
+_BLOCK_SIZE = 256
+_BITMAP_WORDS = 4
+# Keeps rounding from ruling out a question that is exactly at the floor.
+_SLACK = 1e-9
 
 
 def profiles_of(questions: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def profiles_of(questions: DataFrame) -> DataFrame:
         title.alias("title"),
         tags.alias("tags"),
         F.array_compact(minima).alias("body"),
-        F.xxhash64(title, body, tags).alias("text_id"),
+        F.xxhash64(*map(F.xxhash64, (title, body, tags))).alias("text_id"),
     )
 
 
@@ -78,30 +84,47 @@ def signatures_of(profiles: DataFrame) -> DataFrame:
 
 
 def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFrame:
-    """For each question asked ``since`` then, the best strictly older originals in its archive.
+    """For each question asked ``since`` then, the best strictly older questions in its archive.
 
-    One with the very same words and tags comes first; other ties go to the lower id.
+    One with the very same words and tags comes first; other ties go to the older one, then to the
+    lower id. One that has nothing in common with it is never suggested.
     """
     profiles = materialize(profiles_of(spread(questions_of(posts), "question_id")))
-    signatures, key = signatures_of(profiles), ["archive_version", "signature"]
-    first = F.min(F.struct("asked_at", "question_id")).alias("first")
-    originals = signatures.groupBy(*key).agg(first)
-    asking = signatures.where(F.col("asked_at") >= moment(since))
-    candidates = materialize(
-        lookup(asking, originals, key, row_id="question_id")
-        .where("first.asked_at < asked_at")
-        .selectExpr("question_id", "first.question_id AS suggested_id")
-        .distinct()
+    is_new, key = F.col("asked_at") >= moment(since), ["archive_version", "trait"]
+    # Equal texts tie, so any further copy ranks behind these for every question.
+    first_copies = top_per_group(
+        profiles, ["archive_version", "text_id"], ["asked_at", "question_id"], limit
     )
-
-    described = profiles.select("question_id", F.struct(*WEIGHTS, "text_id"))
+    targets = materialize(_with_bitmaps(_described(first_copies, "old"), "old"))
+    held = _traits_of(targets, "old")
+    holders = materialize(held.groupBy(*key).agg(F.count("*").alias("holders")))
+
+    floors = _floors(profiles, is_new, limit)
+    asking = _described(profiles.where(is_new), "new").join(floors, "question_id", "left")
+    asking = materialize(_with_bitmaps(asking, "new").fillna(0.0, "floor"))
+    counted = lookup(_traits_of(asking, "new").drop("new"), holders, key, row_id="question_id")
+    blocks = F.ceil(F.col("holders") / _BLOCK_SIZE)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    sought = materialize(_rare_traits(counted).select("question_id", *key, every_block))
+
+    wanted = holders.join(sought.select(*key).distinct(), key, "left_semi")
+    offered = (
+        lookup(held, wanted, key, row_id="question_id")
+        .withColumn("block", F.pmod(F.xxhash64("question_id"), blocks))
+        .drop("question_id", "worth", "holders")
+    )
+    # These rows are small but each stands for a block of work, so Spark would use too few tasks.
+    dealt = sought.repartition(shuffle_partitions(posts.sparkSession), "question_id")
+    visits = dealt.join(asking.drop("archive_version"), "question_id")
+    # Spark takes both sides for far smaller than they are, and must not broadcast either.
     pairs = lookup(
-        candidates, described.toDF("suggested_id", "old"), "suggested_id", row_id="question_id"
-    ).join(described.toDF("question_id", "new"), "question_id")
-    evidence = sum(weight * _similarity(part) for part, weight in WEIGHTS.items())
-    order = [F.expr("old.text_id != new.text_id"), evidence.desc(), "suggested_id"]
-    closest = top_per_group(pairs, ["question_id"], order, limit)
-    return closest.select("question_id", "rank", "suggested_id")
+        visits, offered.hint("merge"), [*key, "block"], row_id="question_id", keys_like=sought
+    )
+    may_reach = _most_evidence() + _SLACK >= F.col("floor")
+    # The lambda keeps the join from being generated as one method too long for the JIT compiler.
+    reaches = F.when(may_reach, F.exists(F.array("floor"), lambda floor: _evidence() >= floor))
+    close = pairs.where(F.expr("old.asked_at < new.asked_at") & reaches)
+    return _best(close, limit).select("question_id", "rank", "suggested_id")
 
 
 def duplicate_target_suggestions(
@@ -118,6 +141,99 @@ def duplicate_target_suggestions(
     return mark_hits(suggested, closed)
 
 
+def _described(profiles: DataFrame, name: str) -> DataFrame:
+    """Under ``name``, all that a comparison needs. Each part is a set of traits, as hashes."""
+
+    def traits(part: str) -> Column:
+        hashes = F.transform(part, lambda value: F.xxhash64(F.lit(part), value))
+        return F.array_distinct(hashes).alias(part)
+
+    described = F.struct("question_id", "asked_at", "text_id", *map(traits, WEIGHTS))
+    return profiles.select("archive_version", "question_id", described.alias(name))
+
+
+def _with_bitmaps(described: DataFrame, name: str) -> DataFrame:
+    """Give each part of a description a bitmap, in which each of its traits sets one bit."""
+    for part in WEIGHTS:
+        bitmap = F.expr(
+            f"transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate("
+            f"filter({name}.{part}, trait -> pmod(shiftright(trait, 6), {_BITMAP_WORDS}) = word), "
+            "0L, (bits, trait) -> bits | shiftleft(1L, int(trait & 63))))"
+        )
+        described = described.withColumn(f"{name}_{part}_bits", bitmap)
+    return described
+
+
+def _traits_of(described: DataFrame, name: str) -> DataFrame:
+    """One row per question and ``trait``, with the most evidence that sharing it is ``worth``."""
+
+    def valued(part: str) -> Column:
+        traits = F.col(name)[part]
+        worth = WEIGHTS[part] / (F.lit(_MINHASHES) if part == "body" else F.size(traits))
+        return F.transform(traits, lambda one: F.struct(one.alias("trait"), worth.alias("worth")))
+
+    return described.select("*", F.inline(F.concat(*map(valued, WEIGHTS))))
+
+
+def _floors(profiles: DataFrame, is_new: Column, limit: int) -> DataFrame:
+    """The evidence that ``limit`` of a new question's originals reach, if it has so many."""
+    signatures, key = signatures_of(profiles), ["archive_version", "signature"]
+    by_age = ["asked_at", "question_id"]
+    oldest = top_per_group(signatures, key, by_age, limit)
+    originals = oldest.select(*key, F.struct(*by_age).alias("first"))
+    candidates = materialize(
+        lookup(signatures.where(is_new), originals, key, row_id="question_id")
+        .where("first.asked_at < asked_at")
+        .selectExpr("question_id", "first.question_id AS original_id")
+        .distinct()
+    )
+    old = _described(profiles, "old").selectExpr("question_id AS original_id", "old")
+    new = _described(profiles.where(is_new), "new")
+    pairs = lookup(candidates, old, "original_id", row_id="question_id").join(new, "question_id")
+    last = _best(pairs, limit).where(F.col("rank") == limit)
+    return last.selectExpr("question_id", "evidence AS floor")
+
+
+def _rare_traits(traits: DataFrame) -> DataFrame:
+    """Each question's traits, without the commonest that together stay below its ``floor``."""
+    commonest_first = Window.partitionBy("question_id").orderBy(F.expr("worth / holders"), "trait")
+    summed = traits.withColumn("reach", F.sum("worth").over(commonest_first))
+    return summed.where(F.col("reach") + _SLACK >= F.col("floor"))
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    """Each question's best distinct pairs, by ``rank``. Tasks cut their own before the shuffle."""
+    scored = pairs.select(
+        "question_id",
+        F.expr("old.text_id != new.text_id AS differs"),
+        _evidence().alias("evidence"),
+        "old.asked_at",
+        F.col("old.question_id").alias("suggested_id"),
+    )
+    order = ["differs", F.desc("evidence"), "asked_at", "suggested_id"]
+    rank = F.dense_rank().over(Window.partitionBy("question_id").orderBy(*order))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= limit).distinct()
+
+
+def _most_evidence() -> Column:
+    """A cheap upper bound: each bit in which two bitmaps differ is a trait that is not shared."""
+
+    def most_similarity(part: str) -> Column:
+        differing = sum(
+            F.expr(f"bit_count(old_{part}_bits[{word}] ^ new_{part}_bits[{word}])")
+            for word in range(_BITMAP_WORDS)
+        )
+        sizes = F.size(f"old.{part}") + F.size(f"new.{part}")
+        shared = (sizes - differing) / 2
+        return shared / (_MINHASHES if part == "body" else F.greatest(sizes - shared, F.lit(1)))
+
+    return sum(weight * most_similarity(part) for part, weight in WEIGHTS.items())
+
+
+def _evidence() -> Column:
+    return sum(weight * _similarity(part) for part, weight in WEIGHTS.items())
+
+
 def _similarity(part: str) -> Column:
     """Jaccard's index of a part of two questions; for bodies, as their MinHashes estimate it."""
     old, new = F.col("old")[part], F.col("new")[part]

@@ -1,6 +1,5 @@
 """The models: their accuracy on held-out rows, and their rules on awkward ones."""
 
-import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -166,7 +165,8 @@ def test_most_real_duplicates_are_suggested(spark, sample_data):
     ).where("hit").count() >= 0.5 * real["pairs"]
 
 
-def test_suggestions_equal_a_ranking_of_all_originals(spark, either_size):
+def test_suggestions_equal_a_ranking_of_all_older_questions(spark, either_size, monkeypatch):
+    monkeypatch.setattr("forumweave.models.duplicates._BLOCK_SIZE", 16)
     draw = random.Random(4)
     posts = [
         question(
@@ -182,29 +182,39 @@ def test_suggestions_equal_a_ranking_of_all_originals(spark, either_size):
     def parts(post):
         return tuple((post["title"] or "").split()), tuple(sorted(post["tags"].replace("|", "")))
 
-    def signatures(post):
-        words, tags = parts(post)
-        runs = {words[i : i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1)}
-        wholes = {("title", words), (words, tags)} - {("title", ()), ((), ())}
-        found = runs | wholes | set(itertools.combinations(tags, 2))
-        return {(post["archive_version"], signature) for signature in found}
-
-    def doubt(new, old):
+    def evidence(new, old):
         title, tags = (
             len({*a} & {*b}) / max(len({*a, *b}), 1) for a, b in zip(parts(new), parts(old))
         )
-        return parts(new) != parts(old), -(2 * title + tags), old["id"]
+        return 2 * title + tags
+
+    def doubt(new, old):
+        return parts(new) != parts(old), -evidence(new, old), old["creation_date"], old["id"]
 
-    originals, expected = {}, []
-    for post in sorted(posts, key=lambda post: (post["creation_date"], post["id"])):
-        firsts = [originals.setdefault(signature, post) for signature in signatures(post)]
-        older = {doubt(post, old) for old in firsts if old["creation_date"] < post["creation_date"]}
+    expected = []
+    for post in posts:
+        archive = (old for old in posts if old["archive_version"] == post["archive_version"])
+        alike = (old for old in archive if evidence(post, old))
+        older = {doubt(post, old) for old in alike if old["creation_date"] < post["creation_date"]}
         if post["creation_date"] >= at(8):
             expected += [(post["id"], n, id) for n, (*_, id) in enumerate(sorted(older)[:5], 1)]
     found = closest_older_questions(frame(spark, "posts", posts), str(at(8)), 5)
     assert rows_of(found) == sorted(expected)
 
 
+def test_the_best_match_need_not_be_the_oldest_with_anything_it_shares(spark):
+    titles = ["slow index scan on one very large table", "slow index build", "slow index"]
+    posts = [question(id, hour=id, title=title) for id, title in enumerate(titles)]
+    found = closest_older_questions(frame(spark, "posts", posts), str(at(2)), 5)
+    assert rows_of(found) == [(2, 1, 1), (2, 2, 0)]
+
+
+def test_equal_questions_are_suggested_oldest_first(spark):
+    posts = [question(id, hour=200 - id, title="slow index", body="why") for id in range(200)]
+    found = closest_older_questions(frame(spark, "posts", posts), str(at(200)), 5)
+    assert rows_of(found) == [(0, rank, 200 - rank) for rank in range(1, 6)]
+
+
 def test_an_equal_or_nearly_equal_question_beats_any_number_that_share_a_phrase(spark):
     def asked(id, title, body):
         return question(id, "|a|b|", hour=id, title=f"how to join {title}", body=body)
