@@ -5,10 +5,7 @@ A worker outlives its task, so a task ends by giving the memory that Arrow has p
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forumweave.storage.files import FileSystem
-from forumweave.storage.scratch import scratch_path
+from forumweave.workers import supply_package
 
 type Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_BYTES = 2**22
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).parents[1]
-_supplied_applications: set[str] = set()
 
 
 def with_results(
@@ -93,20 +87,5 @@ def task_schema(spark: SparkSession, ddl: str) -> pa.Schema:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
-    _supply_package(spark)
+    supply_package(spark)
     return to_arrow_schema(StructType.fromDDL(ddl))
-
-
-def _supply_package(spark: SparkSession) -> None:
-    application = spark.sparkContext.applicationId
-    # A library that is itself an archive came through --py-files, and so has been supplied.
-    if application in _supplied_applications or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, _PACKAGE.name, outlive_scope=True)}.zip"
-    FileSystem(spark, path).create_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_applications.add(application)

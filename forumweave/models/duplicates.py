@@ -3,15 +3,19 @@
 All older questions are ranked by the sum of the evidence from title, body and tags. Moderators
 close a duplicate against the first question that asked the same, so age decides between equals.
 
-The ranking is exact, though most pairs are never formed. A question has signatures: its text, bands
-of a MinHash over its words, its title, its title phrases, its pairs of tags. The oldest few holders
-of each are its originals, and these set a floor that its best matches must reach. Its commonest
-traits (title words, MinHash values and tags) cannot reach that floor on their own, so it only meets
-the holders of its other traits, in blocks of bounded size.
+The ranking is exact. Every block of new questions meets every shard of its archive's questions in
+a task, which counts their shared traits (title words, MinHash values and tags) and returns only the
+best few for each. So time grows with the pairs, but disk space only with the questions.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,23 +24,32 @@ from forumweave.functions.tags import tag_list
 from forumweave.functions.text import words
 from forumweave.functions.times import moment
 from forumweave.models.fitting import CUTOFF, mark_hits
+from forumweave.operators.bundles import bundled, compare_bundles
 from forumweave.operators.frames import computed_once, spread, top_per_group
-from forumweave.operators.joins import lookup
+from forumweave.operators.overlaps import Overlaps, few_places
 from forumweave.sources.tables import read_tables
 from forumweave.storage.scratch import materialize
 from forumweave.storage.sizes import shuffle_partitions
 from forumweave.threads import questions_of
 
-LONGEST_PHRASE = 3
 # How much the similarity of each part counts.
 WEIGHTS = {"title": 2, "body": 2, "tags": 1}
 
 _MINHASHES = 32
-_BAND_WIDTH = 4
-_BLOCK_SIZE = 256
-_BITMAP_WORDS = 4
+_BLOCK_SIZE = 2**13
+_SHARD_SIZE = 2**17
+# So many tasks share the shards for a block, and each shuffles one list of matches per question.
+_TASKS_PER_BLOCK = 4
+# Bounds on the evidence are whole numbers of such fractions, which nearly always fit in a byte.
+_STEPS = 40
+# The most promising question in each of so many stretches of a shard helps to set a floor.
+_STRETCHES = 64
 # Keeps rounding from ruling out a question that is exactly at the floor.
 _SLACK = 1e-9
+_MATCHES = (
+    "question_id bigint, differs boolean, evidence double, asked_at timestamp_ntz, "
+    "suggested_id bigint"
+)
 
 
 def profiles_of(questions: DataFrame) -> DataFrame:
@@ -59,72 +72,24 @@ def profiles_of(questions: DataFrame) -> DataFrame:
     )
 
 
-def signatures_of(profiles: DataFrame) -> DataFrame:
-    """One row per question and ``signature``, which is a hash. An empty part gives none."""
-    phrases = (
-        f"slice(transform(title, (_, i) -> xxhash64('phrase', slice(title, i + 1, {length}))), "
-        f"1, greatest(size(title) - {length - 1}, 0))"
-        for length in range(1, LONGEST_PHRASE + 1)
-    )
-    bands = (
-        f"if(size(body) > 0, xxhash64({start}, slice(body, {start + 1}, {_BAND_WIDTH})), NULL)"
-        for start in range(0, _MINHASHES, _BAND_WIDTH)
-    )
-    wholes = (
-        "if(size(title) > 0, xxhash64('title', title), NULL)",
-        "if(size(title) + size(body) + size(tags) > 0, text_id, NULL)",
-    )
-    tag_pairs = (
-        "flatten(transform(tags, (tag, i) -> "
-        "transform(slice(tags, 1, i), other -> xxhash64('tags', other, tag))))"
-    )
-    lists = [*phrases, f"array_compact(array({', '.join([*bands, *wholes])}))", tag_pairs]
-    signature = f"explode(array_distinct(concat({', '.join(lists)}))) AS signature"
-    return profiles.selectExpr("archive_version", "question_id", "asked_at", signature)
-
-
 def closest_older_questions(posts: DataFrame, since: str, limit: int) -> DataFrame:
     """For each question asked ``since`` then, the best strictly older questions in its archive.
 
     One with the very same words and tags comes first; other ties go to the older one, then to the
     lower id. One that has nothing in common with it is never suggested.
     """
-    profiles = materialize(profiles_of(spread(questions_of(posts), "question_id")))
-    is_new, key = F.col("asked_at") >= moment(since), ["archive_version", "trait"]
+    profiles = materialize(_with_traits(profiles_of(spread(questions_of(posts), "question_id"))))
+    text, by_age = ["archive_version", "text_id"], ["asked_at", "question_id"]
     # Equal texts tie, so any further copy ranks behind these for every question.
-    first_copies = top_per_group(
-        profiles, ["archive_version", "text_id"], ["asked_at", "question_id"], limit
-    )
-    targets = materialize(_with_bitmaps(_described(first_copies, "old"), "old"))
-    held = _traits_of(targets, "old")
-    holders = materialize(held.groupBy(*key).agg(F.count("*").alias("holders")))
-
-    floors = _floors(profiles, is_new, limit)
-    asking = _described(profiles.where(is_new), "new").join(floors, "question_id", "left")
-    asking = materialize(_with_bitmaps(asking, "new").fillna(0.0, "floor"))
-    counted = lookup(_traits_of(asking, "new").drop("new"), holders, key, row_id="question_id")
-    blocks = F.ceil(F.col("holders") / _BLOCK_SIZE)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    sought = materialize(_rare_traits(counted).select("question_id", *key, every_block))
-
-    wanted = holders.join(sought.select(*key).distinct(), key, "left_semi")
-    offered = (
-        lookup(held, wanted, key, row_id="question_id")
-        .withColumn("block", F.pmod(F.xxhash64("question_id"), blocks))
-        .drop("question_id", "worth", "holders")
-    )
-    # These rows are small but each stands for a block of work, so Spark would use too few tasks.
-    dealt = sought.repartition(shuffle_partitions(posts.sparkSession), "question_id")
-    visits = dealt.join(asking.drop("archive_version"), "question_id")
-    # Spark takes both sides for far smaller than they are, and must not broadcast either.
-    pairs = lookup(
-        visits, offered.hint("merge"), [*key, "block"], row_id="question_id", keys_like=sought
-    )
-    may_reach = _most_evidence() + _SLACK >= F.col("floor")
-    # The lambda keeps the join from being generated as one method too long for the JIT compiler.
-    reaches = F.when(may_reach, F.exists(F.array("floor"), lambda floor: _evidence() >= floor))
-    close = pairs.where(F.expr("old.asked_at < new.asked_at") & reaches)
-    return _best(close, limit).select("question_id", "rank", "suggested_id")
+    first_copies = top_per_group(profiles, text, by_age, limit).drop("rank")
+    targets = first_copies.dropna(subset="asked_at").dropDuplicates([*text, *by_age])
+    asking = profiles.where(F.col("asked_at") >= moment(since)).dropna(subset="question_id")
+
+    tasks = shuffle_partitions(posts.sparkSession)
+    shards = bundled(targets, "archive_version", "question_id", _SHARD_SIZE, _TASKS_PER_BLOCK)
+    blocks = bundled(asking, "archive_version", "question_id", _BLOCK_SIZE, tasks)
+    matches = compare_bundles(shards, blocks, functools.partial(_matches, limit=limit), _MATCHES)
+    return _best(matches, limit).select("question_id", "rank", "suggested_id")
 
 
 def duplicate_target_suggestions(
@@ -141,101 +106,88 @@ def duplicate_target_suggestions(
     return mark_hits(suggested, closed)
 
 
-def _described(profiles: DataFrame, name: str) -> DataFrame:
-    """Under ``name``, all that a comparison needs. Each part is a set of traits, as hashes."""
+def _with_traits(profiles: DataFrame) -> DataFrame:
+    """Turn each part into a set of traits, as hashes."""
 
     def traits(part: str) -> Column:
-        hashes = F.transform(part, lambda value: F.xxhash64(F.lit(part), value))
-        return F.array_distinct(hashes).alias(part)
-
-    described = F.struct("question_id", "asked_at", "text_id", *map(traits, WEIGHTS))
-    return profiles.select("archive_version", "question_id", described.alias(name))
-
-
-def _with_bitmaps(described: DataFrame, name: str) -> DataFrame:
-    """Give each part of a description a bitmap, in which each of its traits sets one bit."""
-    for part in WEIGHTS:
-        bitmap = F.expr(
-            f"transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate("
-            f"filter({name}.{part}, trait -> pmod(shiftright(trait, 6), {_BITMAP_WORDS}) = word), "
-            "0L, (bits, trait) -> bits | shiftleft(1L, int(trait & 63))))"
-        )
-        described = described.withColumn(f"{name}_{part}_bits", bitmap)
-    return described
-
-
-def _traits_of(described: DataFrame, name: str) -> DataFrame:
-    """One row per question and ``trait``, with the most evidence that sharing it is ``worth``."""
-
-    def valued(part: str) -> Column:
-        traits = F.col(name)[part]
-        worth = WEIGHTS[part] / (F.lit(_MINHASHES) if part == "body" else F.size(traits))
-        return F.transform(traits, lambda one: F.struct(one.alias("trait"), worth.alias("worth")))
-
-    return described.select("*", F.inline(F.concat(*map(valued, WEIGHTS))))
-
-
-def _floors(profiles: DataFrame, is_new: Column, limit: int) -> DataFrame:
-    """The evidence that ``limit`` of a new question's originals reach, if it has so many."""
-    signatures, key = signatures_of(profiles), ["archive_version", "signature"]
-    by_age = ["asked_at", "question_id"]
-    oldest = top_per_group(signatures, key, by_age, limit)
-    originals = oldest.select(*key, F.struct(*by_age).alias("first"))
-    candidates = materialize(
-        lookup(signatures.where(is_new), originals, key, row_id="question_id")
-        .where("first.asked_at < asked_at")
-        .selectExpr("question_id", "first.question_id AS original_id")
-        .distinct()
-    )
-    old = _described(profiles, "old").selectExpr("question_id AS original_id", "old")
-    new = _described(profiles.where(is_new), "new")
-    pairs = lookup(candidates, old, "original_id", row_id="question_id").join(new, "question_id")
-    last = _best(pairs, limit).where(F.col("rank") == limit)
-    return last.selectExpr("question_id", "evidence AS floor")
-
+        hashes = part if part == "body" else F.transform(part, lambda value: F.xxhash64(value))
+        return F.array_distinct(hashes)
 
-def _rare_traits(traits: DataFrame) -> DataFrame:
-    """Each question's traits, without the commonest that together stay below its ``floor``."""
-    commonest_first = Window.partitionBy("question_id").orderBy(F.expr("worth / holders"), "trait")
-    summed = traits.withColumn("reach", F.sum("worth").over(commonest_first))
-    return summed.where(F.col("reach") + _SLACK >= F.col("floor"))
+    return profiles.withColumns({part: traits(part) for part in WEIGHTS})
 
 
-def _best(pairs: DataFrame, limit: int) -> DataFrame:
+def _best(matches: DataFrame, limit: int) -> DataFrame:
     """Each question's best distinct pairs, by ``rank``. Tasks cut their own before the shuffle."""
-    scored = pairs.select(
-        "question_id",
-        F.expr("old.text_id != new.text_id AS differs"),
-        _evidence().alias("evidence"),
-        "old.asked_at",
-        F.col("old.question_id").alias("suggested_id"),
-    )
     order = ["differs", F.desc("evidence"), "asked_at", "suggested_id"]
     rank = F.dense_rank().over(Window.partitionBy("question_id").orderBy(*order))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= limit).distinct()
-
-
-def _most_evidence() -> Column:
-    """A cheap upper bound: each bit in which two bitmaps differ is a trait that is not shared."""
-
-    def most_similarity(part: str) -> Column:
-        differing = sum(
-            F.expr(f"bit_count(old_{part}_bits[{word}] ^ new_{part}_bits[{word}])")
-            for word in range(_BITMAP_WORDS)
-        )
-        sizes = F.size(f"old.{part}") + F.size(f"new.{part}")
-        shared = (sizes - differing) / 2
-        return shared / (_MINHASHES if part == "body" else F.greatest(sizes - shared, F.lit(1)))
-
-    return sum(weight * most_similarity(part) for part, weight in WEIGHTS.items())
-
+    return matches.withColumn("rank", rank).where(F.col("rank") <= limit).distinct()
+
+
+def _matches(old: pa.Table, new: pa.Table, limit: int) -> pa.Table:
+    """For each question of a block, the best strictly older ones in a shard."""
+    old = old.sort_by([("asked_at", "ascending"), ("question_id", "ascending")])
+    parts = {
+        part: Overlaps(old[part].combine_chunks(), new[part].combine_chunks()) for part in WEIGHTS
+    }
+    old_texts, new_texts = old["text_id"].to_numpy(), new["text_id"].to_numpy()
+    older = np.searchsorted(old["asked_at"].to_numpy(), new["asked_at"].to_numpy())
+    found = []
+    for row, count in enumerate(older.tolist()):
+        places, evidence = _contenders(parts, row, count, limit)
+        differs = old_texts[places] != new_texts[row]
+        best = np.lexsort((places, -evidence, differs))[:limit]
+        found.append((np.full(len(best), row), differs[best], evidence[best], places[best]))
+    rows, differs, evidence, places = map(np.concatenate, zip(*found, strict=True))
+    return pa.table(
+        {
+            "question_id": new["question_id"].take(rows),
+            "differs": differs,
+            "evidence": evidence,
+            "asked_at": old["asked_at"].take(places),
+            "suggested_id": old["question_id"].take(places),
+        }
+    )
 
-def _evidence() -> Column:
-    return sum(weight * _similarity(part) for part, weight in WEIGHTS.items())
 
+def _contenders(
+    parts: Mapping[str, Overlaps], row: int, older: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of a shard's first ``older`` questions that can be among the best, with their evidence.
 
-def _similarity(part: str) -> Column:
-    """Jaccard's index of a part of two questions; for bodies, as their MinHashes estimate it."""
-    old, new = F.col("old")[part], F.col("new")[part]
-    either = F.lit(_MINHASHES) if part == "body" else F.size(F.array_union(old, new))
-    return F.size(F.array_intersect(old, new)) / F.greatest(either, F.lit(1))
+    A cheap upper bound rules out all that stay below a floor which ``limit`` others have reached.
+    """
+    shared = {part: overlaps.shared(row, older) for part, overlaps in parts.items()}
+    sizes = {part: overlaps.asked_sizes[row] for part, overlaps in parts.items()}
+
+    def similarity(part: str, places: np.ndarray) -> np.ndarray:
+        """Jaccard's index of a part; for bodies, as their MinHashes estimate it."""
+        both = shared[part][places]
+        if part == "body":
+            return both / _MINHASHES
+        return both / np.maximum(sizes[part] + parts[part].held_sizes[places] - both, 1)
+
+    def evidence(places: np.ndarray) -> np.ndarray:
+        return sum(weight * similarity(part, places) for part, weight in WEIGHTS.items())
+
+    most, floor, width = _most_evidence(shared, sizes), 0.0, older // _STRETCHES
+    if width and 0 < limit <= _STRETCHES:
+        stretches = most[: _STRETCHES * width].reshape(_STRETCHES, width)
+        promising = stretches.argmax(axis=1) + width * np.arange(_STRETCHES)
+        floor = np.sort(evidence(promising))[-limit]
+    places = few_places(most >= max(math.ceil(floor * _STEPS - _SLACK), 1))
+    exact = evidence(places)
+    reaches = exact >= floor
+    return places[reaches], exact[reaches]
+
+
+def _most_evidence(shared: Mapping[str, np.ndarray], sizes: Mapping[str, int]) -> np.ndarray:
+    """An upper bound, in steps: as if older questions had no traits besides the ``shared`` ones."""
+    worths = {
+        part: math.ceil(_STEPS * weight / (_MINHASHES if part == "body" else max(sizes[part], 1)))
+        for part, weight in WEIGHTS.items()
+    }
+    number = np.min_scalar_type(sum(worths[part] * sizes[part] for part in WEIGHTS)).type
+    most, *others = (shared[part] * number(worths[part]) for part in WEIGHTS)
+    for other in others:
+        most += other
+    return most

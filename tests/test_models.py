@@ -202,6 +202,26 @@ def test_suggestions_equal_a_ranking_of_all_older_questions(spark, either_size,
     assert rows_of(found) == sorted(expected)
 
 
+def test_suggestions_do_not_depend_on_shards_or_floors(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def text(length, vocabulary):
+        return " ".join(f"w{draw.randrange(1 + draw.randrange(vocabulary))}" for _ in range(length))
+
+    def asked(id):
+        title = text(900 if id % 50 == 0 else draw.randrange(6), 600)
+        return question(id, f"t{id % 7}", draw.randrange(40), title=title, body=text(id % 9, 30))
+
+    posts = frame(spark, "posts", map(asked, range(900)))
+    with monkeypatch.context() as without_floors:
+        without_floors.setattr("forumweave.models.duplicates._STRETCHES", 1_000)
+        expected = rows_of(closest_older_questions(posts, str(at(0)), 5))
+    monkeypatch.setattr("forumweave.models.duplicates._SHARD_SIZE", 150)
+    monkeypatch.setattr("forumweave.models.duplicates._BLOCK_SIZE", 100)
+    assert len(expected) > 4_000
+    assert rows_of(closest_older_questions(posts, str(at(0)), 5)) == expected
+
+
 def test_the_best_match_need_not_be_the_oldest_with_anything_it_shares(spark):
     titles = ["slow index scan on one very large table", "slow index build", "slow index"]
     posts = [question(id, hour=id, title=title) for id, title in enumerate(titles)]

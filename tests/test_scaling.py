@@ -1,5 +1,6 @@
 """Properties of the query plans that small results cannot show."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forumweave.jobs import JOBS
+from forumweave.models.duplicates import closest_older_questions
 from forumweave.operators.ordered import number_rows
 from forumweave.session import changed_settings
 from forumweave.sources.tables import read_table
-from tests.building import question, write_folder
+from tests.building import at, frame, question, write_folder
 
 READING = [
     name for name, job in JOBS.items() if re.search(r"reports|history|audits", job.__module__)
@@ -72,6 +74,30 @@ def test_long_text_is_shuffled_once_and_lines_only_if_they_are_refused(
     assert 0 < max(shuffled["line_text"]) < lines / 20
 
 
+def test_duplicate_search_shuffles_a_few_rows_per_question(spark, tmp_path, monkeypatch):
+    shuffled, write, draw = [], DataFrameWriter.parquet, random.Random(2)
+
+    def note_shuffles(writer, path):
+        waiting = [writer._df.select("*")._jdf.queryExecution().executedPlan()]
+        while waiting:
+            node = waiting.pop()
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                shuffled.append(node.child().execute().count())
+        write(writer, path)
+
+    def text(length):
+        return " ".join(f"w{draw.randrange(200)}" for _ in range(length))
+
+    posts = [question(id, "|a|b|", hour=id, title=text(8), body=text(30)) for id in range(600)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles)
+    monkeypatch.setattr("forumweave.models.duplicates._BLOCK_SIZE", 30)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = closest_older_questions(frame(spark, "posts", posts), str(at(0)), 5)
+        found.write.parquet(str(tmp_path / "found"))
+    assert 0 < sum(shuffled) < 12 * len(posts)
+
+
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_data, capsys):
     plan = plan_of(JOBS["lowest_scored_accepted_per_tag"](spark, sample_data), capsys)
     assert "row_number(), 50, Partial" in plan
