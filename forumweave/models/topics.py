@@ -7,13 +7,12 @@ out. Every iteration of the fit runs over the whole forum.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumweave.functions.text import words
+from forumweave.models.lda import fit_topics, terms_of, topic_mix
 from forumweave.operators.frames import (
     computed_once,
     in_few_files,
@@ -80,22 +79,10 @@ def _with_mix(texts: DataFrame, topics: int, features: int) -> DataFrame:
     counted = HashingTF(numFeatures=features, inputCol="words", outputCol="counts").transform(texts)
     weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    vectors = weigh.transform(counted)
-    # The random start is forgotten at once and unused features get little prior weight. Otherwise
-    # a topic could take up a second theme at no cost to its first.
-    model = LDA(
-        k=topics,
-        maxIter=_ITERATIONS,
-        subsamplingRate=1.0,
-        learningOffset=1e-6,
-        learningDecay=0.2,
-        docConcentration=[1.0],
-        topicConcentration=0.02,
-        optimizeDocConcentration=False,
-        seed=1,
-    ).fit(in_fixed_order(vectors.select("question_id", "features"), ["question_id"]))
-    mix = computed_once(vector_to_array(F.col("topicDistribution")))
-    return model.transform(vectors).withColumn("mix", mix)
+    vectors = weigh.transform(counted).withColumn("terms", terms_of("features"))
+    ordered = in_fixed_order(vectors.select("question_id", "terms"), ["question_id"])
+    model = fit_topics(ordered, topics, features, _ITERATIONS, seed=1)
+    return vectors.withColumn("mix", computed_once(topic_mix(texts.sparkSession, model, "terms")))
 
 
 def _themes(mixes: DataFrame) -> DataFrame:

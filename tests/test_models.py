@@ -6,14 +6,18 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 
+from forumweave.functions.text import words
 from forumweave.models.acceptance import accepted_answer_model
 from forumweave.models.answer_time import answer_time_regression, least_squares
 from forumweave.models.duplicates import closest_older_questions, duplicate_target_suggestions
 from forumweave.models.segments import MEASURES, user_segments
 from forumweave.models.tag_rules import mine_tag_rules
 from forumweave.models.tagging import responder_tag_recommendations, tag_suggestions
-from forumweave.models.topics import question_topics
+from forumweave.models.topics import discover_topics, question_topics
+from forumweave.operators.frames import in_fixed_order
 from tests.building import answer, at, frame, question, write_folder
 from tests.comparing import defined_rows, rows_of, run_sql
 from tests.oddities import odd_tables
@@ -288,3 +292,36 @@ def test_every_text_gets_a_topic_however_large_the_vocabulary(spark, tmp_path):
     ]
     found = question_topics(spark, write_folder(tmp_path, posts=posts), topics=3)
     assert found.where("topic IS NOT NULL AND keywords IS NOT NULL").count() == len(posts)
+
+
+def test_topics_equal_those_of_spark_ml_without_its_slow_fit(spark, monkeypatch):
+    draw = random.Random(8)
+
+    def body(id):
+        return " ".join(f"w{id % 3 * 20 + draw.randrange(40)}" for _ in range(id % 50))
+
+    posts = frame(spark, "posts", [question(id, body=body(id)) for id in range(300)])
+    texts = posts.select(posts.id.alias("question_id"), words("body").alias("words"))
+    counted = HashingTF(numFeatures=256, inputCol="words", outputCol="counts").transform(texts)
+    weights = IDF(inputCol="counts").fit(counted).idf + 0.01
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = in_fixed_order(weigh.transform(counted), ["question_id"])
+    model = LDA(
+        k=4,
+        maxIter=20,
+        subsamplingRate=1.0,
+        learningOffset=1e-6,
+        learningDecay=0.2,
+        docConcentration=[1.0],
+        topicConcentration=0.02,
+        optimizeDocConcentration=False,
+        seed=1,
+    ).fit(vectors)
+    expected = model.transform(vectors).where("size(words) > 0").collect()
+
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("infers one text at a time"))
+    _, mixes = discover_topics(posts, 4, 256)
+    found = {row.question_id: row.topic_mix for row in mixes.collect()}
+    assert len(expected) == 294
+    for row in expected:
+        assert found[row.question_id] == pytest.approx(list(row.topicDistribution), abs=1e-7)
