resume_migration: record each large table before parsing the next

Symptom: A migration parsed, keyed and quarantined all eight files before it recorded any table, so a restart did that work again for every unfinished table.
Evidence: With 127 thousand dump lines, stopping at tags and restarting read 1,104,592 rows in 140 scans and 183 stages; an uninterrupted run read 823,057 rows in 106 scans and 134 stages.
Fix: Tables load parents first in batches, small neighbours side by side and a large table alone. Each batch is recorded, and its scratch space freed, before the next is parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1519 -> 1296 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.67 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4542 -> 3480 s, shuffle 12.71 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 31.11 -> 22.19 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1735 -> 1083 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.67 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumweave.operators.frames import local_table, row_counts
 from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.finalize import finalize_posts, linking_loader
+from forumweave.plans.load import Loader
 from forumweave.quality.integrity import count_dangling, require_unique_ids
 from forumweave.reports.tag_pairs import companion_tag_stats
 from forumweave.schema import POSTS, TABLES, USERS, Table, generations
 from forumweave.sources.archives import ArchiveFolders, unpack_dump
 from forumweave.sources.lines import Dump
 from forumweave.storage.scratch import scratch_scope
+from forumweave.storage.sizes import is_small
 from forumweave.storage.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -37,6 +41,9 @@ class Migration:
 
     A table that fails does not stop the others, unless they would need keys that it never got. If
     changed files would replace rows that were appended or changed since, nothing is done at all.
+
+    A large table is recorded before the next one is parsed. So an interruption loses the work on
+    one such table at most, and scratch space holds the records of only one.
     """
 
     def __init__(
@@ -53,6 +60,7 @@ class Migration:
         self.tables = tables
         self.keep_unresolved = keep_unresolved
         self._errors: dict[str, str] = {}
+        self._without_keys: set[str] = set()
 
     def run(self) -> DataFrame:
         """Migrate, and return the stored ``migration_report``, which has a row per table."""
@@ -66,21 +74,27 @@ class Migration:
 
     def _load(self) -> list[Table]:
         """Try to load every table that is not up to date, and return those tables."""
-        loader = linking_loader(
-            self.dump, self.store, self.tables, keep_unresolved=self.keep_unresolved
-        )
+        dump = _OpenedDump(self.dump)
+        loader = linking_loader(dump, self.store, self.tables, keep_unresolved=self.keep_unresolved)
         due = loader.due(self.tables.values())
         self._attempt(loader.prepare_keys, loader.other_parents(due))
-        for tables in loader.preparations(due):
+        self._attempt(lambda table: dump.lines(table.file_name), due)
+        self._without_keys = set(self._errors)
+        for batch in _batches(dump, [table for table in due if table.name not in self._errors]):
+            with scratch_scope(self.spark):
+                self._load_batch(loader, batch)
+        return due
+
+    def _load_batch(self, loader: Loader, batch: list[Table]) -> None:
+        for tables in loader.preparations(batch):
             self._attempt(loader.prepare, tables)
-        without_keys = set(self._errors)
-        for table in due:
-            for parent in without_keys.intersection(table.parents):
+        self._without_keys.update(table.name for table in batch if table.name in self._errors)
+        for table in batch:
+            for parent in self._without_keys.intersection(table.parents):
                 self._errors.setdefault(table.name, f"the keys of {parent} could not be issued")
-        self._attempt(loader.assemble, due)
-        for generation in generations(due):
+        self._attempt(loader.assemble, batch)
+        for generation in generations(batch):
             self._attempt(loader.publish, generation)
-        return due
 
     def _finalize(self, table: Table) -> None:
         """Finish posts that an earlier, separate load has left untranslated."""
@@ -122,6 +136,26 @@ class Migration:
         return (table.name, status, action, None, *counts[table.name])
 
 
+class _OpenedDump:
+    """A dump that opens each file once, since opening a multiline document already reads it."""
+
+    def __init__(self, dump: Dump) -> None:
+        self.lines = functools.cache(dump.lines)
+        self.has = dump.has
+        self.versions = dump.versions
+        self.fingerprint = dump.fingerprint
+
+
+def _batches(dump: Dump, tables: Iterable[Table]) -> Iterator[list[Table]]:
+    """Group tables, parents first. Small neighbours load side by side, and a large table alone."""
+    in_order = itertools.chain.from_iterable(generations(tables))
+    for are_small, run in itertools.groupby(in_order, lambda t: is_small(dump.lines(t.file_name))):
+        if are_small:
+            yield list(run)
+        else:
+            yield from ([table] for table in run)
+
+
 def migrate(
     spark: SparkSession,
     archives: Mapping[int, str],

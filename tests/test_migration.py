@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from forumweave.plans import keying
 from forumweave.plans.append import append_forum
 from forumweave.plans.finalize import finalize_posts
 from forumweave.plans.load import Loader
-from forumweave.plans.migrate import migrate
+from forumweave.plans.migrate import Migration, migrate
 from forumweave.reports.accepted import lowest_scored_accepted_answers
 from forumweave.reports.tag_pairs import tag_pair_response_stats
 from forumweave.schema import POSTS, TABLES, USERS
@@ -254,6 +255,42 @@ def test_a_run_that_died_with_tags_written_but_not_recorded_is_completed(
     assert contents(store) == contents(warehouse)
 
 
+def test_a_restart_parses_only_the_interrupted_large_table_again(
+    spark, folders, warehouse, store, as_if_large, monkeypatch
+):
+    parsed, stage = [], keying.stage
+
+    def note_parsing(records, table, **options):
+        parsed.append(table.name)
+        return stage(records, table, **options)
+
+    monkeypatch.setattr(keying, "stage", note_parsing)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        fail_to_record(patch, "post_links", KeyboardInterrupt())
+        migrate(spark, folders, store.root)
+    migrate(spark, folders, store.root)
+    assert sorted(parsed) == sorted([*TABLES, "post_links"])
+    assert contents(store) == contents(warehouse)
+    for name in TABLES:
+        found, expected = (s.read(f"rejects/{name}").drop("line_id") for s in (store, warehouse))
+        assert rows_of(found) == rows_of(expected)
+
+
+def test_large_tables_need_only_the_keys_of_a_failed_parent(spark, store, tmp_path, as_if_large):
+    folders = write_dump(tmp_path / "dump", ARCHIVES)
+    Path(folders[2], "Users.xml.gz").write_bytes(b"this is not compressed")
+    outcome = actions(migrate(spark, folders, store.root))
+    assert outcome == dict.fromkeys(TABLES, "failed") | {"tags": "loaded", "post_links": "loaded"}
+
+
+def test_a_file_that_cannot_be_opened_stops_no_other_table(spark, store, tmp_path):
+    folders = write_dump(tmp_path / "dump", ARCHIVES)
+    dump = ArchiveFolders(spark, folders)
+    Path(folders[2], "Badges.xml").unlink()
+    outcome = actions(Migration(dump, store).run())
+    assert outcome == dict.fromkeys(TABLES, "loaded") | {"badges": "failed"}
+
+
 def test_a_load_can_resume_on_a_cluster_that_splits_files_differently(
     spark, folders, warehouse, store
 ):
