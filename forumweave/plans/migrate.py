@@ -13,7 +13,7 @@ from forumweave.operators.frames import local_table, row_counts
 from forumweave.parallel import map_parallel, run_parallel
 from forumweave.plans.finalize import finalize_posts, linking_loader
 from forumweave.plans.load import Loader
-from forumweave.quality.integrity import count_dangling, require_unique_ids
+from forumweave.quality.integrity import count_dangling, gapless_parents, require_unique_ids
 from forumweave.reports.tag_pairs import companion_tag_stats
 from forumweave.schema import POSTS, TABLES, USERS, Table, generations
 from forumweave.sources.archives import ArchiveFolders, unpack_dump
@@ -116,17 +116,26 @@ class Migration:
         tables = {name: self.store.read(name) for name in self.tables if name not in self._errors}
         if not tables:
             return {}
-        totals = run_parallel(
+        (written, dangling), rejected = run_parallel(
             self.spark,
-            lambda: require_unique_ids(tables),
+            lambda: self._check_keys(tables),
             lambda: row_counts({name: self.store.read(f"rejects/{name}") for name in tables}),
-            lambda: count_dangling(tables, self.store),
         )
+        totals = written, rejected, dangling
         return {
             name: [self.store.notes(name)["lines_read"], *(total.get(name, 0) for total in totals)]
             for name in tables
         }
 
+    def _check_keys(self, tables: Mapping[str, DataFrame]) -> tuple[dict[str, int], dict[str, int]]:
+        """Count the rows and the dangling references. These are stored even if ids are broken."""
+        written: dict[str, int] = {}
+        try:
+            written = require_unique_ids(tables)
+        finally:
+            dangling = count_dangling(tables, self.store, gapless_parents(tables, written))
+        return written, dangling
+
     def _report_row(self, table: Table, was_due: bool, counts: Mapping[str, list[int]]) -> tuple:
         if table.name in self._errors:
             return (table.name, FAILED, FAILED, self._errors[table.name], *[0] * len(_COUNTS))

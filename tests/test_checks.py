@@ -11,7 +11,12 @@ from forumweave.discovery.fields import approx_field_cardinality
 from forumweave.discovery.reconcile import reconciled_read
 from forumweave.discovery.scans import xml_malformed_input
 from forumweave.quality.dump_checks import check_not_null, check_primary_key, check_value_domains
-from forumweave.quality.integrity import IntegrityError, require_unique_ids
+from forumweave.quality.integrity import (
+    IntegrityError,
+    count_dangling,
+    gapless_parents,
+    require_unique_ids,
+)
 from forumweave.quality.profiles import hot_values
 from forumweave.reports.reach import approx_distinct_responders
 from forumweave.reports.tag_pairs import approx_tag_pair_percentiles
@@ -74,6 +79,31 @@ def test_repeated_and_null_keys_are_refused(spark, ids):
         require_unique_ids({"votes": frame(spark, "votes", ({"id": id} for id in ids))})
 
 
+@pytest.mark.parametrize(
+    ("post_ids", "expected"),
+    [
+        ([1, 2, 3], {"users": 1, "posts": 3}),
+        ([1, 2, 4], {"users": 1}),
+        ([0, 2, 3], {"users": 1}),
+        ([], {"users": 1}),
+    ],
+)
+def test_only_ids_without_gaps_are_checked_by_their_range(spark, store, post_ids, expected):
+    targets = dict(enumerate([None, -1, 0, 1, 3, 4, 4]))
+    votes = [{"id": id, "post_id": target, "user_id": 1} for id, target in targets.items()]
+    tables = {
+        "users": frame(spark, "users", [{"id": 1}]),
+        "posts": frame(spark, "posts", [{"id": id, "parent_id": 2} for id in post_ids]),
+        "votes": frame(spark, "votes", [*votes, {"id": 9, "user_id": 2}]),
+    }
+    gapless = gapless_parents(tables, require_unique_ids(tables))
+    assert gapless == expected
+    lost = [("post_id", id, to) for id, to in targets.items() if to not in (None, *post_ids)]
+    assert count_dangling(tables, store, gapless) == {"votes": len(lost) + 1}
+    stored = store.read("violations/foreign_keys").select("column_name", "row_id", "referenced_id")
+    assert rows_of(stored) == [*lost, ("user_id", 9, 2)]
+
+
 def test_a_value_with_exactly_the_share_is_found_among_many_others(spark):
     value = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id"))
     values = spark.range(200_000, numPartitions=7).select(F.when(F.col("id") < 100_000, value))

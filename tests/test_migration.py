@@ -1,14 +1,17 @@
 """Migrating two small archives whose ids overlap, with every expected row worked out by hand."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forumweave.plans import keying
 from forumweave.plans.append import append_forum
 from forumweave.plans.finalize import finalize_posts
 from forumweave.plans.load import Loader
 from forumweave.plans.migrate import Migration, migrate
+from forumweave.quality.integrity import IntegrityError
 from forumweave.reports.accepted import lowest_scored_accepted_answers
 from forumweave.reports.tag_pairs import tag_pair_response_stats
 from forumweave.schema import POSTS, TABLES, USERS
@@ -118,6 +121,19 @@ def fail_to_record(patch, table, error):
     patch.setattr(TableStore, "record", record_or_fail)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """A function that gives the plans of the tables written since it was last called."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     return write_dump(tmp_path_factory.mktemp("dump"), ARCHIVES)
@@ -231,6 +247,25 @@ def test_a_second_run_loads_and_translates_nothing(spark, folders, warehouse):
     assert {name: warehouse.folders(name) for name in TABLES} == before
 
 
+def test_references_are_checked_in_one_filtered_scan(spark, folders, warehouse, written_plans):
+    migrate(spark, folders, warehouse.root)
+    plans = written_plans()
+    assert len(re.findall("ReadSchema: .*wiki_post_id", plans)) == 1
+    assert "GreaterThan(wiki_post_id,13)" in plans
+
+
+def test_violations_are_stored_although_repeated_ids_stop_the_run(spark, folders, warehouse, store):
+    for name in TABLES:
+        store.write(name, warehouse.read(name), notes=warehouse.notes(name))
+        store.write(f"rejects/{name}", warehouse.read(f"rejects/{name}"))
+    store.write("post_references", warehouse.read("post_references"))
+    store.append("posts", warehouse.read("posts").where("id = 11"))
+    with pytest.raises(IntegrityError, match="posts"):
+        migrate(spark, folders, store.root)
+    violations = store.read("violations/foreign_keys").select("row_id", "referenced_id")
+    assert rows_of(violations) == [(11, 999), (11, 999)]
+
+
 def test_a_failure_to_finalize_is_reported_and_made_up_for(
     spark, folders, warehouse, store, monkeypatch
 ):
