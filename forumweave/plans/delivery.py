@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumweave.operators.frames import in_few_files, union_all
 from forumweave.operators.keys import highest
 from forumweave.parallel import map_parallel
-from forumweave.plans.keying import keyed_rows, rejected_lines, stage
+from forumweave.plans.keying import find_parents, keyed_rows, rejected_lines, stage
 from forumweave.plans.records import typed_records
 from forumweave.schema import PARENT_TABLES, TABLES, Table
 from forumweave.sources.lines import Dump, LineTable, content_ids
@@ -72,16 +72,18 @@ def _append(
     store: TableStore,
 ) -> None:
     staged, lines_read = stage(typed_records(lines, table), table)
+    parents = find_parents(staged, table, key_maps)
     rejects = store.write(
         f"rejects/deliveries/{min(files.values())}/{table.name}",
-        in_few_files(rejected_lines(staged, table, key_maps)),
+        in_few_files(rejected_lines(staged, table, key_maps, parents=parents)),
         partition_by=["reason"],
     )
     last_id = highest(store.read(table.name), "id")
     ids = [last_id + 1, last_id + lines_read - rejects.count()]
     added = {file: {"archive": version, "ids": ids} for version, file in files.items()}
+    rows = keyed_rows(staged, table, key_maps, parents=parents)
     store.append(
         table.name,
-        keyed_rows(staged, table, key_maps).withColumn("id", F.col("id") + last_id),
+        rows.withColumn("id", F.col("id") + last_id),
         notes={HOLDINGS: holdings(store, table.name) | added},
     )

@@ -59,27 +59,40 @@ def issue_keys(staged: DataFrame) -> DataFrame:
     return number_rows(reusable(first_lines(staged)), LOAD_ORDER)
 
 
+def find_parents(
+    staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]
+) -> DataFrame | None:
+    """The sound records with their references remapped, for a table that can have late orphans.
+
+    They are stored, so that ``keyed_rows`` and ``rejected_lines`` share one lookup.
+    """
+    if table.has_lineage or not table.required_keys:
+        return None
+    sound = _for_keying(staged, table).drop("original_id")
+    return materialize(_remap(sound, table.foreign_keys, key_maps, sound))
+
+
 def keyed_rows(
     staged: DataFrame,
     table: Table,
     key_maps: Mapping[str, DataFrame],
     link: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """The table's rows, with new ids and with references to other tables remapped.
 
     ``link`` translates the references among the table's own rows, given just their key columns.
+    ``parents`` is the result of ``find_parents``, if the caller has it.
     """
     remapped = [field for field in table.foreign_keys if field.references != table.name]
-    others = [f.name for f in table.dump_fields if not f.references and f.name != "id"]
-    aside = others if table.is_wide and remapped else []
-    sound = _sound(staged).drop("line_text", "file_name", "reason", *aside)
+    aside, sound = _set_aside(table), _for_keying(staged, table)
     if table.has_lineage:
         rows = sound.join(key_maps[table.name].select("line_id", "id"), "line_id")
     elif table.required_keys:
-        linked = _remap(sound, table.required_keys, key_maps, sound)
+        linked = find_parents(staged, table, key_maps) if parents is None else parents
         adopted = linked.dropna(subset=[field.name for field in table.required_keys])
-        rows = number_rows(reusable(adopted), LOAD_ORDER)
-        remapped = [field for field in remapped if not field.required]
+        rows, remapped = number_rows(adopted, LOAD_ORDER), []
     else:
         rows = number_rows(sound, LOAD_ORDER)
 
@@ -89,29 +102,54 @@ def keyed_rows(
     return rows.selectExpr(*quoted(table.columns))
 
 
-def rejected_lines(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+def rejected_lines(
+    staged: DataFrame,
+    table: Table,
+    key_maps: Mapping[str, DataFrame],
+    *,
+    parents: DataFrame | None = None,
+) -> DataFrame:
     """Every staged line that ``keyed_rows`` leaves out, with its reason.
 
-    They are found by their key columns, so no other line's text is shuffled.
+    They are found by their key columns, so no other line's text is shuffled. ``parents`` is the
+    result of ``find_parents``, if the caller has it.
     """
     unsound = staged.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
     if table.has_lineage:
         sound = _sound(staged).select("line_id")
-        late, reason = sound.join(key_maps[table.name], "line_id", "left_anti"), REPEATED_ID
+        repeats = sound.join(key_maps[table.name], "line_id", "left_anti")
+        late, reason = reusable(repeats), REPEATED_ID
+    elif parents is not None:
+        # Only once they are stored does Spark know whether the orphans are few enough to broadcast.
+        late, reason = materialize(_lacking(parents, table.required_keys)), ORPHAN
     elif table.required_keys:
-        late, reason = _orphans(staged, table, key_maps), ORPHAN
+        late, reason = reusable(_orphans(staged, table, key_maps)), ORPHAN
     else:
         return unsound
     lines = staged.withColumn("reason", F.lit(reason)).selectExpr(*REJECT_COLUMNS)
-    return unsound.union(fetch(lines, reusable(late), row_id="line_id"))
+    return unsound.union(fetch(lines, late, row_id="line_id"))
 
 
 def _orphans(staged: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> DataFrame:
     fields = [field for field in table.required_keys if field.references != table.name]
-    columns = [field.name for field in fields]
-    sound = _sound(staged).selectExpr(*LOAD_ORDER, *columns)
-    linked = _remap(sound, fields, key_maps, sound)
-    return linked.where(F.exists(F.array(*columns), F.isnull)).select("line_id")
+    sound = _sound(staged).selectExpr(*LOAD_ORDER, *(field.name for field in fields))
+    return _lacking(_remap(sound, fields, key_maps, sound), fields)
+
+
+def _lacking(linked: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    is_orphan = " OR ".join(f"`{field.name}` IS NULL" for field in fields)
+    return linked.where(is_orphan).select("line_id")
+
+
+def _set_aside(table: Table) -> list[str]:
+    """The columns that stay in the staged table while references are remapped."""
+    if table.is_wide and table.parents:
+        return [f.name for f in table.dump_fields if not f.references and f.name != "id"]
+    return []
+
+
+def _for_keying(staged: DataFrame, table: Table) -> DataFrame:
+    return _sound(staged).drop("line_text", "file_name", "reason", *_set_aside(table))
 
 
 def _sound(staged: DataFrame) -> DataFrame:

@@ -109,19 +109,22 @@ class Loader:
         names = {name for table in due for name in table.parents} - {table.name for table in due}
         return [self.tables.get(name, TABLES[name]) for name in sorted(names)]
 
-    def quarantine(self, table: Table) -> DataFrame:
-        """Store the rejected lines of a prepared table."""
-        rejects = keying.rejected_lines(self._staged[table.name][0], table, self._keys)
+    def quarantine(self, table: Table, parents: DataFrame | None = None) -> DataFrame:
+        """Store the rejected lines of a prepared table, using its ``parents`` if they are found."""
+        staged = self._staged[table.name][0]
+        rejects = keying.rejected_lines(staged, table, self._keys, parents=parents)
         name = f"rejects/{table.name}"
         return self.store.write(name, in_few_files(rejects), partition_by=["reason"])
 
     def assemble(self, table: Table) -> None:
         """Quarantine a prepared table's rejects and plan its rows. This needs only key maps."""
         link = self.link_posts if table.name == POSTS.name else None
+        staged = self._staged[table.name][0]
+        parents = keying.find_parents(staged, table, self._keys)
         self._assembled[table.name], _ = run_parallel(
             self.store.spark,
-            lambda: keying.keyed_rows(self._staged[table.name][0], table, self._keys, link),
-            lambda: self.quarantine(table),
+            lambda: keying.keyed_rows(staged, table, self._keys, link, parents=parents),
+            lambda: self.quarantine(table, parents),
         )
 
     def publish(self, table: Table) -> None:

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forumweave.session import build_session, changed_settings
 from forumweave.storage.scratch import CHECKPOINT_SETTING
@@ -60,6 +61,19 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """A function that gives the plans of the tables written since it was last called."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make every input count as large, so that jobs take the plans that they take on a cluster."""

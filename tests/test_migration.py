@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from forumweave.plans import keying
 from forumweave.plans.append import append_forum
@@ -121,19 +120,6 @@ def fail_to_record(patch, table, error):
     patch.setattr(TableStore, "record", record_or_fail)
 
 
-@pytest.fixture
-def written_plans(monkeypatch, capsys):
-    """A function that gives the plans of the tables written since it was last called."""
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, path):
-        writer._df.explain("formatted")
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    return lambda: capsys.readouterr().out
-
-
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     return write_dump(tmp_path_factory.mktemp("dump"), ARCHIVES)

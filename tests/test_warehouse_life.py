@@ -1,5 +1,6 @@
 """A warehouse after its first load: appends, deliveries, changes, refreshes and removals."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -144,6 +145,24 @@ def test_a_delivery_points_at_appended_changed_and_refreshed_posts(spark, wareho
     assert versions(warehouse) == before
 
 
+def test_a_delivery_finds_rows_and_orphans_in_one_lookup(
+    warehouse, dump_of, either_size, written_plans
+):
+    def signed(post_id, user_id):
+        return record(Id=1, PostId=post_id, UserId=user_id, Score=0, Text="", CreationDate=NOON)
+
+    # Made-up comments: repeated, on an unknown post, without a post or text, by an unknown user.
+    lines = [signed(11, 7), signed(11, 7), signed(99, 7), signed(None, 7), comment(10, None)]
+    delivery = {2: {"Comments.xml": [*lines, signed(10, 99)]}, 1: {"Comments.xml": lines[:1]}}
+    assert load_delivery(dump_of(delivery), warehouse)["comments"] == {(1, 3)}
+    assert len(re.findall("Location: .*/keys/posts/", written_plans())) == 1
+    comments = warehouse.read("comments").select("id", "post_id", "user_id")
+    assert rows_of(comments) == [(1, 3, 2), (2, 3, 2), (3, 2, None)]
+    (folder,) = Path(warehouse.root).glob("rejects/deliveries/*")
+    rejects = warehouse.read(f"rejects/deliveries/{folder.name}/comments")
+    assert rows_of(rejects.groupBy("reason").count()) == [("missing_value", 2), ("orphan", 2)]
+
+
 def test_the_commands_for_a_newer_dump(spark, warehouse, tmp_path, capsys):
     newer = {2: {"Posts.xml": [asked(12, 7, None, None)], "Votes.xml": [vote(12, 7)]}}
     arguments = [f"2={write_dump(tmp_path / 'newer', newer)[2]}", "--output", warehouse.root]
