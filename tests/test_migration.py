@@ -287,10 +287,10 @@ def test_a_restart_parses_only_the_interrupted_large_table_again(
 
     monkeypatch.setattr(keying, "stage", note_parsing)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        fail_to_record(patch, "post_links", KeyboardInterrupt())
+        fail_to_record(patch, "posts", KeyboardInterrupt())
         migrate(spark, folders, store.root)
     migrate(spark, folders, store.root)
-    assert sorted(parsed) == sorted([*TABLES, "post_links"])
+    assert sorted(parsed) == sorted([*TABLES, "posts"])
     assert contents(store) == contents(warehouse)
     for name in TABLES:
         found, expected = (s.read(f"rejects/{name}").drop("line_id") for s in (store, warehouse))
